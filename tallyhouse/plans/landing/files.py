@@ -1,0 +1,83 @@
+"""Parsing of delivered files, each with a header and a separator of its own."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.delimited import is_tab_separated, split_fields, split_records, without_bom
+from tallyhouse.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from tallyhouse.functions.text import is_blank
+
+
+def is_data_file(object_key: Column) -> Column:
+    """Whether a name is that of a CSV file or of the first part of a Hadoop-style output."""
+    return object_key.endswith(".csv") | object_key.endswith("-00000")
+
+
+def data_files(files: DataFrame) -> DataFrame:
+    return files.where(is_data_file(F.col("object_key")))
+
+
+def newest_data_file(files: DataFrame) -> str | None:
+    """The key of the data file modified last, ties going to the greatest key. No content is read."""
+    listing = data_files(files).select("object_key", "last_modified")
+    newest = listing.orderBy(F.desc("last_modified"), F.desc("object_key")).first()
+    return newest.object_key if newest else None
+
+
+def parse_files(files: DataFrame, keep_empty_text: bool = False) -> DataFrame:
+    """Each non-blank data file with its ``columns`` and ``records``, or with the ``problem`` that bars it.
+
+    A file is judged as a whole within its own row, so nothing is shuffled.
+    """
+    lines, rows, columns = F.col("lines"), F.col("rows"), F.col("columns")
+
+    def split_all(separator: str) -> Column:
+        return F.transform(lines, lambda record: split_fields(record, separator, keep_empty_text))
+
+    problem = (
+        F.when(F.exists(rows, lambda row: row.isNull()), "broken quoting")
+        .when(F.exists(columns, lambda name: name.isNull() | (name == "")), "empty column name")
+        .when(F.array_size(F.array_distinct(columns)) < F.array_size(columns), "repeated column name")
+        .when(F.array_max(F.transform(rows, lambda row: F.array_size(row))) > F.array_size(columns), "surplus fields")
+    )
+    return (
+        data_files(files)
+        .withColumn("file_text", without_bom(F.col("file_text")))
+        .where(~is_blank(F.col("file_text")))
+        .withColumn("lines", split_records(F.col("file_text")))
+        .withColumn("rows", F.when(is_tab_separated(F.get(lines, 0)), split_all("\t")).otherwise(split_all(",")))
+        .withColumn("columns", F.get(rows, 0))
+        .withColumn("problem", problem)
+        .withColumn("records", F.when(F.col("problem").isNull(), F.slice(rows, 2, F.array_size(rows))))
+        .select("object_key", "last_modified", "columns", "records", "problem")
+    )
+
+
+def file_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the readable files: its 0-based ``record_no`` and its ``fields`` by column name."""
+    # The outer form keeps the optimizer from adding a filter that would parse every file a second time.
+    records = parsed.select(
+        "object_key", "last_modified", "columns", F.posexplode_outer("records").alias("record_no", "record")
+    ).where(F.col("record_no").isNotNull())
+    fields = F.map_from_entries(F.arrays_zip("columns", "record"))
+    return records.select("object_key", "last_modified", "record_no", fields.alias("fields"))
+
+
+def infer_columns(records: DataFrame) -> DataFrame:
+    """Per top folder and column: the narrowest type that fits all values, and how many files and values it has."""
+    value = F.col("value")
+    inferred_type = (
+        F.when(F.bool_and(value.rlike(INTEGER_TEXT) & (value.isNull() | value.try_cast("bigint").isNotNull())), "bigint")
+        .when(F.bool_and(value.rlike(DECIMAL_TEXT)), "double")
+        .otherwise("string")
+    )
+    folder = F.when(F.col("object_key").contains("/"), F.substring_index("object_key", "/", 1)).otherwise("")
+    return (
+        records.select(folder.alias("folder"), "record_no", F.explode("fields").alias("column_name", "value"))
+        .groupBy("folder", "column_name")
+        .agg(
+            inferred_type.alias("inferred_type"),
+            F.count_if(F.col("record_no") == 0).alias("file_count"),
+            F.count(value).alias("value_count"),
+        )
+    )
