@@ -69,4 +69,4 @@ def month_ends(start: Column, end: Column) -> Column:
 
 def year_month(day: Column) -> Column:
     """``yyyy-MM``."""
-    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+    return F.date_format(day, "yyyy-MM")

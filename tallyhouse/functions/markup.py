@@ -77,10 +77,12 @@ def element_by_id(html: Column, tag: str, element_id: str) -> Column:
 
 
 def _until_balanced(stretches: Column) -> Column:
+    """The stretches before the end tag that brings the depth back to 0. From there on, the depth stays null."""
+
     def advance(walk: Column, stretch: Column) -> Column:
         depth = walk["depth"] + F.when(stretch.startswith("</"), -1).otherwise(1)
-        closed = (walk["taken"] > 0) & (walk["depth"] == 0)
-        return F.when(closed, walk).otherwise(F.struct(depth.alias("depth"), (walk["taken"] + 1).alias("taken")))
+        taken = walk["taken"] + F.when(depth > 0, 1).otherwise(0)
+        return F.struct(F.when(depth > 0, depth).alias("depth"), taken.alias("taken"))
 
     start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("taken"))
     return F.array_join(F.slice(stretches, 1, F.aggregate(stretches, start, advance)["taken"]), "")

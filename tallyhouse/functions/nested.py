@@ -49,7 +49,12 @@ def entries_by_value(mapping: Column) -> Column:
 
 def distinct_values(mapping: Column) -> Column:
     """The distinct values of a map, ascending."""
-    return F.sort_array(F.array_distinct(F.map_values(mapping)))
+
+    def without_repeats(ascending: Column) -> Column:
+        # array_distinct would keep both 0.0 and -0.0.
+        return F.filter(ascending, lambda value, place: (place == 0) | ~value.eqNullSafe(F.get(ascending, place - 1)))
+
+    return using(F.sort_array(F.map_values(mapping)), without_repeats)
 
 
 def scale_values(mapping: Column, factor: float) -> Column:

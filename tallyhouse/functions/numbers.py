@@ -20,7 +20,7 @@ def nan_to_null(value: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """Null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)
 
 
 def clip(value: Column, low: float | None = None, high: float | None = None) -> Column:

@@ -35,7 +35,7 @@ FROM bank_contacts GROUP BY {column}
 BANK_CORRELATION_MATRIX = "UNION ALL".join(
     f"""
 SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count({a}, {b})::BIGINT AS pair_count,
-       nullif(corr({a}, {b}), 'NaN') AS correlation
+       if(isnan(corr({a}, {b})), NULL, corr({a}, {b})) AS correlation
 FROM bank_contacts
 """
     for a, b in product(NUMBERS, repeat=2)

@@ -15,15 +15,14 @@ def _imputed(column: str) -> str:
 
 def _quality(table: str, without_nan: str = "*") -> str:
     return f"""
-SELECT '{table}' AS dataset, column_name, (SELECT count(*) FROM {table}) AS row_count,
-       row_count - filled AS missing_count,
+SELECT '{table}' AS dataset, column_name, row_count, row_count - filled AS missing_count,
        row_count - (SELECT count(*) FROM (SELECT DISTINCT {without_nan} FROM {table})) AS duplicate_rows
-FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM (SELECT {without_nan} FROM {table}))
-      ON COLUMNS(*) INTO NAME column_name VALUE filled)
+FROM (UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM (SELECT {without_nan} FROM {table}))
+      ON COLUMNS(* EXCLUDE row_count) INTO NAME column_name VALUE filled)
 """
 
 
-_SONGS_WITHOUT_NAN = "* REPLACE (" + ", ".join(f"nullif({f}, 'NaN') AS {f}" for f in AUDIO_FEATURES) + ")"
+_SONGS_WITHOUT_NAN = "* REPLACE (" + ", ".join(f"if(isnan({f}), NULL, {f}) AS {f}" for f in AUDIO_FEATURES) + ")"
 
 MUSIC_DATA_QUALITY = "UNION ALL".join(
     [_quality("songs", _SONGS_WITHOUT_NAN), _quality("song_streams"), _quality("listeners")]

@@ -45,5 +45,6 @@ FROM (SELECT {MOOD} AS mood FROM songs) GROUP BY mood
 
 HIGHEST_ENERGY_SONGS = """
 SELECT (row_number() OVER (ORDER BY energy DESC NULLS LAST, track_id, artists, track_name))::INT AS hit_no, *
-FROM (SELECT track_id, artists, track_name, nullif(energy, 'NaN') AS energy FROM songs) QUALIFY hit_no <= 10
+FROM (SELECT track_id, artists, track_name, if(isnan(energy), NULL, energy) AS energy FROM songs)
+QUALIFY hit_no <= 10
 """

@@ -1,13 +1,13 @@
 """Headered CSV files in the RFC 4180 dialect, read and written without losing or changing a value."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyhouse.sources.filesystem import FileSystem
 
@@ -20,14 +20,8 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-TYPED_READ_OPTIONS = {
-    **DIALECT,
-    "mode": "FAILFAST",
-    # Reject a file whose header differs, instead of assigning its columns by position.
-    "enforceSchema": False,
-    # An unquoted empty field is always null. A marker that never occurs keeps "" as empty text.
-    "nullValue": "\0null\0",
-}
+# An unquoted empty field is always null. Telling Spark of a null marker that never occurs keeps "" as empty text.
+_NULL_MARKER = "\0null\0"
 
 Paths = str | list[str]
 
@@ -36,15 +30,17 @@ def _reader(spark: SparkSession, separator: str, multiline: bool) -> DataFrameRe
     return spark.read.options(**DIALECT, sep=separator, multiLine=multiline)
 
 
-def read_csv_as_text(
-    spark: SparkSession, paths: Paths, separator: str = ",", multiline: bool = True
+def _read_with_types(
+    spark: SparkSession, paths: Paths, types: Mapping[str, DataType], separator: str, multiline: bool
 ) -> DataFrame:
-    """Every column of the header, as text.
-
-    ``multiline`` allows line breaks inside quoted fields. Turn it off for files that have none, so that Spark
-    can split a large file over many tasks.
-    """
-    return _reader(spark, separator, multiline).options(**TYPED_READ_OPTIONS).csv(paths)
+    """Every named column of the header, as text unless ``types`` has it."""
+    header = _reader(spark, separator, multiline).csv(paths).columns
+    # Spark calls a column without a name, such as an exported row index, _c0 here but by the marker below.
+    names = [_NULL_MARKER if name == f"_c{position}" else name for position, name in enumerate(header)]
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    # Without enforceSchema, a file whose header differs is rejected instead of being read by position.
+    strict = _reader(spark, separator, multiline).options(mode="FAILFAST", enforceSchema=False, nullValue=_NULL_MARKER)
+    return strict.csv(paths, schema).drop(_NULL_MARKER)
 
 
 def read_csv(
@@ -57,16 +53,21 @@ def read_csv(
     """The columns of ``schema``, found by name in the header. Without a schema, an extra pass infers types.
 
     Other columns are ignored. A missing column, or a value that does not fit its type, is an error.
+    ``multiline`` allows line breaks inside quoted fields; turn it off for files that have none, so that Spark can
+    split a large file over many tasks.
     """
     if schema is None:
         return _reader(spark, separator, multiline).csv(paths, inferSchema=True)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = _reader(spark, separator, multiline).csv(paths).columns
-    if missing := [name for name in declared.names if name not in header]:
+    table = _read_with_types(spark, paths, {field.name: field.dataType for field in declared}, separator, multiline)
+    if missing := [name for name in declared.names if name not in table.columns]:
         raise ValueError(f"{paths} lacks the columns {missing}")
-    in_file = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    reader = _reader(spark, separator, multiline).options(**TYPED_READ_OPTIONS).schema(StructType(in_file))
-    return reader.csv(paths).select(*(F.col(f"`{name}`") for name in declared.names))
+    return table.select(*(F.col(f"`{name}`") for name in declared.names))
+
+
+def read_csv_as_text(spark: SparkSession, paths: Paths, separator: str = ",", multiline: bool = True) -> DataFrame:
+    """Every named column of the header, as text."""
+    return _read_with_types(spark, paths, {}, separator, multiline)
 
 
 def read_csv_if_present(

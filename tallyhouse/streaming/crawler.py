@@ -17,7 +17,7 @@ from tallyhouse.plans.web.fetches import (
 from tallyhouse.plans.web.links import site_links
 from tallyhouse.plans.web.site import Site
 from tallyhouse.sources.durable import KeyedTable, TableSet
-from tallyhouse.streaming.runner import append_to_parquet, for_each_batch
+from tallyhouse.streaming.runner import append_to_parquet, commit_changes
 
 
 class LinkStream:
@@ -53,7 +53,7 @@ class FetchQueue:
             .groupBy("url")
             .agg(F.min("fetch_id").alias("found_in"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        return for_each_batch(sightings, self._enqueue, f"{self.folder}/checkpoint", every)
+        return commit_changes(sightings, self._enqueue, self._queue.commits, f"{self.folder}/checkpoint", every)
 
     def _enqueue(self, sightings: DataFrame, label: str) -> None:
         self._queue.append({"urls": sightings.where("is_new")}, label)
@@ -77,9 +77,10 @@ class FetchRouter:
     def start(
         self, fetches: DataFrame, max_failures: int = MAX_FAILURES, every: str | None = None
     ) -> list[StreamingQuery]:
+        routed, checkpoints = routes(fetches, max_failures), f"{self.folder}/checkpoint"
         return [
-            for_each_batch(routes(fetches, max_failures), self._reroute, f"{self.folder}/checkpoint/routes", every),
-            append_to_parquet(fetch_log(fetches), f"{self.folder}/log", f"{self.folder}/checkpoint/log", every),
+            commit_changes(routed, self._reroute, self._routes.commits, f"{checkpoints}/routes", every),
+            append_to_parquet(fetch_log(fetches), f"{self.folder}/log", f"{checkpoints}/log", every),
         ]
 
     def _reroute(self, changed: DataFrame, label: str) -> None:
@@ -116,7 +117,7 @@ class FetchRate:
             .withColumn("failure_rate", F.col("failures") / F.col("requests"))
             .withColumn("over_limit", F.col("requests") > limit)
         )
-        return for_each_batch(minutes, self._update, f"{self.folder}/checkpoint", every)
+        return commit_changes(minutes, self._update, self._minutes.commits, f"{self.folder}/checkpoint", every)
 
     def _update(self, changed: DataFrame, label: str) -> None:
         self._minutes.upsert(changed, label, unique_keys=True)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.commits import CommitFolder
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 # State never expires in these jobs, so it is kept on disk, and only its changes are copied to the checkpoint.
@@ -24,7 +26,7 @@ def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, every: str
 def for_each_batch(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle(batch, label)`` with the new rows of a stream, or the changed rows of an aggregate.
+    """Call ``handle(batch, label)`` with the new rows of a stream.
 
     A batch that is replayed after a stop has the same label, which lets a durable table skip it.
     """
@@ -37,6 +39,21 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, checkpoint, every)
 
 
+def commit_changes(
+    aggregate: DataFrame, write: BatchHandler, target: CommitFolder, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Call ``write(rows, label)`` with the changed rows of a streaming aggregate, unless ``target`` has them."""
+
+    def write_once(changed: DataFrame, label: str) -> None:
+        if target.has_label(label):
+            # Spark saves the state of a batch while computing its rows, so they are computed all the same.
+            changed.write.format("noop").mode("append").save()
+        else:
+            write(changed, label)
+
+    return for_each_batch(aggregate, write_once, checkpoint, every)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so they need not outlast this call.

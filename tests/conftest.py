@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import build_session
+from tests.support.compare import MANY_PARTITIONS, settings
 from tests.support.datasets import VARIANTS, write_variant
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone with summer time, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tallyhouse-tests", "local[*]", settings)
+    session = build_session("tallyhouse-tests", "local[*]", overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -42,3 +43,9 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     if request.param == "odd" and not (data_root / "odd").is_dir():
         pytest.skip("this data folder has no copy with odd rows")
     return str(data_root / request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    with settings(spark, MANY_PARTITIONS):
+        yield

@@ -16,7 +16,7 @@ def stated_queries():
     for package in PACKAGES:
         queries, sql = (importlib.import_module(f"{package}.{module}") for module in ("queries", "sql"))
         for name, query in vars(queries).items():
-            if callable(query) and hasattr(sql, name.upper()):
+            if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
                 yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 

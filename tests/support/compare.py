@@ -22,8 +22,7 @@ def _same(actual, expected) -> bool:
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        noise = 1e-12 if 0 in (actual, expected) else 0
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=noise)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-15)
     return actual == expected
 
 
