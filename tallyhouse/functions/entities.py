@@ -54,7 +54,7 @@ def _code_point(reference: Column) -> Column:
     """The number in a numeric reference; null if it is far too large for a character."""
     decimal = F.regexp_extract(reference, r"#0*([0-9]{1,7});?\z", 1)
     hexadecimal = F.regexp_extract(reference, r"#[xX]0*([0-9A-Fa-f]{1,6});?\z", 1)
-    return F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
+    return F.when(decimal != "", decimal).otherwise(F.conv(hexadecimal, 16, 10)).cast("int")
 
 
 def _character(code: Column) -> Column:

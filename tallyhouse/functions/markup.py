@@ -2,7 +2,7 @@
 
 A page is a sequence of tokens: text, tags, and hidden stretches (comments, declarations, scripts and styles).
 Every pattern here walks over whole tokens from a known boundary, so markup inside a comment, a script or an
-attribute value is never taken for an element. All repetition is possessive, so the time is linear in the
+attribute value is never taken for an element. No pattern backtracks into a token, so the time is linear in the
 length of the page. Whatever is left open runs to the end of the page, and no input is an error.
 """
 
@@ -15,29 +15,33 @@ from tallyhouse.functions.entities import decode_entities
 from tallyhouse.functions.nested import using
 
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?>"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
+# What is left of a tag before its ">". Only a quote that follows an equals sign starts a value.
+_ATTRIBUTES = rf"(?>[^=>]*(?:=\s*{_VALUE}[^=>]*)*+)"
 
 
 def _raw_text_element(tag: str) -> str:
-    return rf"<(?i:{tag}){_NAME_END}{_ATTRIBUTES}>(?:[^<]++|<(?!/(?i:{tag}){_NAME_END}))*+"
+    return rf"(?i:{tag}){_NAME_END}{_ATTRIBUTES}>[^<]*(?:<(?!/(?i:{tag}){_NAME_END})[^<]*)*+"
 
 
-_MARKUP = "|".join(
+# What can follow a "<" that is not plain text.
+_AFTER_BRACKET = "|".join(
     [
+        rf"/[A-Za-z]{_ATTRIBUTES}>?",
         _raw_text_element("script"),
         _raw_text_element("style"),
-        rf"</?[A-Za-z][^\s/>]*+{_ATTRIBUTES}>?+",
-        r"<!--(?>-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)",
-        r"<[!?/][^>]*+>?+",
+        rf"[A-Za-z]{_ATTRIBUTES}>?",
+        r"!--(?:-?>|[^-]*(?:-(?!-!?>)[^-]*)*+(?:--!?>)?)",
+        r"[!?/][^>]*>?",
     ]
 )
+_TEXT_NODE = r"[^<]*(?:<(?![A-Za-z!?/])[^<]*)*+"
 
 
 def _tokens_before(stop: str) -> str:
     """Whole tokens up to the next one at which ``stop`` matches, or to the end."""
-    return rf"(?:[^<]++|(?!{stop})(?>{_MARKUP}|<))*+"
+    return rf"(?>[^<]*(?:(?!{stop})<(?:{_AFTER_BRACKET})?[^<]*)*+)"
 
 
 def _up_to_attribute(tag: str, attribute: str) -> str:
@@ -68,11 +72,12 @@ def element_by_id(html: Column, tag: str, element_id: str) -> Column:
     """The markup of the first ``tag`` element with this id, nested elements included; empty if there is none."""
     wanted = re.escape(element_id)
     opening = rf"""{_up_to_attribute(tag, "id")}\s*+=\s*+(?:"{wanted}"|'{wanted}'|{wanted}(?=[\s>]))"""
-    from_element = F.regexp_replace(html, rf"\A{_tokens_before(opening)}", "")
 
     # Cut before every start and end tag of this name; the element ends where these balance.
     boundary = rf"</?(?i:{tag}){_NAME_END}"
     stretch = rf"{boundary}{_ATTRIBUTES}>?+{_tokens_before(boundary)}"
+    # The rest of the page matters only if another element of this name opens inside.
+    from_element = F.regexp_extract(html, rf"\A{_tokens_before(opening)}({stretch}(?:(?=</)|(?s:.*)))", 1)
     return using(F.regexp_extract_all(from_element, F.lit(stretch), 0), _until_balanced)
 
 
@@ -97,5 +102,5 @@ def elements(html: Column, tag: str) -> Column:
 
 def text_of(html: Column) -> Column:
     """The decoded text nodes, joined without separator."""
-    nodes = F.split(html, f"(?>{_MARKUP})")
+    nodes = F.regexp_extract_all(html, F.lit(f"(?:<(?:{_AFTER_BRACKET}))*+({_TEXT_NODE})"), 1)
     return F.array_join(F.transform(nodes, lambda node: decode_entities(node)), "")

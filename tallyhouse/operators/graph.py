@@ -6,48 +6,39 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import total_where
 from tallyhouse.scratch import checkpoint, materialize
 
+# The targets of a node are kept in lists of about this many, so that a hub is shared by several tasks.
+TARGETS_PER_LIST = 10_000
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    targets_per_list: int = TARGETS_PER_LIST,
+) -> DataFrame:
     """``in_degree``, ``out_degree`` and ``score`` of each distinct ``node``; the scores sum to 1.
 
     Only distinct ``src`` to ``dst`` edges between two different nodes count. A node without any shares its score
-    among all nodes.
+    among all nodes. The edges are partitioned once and stay in place; an iteration shuffles only numbers per node.
     """
-    # The iterations shuffle integers instead of names.
     names = materialize(nodes.select("node").distinct().withColumn("id", F.monotonically_increasing_id()))
     size = max(names.count(), 1)
-    links = materialize(_numbered_edges(names, edges))
-
-    ends = F.array(
-        F.struct(F.col("src").alias("id"), F.lit(0).alias("incoming"), F.lit(1).alias("outgoing")),
-        F.struct(F.col("dst").alias("id"), F.lit(1).alias("incoming"), F.lit(0).alias("outgoing")),
-    )
-    isolated = names.select("id", F.lit(0).alias("incoming"), F.lit(0).alias("outgoing"))
-    degrees = materialize(
-        links.select(F.inline(ends))
-        .unionByName(isolated)
-        .groupBy("id")
-        .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
+    links = checkpoint(_numbered_edges(names, edges))
+    degrees = checkpoint(_degrees(names, links).withColumn("lists", F.ceil(F.col("out_degree") / targets_per_list)))
+    targets = (
+        links.join(degrees, F.col("src") == F.col("id"))
+        .groupBy("id", F.pmod(F.hash("dst"), "lists").alias("list_no"))
+        .agg(F.collect_list("dst").alias("targets"), F.max("out_degree").alias("out_degree"))
+        .persist()
     )
-
-    scores = degrees.select("id", "out_degree", F.lit(1 / size).alias("score"))
-    for _ in range(iterations):
-        scores = checkpoint(scores)
-        at_dead_ends = scores.agg(total_where(F.col("out_degree") == 0, F.col("score"))).scalar()
-        for_everyone = (1 - damping + damping * at_dead_ends) / size
-        passed_on = links.join(scores, F.col("src") == F.col("id")).select(
-            F.col("dst").alias("id"),
-            F.lit(0).alias("out_degree"),
-            (damping * F.col("score") / F.col("out_degree")).alias("score"),
-        )
-        # A union and one aggregate stand in for a second join; links to a popular node are summed map-side.
-        scores = (
-            degrees.select("id", "out_degree", for_everyone.alias("score"))
-            .unionByName(passed_on)
-            .groupBy("id")
-            .agg(F.sum("out_degree").alias("out_degree"), F.sum("score").alias("score"))
-        )
-    ranked = names.join(degrees, "id").join(scores.drop("out_degree"), "id")
+    try:
+        scores = degrees.select("id", "lists", F.lit(1 / size).alias("score"))
+        for _ in range(iterations):
+            scores = checkpoint(_next_scores(scores, targets, size, damping))
+    finally:
+        targets.unpersist()
+    ranked = names.join(degrees, "id").join(scores.select("id", "score"), "id")
     return ranked.select("node", "in_degree", "out_degree", "score")
 
 
@@ -56,3 +47,25 @@ def _numbered_edges(names: DataFrame, edges: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         numbered = numbered.join(names, F.col(end) == F.col("node")).withColumn(end, F.col("id")).drop("node", "id")
     return numbered
+
+
+def _degrees(names: DataFrame, links: DataFrame) -> DataFrame:
+    ends = links.unpivot([], ["src", "dst"], "end", "id").unionByName(names.select("id"), allowMissingColumns=True)
+    return ends.groupBy("id").agg(
+        F.count_if(F.col("end") == "dst").alias("in_degree"), F.count_if(F.col("end") == "src").alias("out_degree")
+    )
+
+
+def _next_scores(scores: DataFrame, targets: DataFrame, size: int, damping: float) -> DataFrame:
+    at_dead_ends = scores.agg(total_where(F.col("lists") == 0, F.col("score"))).scalar()
+    for_everyone = scores.withColumn("score", (1 - damping + damping * at_dead_ends) / size)
+    passed_on = (
+        scores.where(F.col("lists") > 0)
+        .withColumn("list_no", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
+        .hint("shuffle_hash")
+        .join(targets, ["id", "list_no"])
+        .select(F.explode("targets").alias("id"), (damping * F.col("score") / F.col("out_degree")).alias("score"))
+    )
+    # A union and one aggregate stand in for a second join; links to a popular node are summed before the shuffle.
+    received = for_everyone.unionByName(passed_on, allowMissingColumns=True)
+    return received.groupBy("id").agg(F.max("lists").alias("lists"), F.sum("score").alias("score"))

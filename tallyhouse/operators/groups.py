@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name and null where a table lacks one."""
@@ -32,9 +34,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
-    """Every row with the named aggregates of its group."""
+    """Every row with the named aggregates of its group.
+
+    The aggregates are written out first. Spark then knows their size, and if they are small enough to broadcast,
+    ``rows`` is not shuffled at all.
+    """
     groups = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
-    return join_groups(rows, groups, keys)
+    return join_groups(rows, materialize(groups) if keys else groups, keys)
 
 
 def above_group_mean(rows: DataFrame, keys: Sequence[str], value: str, mean: str = "group_mean") -> DataFrame:

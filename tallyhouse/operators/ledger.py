@@ -72,7 +72,11 @@ def _replay_in_slices(transactions: DataFrame, order: Order) -> DataFrame:
         tried = unsettled.mapInArrow(partial(_slice_end, openings=openings), _SLICE_ENDS)
         ends.update((end.number, end) for end in tried.collect())
         openings = _chain([ends[number] for number in sorted(ends)])
-        wrong = [number for number, opening in openings.items() if opening.balance != ends[number].opened_with]
+        wrong = [
+            number
+            for number, opening in openings.items()
+            if opening.account == ends[number].last_account and opening.balance != ends[number].opened_with
+        ]
         if not wrong:
             return slices.mapInArrow(partial(_entries, openings=openings), _ENTRIES)
         unsettled = slices.where(F.col(SLICE).isin(wrong))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
-from tallyhouse.operators.groups import join_groups
 from tallyhouse.scratch import checkpoint
 
 SLICE = "_slice"
@@ -51,17 +50,19 @@ def running_totals(
     """
     sliced = checkpoint(ordered_slices(rows, [*by, *order]))
     sums = {name: total(amount) for name, amount in amounts.items()}
+    pieces = sliced.withColumn("_piece", F.struct(*by, SLICE) if by else F.col(SLICE))
     if by:
-        with_carry = join_groups(sliced, _carried_over_per_group(sliced, by, sums), [*by, SLICE])
-        carried = {name: F.col(f"_before_{name}") for name in amounts}
+        # The join and the window both go by piece, so they share one shuffle.
+        pieces = pieces.join(_carried_over_per_group(sliced, by, sums), "_piece")
+        carried = {name: F.col("_before")[name] for name in amounts}
     else:
-        with_carry, carried = sliced, _carried_over(sliced, sums)
+        carried = _carried_over(sliced, sums)
 
-    so_far = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
         name: carried[name] + F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in amounts.items()
     }
-    return with_carry.withColumns(totals).drop(SLICE, *(f"_before_{name}" for name in amounts))
+    return pieces.withColumns(totals).drop(SLICE, "_piece", "_before")
 
 
 def _carried_over(sliced: DataFrame, sums: Mapping[str, Column]) -> dict[str, Column]:
@@ -80,8 +81,8 @@ def _carried_over_per_group(sliced: DataFrame, by: Sequence[str], sums: Mapping[
     """For each group and slice, the group's totals over earlier slices; a group has one row per slice."""
     per_slice = sliced.groupBy(*by, SLICE).agg(*(figure.alias(name) for name, figure in sums.items()))
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    before = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums]
-    return per_slice.select(*by, SLICE, *before)
+    before = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
+    return per_slice.select(F.struct(*by, SLICE).alias("_piece"), F.struct(*before).alias("_before"))
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, number_as: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import join_groups
+from tallyhouse.scratch import checkpoint, materialize
 
 ROWS_PER_TILE = 1_000
 
@@ -20,13 +21,12 @@ def differing_pairs(
     """
     payload = F.struct(*(name for name in rows.columns if name not in keys))
     valued = rows.where(F.col(differ_in).isNotNull())
-    distinct = valued.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    groups = (
-        distinct.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"), (F.min(differ_in) < F.max(differ_in)).alias("_varies"))
-        .where("_varies")
-    )
-    members = join_groups(distinct, groups, keys)
+    varies = (F.min(differ_in) < F.max(differ_in)).alias("_varies")
+    varying = valued.groupBy(*keys).agg(varies).where("_varies").select(*keys)
+    candidates = join_groups(valued, materialize(varying), keys, "left_semi")
+    distinct = checkpoint(candidates.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    tiles = distinct.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+    members = join_groups(distinct, tiles, keys)
 
     def side(own: str, other: str) -> DataFrame:
         return members.select(

@@ -9,7 +9,6 @@ from pyspark.sql.types import NumericType
 from tallyhouse.functions.aggregates import total, total_where
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.cleaning import columns_of_type, numbers_by_column, without_nan
-from tallyhouse.operators.groups import with_group_figures
 from tallyhouse.operators.quantiles import describe, tally
 
 
@@ -40,8 +39,7 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def category_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`category_counts` with each category's ``proportion`` of all rows."""
-    counts = with_group_figures(category_counts(df, columns), ["column_name"], _rows=F.sum("count"))
-    return counts.withColumn("proportion", F.col("count") / F.col("_rows")).drop("_rows")
+    return category_counts(df, columns).withColumn("proportion", F.col("count") / df.agg(F.count("*")).scalar())
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """From the raw order book to the monthly backlog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import total
 from tallyhouse.functions.dates import MONTH_NAMES, month_of_name, month_start, year_month
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.groups import join_groups
@@ -24,59 +27,61 @@ def read_order_book(spark: SparkSession, paths: Paths, multiline: bool = True) -
 
 def _year(column: str) -> Column:
     text = F.trim(column)
-    year = text.try_cast("int")
-    return F.when(text.rlike(r"\A[0-9]{4}\z") & year.between(*YEAR_RANGE), year)
-
-
-def usable_orders(book: DataFrame, delivery_month: int = DELIVERY_MONTH) -> DataFrame:
-    """The orders with readable dates, placed on ``start`` and delivered on ``end``; unreadable ``units`` are 0."""
-    orders = book.withColumns(
-        {
-            "start": month_start(_year("order_year"), month_of_name(F.trim("order_month"))),
-            "end": month_start(_year("delivery_year"), F.lit(delivery_month)),
-            "units": F.coalesce(to_number(F.trim("order_total")), F.lit(0.0)),
-        }
+    year = F.when(text.rlike(r"\A[0-9]{4}\z"), text).cast("int")
+    return F.when(year.between(*YEAR_RANGE), year)
+
+
+def order_spans(book: DataFrame, by: Sequence[str] = (), delivery_month: int = DELIVERY_MONTH) -> DataFrame:
+    """The number of ``orders`` and their ``units`` per group, placing day ``start`` and delivery day ``end``.
+
+    Orders without readable dates drop out, and an unreadable total counts as 0 units.
+    """
+    start = month_start(_year("order_year"), month_of_name(F.trim("order_month")))
+    end = month_start(_year("delivery_year"), F.lit(delivery_month))
+    spans = book.groupBy(*by, start.alias("start"), end.alias("end")).agg(
+        F.count("*").alias("orders"), total(to_number(F.trim("order_total"))).alias("units")
     )
-    return orders.dropna(subset=["start", "end"])
+    # Filtered after the checkpoint, or the optimizer would parse every date twice.
+    return checkpoint(spans).dropna(subset=["start", "end"])
 
 
-def _units_by_month_end(orders: DataFrame) -> DataFrame:
-    spans = checkpoint(orders.groupBy("start", "end").agg(F.sum("units").alias("units")))
+def _units_by_month_end(spans: DataFrame) -> DataFrame:
     in_production = open_totals(spans, {"units": F.col("units")})
     return covered_month_ends(spans).join(in_production, "month_end", "left").fillna(0.0)
 
 
-def monthly_backlog(orders: DataFrame) -> DataFrame:
+def monthly_backlog(book: DataFrame) -> DataFrame:
     """The aircraft in production at every month end between the first order and the last delivery."""
-    return _units_by_month_end(orders).select(
+    return _units_by_month_end(order_spans(book)).select(
         year_month(F.col("month_end")).alias("year_month"), F.col("units").alias("units_in_production")
     )
 
 
-def _calendar_cells(orders: DataFrame) -> DataFrame:
-    return _units_by_month_end(orders).select(
+def _calendar_cells(book: DataFrame) -> DataFrame:
+    return _units_by_month_end(order_spans(book)).select(
         F.year("month_end").alias("backlog_year"), F.month("month_end").alias("backlog_month"), "units"
     )
 
 
-def backlog_by_year(orders: DataFrame) -> DataFrame:
+def backlog_by_year(book: DataFrame) -> DataFrame:
     """The backlog with a row per year and a column per month; months outside the book's span are null."""
     months = [
         F.sum(F.when(F.col("backlog_month") == number, F.col("units"))).alias(f"units_{name}")
         for number, name in enumerate(MONTH_NAMES, start=1)
     ]
-    return _calendar_cells(orders).groupBy("backlog_year").agg(*months)
+    return _calendar_cells(book).groupBy("backlog_year").agg(*months)
 
 
-def backlog_by_month(orders: DataFrame) -> DataFrame:
+def backlog_by_month(book: DataFrame) -> DataFrame:
     """The same grid turned over: a row per month, in calendar order, and a column per year."""
-    return _calendar_cells(orders).groupBy("backlog_month").pivot("backlog_year").sum("units").orderBy("backlog_month")
+    return _calendar_cells(book).groupBy("backlog_month").pivot("backlog_year").sum("units").orderBy("backlog_month")
 
 
-def open_by_model(orders: DataFrame) -> DataFrame:
+def open_by_model(book: DataFrame) -> DataFrame:
     """The orders, distinct customers and aircraft that are open at each month end, per model series."""
     by = ["model_series"]
-    totals = open_totals(orders, {"open_orders": F.lit(1), "units": F.col("units")}, by)
-    customers = open_distinct(orders, "customer_name", "customers", by)
+    spans = order_spans(book, [*by, "customer_name"])
+    totals = open_totals(spans, {"open_orders": F.col("orders"), "units": F.col("units")}, by)
+    customers = open_distinct(spans, "customer_name", "customers", by)
     both = join_groups(totals, customers, ["month_end", *by], "left").fillna(0, ["customers"])
     return both.select("month_end", *by, "open_orders", "customers", "units")

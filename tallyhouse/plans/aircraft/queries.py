@@ -6,20 +6,16 @@ from tallyhouse.plans.aircraft import backlog
 from tallyhouse.sources.tables import read_table
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backlog.usable_orders(read_table(spark, data_dir, "plane_orders"))
-
-
 def backlog_year_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly backlog with a row per year and a column per month."""
-    return backlog.backlog_by_year(_orders(spark, data_dir))
+    return backlog.backlog_by_year(read_table(spark, data_dir, "plane_orders"))
 
 
 def backlog_month_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly backlog with a row per month and a column per year."""
-    return backlog.backlog_by_month(_orders(spark, data_dir))
+    return backlog.backlog_by_month(read_table(spark, data_dir, "plane_orders"))
 
 
 def open_orders_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders, customers and aircraft at each month end, per model series."""
-    return backlog.open_by_model(_orders(spark, data_dir))
+    return backlog.open_by_model(read_table(spark, data_dir, "plane_orders"))

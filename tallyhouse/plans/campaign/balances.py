@@ -15,14 +15,14 @@ BALANCE_FLOOR = 2200
 def extremes(contacts: DataFrame, times_mean: float = 2) -> DataFrame:
     """The client with the biggest balance, and how many clients have more than ``times_mean`` the mean."""
     balance = F.col("balance")
-    richest = contacts.where(balance.isNotNull()).orderBy(balance.desc(), "contact_id").limit(1)
+    richest = contacts.select("contact_id", "age", "job", "balance").orderBy(balance.desc(), "contact_id").limit(1)
     is_rich = balance > times_mean * F.col("mean_balance")
     figures = with_group_figures(contacts, [], mean_balance=F.avg(balance)).agg(
         F.max("mean_balance").alias("mean_balance"),
         F.count_if(is_rich).alias("above_count"),
         share(is_rich).alias("above_proportion"),
     )
-    return join_groups(richest.select("contact_id", "age", "job", "balance"), figures, [])
+    return join_groups(richest.where(balance.isNotNull()), figures, [])
 
 
 def evenly_spaced_balances(contacts: DataFrame, steps: int = 10) -> DataFrame:

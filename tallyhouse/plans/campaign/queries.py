@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.association import correlation_matrix
 from tallyhouse.operators.distributions import histogram, kernel_density, pair_grid
 from tallyhouse.operators.ordering import random_rows
-from tallyhouse.operators.profiling import category_shares, column_profile
+from tallyhouse.operators.profiling import category_shares, column_profile, describe_columns
 from tallyhouse.operators.runs import consecutive_runs
 from tallyhouse.plans.campaign import balances, deposits
 from tallyhouse.sources.tables import read_table
@@ -29,6 +29,11 @@ def bank_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(_contacts(spark, data_dir))
 
 
+def bank_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of balance, age, call duration and number of calls."""
+    return describe_columns(_contacts(spark, data_dir), deposits.NUMBERS)
+
+
 def bank_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proportion of each value of every qualitative column."""
     shares = category_shares(_contacts(spark, data_dir), [*deposits.CATEGORIES, "deposit"])

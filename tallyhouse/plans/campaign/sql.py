@@ -23,6 +23,16 @@ BANK_COLUMN_PROFILE = "UNION ALL".join(
     + [_profile(column, "text") for column in ("account_no", *CATEGORIES, "deposit")]
 )
 
+BANK_NUMERIC_SUMMARY = "UNION ALL".join(
+    f"""
+SELECT '{column}' AS column_name, count(v) AS value_count, avg(v) AS mean_value, stddev_samp(v) AS std_value,
+       min(v) AS min_value, max(v) AS max_value, quantile_cont(v, 0.25) AS p25, median(v) AS p50,
+       quantile_cont(v, 0.75) AS p75
+FROM (SELECT {column}::DOUBLE AS v FROM bank_contacts)
+"""
+    for column in NUMBERS
+)
+
 BANK_CATEGORY_SHARES = "UNION ALL".join(
     f"""
 SELECT '{column}' AS column_name, {column} AS category, count(*) AS contacts,

@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.groups import join_groups, with_group_figures
 from tallyhouse.operators.quantiles import quantiles, tally
 from tallyhouse.plans.education.schemas import COURSE, ENROLMENT, passed
+from tallyhouse.scratch import checkpoint
 
 # Student means are compared as decimals, which add up the same in any order. With doubles, a course whose
 # students all have the same mean could come out just below it. The margin covers the rounding to 18 places.
@@ -80,7 +81,7 @@ def course_means(submissions: DataFrame, registrations: DataFrame) -> DataFrame:
 
 def above_course_mean(submissions: DataFrame, registrations: DataFrame) -> DataFrame:
     """The students whose mean is strictly above the mean of the student means of their course, by registration."""
-    students = _by_registration(submissions, registrations).where(F.col("score_count") > 0)
+    students = checkpoint(_by_registration(submissions, registrations).where(F.col("score_count") > 0))
     return (
         with_group_figures(students, COURSE, course_mean=F.avg("exact_mean").cast(_EXACT_MEAN))
         .where(F.col("exact_mean") - F.col("course_mean") > F.lit(_ROUNDING_MARGIN))

@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.text import one_decimal
 from tallyhouse.operators.groups import stack
 from tallyhouse.plans.music.cleaning import COMPLETE_ABOVE_PERCENT, Music
-from tallyhouse.plans.music.statistics import listen_sums, track_stats, weighted_plays
+from tallyhouse.plans.music.statistics import listen_sums, top_tracks, weighted_plays
 from tallyhouse.scratch import checkpoint
 
 
@@ -17,10 +17,12 @@ def insights(music: Music) -> DataFrame:
 
     Ties go to the smallest subject. A finding without a figure is left out.
     """
-    segments = checkpoint(weighted_plays(music).groupBy("user_country", "age_group", "track_genre").agg(*listen_sums()))
-    findings = stack(
-        [_top_track(music), _top_genre(segments), _engagement(segments), _age_tastes(segments), _top_country(segments)]
+    by_segment = weighted_plays(music).groupBy("user_country", "age_group", "track_genre").agg(*listen_sums())
+    segments, best_track = run_together(
+        music.plays.sparkSession, [lambda: checkpoint(by_segment), lambda: checkpoint(top_tracks(music, 1))]
     )
+    about_segments = (finding(segments) for finding in (_top_genre, _engagement, _age_tastes, _top_country))
+    findings = stack([_top_track(best_track), *about_segments])
     return findings.where(F.col("figure").isNotNull()).select("category", "age_group", "subject", "figure", "insight")
 
 
@@ -39,8 +41,7 @@ def _leaders(segments: DataFrame, subject: str, count: str, *by: str) -> DataFra
     return totals.groupBy(*by).agg(leader.alias("subject"), F.max("total").alias("total"))
 
 
-def _top_track(music: Music) -> DataFrame:
-    best = track_stats(music).orderBy(F.desc("engagement_score"), "track_id").limit(1)
+def _top_track(best: DataFrame) -> DataFrame:
     sentence = "'%s' by %s holds its audience best, with %d plays by %d listeners and a score of %s."
     score = F.col("engagement_score")
     values = ("track_name", "artists", "stream_count", "unique_listeners", one_decimal(score))

@@ -66,6 +66,11 @@ def track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.track_stats(_music(spark, data_dir))
 
 
+def top_engaging_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tracks with the highest engagement score."""
+    return statistics.top_tracks(_music(spark, data_dir))
+
+
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, tracks, listeners, popularity and completion per genre."""
     return statistics.genre_stats(_music(spark, data_dir))

@@ -113,6 +113,11 @@ SELECT track_id, min(track_name) AS track_name, min(artists) AS artists, min(tra
 FROM plays WHERE track_id IS NOT NULL GROUP BY track_id
 """
 
+TOP_ENGAGING_TRACKS = f"""
+SELECT (row_number() OVER (ORDER BY engagement_score DESC NULLS LAST, track_id))::INT AS place, *
+FROM ({TRACK_STATS}) QUALIFY place <= 10
+"""
+
 GENRE_STATS = f"""{_WITH_PLAYS}
 SELECT track_genre, count(*) AS total_streams, count(DISTINCT track_id) AS unique_tracks,
        count(DISTINCT user_id) AS unique_listeners, avg(popularity) AS avg_popularity,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import most_frequent, total_where, weighted_mean
+from tallyhouse.operators.ordering import top_rows
 from tallyhouse.plans.music.cleaning import AGE_GROUPS, Music, with_listen_measures
 
 
@@ -65,6 +66,11 @@ def track_stats(music: Music) -> DataFrame:
     return names.join(played, "track_id", "right").withColumn("engagement_score", engagement)
 
 
+def top_tracks(music: Music, count: int = 10) -> DataFrame:
+    """The tracks with the highest engagement score, numbered by ``place``."""
+    return top_rows(track_stats(music), [F.desc("engagement_score"), "track_id"], count, "place")
+
+
 def genre_stats(music: Music) -> DataFrame:
     """Plays, distinct tracks and listeners, popularity per play and completion for every played genre."""
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.markup import attribute_values
-from tallyhouse.functions.urls import resolve_rooted, without_query
+from tallyhouse.functions.urls import host, in_domain, resolve_rooted, without_query
 from tallyhouse.operators.graph import page_rank
 from tallyhouse.plans.web.fetches import failure_count, succeeded
 from tallyhouse.plans.web.site import Site
@@ -32,6 +32,16 @@ def site_links(fetches: DataFrame, site: Site) -> DataFrame:
     return _one_row_per_link(fetches, F.transform(_links_starting(site.prefix), without_query))
 
 
+def hosts(fetches: DataFrame, domain: str) -> DataFrame:
+    """Per linked ``host``: whether it is ``in_domain``, and how many links on how many pages lead to it."""
+    target = F.lower("dst")
+    return (
+        absolute_links(fetches)
+        .groupBy(host(target).alias("host"), in_domain(target, domain).alias("in_domain"))
+        .agg(F.count("*").alias("link_count"), F.count_distinct("src").alias("page_count"))
+    )
+
+
 def link_graph(fetches: DataFrame, site: Site) -> DataFrame:
     """One edge per linking and linked url, with its ``link_count`` over all successful fetches."""
     return site_links(fetches, site).groupBy("src", "dst").agg(F.count("*").alias("link_count"))

@@ -10,7 +10,7 @@ from tallyhouse.functions.markup import attribute_values, element_by_id, element
 from tallyhouse.functions.text import or_empty, strip, word_count
 from tallyhouse.operators.groups import first_per_key, last_per_key
 from tallyhouse.plans.web.fetches import succeeded
-from tallyhouse.plans.web.site import Site
+from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 
 _VERSION_ORDER = ["last_modified", "fetch_id"]
 
@@ -38,23 +38,23 @@ def saved_pages(files: DataFrame) -> DataFrame:
     )
 
 
-def content_words(html: Column, site: Site) -> Column:
+def content_words(html: Column, layout: Layout) -> Column:
     """The number of words in the article text."""
-    return word_count(text_of(element_by_id(html, "div", site.content_id)))
+    return word_count(text_of(element_by_id(html, "div", layout.content_id)))
 
 
-def page_metadata(pages: DataFrame, site: Site) -> DataFrame:
+def page_metadata(pages: DataFrame, layout: Layout = WIKI_LAYOUT) -> DataFrame:
     """The pages with their metadata in place of the HTML. Columns that go unused are never computed."""
     html = F.col("html")
-    links = elements(element_by_id(html, "div", site.categories_id), "a")
+    links = elements(element_by_id(html, "div", layout.categories_id), "a")
     after_caption = F.filter(links, lambda _, position: position > 0)
-    internal = F.filter(attribute_values(html, "a", "href"), lambda href: href.startswith(site.article_path))
+    internal = F.filter(attribute_values(html, "a", "href"), lambda href: href.startswith(layout.article_path))
     return pages.withColumns(
         {
-            "headline": strip(text_of(element_by_id(html, "h1", site.headline_id))),
+            "headline": strip(text_of(element_by_id(html, "h1", layout.headline_id))),
             "categories": F.transform(after_caption, lambda link: strip(text_of(link))),
             "internal_links_count": F.array_size(internal),
-            "word_count": content_words(html, site),
+            "word_count": content_words(html, layout),
         }
     ).select(
         *("url", "fetch_id", "headline", "categories"),

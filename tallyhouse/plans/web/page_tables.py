@@ -3,17 +3,16 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import clock_time
+from tallyhouse.functions.dates import utc_clock_time
 from tallyhouse.operators.constraints import References, Unique, cascade_delete, enforce
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.web.metadata import latest_versions, page_metadata
-from tallyhouse.plans.web.site import Site
+from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
 from tallyhouse.sources.durable import TableSet
@@ -57,15 +56,17 @@ class Limits:
     category_name: int = 255
 
 
+RELATIONAL_LIMITS = Limits()
 NO_LIMITS = Limits(2**31 - 1, 2**31 - 1, 2**31 - 1)
 
 
 class PageTables:
     """The tables in ``folder``. A load or a deletion changes all of them at once or none."""
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Limits = Limits()):
+    def __init__(self, spark: SparkSession, folder: str, limits: Limits = RELATIONAL_LIMITS, layout: Layout = WIKI_LAYOUT):
         self.spark = spark
         self.limits = limits
+        self.layout = layout
         self._tables = TableSet(spark, folder, SCHEMAS)
 
     def read(self, table: str) -> DataFrame:
@@ -80,9 +81,7 @@ class PageTables:
         sizes = self.read("page_categories").groupBy("category_id").agg(F.count("*").alias("page_count"))
         return self.read("categories").join(sizes, "category_id", "left").fillna(0, ["page_count"])
 
-    def load(
-        self, pages: DataFrame, site: Site, pick_version: Callable[[DataFrame], DataFrame] = latest_versions
-    ) -> DataFrame:
+    def load(self, pages: DataFrame, pick_version: Callable[[DataFrame], DataFrame] = latest_versions) -> DataFrame:
         """Add the pages whose url is not known yet, and return their metadata, that of quarantined ones included.
 
         Known pages are not even parsed and existing rows never change, so a load can be repeated at will. A page
@@ -90,35 +89,37 @@ class PageTables:
         quarantined alone, and its page is loaded without it.
         """
         unknown = pages.join(self.read("pages"), "url", "left_anti")
-        metadata = materialize(pick_version(page_metadata(unknown, site)))
+        metadata = materialize(pick_version(page_metadata(unknown, self.layout)))
         accepted, mentions, refused = self._screen(metadata)
-        load_no, last_page_id, last_category_id = self.read("loads").orderBy(F.desc("load_no")).first() or (0, 0, 0)
+        rows = self._new_rows(accepted, mentions)
+        newly_refused = join_groups(refused, self.read("quarantine"), refused.columns, "left_anti")
+        if rows or not newly_refused.isEmpty():
+            self._tables.append({**rows, "quarantine": newly_refused})
+        return metadata
 
+    def _new_rows(self, pages: DataFrame, mentions: DataFrame) -> dict[str, DataFrame]:
+        """What new pages add to each table. Their categories are looked up by name and created if absent."""
+        load_no, last_page_id, last_category_id = self.read("loads").orderBy(F.desc("load_no")).first() or (0, 0, 0)
         known = self.read("categories")
         names = mentions.select("category_name").distinct().join(known, "category_name", "left")
         new_names = names.where(F.col("category_id").isNull()).withColumn("first_load", F.lit(load_no + 1))
-        new_pages, new_categories = run_together(
+        (new_pages, page_count), (new_categories, category_count) = run_together(
             self.spark,
             [
-                lambda: number_rows(accepted.drop("categories"), "page_id", first=last_page_id + 1),
-                lambda: number_rows(new_names, "category_id", first=last_category_id + 1),
+                lambda: _with_ids(pages.drop("categories"), "page_id", last_page_id),
+                lambda: _with_ids(new_names, "category_id", last_category_id),
             ],
         )
-        page_count, category_count = new_pages.count(), new_categories.count()
-        log.info("Adding %d pages and %d categories", page_count, category_count)
-
-        rows = {"quarantine": join_groups(refused, self.read("quarantine"), refused.columns, "left_anti")}
-        if page_count:
-            marks = (load_no + 1, last_page_id + page_count, last_category_id + category_count)
-            rows |= {
-                "pages": new_pages.withColumn("processed_at", clock_time(datetime.now(UTC).replace(tzinfo=None))),
-                "categories": new_categories,
-                "page_categories": mentions.join(new_pages, "url").join(known.unionByName(new_categories), "category_name"),
-                "loads": self.spark.range(1).select(*map(F.lit, marks)).toDF(*self.read("loads").columns),
-            }
-        if page_count or not rows["quarantine"].isEmpty():
-            self._tables.append(rows)
-        return metadata
+        log.info("Found %d new pages and %d new categories", page_count, category_count)
+        if not page_count:
+            return {}
+        marks = (load_no + 1, last_page_id + page_count, last_category_id + category_count)
+        return {
+            "pages": new_pages.withColumn("processed_at", utc_clock_time(F.current_timestamp())),
+            "categories": new_categories,
+            "page_categories": mentions.join(new_pages, "url").join(known.unionByName(new_categories), "category_name"),
+            "loads": self.spark.range(1).select(*map(F.lit, marks)).toDF(*self._tables.schemas["loads"].names),
+        }
 
     def _screen(self, metadata: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The pages that fit the tables, their distinct category names that fit, and what does not fit."""
@@ -156,10 +157,17 @@ class PageTables:
         database.append_missing(self.read("page_categories"), "page_categories", ["page_id", "category_id"])
 
 
-def load_metadata(pages: DataFrame, site: Site, folder: str, database: Database | None = None) -> DataFrame:
+def _with_ids(rows: DataFrame, id_column: str, last_id: int) -> tuple[DataFrame, int]:
+    numbered = number_rows(rows, id_column, first=last_id + 1)
+    return numbered, numbered.count()
+
+
+def load_metadata(
+    pages: DataFrame, folder: str, database: Database | None = None, layout: Layout = WIKI_LAYOUT
+) -> DataFrame:
     """The daily metadata job: load new pages into the tables in ``folder`` and, if given, into ``database``."""
-    tables = PageTables(pages.sparkSession, folder)
-    metadata = tables.load(pages, site)
+    tables = PageTables(pages.sparkSession, folder, layout=layout)
+    metadata = tables.load(pages)
     if database is not None:
         tables.copy_to(database)
     return metadata

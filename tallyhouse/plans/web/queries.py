@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import clock_time
+from tallyhouse.operators.constraints import audit
+from tallyhouse.operators.parallelism import spread
 from tallyhouse.plans.web import links, metadata
 from tallyhouse.plans.web.archive import archive_pages, open_archive
 from tallyhouse.plans.web.crawl import Crawl, RecordedPages
-from tallyhouse.plans.web.fetches import routes
-from tallyhouse.plans.web.page_tables import NO_LIMITS, PageTables, load_metadata
+from tallyhouse.plans.web.fetches import fetch_log, routes
+from tallyhouse.plans.web.page_tables import NO_LIMITS, RULES, PageTables, load_metadata
 from tallyhouse.plans.web.site import EXAMPLE_WIKI, Site
 from tallyhouse.plans.web.validation import MIN_WORDS, open_quarantine, validate_fetches
 from tallyhouse.scratch import scratch_folder
@@ -20,18 +22,28 @@ FIRST_LOAD_AT = datetime(2024, 2, 2)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_fetches")
+    return spread(read_table(spark, data_dir, "page_fetches"))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.fetched_pages(_fetches(spark, data_dir))
 
 
+def successful_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log line per successful fetch."""
+    return fetch_log(read_table(spark, data_dir, "page_fetches"))
+
+
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every absolute link of every fetched page, in document order."""
     return links.absolute_links(_fetches(spark, data_dir))
 
 
+def linked_hosts(spark: SparkSession, data_dir: str, domain: str = "wiki.example") -> DataFrame:
+    """The hosts that the pages link to, and whether each belongs to the wiki's domain."""
+    return links.hosts(_fetches(spark, data_dir), domain)
+
+
 def link_graph_edges(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI) -> DataFrame:
     """The link graph between the articles of the site."""
     return links.link_graph(_fetches(spark, data_dir), site)
@@ -59,45 +71,48 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().drop("fetched_at", "html_content")
 
 
-def fetched_page_validation(
-    spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI, min_words: int = MIN_WORDS
-) -> DataFrame:
+def fetched_page_validation(spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS) -> DataFrame:
     """The verdict on every fetch; those that are not valid are quarantined."""
     quarantine = open_quarantine(spark, scratch_folder(spark, "quarantine"))
-    return validate_fetches(_fetches(spark, data_dir), site, quarantine, min_words)
+    return validate_fetches(_fetches(spark, data_dir), quarantine, min_words)
 
 
-def page_category_links(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI) -> DataFrame:
+def page_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of page and category."""
-    return metadata.category_links(metadata.page_metadata(_pages(spark, data_dir), site))
+    return metadata.category_links(metadata.page_metadata(_pages(spark, data_dir)))
 
 
-def category_content_report(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI) -> DataFrame:
+def category_content_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, words and internal links per category."""
-    return metadata.category_report(metadata.page_metadata(_pages(spark, data_dir), site))
+    return metadata.category_report(metadata.page_metadata(_pages(spark, data_dir)))
 
 
-def page_metadata_load(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI) -> DataFrame:
+def page_metadata_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of every page, as loaded into the page and category tables."""
-    return load_metadata(_pages(spark, data_dir), site, scratch_folder(spark, "pages")).drop("fetch_id")
+    return load_metadata(_pages(spark, data_dir), scratch_folder(spark, "pages")).drop("fetch_id")
+
+
+def page_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the keys and references of the page and category tables after a load."""
+    tables = PageTables(spark, scratch_folder(spark, "pages"))
+    tables.load(_pages(spark, data_dir))
+    return audit(tables.related_tables(), RULES)
 
 
-def category_incremental_ids(
-    spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI, first_load_at: datetime = FIRST_LOAD_AT
-) -> DataFrame:
+def category_incremental_ids(spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT) -> DataFrame:
     """The category table after one load at ``first_load_at`` and a second that sees every fetch."""
     pages = _pages(spark, data_dir)
     tables = PageTables(spark, scratch_folder(spark, "pages"), NO_LIMITS)
-    tables.load(pages.where(F.col("last_modified") < clock_time(first_load_at)), site)
-    tables.load(pages, site)
+    tables.load(pages.where(F.col("last_modified") < clock_time(first_load_at)))
+    tables.load(pages)
     return tables.category_sizes().select("category_name", "category_id", "first_load", "page_count")
 
 
-def page_cascade_delete(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI) -> DataFrame:
+def page_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of each category before and after deleting the pages whose latest fetch was a 404."""
     fetches = _fetches(spark, data_dir)
     tables = PageTables(spark, scratch_folder(spark, "pages"), NO_LIMITS)
-    tables.load(metadata.fetched_pages(fetches), site)
+    tables.load(metadata.fetched_pages(fetches))
     before = tables.category_sizes().select("category_name", F.col("page_count").alias("links_before"))
     tables.delete_pages(routes(fetches).where(F.col("last_status") == 404))
     after = tables.category_sizes().select("category_name", F.col("page_count").alias("links_after"))

@@ -5,14 +5,21 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Site:
-    """Where the articles of a wiki live, and the element ids that its page layout uses."""
+    """The ``prefix`` that the urls of a wiki's articles share, and where a crawl of it starts."""
 
     prefix: str
     start_url: str
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How internal links start, and the ids of the elements that hold the parts of an article."""
+
     article_path: str = "/wiki/"
     headline_id: str = "firstHeading"
     content_id: str = "mw-content-text"
     categories_id: str = "mw-normal-catlinks"
 
 
+WIKI_LAYOUT = Layout()
 EXAMPLE_WIKI = Site("https://en.wiki.example/wiki/", "https://en.wiki.example/wiki/Start_Page")

@@ -1,5 +1,7 @@
 """The results of the crawl queries that read no markup, stated in plain DuckDB SQL."""
 
+SUCCESSFUL_FETCH_LOG = "SELECT url, 'fetched' AS status FROM page_fetches WHERE status_code < 400"
+
 PAGE_ARCHIVE = """
 SELECT file_name, url, fetch_id, coalesce(strlen(html_content), 0) AS size_bytes,
        count(*) OVER same_name AS write_count, count(DISTINCT url) OVER same_name AS url_count

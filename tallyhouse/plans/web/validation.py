@@ -7,21 +7,21 @@ from tallyhouse.functions.markup import has_start_tag
 from tallyhouse.functions.text import is_blank
 from tallyhouse.plans.web.fetches import FETCHES
 from tallyhouse.plans.web.metadata import content_words
-from tallyhouse.plans.web.site import Site
+from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.durable import KeyedTable
 
 MIN_WORDS = 50
 
 
-def with_verdict(fetches: DataFrame, site: Site, min_words: int = MIN_WORDS) -> DataFrame:
+def with_verdict(fetches: DataFrame, min_words: int = MIN_WORDS, layout: Layout = WIKI_LAYOUT) -> DataFrame:
     """Add the first ``verdict`` that applies. The cheap checks come first, so few bad pages are parsed."""
     html = F.col("html_content")
     verdict = (
         F.when(~F.col("status_code").eqNullSafe(200), "bad_status")
         .when(is_blank(html), "empty")
         .when(~(has_start_tag(html, "title") & has_start_tag(html, "body")), "missing_tags")
-        .when(content_words(html, site) < min_words, "too_short")
+        .when(content_words(html, layout) < min_words, "too_short")
         .otherwise("valid")
     )
     return fetches.withColumn("verdict", verdict)
@@ -31,10 +31,12 @@ def open_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, f"{FETCHES}, verdict string", key=["fetch_id"])
 
 
-def validate_fetches(fetches: DataFrame, site: Site, quarantine: KeyedTable, min_words: int = MIN_WORDS) -> DataFrame:
+def validate_fetches(
+    fetches: DataFrame, quarantine: KeyedTable, min_words: int = MIN_WORDS, layout: Layout = WIKI_LAYOUT
+) -> DataFrame:
     """Put the fetches that are not valid into ``quarantine``, body included, and return every verdict."""
     is_invalid = F.col("verdict") != "valid"
     body_if_invalid = F.when(is_invalid, F.col("html_content"))
-    judged = materialize(with_verdict(fetches, site, min_words).withColumn("html_content", body_if_invalid))
+    judged = materialize(with_verdict(fetches, min_words, layout).withColumn("html_content", body_if_invalid))
     quarantine.upsert(judged.where(is_invalid), unique_keys=True)
     return judged.select("fetch_id", "url", "verdict")

@@ -7,7 +7,6 @@ from tallyhouse.operators.parallelism import spread
 from tallyhouse.plans.landing.store import ItemStore
 from tallyhouse.plans.web.metadata import first_versions
 from tallyhouse.plans.web.page_tables import PageTables
-from tallyhouse.plans.web.site import Site
 from tallyhouse.streaming.runner import for_each_batch
 
 
@@ -16,12 +15,10 @@ def ingest_files(files: DataFrame, store: ItemStore, checkpoint: str, every: str
     return for_each_batch(files, lambda batch, label: store.load(spread(batch), label), checkpoint, every)
 
 
-def ingest_pages(
-    pages: DataFrame, site: Site, tables: PageTables, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def ingest_pages(pages: DataFrame, tables: PageTables, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Add the first version of each url to ``tables``. A replayed batch finds its pages known and adds none."""
 
     def add_new_pages(batch: DataFrame, _label: str) -> None:
-        tables.load(batch, site, first_versions)
+        tables.load(batch, first_versions)
 
     return for_each_batch(pages, add_new_pages, checkpoint, every)

@@ -49,11 +49,11 @@ def stream_fetch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.read()
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIKI) -> DataFrame:
+def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page table after ingesting the first successful fetch of every url."""
     folder = scratch_folder(spark, "pages")
     tables = PageTables(spark, f"{folder}/tables", NO_LIMITS)
-    ingest_pages(fetched_pages(_fetches(spark, data_dir)), site, tables, f"{folder}/checkpoint").awaitTermination()
+    ingest_pages(fetched_pages(_fetches(spark, data_dir)), tables, f"{folder}/checkpoint").awaitTermination()
     return tables.read("pages").select(
         "url", "fetch_id", "headline", "category_count", "internal_links_count", "word_count"
     )
