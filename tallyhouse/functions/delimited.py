@@ -17,7 +17,7 @@ def _field(separator: str) -> str:
 
 
 def without_bom(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:

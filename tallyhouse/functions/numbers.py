@@ -7,9 +7,6 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-
 _MAX_BIGINT = 2**63 - 1
 
 
@@ -37,7 +34,12 @@ def percent(part: Column, whole: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """The value of plain decimal text such as ``-3`` or ``2.0``; null for ``1,234``, ``1e3`` or ``n/a``."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), text).cast("double")
+
+
+def to_integer(text: Column, signed: bool = True) -> Column:
+    """The value of ASCII digits that fit 64 bits, else null."""
+    return F.when(text.rlike(rf"\A{'[+-]?' if signed else ''}[0-9]+\z"), text).try_cast("bigint")
 
 
 @dataclass(frozen=True)

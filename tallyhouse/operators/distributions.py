@@ -98,7 +98,9 @@ def pair_grid(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
     ranges = _ranges(df, columns)
     binned = df.select(*(equal_width_bin(finite(F.col(name)), *ranges[name], bins).alias(name) for name in columns))
     cells = [
-        F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"), F.col(x).alias("x_bin"), F.col(y).alias("y_bin"))
+        F.struct(
+            F.lit(x).alias("x_column"), F.lit(y).alias("y_column"), F.col(x).alias("x_bin"), F.col(y).alias("y_bin")
+        )
         for x, y in combinations(columns, 2)
     ]
     return binned.select(F.inline(F.array(*cells))).dropna().groupBy("x_column", "y_column", "x_bin", "y_bin").count()

@@ -48,7 +48,13 @@ def running_totals(
     A null amount adds 0, and the amount ``lit(1)`` gives a row number. Rows that tie in ``order`` follow each
     other in any order.
     """
-    sliced = checkpoint(ordered_slices(rows, [*by, *order]))
+    return totals_over_slices(checkpoint(ordered_slices(rows, [*by, *order])), order, amounts, by).drop(SLICE)
+
+
+def totals_over_slices(
+    sliced: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`running_totals` for rows that are already cut into slices, which follow the column ``SLICE``."""
     sums = {name: total(amount) for name, amount in amounts.items()}
     pieces = sliced.withColumn("_piece", F.struct(*by, SLICE) if by else F.col(SLICE))
     if by:
@@ -62,7 +68,7 @@ def running_totals(
     totals = {
         name: carried[name] + F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in amounts.items()
     }
-    return pieces.withColumns(totals).drop(SLICE, "_piece", "_before")
+    return pieces.withColumns(totals).drop("_piece", "_before")
 
 
 def _carried_over(sliced: DataFrame, sums: Mapping[str, Column]) -> dict[str, Column]:

@@ -61,8 +61,8 @@ def age_slot_statistics(contacts: DataFrame, slots: Bands = AGE_SLOTS) -> DataFr
         F.count("*").alias("contacts"), rate(deposited()).alias("deposit_rate"), F.avg("balance").alias("balance_mean")
     )
     medians = quantiles(tally(slotted, "balance", ["age_slot"]), {"balance_median": 0.5}, ["age_slot"])
-    every_slot = contacts.sparkSession.range(1).select(F.posexplode(F.lit(list(slots.labels))).alias("index", "age_slot"))
-    numbered = every_slot.select("age_slot", (F.col("index") + 1).alias("slot_no"))
+    labels = F.posexplode(F.lit(list(slots.labels))).alias("index", "age_slot")
+    numbered = contacts.sparkSession.range(1).select(labels).select("age_slot", (F.col("index") + 1).alias("slot_no"))
     return numbered.join(figures, "age_slot", "left").join(medians, "age_slot", "left").fillna(0, ["contacts"])
 
 

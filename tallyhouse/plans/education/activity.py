@@ -25,7 +25,9 @@ def click_totals(visits: DataFrame) -> DataFrame:
     return visits.groupBy("id_student").agg(F.count("*").alias("visit_count"), total("sum_click").alias("total_clicks"))
 
 
-def predict_dropout(enrolments: DataFrame, visits: DataFrame, early_days: int = EARLY_DAYS) -> tuple[DataFrame, Quality]:
+def predict_dropout(
+    enrolments: DataFrame, visits: DataFrame, early_days: int = EARLY_DAYS
+) -> tuple[DataFrame, Quality]:
     """The ``probability`` that each enrolment ends in failure or withdrawal, and its quality on held-out students.
 
     The split is by student, so nobody is learned from in one course and tested in another.

@@ -43,14 +43,14 @@ def load_summary(spark: SparkSession, datasets: Datasets) -> DataFrame:
     """One row per dataset: whether it was loaded, its size, its null or empty cells and its distinct students."""
 
     def summarise(name: str, table: DataFrame) -> DataFrame:
-        missing = [F.count("*") - F.count_if(F.col(c) != "" if kind == "string" else F.col(c).isNotNull()) for c, kind in table.dtypes]
+        cells = [F.nullif(column, F.lit("")) if kind == "string" else column for column, kind in table.dtypes]
         students = F.count_distinct("id_student") if "id_student" in table.columns else F.lit(None).cast("bigint")
         return table.agg(
             F.lit(name).alias("dataset"),
             F.lit(True).alias("is_loaded"),
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).alias("column_count"),
-            sum(missing).alias("missing_cells"),
+            sum(F.count("*") - F.count(cell) for cell in cells).alias("missing_cells"),
             students.alias("student_count"),
         )
 

@@ -1,5 +1 @@
-"""Loading of delivered files from a drop folder into a keyed store or a typed table.
-
-The jobs take a table with one row per file: ``object_key``, ``last_modified`` and ``file_text``.
-:func:`tallyhouse.sources.folders.read_folder` makes one from a folder.
-"""
+"""Loading of delivered files from a drop folder into a keyed store or a typed table."""

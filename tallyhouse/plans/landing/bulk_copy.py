@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_time
 from tallyhouse.functions.delimited import split_fields
-from tallyhouse.plans.landing.files import data_files
+from tallyhouse.functions.numbers import to_integer
+from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import create_table, insert_rows
 
@@ -30,11 +31,6 @@ def rejects_table(table: str) -> str:
     return f"{table}_rejects"
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each data file, with its 0-based ``line_no``."""
-    return data_files(files).select("object_key", F.posexplode(F.split("file_text", "\r?\n")).alias("line_no", "line"))
-
-
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each line but headers and empty ones, with its typed fields or else the ``reason`` why it is bad.
 
@@ -42,12 +38,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     user_text, track_id, time_text = (F.get("fields", position) for position in range(3))
     typed = {
-        "user_id": F.when(user_text.rlike(r"\A[0-9]+\z"), user_text.try_cast("bigint")),
+        "user_id": to_integer(user_text, signed=False),
         "track_id": track_id,
         "listen_time": to_time(time_text),
     }
     reason = (
-        F.when(F.col("fields").isNull(), "broken quoting")
+        F.when(~F.is_valid_utf8("line"), "not UTF-8 text")
+        .when(F.col("fields").isNull(), "broken quoting")
         .when(F.array_size("fields") != len(typed), "wrong number of fields")
         .when(F.col("user_id").isNull(), "bad user_id")
         .when(track_id.isNull() | (F.length(track_id) > MAX_TRACK_ID_LENGTH), "bad track_id")
@@ -58,19 +55,19 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(typed)
         .withColumn("reason", reason)
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line")))
         .drop("fields")
     )
 
 
-def copy_plays(lines: DataFrame, table: str, folder: str | None = None, recreate: bool = False) -> CopyResult:
+def copy_plays(delivery: Delivery, table: str, folder: str | None = None, recreate: bool = False) -> CopyResult:
     """Append the good lines to ``table`` and the bad ones to its rejects table, then verify the row count.
 
     Absent tables are created, with their files in ``folder`` if one is given; ``recreate`` drops them first.
     The table has no key, so copying a file twice loads it twice.
     """
-    spark = lines.sparkSession
-    judged = materialize(judge_lines(lines))
+    judged = materialize(judge_lines(delivery.lines()))
+    spark = judged.sparkSession
     is_good = F.col("reason").isNull()
     result = CopyResult(*judged.agg(F.count_if(is_good), F.count_if(~is_good)).first())
 

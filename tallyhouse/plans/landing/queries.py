@@ -5,36 +5,55 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.parallelism import spread
-from tallyhouse.plans.landing.bulk_copy import copy_plays, file_lines
-from tallyhouse.plans.landing.files import file_records, infer_columns, parse_files
+from tallyhouse.plans.landing.bulk_copy import copy_plays, rejects_table
+from tallyhouse.plans.landing.delivery import Delivery
+from tallyhouse.plans.landing.inference import infer_columns
+from tallyhouse.plans.landing.parsing import FILE, file_records, unreadable_files
 from tallyhouse.plans.landing.store import ItemStore, load_files, load_newest_file
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import checkpoint, scratch_folder
 from tallyhouse.sources.tables import read_table
 
 
+def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    return Delivery.from_table(read_table(spark, data_dir, "landing_files"))
+
+
+def _copy_into_new_table(spark: SparkSession, data_dir: str, source_folder: str) -> str:
+    table = f"plays_{uuid.uuid4().hex}"
+    play_files = _delivery(spark, data_dir).where(F.col("object_key").startswith(source_folder))
+    copy_plays(play_files, table, scratch_folder(spark, "plays"))
+    return table
+
+
 def landing_files_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes in a keyed store after loading every data file."""
     store = ItemStore(spark, scratch_folder(spark, "items"))
-    load_files(spread(read_table(spark, data_dir, "landing_files")), store)
+    load_files(_delivery(spark, data_dir), store)
     return store.attributes()
 
 
 def newest_file_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes in a keyed store after loading only the newest data file."""
     store = ItemStore(spark, scratch_folder(spark, "items"))
-    load_newest_file(read_table(spark, data_dir, "landing_files"), store)
+    load_newest_file(_delivery(spark, data_dir), store)
     return store.attributes()
 
 
+def unreadable_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files that a load would skip, each with its problem."""
+    return unreadable_files(checkpoint(_delivery(spark, data_dir).parse().select(*FILE, "problem")))
+
+
 def plays_bulk_copy(spark: SparkSession, data_dir: str, source_folder: str = "plays/") -> DataFrame:
     """The typed plays table after copying the delivered play files into it."""
-    files = read_table(spark, data_dir, "landing_files").where(F.col("object_key").startswith(source_folder))
-    table = f"plays_{uuid.uuid4().hex}"
-    copy_plays(file_lines(spread(files)), table, scratch_folder(spark, "plays"))
-    return spark.table(table)
+    return spark.table(_copy_into_new_table(spark, data_dir, source_folder))
+
+
+def rejected_play_lines(spark: SparkSession, data_dir: str, source_folder: str = "plays/") -> DataFrame:
+    """The lines that the bulk copy of the play files sets aside, each with its file and reason."""
+    return spark.table(rejects_table(_copy_into_new_table(spark, data_dir, source_folder)))
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the files of each folder have, with their inferred types."""
-    return infer_columns(file_records(parse_files(spread(read_table(spark, data_dir, "landing_files")))))
+    return infer_columns(file_records(_delivery(spark, data_dir).parse()))

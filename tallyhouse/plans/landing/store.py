@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.plans.landing.files import file_records, newest_data_file, parse_files
+from tallyhouse.functions.dates import utc_clock_time
+from tallyhouse.functions.nested import to_item
+from tallyhouse.plans.landing.delivery import Delivery
+from tallyhouse.plans.landing.parsing import file_records, unreadable_files
 from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
 from tallyhouse.sources.durable import KeyedTable
@@ -25,7 +28,8 @@ class ItemStore:
         self.items = KeyedTable(
             spark,
             f"{root}/items",
-            "id string, attributes map<string,string>, object_key string, last_modified timestamp_ntz, record_no bigint",
+            "id string, attributes map<string,string>, "
+            "object_key string, last_modified timestamp_ntz, record_no bigint",
             key=["id"],
             version=["last_modified", "object_key", "record_no"],
         )
@@ -36,18 +40,28 @@ class ItemStore:
             key=["object_key", "last_modified"],
         )
 
-    def load(self, files: DataFrame, label: str | None = None, keep_empty_text: bool = False) -> None:
+    def load(self, delivery: Delivery, label: str | None = None, keep_empty_text: bool = False) -> None:
         """Upsert the records of all readable data files and list the others."""
-        parsed = materialize(parse_files(files, keep_empty_text))
-        unreadable = parsed.where(F.col("problem").isNotNull())
+        parsed = materialize(delivery.parse(keep_empty_text))
         run_together(
-            files.sparkSession,
+            parsed.sparkSession,
             [
                 lambda: self.items.upsert(as_items(file_records(parsed)), label),
-                lambda: self.unreadable_files.upsert(unreadable, label, unique_keys=True),
+                lambda: self.unreadable_files.upsert(unreadable_files(parsed), label, unique_keys=True),
             ],
         )
 
+    def put(self, rows: DataFrame, id_column: str) -> None:
+        """Upsert the rows of a table as items, with their values as text. They count as modified now."""
+        items = rows.where(F.col(id_column).isNotNull()).select(
+            F.col(id_column).alias("id"),
+            to_item([name for name in rows.columns if name != id_column]).alias("attributes"),
+            F.lit(None).alias("object_key"),
+            utc_clock_time(F.current_timestamp()).alias("last_modified"),
+            F.lit(0).alias("record_no"),
+        )
+        self.items.upsert(items)
+
     def attributes(self) -> DataFrame:
         """One row per item and attribute, with the file that it came from."""
         attribute = F.explode("attributes").alias("attribute_name", "attribute_value")
@@ -76,22 +90,22 @@ def as_items(records: DataFrame) -> DataFrame:
 
 
 def load_files(
-    files: DataFrame, store: ItemStore, object_key: str | None = None, keep_empty_text: bool = False
+    delivery: Delivery, store: ItemStore, object_key: str | None = None, keep_empty_text: bool = False
 ) -> int:
     """Load all data files, or only the one named, and return the number of items that the store then holds."""
-    chosen = files if object_key is None else files.where(F.col("object_key") == object_key)
+    chosen = delivery if object_key is None else delivery.where(F.col("object_key") == object_key)
     store.load(chosen, keep_empty_text=keep_empty_text)
     item_count, unreadable_count = store.items.count(), store.unreadable_files.count()
     log.info("The store holds %d items and lists %d unreadable files", item_count, unreadable_count)
     return item_count
 
 
-def load_newest_file(files: DataFrame, store: ItemStore, keep_empty_text: bool = False) -> str | None:
+def load_newest_file(delivery: Delivery, store: ItemStore, keep_empty_text: bool = False) -> str | None:
     """Load only the newest data file and return its key, or ``None`` if there is no data file."""
-    newest = newest_data_file(files)
+    newest = delivery.newest()
     if newest is None:
         log.warning("There is no data file to load")
     else:
         log.info("The newest data file is %s", newest)
-        load_files(files, store, newest, keep_empty_text)
+        load_files(delivery, store, newest, keep_empty_text)
     return newest

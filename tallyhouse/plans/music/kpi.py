@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_day
+from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.plans.landing.store import ItemStore, load_newest_file
 from tallyhouse.sources.csv_files import Paths, publish_csv_file, read_csv
-from tallyhouse.sources.folders import read_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def publish_kpi(
 
 def store_newest_kpi(spark: SparkSession, output_folder: str, store: ItemStore) -> DataFrame:
     """Load the newest file of ``output_folder`` into ``store`` and return the stored KPI with its ``id``."""
-    loaded = load_newest_file(read_folder(spark, output_folder), store, keep_empty_text=True)
+    loaded = load_newest_file(Delivery.from_folder(spark, output_folder), store, keep_empty_text=True)
     if loaded is None:
         raise FileNotFoundError(f"There is no data file in {output_folder}")
     return store.typed(KPI_SCHEMA)

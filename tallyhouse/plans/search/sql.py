@@ -1,6 +1,7 @@
 """The results of the search queries, stated in plain DuckDB SQL."""
 
-MOOD = "CASE WHEN isnan(energy) THEN 'neutral' WHEN energy > 0.8 THEN 'happy' WHEN energy < 0.4 THEN 'sad' ELSE 'neutral' END"
+MOOD = """CASE WHEN isnan(energy) THEN 'neutral' WHEN energy > 0.8 THEN 'happy' WHEN energy < 0.4 THEN 'sad'
+               ELSE 'neutral' END"""
 
 
 def _tokens(text: str) -> str:

@@ -32,7 +32,7 @@ def saved_pages(files: DataFrame) -> DataFrame:
     return files.where(F.col("object_key").endswith(".html")).select(
         F.col("object_key").alias("url"),
         F.lit(None).cast("bigint").alias("fetch_id"),
-        F.col("file_text").alias("html"),
+        F.try_validate_utf8("file_text").alias("html"),
         F.col("size_bytes").alias("file_size_bytes"),
         "last_modified",
     )

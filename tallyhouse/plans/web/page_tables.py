@@ -63,7 +63,9 @@ NO_LIMITS = Limits(2**31 - 1, 2**31 - 1, 2**31 - 1)
 class PageTables:
     """The tables in ``folder``. A load or a deletion changes all of them at once or none."""
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Limits = RELATIONAL_LIMITS, layout: Layout = WIKI_LAYOUT):
+    def __init__(
+        self, spark: SparkSession, folder: str, limits: Limits = RELATIONAL_LIMITS, layout: Layout = WIKI_LAYOUT
+    ):
         self.spark = spark
         self.limits = limits
         self.layout = layout

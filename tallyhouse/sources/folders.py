@@ -16,7 +16,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The files below ``folder``: ``object_key`` (the relative path), ``last_modified`` (in UTC),
-    ``size_bytes`` and ``file_text`` (null unless it is UTF-8).
+    ``size_bytes`` and ``file_text``, which has not been checked to be UTF-8.
 
     Filters on the first three columns are applied to the listing, before any file is opened.
     """
@@ -24,6 +24,17 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
     return _as_files(reader.load(escape_glob(folder)), folder)
 
 
+def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_folder`, but with a row per ``line``, so that many tasks share a file of any size.
+
+    Lines end at a line feed. ``block_start`` tells which stretch of the file a line was read from; within that,
+    the lines come in their order.
+    """
+    lines = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return lines.select(*_file_columns(spark, folder), block_start, F.col("value").alias("line"))
+
+
 def stream_folder(
     spark: SparkSession, folder: str, name_pattern: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -36,8 +47,7 @@ def stream_folder(
 
 
 def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return scan.select(*_file_columns(scan.sparkSession, folder), text.alias("file_text"))
+    return scan.select(*_file_columns(scan.sparkSession, folder), F.col("content").cast("string").alias("file_text"))
 
 
 def _file_columns(spark: SparkSession, folder: str) -> list[Column]:

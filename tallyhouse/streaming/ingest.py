@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.parallelism import spread
+from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.plans.landing.store import ItemStore
 from tallyhouse.plans.web.metadata import first_versions
 from tallyhouse.plans.web.page_tables import PageTables
@@ -12,7 +12,7 @@ from tallyhouse.streaming.runner import for_each_batch
 
 def ingest_files(files: DataFrame, store: ItemStore, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Upsert each newly arrived data file into ``store``. The order of arrival does not matter."""
-    return for_each_batch(files, lambda batch, label: store.load(spread(batch), label), checkpoint, every)
+    return for_each_batch(files, lambda batch, label: store.load(Delivery.from_table(batch), label), checkpoint, every)
 
 
 def ingest_pages(pages: DataFrame, tables: PageTables, checkpoint: str, every: str | None = None) -> StreamingQuery:

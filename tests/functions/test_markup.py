@@ -87,8 +87,8 @@ def test_random_pages_are_read_like_the_standard_library_does(spark):
     pieces = [
         *('<div id="x">', "<DIV id=x class='a b'>", "<div>", "</div>", "</DIV >", "<p>", "</p>", "<br/>", "</a>"),
         *('<a href="/1">', "<a href='2&amp;3'>", "<A class=c HREF=4>", '<a title="a > b" href="5">', "<a name=n>"),
-        *("<!-- <a href=6></div> -->", "<script>'<a href=7></div>'</script>", "<style>p > a {}</style>", "<!DOCTYPE x>"),
-        *("word", " ", "\n", "é😀", "&amp;", "&nbsp;", "&#233;", "1 < 2", ">", '"', "'"),
+        *("<!-- <a href=6></div> -->", "<script>'<a href=7></div>'</script>", "<style>p > a {}</style>"),
+        *("<!DOCTYPE x>", "word", " ", "\n", "é😀", "&amp;", "&nbsp;", "&#233;", "1 < 2", ">", '"', "'"),
     ]
     chance = random.Random(1)
     pages = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(3000)]
@@ -100,6 +100,8 @@ def test_random_pages_are_read_like_the_standard_library_does(spark):
 @pytest.mark.parametrize("filler", ["<div>", "<", "<a ", "<a x='", "<!--", "<script>", "<b c=d ", "&#", "- "])
 def test_long_hostile_pages_neither_overflow_nor_stall(spark, filler):
     page = '<div id="x"><a href="first">' + filler * 200_000
-    (found,) = evaluate(spark, lambda html: F.struct(hrefs(html).alias("a"), F.length(text_of_x(html)).alias("b")), [page])
+    (found,) = evaluate(
+        spark, lambda html: F.struct(hrefs(html).alias("a"), F.length(text_of_x(html)).alias("b")), [page]
+    )
     assert found[0] == ["first"]
     assert found[1] in (0, len(filler) * 200_000)

@@ -27,7 +27,9 @@ def test_removal_keeps_order_and_repeats(spark):
 
 
 def test_common_values(spark):
-    common = evaluate(spark, lambda left: nested.common_values(left, F.lit([9, 5, 5])), [[9, 5, 9, 1], []], "array<int>")
+    common = evaluate(
+        spark, lambda left: nested.common_values(left, F.lit([9, 5, 5])), [[9, 5, 9, 1], []], "array<int>"
+    )
     assert common == [[5, 9], []]
 
 

@@ -10,7 +10,7 @@ from tests.support.compare import evaluate
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("aZé٣²_ \t\n\r\x1f\x85\xa0 ​,-語😀ΣİЖ"), min_size=50, max_size=50))
+@given(st.lists(st.text("aZé٣²_ \t\n\r\x1f\x85\xa0\N{EM SPACE}\N{ZERO WIDTH SPACE},-語😀ΣİЖ"), min_size=50))
 def test_text_functions_agree_with_python(spark, texts):
     functions = (text.strip, text.is_blank, text.item_count, text.word_count, text.search_tokens)
     found = evaluate(spark, lambda value: F.struct(*(f(value).alias(f.__name__) for f in functions)), texts)

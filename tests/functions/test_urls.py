@@ -34,7 +34,13 @@ def test_other_hosts_empty_segments_and_unrooted_links(spark):
 
 def test_hosts_and_domains(spark):
     urls = [BASE, "http://wiki.example/a b", "https://notwiki.example/", "https://wiki.example.test/", "mailto:a@b"]
-    assert evaluate(spark, host, urls) == ["en.wiki.example", "wiki.example", "notwiki.example", "wiki.example.test", ""]
+    assert evaluate(spark, host, urls) == [
+        "en.wiki.example",
+        "wiki.example",
+        "notwiki.example",
+        "wiki.example.test",
+        "",
+    ]
     assert evaluate(spark, lambda url: in_domain(url, "wiki.example"), urls) == [True, True, False, False, False]
 
 

@@ -11,7 +11,9 @@ def outcome():
 @pytest.fixture
 def examples(spark):
     colour = F.when(F.col("id") % 3 == 1, "red").when(F.col("id") % 3 == 2, "blue")
-    return spark.range(1200).select((F.col("id") % 100).alias("size"), colour.alias("colour"), F.col("id").alias("serial"))
+    return spark.range(1200).select(
+        (F.col("id") % 100).alias("size"), colour.alias("colour"), F.col("id").alias("serial")
+    )
 
 
 def test_a_clear_rule_is_learned_and_null_is_a_level(examples):

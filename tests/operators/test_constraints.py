@@ -3,7 +3,10 @@ import pytest
 from tallyhouse.operators.constraints import MaxLength, References, Required, Unique, audit, cascade_delete, enforce
 from tests.support.compare import assert_rows
 
-CHAIN = {"plot_owner": References("plots", "farmer_id", "farmers"), "crop_plot": References("crops", "plot_id", "plots")}
+CHAIN = {
+    "plot_owner": References("plots", "farmer_id", "farmers"),
+    "crop_plot": References("crops", "plot_id", "plots"),
+}
 
 
 @pytest.fixture

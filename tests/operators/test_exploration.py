@@ -29,10 +29,14 @@ def test_imputation(spark):
 def test_nan_is_missing_and_equals_null(spark):
     table = spark.createDataFrame([("", math.nan), ("", None), ("", None), (None, 1.0)], "name string, x double")
     assert_rows(data_quality(table), [("name", "string", 4, 1, 2), ("x", "double", 4, 3, 2)])
-    assert_rows(column_profile(table), [("name", "text", 3, 1, 1, *[None] * 4), ("x", "numeric", 1, 3, 1, 1.0, None, 1.0, 1.0)])
+    assert_rows(
+        column_profile(table), [("name", "text", 3, 1, 1, *[None] * 4), ("x", "numeric", 1, 3, 1, 1.0, None, 1.0, 1.0)]
+    )
 
 
-@pytest.mark.parametrize("values", [np.random.default_rng(9).lognormal(size=300).tolist(), [4.0, 4.0]], ids=["skewed", "flat"])
+@pytest.mark.parametrize(
+    "values", [np.random.default_rng(9).lognormal(size=300).tolist(), [4.0, 4.0]], ids=["skewed", "flat"]
+)
 def test_histogram(spark, values):
     (counts, edges), (densities, _) = np.histogram(values, 30), np.histogram(values, 30, density=True)
     expected = zip(range(30), edges, edges[1:], counts, densities)

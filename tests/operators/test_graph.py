@@ -7,5 +7,6 @@ def test_page_rank_with_dead_ends_loops_repeats_and_strangers(spark, many_partit
     nodes = ["a", "b", "c", "dead end", "alone", "a"]
     edges = [("a", "b"), ("a", "b"), ("b", "c"), ("c", "a"), ("c", "c"), ("b", "dead end"), ("a", "x"), ("x", "a")]
     node_table = spark.createDataFrame([(node,) for node in nodes], "node string")
-    ranks = page_rank(node_table, spark.createDataFrame(edges, "src string, dst string"), iterations=7)
+    edge_table = spark.createDataFrame(edges, "src string, dst string")
+    ranks = page_rank(node_table, edge_table, iterations=7, targets_per_list=1)
     assert_rows(ranks, plain_web.page_rank(set(nodes), set(edges), iterations=7))

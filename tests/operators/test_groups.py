@@ -11,7 +11,16 @@ from tests.support.compare import assert_rows
 
 @pytest.fixture
 def scores(spark):
-    rows = [("a", 1, 10), ("a", 2, 30), ("a", 3, 30), ("a", 4, None), ("b", 5, 7), (None, 6, 1), (None, 7, 2), ("c", 8, None)]
+    rows = [
+        ("a", 1, 10),
+        ("a", 2, 30),
+        ("a", 3, 30),
+        ("a", 4, None),
+        ("b", 5, 7),
+        (None, 6, 1),
+        (None, 7, 2),
+        ("c", 8, None),
+    ]
     return spark.createDataFrame(rows, "g string, id int, score int")
 
 
@@ -32,12 +41,15 @@ def test_one_whole_row_per_key(scores):
 
 
 def test_stacking_matches_columns_by_name(spark):
-    upper, lower = spark.createDataFrame([(1, "x")], "a int, b string"), spark.createDataFrame([(2.0, 3)], "c double, a int")
+    upper = spark.createDataFrame([(1, "x")], "a int, b string")
+    lower = spark.createDataFrame([(2.0, 3)], "c double, a int")
     assert_rows(groups.stack([upper, lower, lower]), [(1, "x", None), (3, None, 2.0), (3, None, 2.0)])
 
 
 def test_aggregate_expressions(spark):
-    counts = spark.createDataFrame([("b", 4, 1.0), ("a", 4, 3.0), (None, 9, None), ("c", 2, 8.0)], "v string, n int, x double")
+    counts = spark.createDataFrame(
+        [("b", 4, 1.0), ("a", 4, 3.0), (None, 9, None), ("c", 2, 8.0)], "v string, n int, x double"
+    )
     big, n = F.col("x") > 2, F.col("n")
     figures = counts.agg(most_frequent(F.col("v"), n), weighted_mean(F.col("x"), n), rate(big), share(big))
     assert_rows(figures, [("a", 3.2, 2 / 3, 0.5)])
@@ -46,7 +58,9 @@ def test_aggregate_expressions(spark):
 @pytest.mark.parametrize("rows_per_tile", [1000, 3])
 def test_pairs_agree_with_a_double_loop(spark, rows_per_tile):
     chance = random.Random(8)
-    rows = [(chance.choice([1, 1, 1, 2, 3]), chance.choice([1, 2, 3, None]), chance.choice([5, 6, None])) for _ in range(60)]
+    rows = [
+        (chance.choice([1, 1, 1, 2, 3]), chance.choice([1, 2, 3, None]), chance.choice([5, 6, None])) for _ in range(60)
+    ]
     pairs = differing_pairs(spark.createDataFrame(rows, "k int, day int, score int"), ["k"], "day", rows_per_tile)
     dated = [row for row in rows if row[1] is not None]
     assert_rows(pairs, [(a[0], a[1:], b[1:]) for a in dated for b in dated if a[0] == b[0] and a[1] != b[1]])

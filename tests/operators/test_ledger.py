@@ -16,7 +16,14 @@ def as_table(spark, transactions):
 def test_a_rejected_withdrawal_changes_nothing(spark):
     transactions = [(1, False, 0), (1, False, 4), (1, True, 20), (2, True, 9), (1, False, 21), (1, False, 20)]
     result = replay(as_table(spark, transactions), ["step"]).select("account_id", "seq", "accepted", "balance")
-    expected = [(1, 1, True, 0), (1, 2, False, 0), (1, 3, True, 20), (1, 4, False, 20), (1, 5, True, 0), (2, 1, True, 9)]
+    expected = [
+        (1, 1, True, 0),
+        (1, 2, False, 0),
+        (1, 3, True, 20),
+        (1, 4, False, 20),
+        (1, 5, True, 0),
+        (2, 1, True, 9),
+    ]
     assert_rows(result, expected)
 
 

@@ -27,7 +27,9 @@ def rows(spark):
 @IN_MEMORY_OR_SORTED
 def test_group_quantiles_agree_with_numpy(rows, limit):
     result = quantiles(tally(rows, "v", ["g"]), FRACTIONS, ["g"], [F.sum("count")], max_values_in_memory=limit)
-    assert_rows(result, [(g, len(values), *np.quantile(values, list(FRACTIONS.values()))) for g, values in GROUPS.items()])
+    assert_rows(
+        result, [(g, len(values), *np.quantile(values, list(FRACTIONS.values()))) for g, values in GROUPS.items()]
+    )
 
 
 @IN_MEMORY_OR_SORTED

@@ -24,7 +24,9 @@ def test_bm25_scores(documents):
 
 
 def test_total_hits_counts_beyond_the_page(documents):
-    assert_rows(match(documents, "text", "blue red", ["id"], size=1).select("text", "total_hits"), [("red, RED & blue hen", 3)])
+    assert_rows(
+        match(documents, "text", "blue red", ["id"], size=1).select("text", "total_hits"), [("red, RED & blue hen", 3)]
+    )
 
 
 @pytest.mark.parametrize("query", ["wolf", "", "?!"])

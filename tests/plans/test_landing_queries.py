@@ -25,6 +25,13 @@ def test_newest_file_to_store(spark, data_dir, files):
 def test_plays_bulk_copy(spark, data_dir, files):
     play_files = [file for file in files if file["object_key"].startswith("plays/")]
     assert_rows(queries.plays_bulk_copy(spark, data_dir), plain_landing.copied_plays(play_files))
+    assert_rows(queries.rejected_play_lines(spark, data_dir).drop("reason"), plain_landing.rejected_lines(play_files))
+
+
+def test_unreadable_landing_files(spark, data_dir, files):
+    unreadable = [file for file in plain_landing.data_files(files) if plain_landing.records(file["file_text"]) is None]
+    expected = [(file["object_key"], file["last_modified"]) for file in unreadable]
+    assert_rows(queries.unreadable_landing_files(spark, data_dir).drop("problem"), expected)
 
 
 def test_landing_schema_inference(spark, data_dir, files):

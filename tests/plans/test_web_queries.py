@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 from statistics import mean
+from urllib.parse import urlsplit
 
 import pytest
 
 from tallyhouse.plans.web import queries
+from tallyhouse.plans.web.page_tables import RULES
 from tests.support import plain_web
 from tests.support.compare import assert_rows
 from tests.support.datasets import table_rows
@@ -24,6 +26,26 @@ def test_page_links(spark, data_dir, fetches):
     assert_rows(queries.page_links(spark, data_dir), plain_web.numbered(fetches, plain_web.absolute_links))
 
 
+def test_linked_hosts(spark, data_dir, fetches):
+    sources = defaultdict(list)
+    for _, src, _, dst in plain_web.numbered(fetches, plain_web.absolute_links):
+        sources[urlsplit(dst).hostname].append(src)
+    expected = [
+        (host, host.split(".")[-2:] == ["wiki", "example"], len(pages), len(set(pages)))
+        for host, pages in sources.items()
+    ]
+    assert_rows(queries.linked_hosts(spark, data_dir), expected)
+
+
+def test_page_tables_audit(spark, data_dir, fetches):
+    fitting = {
+        url: p for url, p in plain_web.latest_pages(fetches).items() if len(url) <= 768 and len(p.headline) <= 512
+    }
+    sizes = {name: size for name, size in category_sizes(fitting).items() if len(name) <= 255}
+    rows = {"pages": len(fitting), "categories": len(sizes), "page_categories": sum(sizes.values())}
+    assert_rows(queries.page_tables_audit(spark, data_dir), [(name, rows[r.table], 0) for name, r in RULES.items()])
+
+
 def test_link_graph_edges(spark, data_dir, fetches):
     expected = [(*edge, count) for edge, count in plain_web.edges(fetches).items()]
     assert_rows(queries.link_graph_edges(spark, data_dir), expected)

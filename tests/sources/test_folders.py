@@ -7,12 +7,12 @@ from tests.support.compare import assert_rows
 
 def test_files_keep_their_names_times_and_sizes(spark, tmp_path):
     root = tmp_path / "drop [1] é"
-    contents = {"a.csv": b"x", "day=1/b +%20 é.csv": "é".encode(), "deep/er/latin.csv": b"\xe9"}
+    contents = {"a.csv": b"x", "day=1/b +%20 é.csv": "é".encode(), "deep/er/c.csv": b"\n"}
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
         os.utime(root / name, (86_400, 86_400))
     time = datetime(1970, 1, 2)
-    expected = [("a.csv", time, 1, "x"), ("day=1/b +%20 é.csv", time, 2, "é"), ("deep/er/latin.csv", time, 1, None)]
+    expected = [("a.csv", time, 1, "x"), ("day=1/b +%20 é.csv", time, 2, "é"), ("deep/er/c.csv", time, 1, "\n")]
     assert_rows(read_folder(spark, f"{root}/"), expected)
     assert_rows(read_folder(spark, f"file://{root}", "a.*"), expected[:1])

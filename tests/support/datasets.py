@@ -27,7 +27,21 @@ KEY_COLUMNS = {
 
 # Made up for the tests: values that tend to break quoting, parsing, ordering and arithmetic.
 AWKWARD_VALUES = {
-    pa.string(): [None, "", " ", " padded ", "a,b", 'say "hi"', '"', "back\\", "two\nlines", "cr\r\nlf", "#x", "😀", "ｚ"],
+    pa.string(): [
+        None,
+        "",
+        " ",
+        " padded ",
+        "a,b",
+        'say "hi"',
+        '"',
+        "back\\",
+        "two\nlines",
+        "cr\r\nlf",
+        "#x",
+        "😀",
+        "ｚ",
+    ],
     pa.int32(): [None, 0, -1, 2**31 - 1, -(2**31)],
     pa.int64(): [None, 0, -1, 2**40, -(2**40)],
     pa.float64(): [None, 0.0, -0.0, 0.4, 0.8, float("nan"), float("inf"), float("-inf"), 1e15],

@@ -21,16 +21,18 @@ def strict_rows(text: str, separator: str = ",") -> list[list[str]] | None:
     return [row for row in csv.reader(io.StringIO(text, newline=""), delimiter=separator, strict=True) if row]
 
 
-def records(text: str) -> list[dict]:
-    """The records of a file; none if it is blank or unreadable."""
+def records(text: str) -> list[dict] | None:
+    """The records of a file, or ``None`` if it is unreadable."""
     text = text.removeprefix("\N{BYTE ORDER MARK}")
     first_line = text.lstrip("\r\n").partition("\n")[0]
-    rows = text.strip() and strict_rows(text, "\t" if "\t" in first_line and "," not in first_line else ",")
-    if not rows:
+    if not text.strip():
         return []
+    rows = strict_rows(text, "\t" if "\t" in first_line and "," not in first_line else ",")
+    if rows is None:
+        return None
     header, *body = rows
     if "" in header or len(set(header)) < len(header) or any(len(row) > len(header) for row in body):
-        return []
+        return None
     return [dict.fromkeys(header) | {name: value or None for name, value in zip(header, row)} for row in body]
 
 
@@ -38,7 +40,7 @@ def stored_attributes(files: list[dict]) -> list[tuple]:
     store = {}
     for file in data_files(files):
         stem = file["object_key"].rpartition("/")[2].partition(".")[0]
-        for number, record in enumerate(records(file["file_text"])):
+        for number, record in enumerate(records(file["file_text"]) or []):
             store[record.pop("id", f"{stem}_{number}")] = (record, file["object_key"])
     store.pop(None, None)
     return [(key, name, value, source) for key, (record, source) in store.items() for name, value in record.items()]
@@ -74,6 +76,18 @@ def _play(line: str) -> tuple | None:
     return (int(user), track, moment) if not time or str(moment) == time else None
 
 
+def _lines(files: list[dict]) -> list[tuple]:
+    return [
+        (file["object_key"], number, line)
+        for file in data_files(files)
+        for number, line in enumerate(re.split("\r?\n", file["file_text"]))
+        if number and line
+    ]
+
+
 def copied_plays(files: list[dict]) -> list[tuple]:
-    lines = [line for file in data_files(files) for line in re.split("\r?\n", file["file_text"])[1:] if line]
-    return [play for play in map(_play, lines) if play]
+    return [play for *_, line in _lines(files) if (play := _play(line))]
+
+
+def rejected_lines(files: list[dict]) -> list[tuple]:
+    return [entry for entry in _lines(files) if not _play(entry[-1])]
