@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total_where
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.scratch import checkpoint, materialize
 
 # The targets of a node are kept in lists of about this many, so that a hub is shared by several tasks.
@@ -27,7 +28,7 @@ def page_rank(
     links = checkpoint(_numbered_edges(names, edges))
     degrees = checkpoint(_degrees(names, links).withColumn("lists", F.ceil(F.col("out_degree") / targets_per_list)))
     targets = (
-        links.join(degrees, F.col("src") == F.col("id"))
+        join_lookup(links.withColumnRenamed("src", "id"), degrees, "id")
         .groupBy("id", F.pmod(F.hash("dst"), "lists").alias("list_no"))
         .agg(F.collect_list("dst").alias("targets"), F.max("out_degree").alias("out_degree"))
         .persist()
@@ -43,9 +44,10 @@ def page_rank(
 
 
 def _numbered_edges(names: DataFrame, edges: DataFrame) -> DataFrame:
-    numbered = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    numbered = distinct = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     for end in ("src", "dst"):
-        numbered = numbered.join(names, F.col(end) == F.col("node")).withColumn(end, F.col("id")).drop("node", "id")
+        with_id = join_lookup(numbered, names.withColumnRenamed("node", end), end, keys_from=distinct)
+        numbered = with_id.withColumn(end, F.col("id")).drop("id")
     return numbered
 
 

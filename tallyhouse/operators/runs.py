@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.skew import join_lookup
 
 
 def consecutive_runs(rows: DataFrame, id_column: str, qualifies: Column, min_length: int = 3) -> DataFrame:
@@ -18,4 +18,4 @@ def consecutive_runs(rows: DataFrame, id_column: str, qualifies: Column, min_len
     members = numbered.withColumn("_run", F.col(id_column) - F.col("_row_no"))
     runs = members.groupBy("_run").agg(F.min(id_column).alias("run_start"), F.count("*").alias("run_length"))
     long_runs = runs.where(F.col("run_length") >= min_length)
-    return join_groups(members, long_runs, ["_run"]).drop("_run", "_row_no")
+    return join_lookup(members, long_runs, "_run").drop("_run", "_row_no")

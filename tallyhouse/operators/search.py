@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import search_tokens
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import Order, top_rows
+from tallyhouse.operators.skew import join_lookup
 
 # How fast repeats of a term stop counting, and how much a long text is discounted.
 K1 = 1.2
@@ -55,17 +56,15 @@ def postings(documents: DataFrame, key: str, fields: Mapping[str, str]) -> DataF
     texts = documents.select(key, *(F.col(column).alias(name) for name, column in fields.items()))
     texts = texts.unpivot(key, list(fields), "field_name", "text")
     tokens = search_tokens(F.col("text"))
-    occurrences = (
-        texts.select("field_name", F.explode(tokens).alias("term"), key)
-        .groupBy("field_name", "term", key)
-        .agg(F.count("*").alias("occurrences"))
-    )
+    terms = texts.select("field_name", F.explode(tokens).alias("term"), key)
+    occurrences = terms.groupBy("field_name", "term", key).agg(F.count("*").alias("occurrences"))
     frequencies = (
-        texts.select("field_name", F.explode(F.array_distinct(tokens)).alias("term"))
-        .groupBy("field_name", "term")
+        texts.select(F.col("field_name").alias("counted_in"), F.explode(F.array_distinct(tokens)).alias("term"))
+        .groupBy("counted_in", "term")
         .agg(F.count("*").alias("document_frequency"))
     )
-    return join_groups(occurrences, frequencies, ["field_name", "term"])
+    joined = join_lookup(occurrences, frequencies, "term", keys_from=terms)
+    return joined.where(F.col("field_name") == F.col("counted_in")).select(*occurrences.columns, "document_frequency")
 
 
 def top_terms(documents: DataFrame, field: str, size: int = 10) -> DataFrame:

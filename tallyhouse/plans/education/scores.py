@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import share, total, weighted_mean
 from tallyhouse.functions.numbers import percent
-from tallyhouse.operators.groups import join_groups, with_group_figures
+from tallyhouse.operators.groups import with_group_figures
 from tallyhouse.operators.quantiles import quantiles, tally
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.education.schemas import COURSE, ENROLMENT, passed
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, materialize
 
 # Student means are compared as decimals, which add up the same in any order. With doubles, a course whose
 # students all have the same mean could come out just below it. The margin covers the rounding to 18 places.
@@ -97,7 +98,7 @@ def above_module_mean(submissions: DataFrame, registrations: DataFrame) -> DataF
         .agg(_pooled_mean(F.col("registrations")).alias("avg_score"))
     )
     return (
-        submissions.join(join_groups(registrations, means, ["code_module"]), "id_student")
+        join_lookup(submissions, registrations.join(materialize(means), "code_module"), "id_student")
         .where(F.col("score") > F.col("avg_score"))
         .select("id_student", "code_module", "score", "avg_score")
     )
@@ -105,14 +106,14 @@ def above_module_mean(submissions: DataFrame, registrations: DataFrame) -> DataF
 
 def module_summary(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """Count, mean and exact median of the scores of every module, by assessment."""
-    scores = tally(submissions.join(assessments, "id_assessment"), "score", ["code_module"])
+    scores = tally(join_lookup(submissions, assessments, "id_assessment"), "score", ["code_module"])
     figures = [F.sum("count").alias("score_count"), weighted_mean(F.col("value"), F.col("count")).alias("avg_score")]
     summary = quantiles(scores, {"median_score": 0.5}, ["code_module"], figures)
     return assessments.select("code_module").distinct().join(summary, "code_module", "left").fillna(0, ["score_count"])
 
 
 def _by_assessment(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
-    return submissions.join(assessments, "id_assessment").groupBy(*ENROLMENT).agg(*_score_sums())
+    return join_lookup(submissions, assessments, "id_assessment").groupBy(*ENROLMENT).agg(*_score_sums())
 
 
 def passed_students_mean(enrolments: DataFrame, submissions: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyhouse.functions.aggregates import total_where, weighted_mean
 from tallyhouse.functions.nested import even_squares, rotate_left, sort_numeric_texts
 from tallyhouse.operators.pairs import differing_pairs
 from tallyhouse.operators.quantiles import quantiles, tally
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.education.schemas import COURSE, ENROLMENT
 
 _TASK = ["id_assessment", "id_student"]
@@ -35,14 +36,14 @@ def unsupported_distinctions(enrolments: DataFrame, submissions: DataFrame) -> D
     distinctions = enrolments.where(F.col("final_result") == "Distinction").select(*ENROLMENT)
     undated = submissions.where(F.col("date_submitted").isNull()).select("id_student", "id_assessment", "score")
     never_submitted = distinctions.join(submissions.select("id_student").distinct(), "id_student", "left_anti")
-    return distinctions.join(undated, "id_student").unionByName(never_submitted, allowMissingColumns=True)
+    return never_submitted.unionByName(join_lookup(undated, distinctions, "id_student"), allowMissingColumns=True)
 
 
 def delay_patterns(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """How many days after its due day work comes in, per course and kind of assessment; early is negative."""
     groups = [*COURSE, "assessment_type"]
     days_late = F.col("date_submitted").cast("bigint") - F.col("due_day")
-    delays = tally(submissions.join(assessments, "id_assessment"), days_late, groups)
+    delays = tally(join_lookup(submissions, assessments, "id_assessment"), days_late, groups)
     delay, count = F.col("value"), F.col("count")
     figures = [
         total_where(delay < 0, count).alias("early_count"),

@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import elapsed_days, to_time
 from tallyhouse.functions.numbers import Bands, clip, percent
 from tallyhouse.functions.text import item_count
 from tallyhouse.operators.cleaning import fill_text, impute_median
+from tallyhouse.operators.skew import join_lookup
 
 # Lengths and ages outside these ranges are taken for errors and moved to the nearest bound.
 DURATION_RANGE_MS = (30_000, 600_000)
@@ -85,12 +86,10 @@ def with_listen_measures(plays: DataFrame) -> DataFrame:
 
 
 def enrich_plays(music: Music) -> DataFrame:
-    """One row per play, listing of its track and listing of its user. A play without a match keeps nulls.
-
-    Both joins read straight from a shuffle, so adaptive execution splits the partition of a hit or a heavy user.
-    """
+    """One row per play, listing of its track and listing of its user. A play without a match keeps nulls."""
     songs = with_song_features(music.songs).select(
         "track_id", "artists", "track_name", "track_genre", "popularity", "duration_ms", "popularity_category"
     )
     listeners = music.listeners.select("user_id", "user_name", "user_age", "user_country", "age_group")
-    return with_listen_measures(music.plays.join(songs, "track_id", "left").join(listeners, "user_id", "left"))
+    with_songs = join_lookup(music.plays, songs, "track_id", "left")
+    return with_listen_measures(join_lookup(with_songs, listeners, "user_id", "left", keys_from=music.plays))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_day
 from tallyhouse.operators.cleaning import fill_text
+from tallyhouse.operators.skew import join_lookup
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -20,7 +21,7 @@ def genre_reach(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Exact plays and estimated distinct listeners and tracks per genre and month."""
     listings = fill_text(songs).groupBy("track_id", "track_genre").agg(F.count("*").alias("listings"))
     return (
-        plays.join(listings, "track_id")
+        join_lookup(plays, listings, "track_id")
         .groupBy("track_genre", F.trunc(to_day(F.col("listen_time")), "month").alias("listen_month"))
         .agg(
             F.sum("listings").alias("total_streams"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import most_frequent, total_where, weighted_mean
 from tallyhouse.operators.ordering import top_rows
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.music.cleaning import AGE_GROUPS, Music, with_listen_measures
 
 
@@ -16,13 +17,13 @@ def _with_songs(music: Music) -> DataFrame:
     listings = music.songs.groupBy("track_id", "track_genre", "duration_ms").agg(
         F.count("*").alias("weight"), F.avg("popularity").alias("popularity")
     )
-    return with_listen_measures(music.plays.join(listings, "track_id", "left").fillna(1, ["weight"]))
+    return with_listen_measures(join_lookup(music.plays, listings, "track_id", "left").fillna(1, ["weight"]))
 
 
 def weighted_plays(music: Music) -> DataFrame:
     """Plays with genre, popularity, country, age group, the listen measures and a ``weight``."""
     accounts = music.listeners.groupBy("user_id", "user_country", "age_group").agg(F.count("*").alias("accounts"))
-    plays = _with_songs(music).join(accounts, "user_id", "left")
+    plays = join_lookup(_with_songs(music), accounts, "user_id", "left", keys_from=music.plays)
     return plays.withColumn("weight", F.col("weight") * F.coalesce("accounts", F.lit(1))).drop("accounts")
 
 

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_lookup
+
 CANCELLED = ("cancelled_by_client", "cancelled_by_driver")
 
 
 def unbanned_trips(trips: DataFrame, users: DataFrame) -> DataFrame:
     """The trips whose ``client_id`` and ``driver_id`` are both the ``user_id`` of a user who is not ``banned``."""
     allowed = users.where(~F.col("banned").eqNullSafe(True))
+    kept = trips
     for role in ("client_id", "driver_id"):
-        trips = trips.join(allowed.select(F.col("user_id").alias(role)), role, "left_semi").select(*trips.columns)
-    return trips
+        kept = join_lookup(kept, allowed.select(F.col("user_id").alias(role)), role, "left_semi", keys_from=trips)
+    return kept.select(*trips.columns)
 
 
 def daily_cancellation_rate(trips: DataFrame, users: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.web.archive import archive_pages, open_archive
 from tallyhouse.plans.web.fetches import FETCH_LOG, Fetcher, fetch_log, succeeded
 from tallyhouse.plans.web.links import link_graph, site_links
@@ -42,7 +43,7 @@ class RecordedPages:
         return materialize(link_graph(self._fetches, self.site))
 
     def visit(self, frontier: DataFrame) -> DataFrame:
-        return self._edges.join(frontier, F.col("src") == F.col("url"), "left_semi")
+        return join_lookup(self._edges, frontier.select(F.col("url").alias("src")), "src", "left_semi")
 
     def fetches(self) -> DataFrame:
         return self._fetches
@@ -106,7 +107,7 @@ class Crawl:
     def _write_outputs(self, fetches: DataFrame) -> None:
         outcome = F.when(F.bool_or(succeeded()), "fetched").otherwise("failed").alias("outcome")
         visits = self.seen().join(fetches.groupBy("url").agg(outcome), "url", "left").fillna("missing", ["outcome"])
-        reached = fetches.join(self.seen(), "url", "left_semi")
+        reached = join_lookup(fetches, self.seen(), "url", "left_semi")
         outputs = {"visits": visits, "fetch_log": fetch_log(reached).distinct()}
         run_together(
             self.spark,

@@ -11,6 +11,7 @@ from tallyhouse.functions.dates import utc_clock_time
 from tallyhouse.operators.constraints import References, Unique, cascade_delete, enforce
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.web.metadata import latest_versions, page_metadata
 from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 from tallyhouse.scratch import materialize
@@ -90,7 +91,7 @@ class PageTables:
         that is unreadable or too wide for the tables is quarantined; a category name that is too wide is
         quarantined alone, and its page is loaded without it.
         """
-        unknown = pages.join(self.read("pages"), "url", "left_anti")
+        unknown = join_lookup(pages, self.read("pages").select("url"), "url", "left_anti")
         metadata = materialize(pick_version(page_metadata(unknown, self.layout)))
         accepted, mentions, refused = self._screen(metadata)
         rows = self._new_rows(accepted, mentions)
@@ -115,11 +116,12 @@ class PageTables:
         log.info("Found %d new pages and %d new categories", page_count, category_count)
         if not page_count:
             return {}
+        links = join_lookup(mentions, known.unionByName(new_categories), "category_name")
         marks = (load_no + 1, last_page_id + page_count, last_category_id + category_count)
         return {
             "pages": new_pages.withColumn("processed_at", utc_clock_time(F.current_timestamp())),
             "categories": new_categories,
-            "page_categories": mentions.join(new_pages, "url").join(known.unionByName(new_categories), "category_name"),
+            "page_categories": links.join(new_pages, "url"),
             "loads": self.spark.range(1).select(*map(F.lit, marks)).toDF(*self._tables.schemas["loads"].names),
         }
 

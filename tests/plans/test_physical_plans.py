@@ -1,6 +1,7 @@
 """The plans have the shape that large and skewed data needs."""
 
 import re
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,18 +17,12 @@ from tallyhouse.plans.music import queries as music
 from tallyhouse.plans.search import queries as search
 from tallyhouse.plans.trips.cancellations import daily_cancellation_rate
 from tallyhouse.plans.web import queries as web
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_tables
 from tests.support.compare import settings
 
-# Stands in for a cluster, on which the tables are too large to broadcast and a hot partition is over the limit.
-NOTHING_IS_SMALL = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+# Stands in for a cluster, on which no table is small enough to broadcast.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def final_plan(result: DataFrame) -> str:
@@ -36,11 +31,20 @@ def final_plan(result: DataFrame) -> str:
     return execution.executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def assert_salted_alike(spark, build: Callable[[], DataFrame], hot_joins: int = 1) -> None:
+    """Without broadcasts, the job salts that many joins and gives the same rows as with them."""
+    expected = build().collect()
+    with settings(spark, NOTHING_IS_SMALL):
+        salted = build()
+        assert_rows(salted, expected)
+        assert len(re.findall("Join.*_salt", final_plan(salted))) == hot_joins
+
+
 def with_hot_keys(table: DataFrame, *keys: str) -> DataFrame:
     """``table`` with a third of its rows moved to one value of each key."""
     hot = table.dropna().first()
     moved = {key: F.when(F.rand(seed) < 1 / 3, hot[key]).otherwise(F.col(key)) for seed, key in enumerate(keys)}
-    return table.withColumns(moved).repartition(4)
+    return materialize(table.withColumns(moved).repartition(4))
 
 
 @pytest.mark.parametrize(
@@ -87,21 +91,38 @@ def test_markup_is_read_in_the_jvm_and_only_as_far_as_needed(spark, sample_dir):
 def test_a_hit_and_a_heavy_user_are_split(spark, sample_dir, job, hot_joins):
     plays, songs, listeners = read_tables(spark, sample_dir, "song_streams", "songs", "listeners")
     tables = cleaning.Music(with_hot_keys(plays, "track_id", "user_id"), songs, cleaning.clean_listeners(listeners))
-    with settings(spark, NOTHING_IS_SMALL):
-        assert final_plan(job(tables)).count("skew=true") == hot_joins
+    assert_salted_alike(spark, lambda: job(tables), hot_joins)
 
 
-def test_other_hot_groups_are_split(spark, sample_dir):
+def test_a_busy_student_is_split(spark, sample_dir):
     submitted, registered = read_tables(spark, sample_dir, "student_assessment", "student_registration")
-    many = spark.range(0, 20_000, 1, 4)
-    trips = many.selectExpr("id AS client_id", "id AS driver_id", "'completed' AS status", "hash(id) AS request_day")
-    users = many.selectExpr("id AS user_id", "false AS banned")
-    with settings(spark, NOTHING_IS_SMALL):
-        results = {
-            "assessment": above_group_mean(with_hot_keys(submitted, "id_assessment"), ["id_assessment"], "score"),
-            "student": scores.above_module_mean(with_hot_keys(submitted, "id_student"), registered),
-            "term": postings(many.withColumn("text", F.format_string("the w%d", "id")), "id", {"body": "text"}),
-            "run": consecutive_runs(many, "id", F.expr("id < 10000 OR id % 5 > 0")),
-            "client": daily_cancellation_rate(with_hot_keys(trips, "client_id"), users),
-        }
-        assert [name for name, result in results.items() if "skew=true" not in final_plan(result)] == []
+    skewed = with_hot_keys(submitted, "id_student")
+    assert_salted_alike(spark, lambda: scores.above_module_mean(skewed, registered))
+
+
+def test_a_common_term_is_split(spark):
+    texts = spark.range(0, 20_000, 1, 4).withColumn("text", F.format_string("the w%d", "id"))
+    assert_salted_alike(spark, lambda: postings(texts, "id", {"body": "text", "copy": "text"}))
+
+
+def test_a_long_run_is_split(spark):
+    assert_salted_alike(spark, lambda: consecutive_runs(spark.range(20_000), "id", F.expr("id < 9000 OR id % 5 > 0")))
+
+
+def test_a_busy_client_is_split(spark):
+    ids = spark.range(20_000)
+    trips = ids.selectExpr("id AS client_id", "id AS driver_id", "'completed' AS status", "id % 7 AS request_day")
+    skewed, users = with_hot_keys(trips, "client_id"), ids.selectExpr("id AS user_id", "id % 9 = 1 AS banned")
+    assert_salted_alike(spark, lambda: daily_cancellation_rate(skewed, users))
+
+
+def test_adaptive_execution_can_split_the_join_back_to_a_group(spark):
+    rows = with_hot_keys(spark.range(50_000).selectExpr("id AS g", "rand(1) AS v"), "g")
+    low_limits = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, NOTHING_IS_SMALL | low_limits):
+        assert "skew=true" in final_plan(above_group_mean(rows, ["g"], "v"))
