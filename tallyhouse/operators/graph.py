@@ -1,46 +1,31 @@
 """PageRank over a table of edges."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.aggregates import total_where
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.groups import stack
+from tallyhouse.operators.skew import SALT, Salting, join_lookup
 from tallyhouse.scratch import checkpoint, materialize
 
-# The targets of a node are kept in lists of about this many, so that a hub is shared by several tasks.
-TARGETS_PER_LIST = 10_000
-
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    targets_per_list: int = TARGETS_PER_LIST,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``in_degree``, ``out_degree`` and ``score`` of each distinct ``node``; the scores sum to 1.
 
-    Only distinct ``src`` to ``dst`` edges between two different nodes count. A node without any shares its score
-    among all nodes. The edges are partitioned once and stay in place; an iteration shuffles only numbers per node.
+    Only distinct ``src`` to ``dst`` edges between two different nodes count. In each iteration, what damping and
+    nodes without edges withhold is shared among all nodes. The result is therefore a weighted sum of walks from an
+    even start, and working out the weights afterwards spares every iteration a global sum.
     """
     names = materialize(nodes.select("node").distinct().withColumn("id", F.monotonically_increasing_id()))
-    size = max(names.count(), 1)
-    links = checkpoint(_numbered_edges(names, edges))
-    degrees = checkpoint(_degrees(names, links).withColumn("lists", F.ceil(F.col("out_degree") / targets_per_list)))
-    targets = (
-        join_lookup(links.withColumnRenamed("src", "id"), degrees, "id")
-        .groupBy("id", F.pmod(F.hash("dst"), "lists").alias("list_no"))
-        .agg(F.collect_list("dst").alias("targets"), F.max("out_degree").alias("out_degree"))
-        .persist()
-    )
-    try:
-        scores = degrees.select("id", "lists", F.lit(1 / size).alias("score"))
-        for _ in range(iterations):
-            scores = checkpoint(_next_scores(scores, targets, size, damping))
-    finally:
-        targets.unpersist()
-    ranked = names.join(degrees, "id").join(scores.select("id", "score"), "id")
-    return ranked.select("node", "in_degree", "out_degree", "score")
+    links = materialize(_numbered_edges(names, edges))
+    degrees = materialize(_degrees(names, links))
+
+    with_degree = join_lookup(links, degrees.withColumnRenamed("id", "src"), "src")
+    walks = _walks(names, with_degree.select("src", "dst", (damping / F.col("out_degree")).alias("share")), iterations)
+    weights = _walk_weights(Counter(dict(walks.groupBy("steps").sum("mass").collect())), iterations)
+    scores = walks.groupBy("id").agg(F.sum(F.lit(weights)[F.col("steps")] * F.col("mass")).alias("score"))
+    return names.join(degrees, "id").join(scores, "id").drop("id")
 
 
 def _numbered_edges(names: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,22 +37,32 @@ def _numbered_edges(names: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _degrees(names: DataFrame, links: DataFrame) -> DataFrame:
-    ends = links.unpivot([], ["src", "dst"], "end", "id").unionByName(names.select("id"), allowMissingColumns=True)
+    ends = stack([links.unpivot([], ["src", "dst"], "end", "id"), names.select("id")])
     return ends.groupBy("id").agg(
         F.count_if(F.col("end") == "dst").alias("in_degree"), F.count_if(F.col("end") == "src").alias("out_degree")
     )
 
 
-def _next_scores(scores: DataFrame, targets: DataFrame, size: int, damping: float) -> DataFrame:
-    at_dead_ends = scores.agg(total_where(F.col("lists") == 0, F.col("score"))).scalar()
-    for_everyone = scores.withColumn("score", (1 - damping + damping * at_dead_ends) / size)
-    passed_on = (
-        scores.where(F.col("lists") > 0)
-        .withColumn("list_no", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
-        .hint("shuffle_hash")
-        .join(targets, ["id", "list_no"])
-        .select(F.explode("targets").alias("id"), (damping * F.col("score") / F.col("out_degree")).alias("score"))
-    )
-    # A union and one aggregate stand in for a second join; links to a popular node are summed before the shuffle.
-    received = for_everyone.unionByName(passed_on, allowMissingColumns=True)
-    return received.groupBy("id").agg(F.max("lists").alias("lists"), F.sum("score").alias("score"))
+def _walks(names: DataFrame, links: DataFrame, longest: int) -> DataFrame:
+    """The ``mass`` at each node after 0 to ``longest`` ``steps``, when every node starts with 1."""
+    # The edges are partitioned once and stay in place, so a step shuffles only numbers per node.
+    hubs = Salting.plan(links, "src")
+    placed = hubs.deal(links).repartition(hubs.salts, "src", SALT).persist()
+    walks = [names.select("id", F.lit(1.0).alias("mass"))]
+    try:
+        for _ in range(longest):
+            leaving = hubs.repeat(walks[-1].withColumnRenamed("id", "src")).hint("shuffle_hash")
+            arriving = placed.join(leaving, ["src", SALT]).groupBy(F.col("dst").alias("id"))
+            walks.append(checkpoint(arriving.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+    finally:
+        placed.unpersist()
+    return stack(walk.withColumn("steps", F.lit(steps)) for steps, walk in enumerate(walks))
+
+
+def _walk_weights(mass_after: Counter, longest: int) -> list[float]:
+    """The weight of each length of walk: each iteration starts a new one with what the scores lack of 1."""
+    weights: list[float] = []
+    for _ in range(longest + 1):
+        under_way = sum(weight * mass_after[steps] for steps, weight in enumerate(weights, start=1))
+        weights.insert(0, (1 - under_way) / max(mass_after[0], 1))
+    return weights

@@ -60,9 +60,8 @@ def _replay_whole(transactions: DataFrame, order: Order) -> DataFrame:
 
 
 def _replay_in_slices(transactions: DataFrame, order: Order) -> DataFrame:
-    slices = checkpoint(
-        ordered_slices(transactions, ["account_id", *order]).select("account_id", "is_deposit", "amount", SLICE)
-    )
+    in_order = ordered_slices(transactions, ["account_id", *order]).sortWithinPartitions("account_id", *order)
+    slices = checkpoint(in_order.select("account_id", "is_deposit", "amount", SLICE))
     # Each pass settles at least one more slice of every account. Two or three usually settle all of them,
     # because a balance either stays clear of zero or, once near it, soon forgets where it started.
     ends: dict[int, Row] = {}

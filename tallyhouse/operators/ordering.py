@@ -22,19 +22,22 @@ _POSITION_MASK = 2**33 - 1
 
 
 def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """``rows`` sorted over numbered partitions, with the number in the column ``SLICE``.
+    """``rows`` in partitions that follow each other in ``order``, numbered in the column ``SLICE``.
 
     The cuts come from a sample, so checkpoint the result before reading it twice.
     """
     # Equal rows are told apart by the partition they come from, so that a mass of copies is cut as well.
     spread_order = [*order, "_origin"]
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*spread_order)
-    return ranged.sortWithinPartitions(*order).drop("_origin").withColumn(SLICE, F.spark_partition_id())
+    return ranged.drop("_origin").withColumn(SLICE, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, name: str, order: Order = (), first: int = 1) -> DataFrame:
     """Number all rows from ``first`` without gaps. Without an ``order`` any will do, and nothing is shuffled."""
-    sliced = ordered_slices(rows, order) if order else rows.withColumn(SLICE, F.spark_partition_id())
+    if order:
+        sliced = ordered_slices(rows, order).sortWithinPartitions(*order)
+    else:
+        sliced = rows.withColumn(SLICE, F.spark_partition_id())
     sliced = checkpoint(sliced.withColumn(name, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)))
     rows_before = _carried_over(sliced, {name: F.count("*")})[name]
     return sliced.withColumn(name, F.col(name) + rows_before + first).drop(SLICE)
@@ -78,6 +81,7 @@ def _carried_over(sliced: DataFrame, sums: Mapping[str, Column]) -> dict[str, Co
     carried = {}
     for name in sums:
         figures = [found[number][name] if number in found else 0 for number in range(max(found, default=0))]
+        # One text literal, because a literal list is handed to the JVM element by element.
         before = F.split(F.lit(",".join(map(str, accumulate(figures, initial=0)))), ",")
         carried[name] = before.cast(f"array<{per_slice.schema[name].dataType.simpleString()}>")[F.col(SLICE)]
     return carried

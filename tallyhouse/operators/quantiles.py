@@ -44,8 +44,8 @@ def quantiles(
     The quantile ``p`` is the value at 0-based position ``p * (n - 1)``, interpolated linearly. If a group has
     too many distinct values for one task, the tally is sorted over the cluster instead.
     """
-    widest_group = values.groupBy(*by).agg(F.count("*").alias("width")).agg(F.max("width")).first()[0] or 0
-    if widest_group > max_values_in_memory:
+    too_wide = values.groupBy(*by).count().where(F.col("count") > max_values_in_memory)
+    if not too_wide.isEmpty():
         figures = [_interpolated(fraction).alias(name) for name, fraction in fractions.items()]
         return with_positions(values, by).groupBy(*by).agg(*also, *figures)
 

@@ -1,5 +1,7 @@
 """Joins of a large table, in which one key may hold a good part of all rows, to a lookup table of any size."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,28 +9,35 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 SAMPLE_SHARE = 0.02
 
+SALT = "_salt"
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
-) -> DataFrame:
-    """The same rows as ``rows.join(lookup, key, how)`` for an inner or any left join, without a hot task.
 
-    If ``lookup`` is small enough for Spark to broadcast it, nothing is shuffled. Otherwise the rows of each hot key
-    are dealt out over all partitions, and its few rows of ``lookup`` are copied to each. The hot keys are found in a
-    sample of ``rows``, or of ``keys_from`` if that has the same keys and is cheaper to read. The sample decides only
-    where rows go, never which come out.
-    """
-    hot = [] if is_broadcastable(lookup) else hot_keys(rows if keys_from is None else keys_from, key)
-    if not hot:
-        return rows.join(lookup, key, how)
+@dataclass(frozen=True)
+class Salting:
+    """How to spread the ``hot`` values of ``key`` over ``salts`` tasks in a join on the key and ``SALT``."""
+
+    key: str
+    hot: list
+    salts: int
+
+    @classmethod
+    def plan(cls, rows: DataFrame, key: str) -> "Salting":
+        """Find the hot values, null included, in a sample. It decides only where rows go, never which come out."""
+        counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+        threshold = F.greatest(HOT_SHARE * counts.agg(F.sum("_rows")).scalar(), F.lit(1))
+        hot = [row[key] for row in counts.where(F.col("_rows") > threshold).collect()]
+        return cls(key, hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot)
-    # A salt from the partition number spreads even exact copies, and a retried task arrives at the same one.
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return salted.drop("_salt")
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot or null key one of the salts, and all others 0."""
+        is_dealt = F.col(self.key).isin(self.hot) | F.col(self.key).isNull()
+        # The partition number spreads even exact copies, and a retried task arrives at the same one.
+        return rows.withColumn(SALT, F.when(is_dealt, F.spark_partition_id() % self.salts).otherwise(0))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row of a hot key with every salt."""
+        last_salt = F.when(F.col(self.key).isin(self.hot), self.salts - 1).otherwise(0)
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def is_broadcastable(table: DataFrame) -> bool:
@@ -37,8 +46,16 @@ def is_broadcastable(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that seem to hold more than :data:`HOT_SHARE` of the rows."""
-    counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    threshold = F.greatest(HOT_SHARE * counts.agg(F.sum("_rows")).scalar(), F.lit(1))
-    return [row[key] for row in counts.where(F.col("_rows") > threshold).collect()]
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The same rows as ``rows.join(lookup, key, how)`` for an inner or any left join, without a hot task.
+
+    If ``lookup`` is small enough for Spark to broadcast it, nothing is shuffled; otherwise the hot keys are salted.
+    They are looked for in ``rows``, or in ``keys_from`` if that has the same keys and is cheaper to read.
+    """
+    if not is_broadcastable(lookup):
+        salting = Salting.plan(rows if keys_from is None else keys_from, key)
+        if salting.hot:
+            return salting.deal(rows).join(salting.repeat(lookup), [key, SALT], how).drop(SALT)
+    return rows.join(lookup, key, how)

@@ -67,7 +67,7 @@ def crawl_from_seed(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIK
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the HTML archive, with the names that several urls collide on."""
     archive = open_archive(spark, scratch_folder(spark, "archive"))
-    archive_pages(_fetches(spark, data_dir), archive)
+    archive_pages(read_table(spark, data_dir, "page_fetches"), archive)
     return archive.read().drop("fetched_at", "html_content")
 
 
@@ -110,10 +110,10 @@ def category_incremental_ids(spark: SparkSession, data_dir: str, first_load_at:
 
 def page_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of each category before and after deleting the pages whose latest fetch was a 404."""
-    fetches = _fetches(spark, data_dir)
+    vanished = routes(read_table(spark, data_dir, "page_fetches")).where(F.col("last_status") == 404)
     tables = PageTables(spark, scratch_folder(spark, "pages"), NO_LIMITS)
-    tables.load(metadata.fetched_pages(fetches))
+    tables.load(_pages(spark, data_dir))
     before = tables.category_sizes().select("category_name", F.col("page_count").alias("links_before"))
-    tables.delete_pages(routes(fetches).where(F.col("last_status") == 404))
+    tables.delete_pages(vanished)
     after = tables.category_sizes().select("category_name", F.col("page_count").alias("links_after"))
     return before.join(after, "category_name")

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive an executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +23,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty shared folder that lasts until the application ends."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    FileSystem(spark, path).create_temporary_folder(path)
-    return path
+    root = shared_root(spark)
+    return FileSystem(spark, root).create_temporary_folder(root, purpose)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

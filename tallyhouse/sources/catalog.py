@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.csv_files import Paths, read_csv
 
@@ -13,18 +14,21 @@ def create_table(
 ) -> None:
     """Create a Parquet table unless it exists; with ``recreate``, drop it first.
 
-    The files go to a new subfolder of ``folder``, where they stay if the table is dropped, or else to the
-    catalog's warehouse.
+    Its files go to a new subfolder of ``folder``, by default of the warehouse.
     """
     if recreate:
         drop_table(spark, name)
     if not spark.catalog.tableExists(name):
-        path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder else None
-        spark.catalog.createTable(name, path, "parquet", spark.createDataFrame([], schema).schema)
+        parent = folder or spark.conf.get("spark.sql.warehouse.dir")
+        spark.catalog.createTable(name, f"{parent}/{name}-{uuid.uuid4().hex}", "parquet", StructType.fromDDL(schema))
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    """Take a table out of the catalog if it is there. Its files stay, so a managed table is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"Dropping the managed table {name} would delete its files; drop it yourself")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
 
 def insert_rows(rows: DataFrame, table: str) -> None:

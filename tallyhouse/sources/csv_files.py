@@ -95,8 +95,7 @@ def publish_csv_file(report: DataFrame, folder: str, file_name: str, order: Sequ
     """
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     files = FileSystem(report.sparkSession, folder)
-    draft = f"{folder}/_draft-{run}"
-    files.create_temporary_folder(draft)
+    draft = files.create_temporary_folder(folder, "_draft")
     write_csv(report.repartition(1).sortWithinPartitions(*order), f"{draft}/report")
     (written,) = files.glob(draft, "report/part-*")
     published = f"{folder}/{run}/{file_name}"

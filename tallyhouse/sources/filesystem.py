@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -53,9 +55,9 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a new folder that goes away with this application; an existing one is an error."""
-        if self.exists(path):
-            raise FileExistsError(path)
+    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a new, unique name that goes away when this application ends; return its path."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
+        return path

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.parallelism import spread
 from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.plans.landing.store import ItemStore
 from tallyhouse.plans.web.metadata import first_versions
@@ -19,6 +20,6 @@ def ingest_pages(pages: DataFrame, tables: PageTables, checkpoint: str, every: s
     """Add the first version of each url to ``tables``. A replayed batch finds its pages known and adds none."""
 
     def add_new_pages(batch: DataFrame, _label: str) -> None:
-        tables.load(batch, first_versions)
+        tables.load(spread(batch), first_versions)
 
     return for_each_batch(pages, add_new_pages, checkpoint, every)

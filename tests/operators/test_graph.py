@@ -8,5 +8,12 @@ def test_page_rank_with_dead_ends_loops_repeats_and_strangers(spark, many_partit
     edges = [("a", "b"), ("a", "b"), ("b", "c"), ("c", "a"), ("c", "c"), ("b", "dead end"), ("a", "x"), ("x", "a")]
     node_table = spark.createDataFrame([(node,) for node in nodes], "node string")
     edge_table = spark.createDataFrame(edges, "src string, dst string")
-    ranks = page_rank(node_table, edge_table, iterations=7, targets_per_list=1)
+    ranks = page_rank(node_table, edge_table, iterations=7)
     assert_rows(ranks, plain_web.page_rank(set(nodes), set(edges), iterations=7))
+
+
+def test_page_rank_around_a_hub(spark, many_partitions):
+    edges = {(0, node) for node in range(1, 2000)} | {(node, 0) for node in range(1, 2000, 2)}
+    edge_table = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
+    ranks = page_rank(spark.range(2000).toDF("node"), edge_table, iterations=3)
+    assert_rows(ranks, plain_web.page_rank(set(range(2000)), edges, iterations=3))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import hot_keys, is_broadcastable, join_lookup
+from tallyhouse.operators.skew import Salting, is_broadcastable, join_lookup
 from tests.support.compare import assert_rows, settings
 
 # Neither a broadcast nor adaptive execution can come to the rescue.
@@ -24,8 +24,8 @@ def lookup(spark):
 
 
 def test_hot_keys_are_found(spark, rows):
-    assert set(hot_keys(rows, "k")) == {7, None}
-    assert hot_keys(spark.range(10_000), "id") == hot_keys(spark.range(0), "id") == []
+    assert set(Salting.plan(rows, "k").hot) == {7, None}
+    assert Salting.plan(spark.range(10_000), "id").hot == Salting.plan(spark.range(0), "id").hot == []
 
 
 def test_the_size_check_follows_the_session_threshold(spark):

@@ -4,6 +4,8 @@ from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.sources.batches import write_in_batches
 from tallyhouse.sources.catalog import copy_into, create_table, drop_table, insert_values, register_views
 from tests.support.compare import assert_rows
@@ -25,6 +27,14 @@ def test_the_life_of_a_typed_table(spark, tmp_path):
     for _ in range(2):
         drop_table(spark, "harvests")
     assert not spark.catalog.tableExists("harvests")
+    assert list(tmp_path.glob("harvests-*/*.parquet"))
+
+
+def test_a_managed_table_is_never_dropped(spark):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="managed"):
+        create_table(spark, "precious", HARVESTS, recreate=True)
+    assert spark.table("precious").count() == 3
 
 
 def test_every_row_is_delivered_in_a_bounded_batch(spark, tmp_path):
