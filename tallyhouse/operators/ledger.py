@@ -45,10 +45,10 @@ def replay(transactions: DataFrame, order: Order, busy_account_rows: int = BUSY_
     The result adds ``seq``, the 1-based position in the account, ``accepted``, and the ``balance`` afterwards.
     """
     transactions = transactions.withColumns({name: F.col(name).cast("bigint") for name in ("account_id", "amount")})
-    busy = transactions.groupBy("account_id").count().where(F.col("count") > busy_account_rows)
+    sizes = transactions.groupBy("account_id").count()
+    busy = materialize(sizes.where(F.col("count") > busy_account_rows).select("account_id"))
     if busy.isEmpty():
         return _replay_whole(transactions, order)
-    busy = materialize(busy.select("account_id"))
     ordinary = _replay_whole(transactions.join(busy, "account_id", "left_anti"), order)
     return ordinary.unionByName(_replay_in_slices(transactions.join(busy, "account_id", "left_semi"), order))
 
