@@ -3,7 +3,7 @@
 A page is a sequence of tokens: text, tags, and hidden stretches (comments, declarations, scripts and styles).
 Every pattern here walks over whole tokens from a known boundary, so markup inside a comment, a script or an
 attribute value is never taken for an element. No pattern backtracks into a token, so the time is linear in the
-length of the page. Whatever is left open runs to the end of the page, and no input is an error.
+length of the page and the result. Whatever is left open runs to the end of the page, and no input is an error.
 """
 
 import re

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import join_groups
+from tallyhouse.operators.parallelism import shuffle_width
 from tallyhouse.scratch import checkpoint, materialize
 
 ROWS_PER_TILE = 1_000
@@ -48,4 +49,4 @@ def repeat_rows(rows: DataFrame, times: Column, per_task: int = 100_000) -> Data
     counted = rows.withColumn("_times", times).where(F.col("_times") > 0)
     lots = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_times", F.lit(per_task))))
     copies = F.sequence("_first", F.least(F.col("_first") + per_task - 1, F.col("_times")))
-    return lots.hint("rebalance").withColumn("_copy", F.explode(copies)).select(*rows.columns)
+    return lots.repartition(shuffle_width(rows)).withColumn("_copy", F.explode(copies)).select(*rows.columns)

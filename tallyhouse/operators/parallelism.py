@@ -1,10 +1,15 @@
-"""Use of all cores for inputs that are small on disk but costly per row."""
+"""How widely work is spread."""
 
 from pyspark.sql import DataFrame
 
 
+def shuffle_width(table: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that has fewer partitions than the cluster has cores.
+    """Before costly per-row work, deal out a scan that has fewer partitions than the cluster has cores.
 
     A larger scan, or a stream, is returned as it is, so at scale this never shuffles.
     """

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.parallelism import shuffle_width
+
 # A key is hot if it holds this share of the rows, so there are at most a hundred.
 HOT_SHARE = 0.01
 SAMPLE_SHARE = 0.02
@@ -26,7 +28,7 @@ class Salting:
         counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
         threshold = F.greatest(HOT_SHARE * counts.agg(F.sum("_rows")).scalar(), F.lit(1))
         hot = [row[key] for row in counts.where(F.col("_rows") > threshold).collect()]
-        return cls(key, hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return cls(key, hot, shuffle_width(rows))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot or null key one of the salts, and all others 0."""

@@ -1,4 +1,4 @@
-"""The loading jobs, run on the table ``landing_files`` of a data folder with fresh scratch targets."""
+"""The loading jobs, run on the tables of a data folder with fresh scratch targets."""
 
 import uuid
 
@@ -39,6 +39,13 @@ def newest_file_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.attributes()
 
 
+def contacts_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attributes in a keyed store after putting a typed table into it, with every value as text."""
+    store = ItemStore(spark, scratch_folder(spark, "items"))
+    store.put(read_table(spark, data_dir, "bank_contacts"), "contact_id")
+    return store.attributes().drop("object_key")
+
+
 def unreadable_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that a load would skip, each with its problem."""
     return unreadable_files(checkpoint(_delivery(spark, data_dir).parse().select(*FILE, "problem")))

@@ -56,14 +56,15 @@ class ExportResult:
 
 
 def analytics_tables(music: Music, as_of: datetime) -> dict[str, DataFrame]:
-    """The six outputs by name."""
+    """The six outputs by name. The plays are joined to songs and listeners once for the three that need both."""
+    weighted = materialize(statistics.weighted_plays(music).drop("listen_time", "listen_ms", "duration_ms"))
     return {
         "songs_processed": with_song_features(music.songs),
         "users_processed": with_account_age(music.listeners, as_of),
-        "track_analytics": statistics.track_stats(music),
-        "genre_analytics": statistics.genre_stats(music),
-        "user_analytics": statistics.listener_stats(music),
-        "country_analytics": statistics.country_stats(music),
+        "track_analytics": statistics.track_stats(weighted, music.songs),
+        "genre_analytics": statistics.genre_stats(weighted),
+        "user_analytics": statistics.listener_stats(statistics.plays_with_songs(music), music.listeners),
+        "country_analytics": statistics.country_stats(weighted),
     }
 
 

@@ -18,9 +18,13 @@ def insights(music: Music) -> DataFrame:
 
     Ties go to the smallest subject. A finding without a figure is left out.
     """
-    by_segment = weighted_plays(music).groupBy("user_country", "age_group", "track_genre").agg(*listen_sums())
+    plays = weighted_plays(music)
     segments, best_track = run_together(
-        music.plays.sparkSession, [lambda: checkpoint(by_segment), lambda: checkpoint(top_tracks(music, 1))]
+        plays.sparkSession,
+        [
+            lambda: checkpoint(plays.groupBy("user_country", "age_group", "track_genre").agg(*listen_sums())),
+            lambda: checkpoint(top_tracks(plays, music.songs, 1)),
+        ],
     )
     about_segments = (finding(segments) for finding in (_top_genre, _engagement, _age_tastes, _top_country))
     findings = stack([_top_track(best_track), *about_segments])

@@ -63,27 +63,30 @@ def plays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, reach, completion and engagement per track."""
-    return statistics.track_stats(_music(spark, data_dir))
+    music = _music(spark, data_dir)
+    return statistics.track_stats(statistics.weighted_plays(music), music.songs)
 
 
 def top_engaging_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracks with the highest engagement score."""
-    return statistics.top_tracks(_music(spark, data_dir))
+    music = _music(spark, data_dir)
+    return statistics.top_tracks(statistics.weighted_plays(music), music.songs)
 
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, tracks, listeners, popularity and completion per genre."""
-    return statistics.genre_stats(_music(spark, data_dir))
+    return statistics.genre_stats(statistics.weighted_plays(_music(spark, data_dir)))
 
 
 def listener_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, variety, completion and favourite genre per user."""
-    return statistics.listener_stats(_music(spark, data_dir))
+    music = _music(spark, data_dir)
+    return statistics.listener_stats(statistics.plays_with_songs(music), music.listeners)
 
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, plays, completion and top genre per country."""
-    return statistics.country_stats(_music(spark, data_dir))
+    return statistics.country_stats(statistics.weighted_plays(_music(spark, data_dir)))
 
 
 def music_insights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.music.cleaning import AGE_GROUPS, Music, with_listen_measures
 
 
-def _with_songs(music: Music) -> DataFrame:
+def plays_with_songs(music: Music) -> DataFrame:
+    """Plays with genre, popularity and the listen measures, weighted by the listings of their track only."""
     listings = music.songs.groupBy("track_id", "track_genre", "duration_ms").agg(
         F.count("*").alias("weight"), F.avg("popularity").alias("popularity")
     )
@@ -21,9 +22,9 @@ def _with_songs(music: Music) -> DataFrame:
 
 
 def weighted_plays(music: Music) -> DataFrame:
-    """Plays with genre, popularity, country, age group, the listen measures and a ``weight``."""
+    """:func:`plays_with_songs` with country and age group, weighted by the listings of their user as well."""
     accounts = music.listeners.groupBy("user_id", "user_country", "age_group").agg(F.count("*").alias("accounts"))
-    plays = join_lookup(_with_songs(music), accounts, "user_id", "left", keys_from=music.plays)
+    plays = join_lookup(plays_with_songs(music), accounts, "user_id", "left", keys_from=music.plays)
     return plays.withColumn("weight", F.col("weight") * F.coalesce("accounts", F.lit(1))).drop("accounts")
 
 
@@ -47,11 +48,10 @@ def listen_sums() -> list[Column]:
     ]
 
 
-def track_stats(music: Music) -> DataFrame:
+def track_stats(weighted: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays, reach, completion and an engagement score for every played track, listed or not."""
     played = (
-        weighted_plays(music)
-        .where(F.col("track_id").isNotNull())
+        weighted.where(F.col("track_id").isNotNull())
         .groupBy("track_id")
         .agg(
             F.sum("weight").alias("stream_count"),
@@ -60,23 +60,22 @@ def track_stats(music: Music) -> DataFrame:
             F.count_distinct("user_country").alias("countries_reached"),
         )
     )
-    names = music.songs.groupBy("track_id").agg(
+    names = songs.groupBy("track_id").agg(
         F.min("track_name").alias("track_name"), F.min("artists").alias("artists"), F.min("track_genre").alias("genre")
     )
     engagement = F.col("avg_listen_percentage") * F.col("complete_listen_rate") * F.log1p("stream_count")
     return names.join(played, "track_id", "right").withColumn("engagement_score", engagement)
 
 
-def top_tracks(music: Music, count: int = 10) -> DataFrame:
+def top_tracks(weighted: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
     """The tracks with the highest engagement score, numbered by ``place``."""
-    return top_rows(track_stats(music), [F.desc("engagement_score"), "track_id"], count, "place")
+    return top_rows(track_stats(weighted, songs), [F.desc("engagement_score"), "track_id"], count, "place")
 
 
-def genre_stats(music: Music) -> DataFrame:
+def genre_stats(weighted: DataFrame) -> DataFrame:
     """Plays, distinct tracks and listeners, popularity per play and completion for every played genre."""
     return (
-        weighted_plays(music)
-        .where(F.col("track_genre").isNotNull())
+        weighted.where(F.col("track_genre").isNotNull())
         .groupBy("track_genre")
         .agg(
             F.sum("weight").alias("total_streams"),
@@ -109,16 +108,16 @@ def _habits(plays: DataFrame, key: str, counted: str) -> DataFrame:
     )
 
 
-def listener_stats(music: Music) -> DataFrame:
+def listener_stats(with_songs: DataFrame, listeners: DataFrame) -> DataFrame:
     """Plays, variety, completion and the favourite genre of every user who played anything."""
-    profiles = music.listeners.groupBy("user_id").agg(
+    profiles = listeners.groupBy("user_id").agg(
         F.min("user_name").alias("user_name"),
         F.min("user_age").alias("age"),
         F.min("user_country").alias("country"),
         F.count("*").alias("accounts"),
     )
     # The listings of a user scale all of that user's plays alike, so they can be joined after summing.
-    habits = _habits(_with_songs(music), "user_id", "track_id").join(profiles, "user_id", "left")
+    habits = _habits(with_songs, "user_id", "track_id").join(profiles, "user_id", "left")
     stream_count = F.col("streams") * F.coalesce("accounts", F.lit(1))
     return habits.select(
         "user_id",
@@ -136,9 +135,9 @@ def listener_stats(music: Music) -> DataFrame:
     )
 
 
-def country_stats(music: Music) -> DataFrame:
+def country_stats(weighted: DataFrame) -> DataFrame:
     """Users, plays, completion and the top genre of every country."""
-    return _habits(weighted_plays(music), "user_country", "user_id").select(
+    return _habits(weighted, "user_country", "user_id").select(
         "user_country",
         F.col("distinct_count").alias("user_count"),
         F.col("streams").alias("total_streams"),

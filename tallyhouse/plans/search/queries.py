@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nested import to_document
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.search import match, sorted_hits, top_terms
-from tallyhouse.plans.search.song_index import TermIndex, mood
+from tallyhouse.plans.search.song_index import TermIndex, mood, song_documents
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
@@ -29,6 +30,12 @@ def song_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
+def song_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song as the JSON document that a search service would be sent."""
+    documents = song_documents(read_table(spark, data_dir, "songs"))
+    return documents.select("track_id", to_document(documents.columns).alias("document"))
+
+
 def mood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs per mood, most frequent first, with the mean popularity of all songs."""
     songs = read_table(spark, data_dir, "songs")

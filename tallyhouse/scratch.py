@@ -1,11 +1,17 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive an executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import FileSystem
 
+# A local property of the thread, which the threads of ``run_together`` inherit.
+_SCOPE = "tallyhouse.scratchScope"
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -22,11 +28,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new, empty shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
     root = shared_root(spark)
     return FileSystem(spark, root).create_temporary_folder(root, purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block at its end, so that a long-running application does not pile them up."""
+    context, root = spark.sparkContext, shared_root(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    with FileSystem(spark, root).temporary_folder(root, "scope") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions and the order of rows in them."""
     shared_root(df.sparkSession)

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,13 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Like :meth:`create_temporary_folder`, but the new folder goes away at the end of the block."""
+        created = self.create_temporary_folder(parent, prefix)
+        try:
+            yield created
+        finally:
+            self._fs.delete(self._path(created), True)
+            self._fs.cancelDeleteOnExit(self._path(created))

@@ -1,10 +1,12 @@
 """Starting of durable streaming queries."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.commits import CommitFolder
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -16,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = Lock()
 
 
 def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -33,7 +36,8 @@ def for_each_batch(
 
     def handle_labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_labelled)
     return _start(stream.sparkSession, writer, checkpoint, every)
@@ -57,11 +61,12 @@ def commit_changes(
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so they need not outlast this call.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _settings_lock:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,12 +1,17 @@
 """Shared fixtures: one local session, and the sample tables below ``TEST_DATA_DIR``."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyhouse import build_session
-from tests.support.compare import MANY_PARTITIONS, settings
+from tallyhouse.scratch import checkpoint
+from tests.support.compare import MANY_PARTITIONS, queries_of, settings
 from tests.support.datasets import VARIANTS, write_variant
 
 
@@ -14,6 +19,7 @@ from tests.support.datasets import VARIANTS, write_variant
 def spark(tmp_path_factory):
     overrides = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -45,6 +51,21 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     return str(data_root / request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, data_dir) -> Callable[[Callable], DataFrame]:
+    """The result of a query on ``data_dir``. The queries of a module run side by side, as each mostly waits."""
+
+    def run(query: Callable) -> DataFrame:
+        return checkpoint(query(spark, data_dir))
+
+    @cache
+    def run_module(module_name: str) -> dict:
+        with ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(run, query) for query in queries_of(module_name)}
+
+    return lambda query: run_module(query.__module__)[query].result()
+
+
 @pytest.fixture
 def many_partitions(spark):
     with settings(spark, MANY_PARTITIONS):

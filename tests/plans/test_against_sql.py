@@ -4,22 +4,20 @@ import importlib
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, queries_of
 
-PACKAGES = [
-    *(f"tallyhouse.plans.{name}" for name in ("aircraft", "campaign", "education", "music", "search", "text", "web")),
-    "tallyhouse.streaming",
-]
+DOMAINS = ("aircraft", "campaign", "education", "landing", "music", "search", "text", "web")
+PACKAGES = [*(f"tallyhouse.plans.{domain}" for domain in DOMAINS), "tallyhouse.streaming"]
 
 
 def stated_queries():
     for package in PACKAGES:
-        queries, sql = (importlib.import_module(f"{package}.{module}") for module in ("queries", "sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+        statements = vars(importlib.import_module(f"{package}.sql"))
+        for query in queries_of(f"{package}.queries"):
+            if sql := statements.get(query.__name__.upper()):
+                yield pytest.param(query, sql, id=query.__name__)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(result_of, data_dir, query, sql):
+    assert_matches_sql(result_of(query), data_dir, sql)

@@ -13,26 +13,26 @@ def files(data_dir):
     return table_rows(data_dir, "landing_files")
 
 
-def test_landing_files_to_store(spark, data_dir, files):
-    assert_rows(queries.landing_files_to_store(spark, data_dir), plain_landing.stored_attributes(files))
+def test_landing_files_to_store(result_of, files):
+    assert_rows(result_of(queries.landing_files_to_store), plain_landing.stored_attributes(files))
 
 
-def test_newest_file_to_store(spark, data_dir, files):
+def test_newest_file_to_store(result_of, files):
     newest = plain_landing.data_files(files)[-1:]
-    assert_rows(queries.newest_file_to_store(spark, data_dir), plain_landing.stored_attributes(newest))
+    assert_rows(result_of(queries.newest_file_to_store), plain_landing.stored_attributes(newest))
 
 
-def test_plays_bulk_copy(spark, data_dir, files):
+def test_plays_bulk_copy(result_of, files):
     play_files = [file for file in files if file["object_key"].startswith("plays/")]
-    assert_rows(queries.plays_bulk_copy(spark, data_dir), plain_landing.copied_plays(play_files))
-    assert_rows(queries.rejected_play_lines(spark, data_dir).drop("reason"), plain_landing.rejected_lines(play_files))
+    assert_rows(result_of(queries.plays_bulk_copy), plain_landing.copied_plays(play_files))
+    assert_rows(result_of(queries.rejected_play_lines).drop("reason"), plain_landing.rejected_lines(play_files))
 
 
-def test_unreadable_landing_files(spark, data_dir, files):
+def test_unreadable_landing_files(result_of, files):
     unreadable = [file for file in plain_landing.data_files(files) if plain_landing.records(file["file_text"]) is None]
     expected = [(file["object_key"], file["last_modified"]) for file in unreadable]
-    assert_rows(queries.unreadable_landing_files(spark, data_dir).drop("problem"), expected)
+    assert_rows(result_of(queries.unreadable_landing_files).drop("problem"), expected)
 
 
-def test_landing_schema_inference(spark, data_dir, files):
-    assert_rows(queries.landing_schema_inference(spark, data_dir), plain_landing.inferred_columns(files))
+def test_landing_schema_inference(result_of, files):
+    assert_rows(result_of(queries.landing_schema_inference), plain_landing.inferred_columns(files))

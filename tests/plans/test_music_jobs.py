@@ -52,29 +52,30 @@ def test_copies_are_counted_and_not_made(spark, music):
     def copies(table, count):
         return table.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(count)))).drop("copy")
 
-    stats = statistics.track_stats(Music(*(copies(table, 20_000) for table in music)))
+    copied = Music(*(copies(table, 20_000) for table in music))
+    stats = statistics.track_stats(statistics.weighted_plays(copied), copied.songs)
     assert stats.first().stream_count == 20_000**3
 
 
-def test_insight_figures(spark, data_dir):
-    assert_matches_sql(queries.music_insights(spark, data_dir).drop("insight"), data_dir, sql.INSIGHT_FIGURES)
+def test_insight_figures(result_of, data_dir):
+    assert_matches_sql(result_of(queries.music_insights).drop("insight"), data_dir, sql.INSIGHT_FIGURES)
 
 
-def test_reach_estimates_are_close(spark, data_dir):
+def test_reach_estimates_are_close(result_of, data_dir):
     exact = {row[:3]: row[3:] for row in run_sql(data_dir, sql.EXACT_GENRE_REACH)[1]}
-    estimated = {row[:3]: row[3:] for row in queries.approx_genre_reach(spark, data_dir).collect()}
+    estimated = {row[:3]: row[3:] for row in result_of(queries.approx_genre_reach).collect()}
     assert estimated.keys() == exact.keys()
     for group, counts in exact.items():
         for estimate, count in zip(estimated[group], counts):
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
 
 
-def test_estimated_quartiles_are_close_in_rank(spark, data_dir):
+def test_estimated_quartiles_are_close_in_rank(result_of, data_dir):
     days = defaultdict(list)
     for play in table_rows(data_dir, "song_streams"):
         if play["listen_ms"] is not None:
             days[play["listen_time"] and play["listen_time"].date()].append(play["listen_ms"])
-    for row in queries.approx_listen_quartiles(spark, data_dir).collect():
+    for row in result_of(queries.approx_listen_quartiles).collect():
         values = sorted(days.pop(row.listen_date))
         assert (row.play_count, row.min_ms, row.max_ms) == (len(values), values[0], values[-1])
         for fraction, value in {0.25: row.p25_ms, 0.5: row.p50_ms, 0.75: row.p75_ms}.items():

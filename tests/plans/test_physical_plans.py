@@ -80,11 +80,8 @@ def test_markup_is_read_in_the_jvm_and_only_as_far_as_needed(spark, sample_dir):
     ("job", "hot_joins"),
     [
         (cleaning.enrich_plays, 2),
-        (statistics.track_stats, 2),
-        (statistics.top_tracks, 2),
-        (statistics.genre_stats, 2),
-        (statistics.country_stats, 2),
-        (statistics.listener_stats, 1),
+        (statistics.weighted_plays, 2),
+        (lambda tables: statistics.listener_stats(statistics.plays_with_songs(tables), tables.listeners), 1),
         (lambda tables: estimates.genre_reach(tables.plays, tables.songs), 1),
     ],
 )

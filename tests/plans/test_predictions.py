@@ -82,6 +82,6 @@ def test_held_out_outcomes_do_not_affect_the_model(spark, sample_dir):
         "dropout",
     ]
 )
-def test_every_row_gets_its_split_and_a_probability(spark, data_dir, query, splits):
-    predicted = query(spark, data_dir).where(F.col("probability").between(0, 1))
+def test_every_row_gets_its_split_and_a_probability(result_of, data_dir, query, splits):
+    predicted = result_of(query).where(F.col("probability").between(0, 1))
     assert_matches_sql(predicted.drop("probability", "predicted_deposit"), data_dir, splits)

@@ -1,15 +1,20 @@
 """Hand-worked cases of the backlog, trip, price and song index jobs."""
 
+import json
 import math
+from collections import Counter
 from datetime import date
+from operator import itemgetter
 
 from tallyhouse.plans.aircraft.backlog import backlog_by_month, monthly_backlog, open_by_model, read_order_book
 from tallyhouse.plans.music.schemas import SONGS
 from tallyhouse.plans.orders.prices import sale_lists
+from tallyhouse.plans.search.queries import song_json_documents
 from tallyhouse.plans.search.song_index import TermIndex, load_songs
 from tallyhouse.plans.trips.cancellations import daily_cancellation_rate
 from tallyhouse.sources.csv_files import write_csv
 from tests.support.compare import assert_rows
+from tests.support.datasets import table_rows
 
 ORDER_BOOK = """Customer Name,Model Series,Order Year,Order Month,Delivery Year ,Order Total
 Ace,M, 2020 ,SEP,2020,0.1
@@ -66,6 +71,18 @@ def test_songs_are_mapped_and_a_second_load_doubles_them(spark, tmp_path):
         assert_rows(load_songs(spark, f"{tmp_path}/songs", f"{tmp_path}/store"), expected * times)
 
 
+def test_json_documents_hold_the_whole_song(result_of, data_dir):
+    documents = [json.loads(row.document) for row in result_of(song_json_documents).collect()]
+    fields = ("track_id", "artists", "track_name", "track_genre", "popularity", "duration_ms")
+    assert Counter(map(itemgetter(*fields), documents)) == Counter(
+        map(itemgetter(*fields), table_rows(data_dir, "songs"))
+    )
+    for document in documents:
+        assert len(document) == 18
+        assert (document["artist_name"], document["song_title"]) == (document["artists"], document["track_name"])
+        assert document["tempo"] is None or math.isfinite(document["tempo"])
+
+
 def test_terms_can_be_looked_up_and_a_rebuild_replaces_them(spark, tmp_path):
     index = TermIndex(spark, str(tmp_path))
     for title in ("Old Ana", "Ana & ANA"):

@@ -22,11 +22,11 @@ def category_sizes(pages: dict) -> Counter:
     return Counter(name for page in pages.values() for name in set(page.categories))
 
 
-def test_page_links(spark, data_dir, fetches):
-    assert_rows(queries.page_links(spark, data_dir), plain_web.numbered(fetches, plain_web.absolute_links))
+def test_page_links(result_of, fetches):
+    assert_rows(result_of(queries.page_links), plain_web.numbered(fetches, plain_web.absolute_links))
 
 
-def test_linked_hosts(spark, data_dir, fetches):
+def test_linked_hosts(result_of, fetches):
     sources = defaultdict(list)
     for _, src, _, dst in plain_web.numbered(fetches, plain_web.absolute_links):
         sources[urlsplit(dst).hostname].append(src)
@@ -34,49 +34,49 @@ def test_linked_hosts(spark, data_dir, fetches):
         (host, host.split(".")[-2:] == ["wiki", "example"], len(pages), len(set(pages)))
         for host, pages in sources.items()
     ]
-    assert_rows(queries.linked_hosts(spark, data_dir), expected)
+    assert_rows(result_of(queries.linked_hosts), expected)
 
 
-def test_page_tables_audit(spark, data_dir, fetches):
+def test_page_tables_audit(result_of, fetches):
     fitting = {
         url: p for url, p in plain_web.latest_pages(fetches).items() if len(url) <= 768 and len(p.headline) <= 512
     }
     sizes = {name: size for name, size in category_sizes(fitting).items() if len(name) <= 255}
     rows = {"pages": len(fitting), "categories": len(sizes), "page_categories": sum(sizes.values())}
-    assert_rows(queries.page_tables_audit(spark, data_dir), [(name, rows[r.table], 0) for name, r in RULES.items()])
+    assert_rows(result_of(queries.page_tables_audit), [(name, rows[r.table], 0) for name, r in RULES.items()])
 
 
-def test_link_graph_edges(spark, data_dir, fetches):
+def test_link_graph_edges(result_of, fetches):
     expected = [(*edge, count) for edge, count in plain_web.edges(fetches).items()]
-    assert_rows(queries.link_graph_edges(spark, data_dir), expected)
+    assert_rows(result_of(queries.link_graph_edges), expected)
 
 
-def test_crawl_frontier(spark, data_dir, fetches):
+def test_crawl_frontier(result_of, fetches):
     fetched, attempts = plain_web.latest(fetches), Counter(fetch["url"] for fetch in fetches)
     wanted = Counter(dst for _, dst in plain_web.edges(fetches) if dst not in fetched)
-    assert_rows(queries.crawl_frontier(spark, data_dir), [(url, n, attempts[url]) for url, n in wanted.items()])
+    assert_rows(result_of(queries.crawl_frontier), [(url, n, attempts[url]) for url, n in wanted.items()])
 
 
-def test_page_link_rank(spark, data_dir, fetches):
+def test_page_link_rank(result_of, fetches):
     expected = plain_web.page_rank(set(plain_web.latest(fetches)), set(plain_web.edges(fetches)))
-    assert_rows(queries.page_link_rank(spark, data_dir), expected)
+    assert_rows(result_of(queries.page_link_rank), expected)
 
 
-def test_crawl_from_seed(spark, data_dir, fetches):
-    assert_rows(queries.crawl_from_seed(spark, data_dir), plain_web.crawl(fetches))
+def test_crawl_from_seed(result_of, fetches):
+    assert_rows(result_of(queries.crawl_from_seed), plain_web.crawl(fetches))
 
 
-def test_fetched_page_validation(spark, data_dir, fetches):
+def test_fetched_page_validation(result_of, fetches):
     expected = [(fetch["fetch_id"], fetch["url"], plain_web.verdict(fetch)) for fetch in fetches]
-    assert_rows(queries.fetched_page_validation(spark, data_dir), expected)
+    assert_rows(result_of(queries.fetched_page_validation), expected)
 
 
-def test_page_category_links(spark, data_dir, fetches):
+def test_page_category_links(result_of, fetches):
     mentions = Counter((url, name) for url, page in plain_web.latest_pages(fetches).items() for name in page.categories)
-    assert_rows(queries.page_category_links(spark, data_dir), [(*pair, n) for pair, n in mentions.items()])
+    assert_rows(result_of(queries.page_category_links), [(*pair, n) for pair, n in mentions.items()])
 
 
-def test_category_content_report(spark, data_dir, fetches):
+def test_category_content_report(result_of, fetches):
     members = defaultdict(list)
     for page in plain_web.latest_pages(fetches).values():
         for name in set(page.categories):
@@ -85,31 +85,31 @@ def test_category_content_report(spark, data_dir, fetches):
         (name, len(pages), sum(page.words for page in pages), float(mean(page.internal_links for page in pages)))
         for name, pages in members.items()
     ]
-    assert_rows(queries.category_content_report(spark, data_dir), expected)
+    assert_rows(result_of(queries.category_content_report), expected)
 
 
-def test_page_metadata_load(spark, data_dir, fetches):
+def test_page_metadata_load(result_of, fetches):
     def row(fetch):
         page, size = plain_web.parse(fetch["html_content"]), len((fetch["html_content"] or "").encode())
         counts = (len(page.categories), page.internal_links, page.words)
         return fetch["url"], page.headline, page.categories, *counts, size, fetch["fetched_at"]
 
-    assert_rows(queries.page_metadata_load(spark, data_dir), map(row, plain_web.latest(fetches).values()))
+    assert_rows(result_of(queries.page_metadata_load), map(row, plain_web.latest(fetches).values()))
 
 
-def test_category_incremental_ids(spark, data_dir, fetches):
+def test_category_incremental_ids(result_of, fetches):
     early = plain_web.latest_pages([fetch for fetch in fetches if fetch["fetched_at"] < queries.FIRST_LOAD_AT])
     early_names, sizes = category_sizes(early), category_sizes(plain_web.latest_pages(fetches) | early)
 
-    result = queries.category_incremental_ids(spark, data_dir)
+    result = result_of(queries.category_incremental_ids)
     assert_rows(result.drop("category_id"), [(name, 1 if name in early_names else 2, n) for name, n in sizes.items()])
     by_id = sorted((row.category_id, row.first_load) for row in result.collect())
     assert by_id == [(number, 1 if number <= len(early_names) else 2) for number in range(1, len(sizes) + 1)]
 
 
-def test_page_cascade_delete(spark, data_dir, fetches):
+def test_page_cascade_delete(result_of, fetches):
     last_status = {fetch["url"]: fetch["status_code"] for fetch in sorted(fetches, key=plain_web.recency)}
     pages = plain_web.latest_pages(fetches)
     after = category_sizes({url: page for url, page in pages.items() if last_status[url] != 404})
     expected = [(name, before, after[name]) for name, before in category_sizes(pages).items()]
-    assert_rows(queries.page_cascade_delete(spark, data_dir), expected)
+    assert_rows(result_of(queries.page_cascade_delete), expected)

@@ -1,7 +1,9 @@
 """Comparison of results with expected rows, and with DuckDB."""
 
+import importlib
+import inspect
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -52,6 +54,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, rows)
 
 
+def queries_of(module_name: str) -> list[Callable]:
+    """The public functions that a ``queries`` module defines."""
+    members = inspect.getmembers(importlib.import_module(module_name), inspect.isfunction)
+    return [member for name, member in members if member.__module__ == module_name and not name.startswith("_")]
+
+
 def evaluate(spark: SparkSession, function, values: Sequence, value_type: str = "string") -> list:
     """The results of a column function for each of ``values``."""
     table = spark.createDataFrame([(value,) for value in values], f"value {value_type}")

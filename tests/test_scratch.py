@@ -3,7 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import checkpoint, materialize, scratch_folder, shared_root
+from tallyhouse.scratch import checkpoint, materialize, scratch_folder, scratch_scope, shared_root
+from tallyhouse.session import run_together
+from tallyhouse.sources.filesystem import FileSystem
 
 
 def session_stub(master: str, settings: dict):
@@ -33,3 +35,13 @@ def test_scratch_folders_are_new_and_shared(spark):
 def test_kept_rows_are_computed_once(spark, keep):
     kept = keep(spark.range(5).select(F.current_timestamp().alias("at")))
     assert kept.select("at").collect() == kept.select("at").collect()
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(1))])
+        assert inside.count() == 1
+    after = materialize(spark.range(1))
+    files = FileSystem(spark, shared_root(spark))
+    assert [files.exists(table.inputFiles()[0]) for table in (before, inside, after)] == [True, False, True]
