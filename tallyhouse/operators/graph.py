@@ -46,7 +46,7 @@ def _degrees(names: DataFrame, links: DataFrame) -> DataFrame:
 def _walks(names: DataFrame, links: DataFrame, longest: int) -> DataFrame:
     """The ``mass`` at each node after 0 to ``longest`` ``steps``, when every node starts with 1."""
     # The edges are partitioned once and stay in place, so a step shuffles only numbers per node.
-    hubs = Salting.plan(links, "src")
+    hubs = Salting.plan(links, F.col("src"))
     placed = hubs.deal(links).repartition(hubs.salts, "src", SALT).persist()
     walks = [names.select("id", F.lit(1.0).alias("mass"))]
     try:

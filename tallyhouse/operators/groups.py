@@ -1,7 +1,6 @@
 """Rows compared with the rest of their group.
 
-Each group is first reduced to one row and then joined back. A window would move a whole group to one task;
-an aggregate is reduced before the shuffle, and adaptive execution broadcasts it or splits the hot partition.
+Each group is first reduced to one row and then joined back. A window would move a whole group to one task.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import SALT, Salting, is_broadcastable
 from tallyhouse.scratch import materialize
 
 
@@ -26,19 +26,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     if not keys:
         figures = groups.select(F.struct(*groups.columns)).scalar()
         return rows.withColumn("_figures", figures).select(*rows.columns, "_figures.*")
-    # The null-safe condition also puts a shuffle between an aggregate and the join; adaptive execution splits
-    # a hot partition only if both sides come straight from one.
+    if not is_broadcastable(groups):
+        # Spark takes an aggregate to be about as large as its input; written out, its true size is known.
+        groups = materialize(groups)
+    if not is_broadcastable(groups):
+        salting = Salting.plan(rows, F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)))
+        rows, groups, keys = salting.deal(rows), salting.repeat(groups), [*keys, SALT]
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(SALT, *renamed.values())
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
-    """Every row with the named aggregates of its group.
-
-    The aggregates are written out first. Spark then knows their size, and if they are small enough to broadcast,
-    ``rows`` is not shuffled at all.
-    """
+    """Every row with the named aggregates of its group. If the groups are few, the rows are not shuffled."""
     groups = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
     return join_groups(rows, materialize(groups) if keys else groups, keys)
 

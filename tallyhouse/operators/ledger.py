@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import SLICE, Order, ordered_slices
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.scratch import checkpoint, materialize
 
 # Tasks receive the code below along with their work, so executors need no copy of this package.
@@ -42,15 +43,15 @@ def replay(transactions: DataFrame, order: Order, busy_account_rows: int = BUSY_
     """Apply each account's transactions in ``order``, starting from 0.
 
     ``transactions`` has a non-null integer ``account_id``, ``is_deposit`` and a non-negative integer ``amount``.
-    The result adds ``seq``, the 1-based position in the account, ``accepted``, and the ``balance`` afterwards.
+    The result has these, ``seq``, the 1-based position in the account, ``accepted``, and the ``balance`` afterwards.
     """
     transactions = transactions.withColumns({name: F.col(name).cast("bigint") for name in ("account_id", "amount")})
     sizes = transactions.groupBy("account_id").count()
     busy = materialize(sizes.where(F.col("count") > busy_account_rows).select("account_id"))
     if busy.isEmpty():
         return _replay_whole(transactions, order)
-    ordinary = _replay_whole(transactions.join(busy, "account_id", "left_anti"), order)
-    return ordinary.unionByName(_replay_in_slices(transactions.join(busy, "account_id", "left_semi"), order))
+    ordinary, of_busy = (join_lookup(transactions, busy, "account_id", how) for how in ("left_anti", "left_semi"))
+    return _replay_whole(ordinary, order).unionByName(_replay_in_slices(of_busy, order))
 
 
 def _replay_whole(transactions: DataFrame, order: Order) -> DataFrame:

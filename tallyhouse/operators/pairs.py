@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.parallelism import shuffle_width
-from tallyhouse.scratch import checkpoint, materialize
+from tallyhouse.scratch import checkpoint
 
 ROWS_PER_TILE = 1_000
 
@@ -24,7 +24,7 @@ def differing_pairs(
     valued = rows.where(F.col(differ_in).isNotNull())
     varies = (F.min(differ_in) < F.max(differ_in)).alias("_varies")
     varying = valued.groupBy(*keys).agg(varies).where("_varies").select(*keys)
-    candidates = join_groups(valued, materialize(varying), keys, "left_semi")
+    candidates = join_groups(valued, varying, keys, "left_semi")
     distinct = checkpoint(candidates.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     tiles = distinct.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
     members = join_groups(distinct, tiles, keys)

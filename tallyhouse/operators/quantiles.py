@@ -27,9 +27,9 @@ def tally(rows: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataF
 
 def with_positions(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to a tally how many values of the group are ``smaller``, and its ``group_size``."""
-    up_to = running_totals(values, ["value"], {"smaller": F.col("count")}, by)
-    sizes = values.groupBy(*by).agg(F.sum("count").alias("group_size"))
-    return join_groups(up_to.withColumn("smaller", F.col("smaller") - F.col("count")), sizes, by)
+    sized = join_groups(values, values.groupBy(*by).agg(F.sum("count").alias("group_size")), by)
+    up_to = running_totals(sized, ["value"], {"smaller": F.col("count")}, by)
+    return up_to.withColumn("smaller", F.col("smaller") - F.col("count"))
 
 
 def quantiles(
@@ -85,4 +85,4 @@ def describe(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ]
-    return quantiles(join_groups(values, means, by, "left"), QUARTILES, by, figures)
+    return quantiles(join_groups(values, means, by), QUARTILES, by, figures)

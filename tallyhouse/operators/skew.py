@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.parallelism import shuffle_width
@@ -18,27 +18,26 @@ SALT = "_salt"
 class Salting:
     """How to spread the ``hot`` values of ``key`` over ``salts`` tasks in a join on the key and ``SALT``."""
 
-    key: str
+    key: Column
     hot: list
     salts: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str) -> "Salting":
+    def plan(cls, rows: DataFrame, key: Column) -> "Salting":
         """Find the hot values, null included, in a sample. It decides only where rows go, never which come out."""
-        counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-        threshold = F.greatest(HOT_SHARE * counts.agg(F.sum("_rows")).scalar(), F.lit(1))
-        hot = [row[key] for row in counts.where(F.col("_rows") > threshold).collect()]
-        return cls(key, hot, shuffle_width(rows))
+        counts = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
+        threshold = F.greatest(HOT_SHARE * counts.agg(F.sum("count")).scalar(), F.lit(1))
+        return cls(key, [row.key for row in counts.where(F.col("count") > threshold).collect()], shuffle_width(rows))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot or null key one of the salts, and all others 0."""
-        is_dealt = F.col(self.key).isin(self.hot) | F.col(self.key).isNull()
+        is_dealt = self.key.isin(self.hot) | self.key.isNull()
         # The partition number spreads even exact copies, and a retried task arrives at the same one.
         return rows.withColumn(SALT, F.when(is_dealt, F.spark_partition_id() % self.salts).otherwise(0))
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row of a hot key with every salt."""
-        last_salt = F.when(F.col(self.key).isin(self.hot), self.salts - 1).otherwise(0)
+        last_salt = F.when(self.key.isin(self.hot), self.salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
@@ -57,7 +56,7 @@ def join_lookup(
     They are looked for in ``rows``, or in ``keys_from`` if that has the same keys and is cheaper to read.
     """
     if not is_broadcastable(lookup):
-        salting = Salting.plan(rows if keys_from is None else keys_from, key)
+        salting = Salting.plan(rows if keys_from is None else keys_from, F.col(key))
         if salting.hot:
             return salting.deal(rows).join(salting.repeat(lookup), [key, SALT], how).drop(SALT)
     return rows.join(lookup, key, how)

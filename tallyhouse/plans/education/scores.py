@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import share, total, weighted_mean
 from tallyhouse.functions.numbers import percent
-from tallyhouse.operators.groups import with_group_figures
+from tallyhouse.operators.groups import join_groups, with_group_figures
 from tallyhouse.operators.quantiles import quantiles, tally
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.education.schemas import COURSE, ENROLMENT, passed
-from tallyhouse.scratch import checkpoint, materialize
+from tallyhouse.scratch import checkpoint
 
 # Student means are compared as decimals, which add up the same in any order. With doubles, a course whose
 # students all have the same mean could come out just below it. The margin covers the rounding to 18 places.
@@ -98,7 +98,7 @@ def above_module_mean(submissions: DataFrame, registrations: DataFrame) -> DataF
         .agg(_pooled_mean(F.col("registrations")).alias("avg_score"))
     )
     return (
-        join_lookup(submissions, registrations.join(materialize(means), "code_module"), "id_student")
+        join_lookup(submissions, join_groups(registrations, means, ["code_module"]), "id_student")
         .where(F.col("score") > F.col("avg_score"))
         .select("id_student", "code_module", "score", "avg_score")
     )

@@ -59,12 +59,12 @@ def parse_lines(lines: DataFrame, keep_empty_text: bool = False, piece_size: int
     files = materialize(
         numbered.groupBy(*FILE).agg(problem.alias("problem"), F.bool_and(is_blank(F.col("line"))).alias("blank"))
     )
-    sound = numbered.join(files.where(F.col("problem").isNull() & ~F.col("blank")), FILE, "left_semi")
+    sound = join_groups(numbered, files.where(F.col("problem").isNull() & ~F.col("blank")), FILE, "left_semi")
     pieces = materialize(parse_texts(_pieces(sound, piece_size), keep_empty_text))
 
     verdicts = stack(table.select(*FILE, "problem") for table in (files, pieces))
     barred = materialize(verdicts.dropna().groupBy(*FILE).agg(F.min("problem").alias("problem")))
-    return stack([pieces.join(barred, FILE, "left_anti"), barred])
+    return stack([join_groups(pieces, barred, FILE, "left_anti"), barred])
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _pieces(lines: DataFrame, piece_size: int) -> DataFrame:
     )
     headers = texts.where(F.col("first_record_no") < 0).select(*FILE, F.col("text").alias("header"))
     file_text = F.when(F.col("first_record_no") < 0, F.col("header")).otherwise(F.concat("header", "text"))
-    return join_groups(texts, materialize(headers), FILE).select(*FILE, "first_record_no", file_text.alias("file_text"))
+    return join_groups(texts, headers, FILE).select(*FILE, "first_record_no", file_text.alias("file_text"))
 
 
 def file_records(parsed: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def test_busy_accounts_are_replayed_exactly_in_slices(spark, deposit_share, larg
 def test_a_mass_of_equal_transactions_is_cut_into_slices(spark):
     rows = [(1, True, 700, 0)] + [(1, False, 1, 1)] * 2000
     table = spark.createDataFrame(rows, "account_id int, is_deposit boolean, amount bigint, step int").repartition(8)
-    with settings(spark, MANY_PARTITIONS):
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = replay(table, ["step"], busy_account_rows=100)
         assert_rows(result, plain_ledger.entries(row[:3] for row in rows))
         assert max(result.rdd.glom().map(len).collect()) < len(rows) / 2

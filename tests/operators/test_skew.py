@@ -24,8 +24,8 @@ def lookup(spark):
 
 
 def test_hot_keys_are_found(spark, rows):
-    assert set(Salting.plan(rows, "k").hot) == {7, None}
-    assert Salting.plan(spark.range(10_000), "id").hot == Salting.plan(spark.range(0), "id").hot == []
+    assert set(Salting.plan(rows, F.col("k")).hot) == {7, None}
+    assert Salting.plan(spark.range(10_000), F.col("id")).hot == Salting.plan(spark.range(0), F.col("id")).hot == []
 
 
 def test_the_size_check_follows_the_session_threshold(spark):

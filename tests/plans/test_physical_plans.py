@@ -91,10 +91,10 @@ def test_a_hit_and_a_heavy_user_are_split(spark, sample_dir, job, hot_joins):
     assert_salted_alike(spark, lambda: job(tables), hot_joins)
 
 
-def test_a_busy_student_is_split(spark, sample_dir):
+def test_a_busy_student_and_a_large_module_are_split(spark, sample_dir):
     submitted, registered = read_tables(spark, sample_dir, "student_assessment", "student_registration")
     skewed = with_hot_keys(submitted, "id_student")
-    assert_salted_alike(spark, lambda: scores.above_module_mean(skewed, registered))
+    assert_salted_alike(spark, lambda: scores.above_module_mean(skewed, registered), hot_joins=2)
 
 
 def test_a_common_term_is_split(spark):
@@ -113,13 +113,6 @@ def test_a_busy_client_is_split(spark):
     assert_salted_alike(spark, lambda: daily_cancellation_rate(skewed, users))
 
 
-def test_adaptive_execution_can_split_the_join_back_to_a_group(spark):
-    rows = with_hot_keys(spark.range(50_000).selectExpr("id AS g", "rand(1) AS v"), "g")
-    low_limits = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, NOTHING_IS_SMALL | low_limits):
-        assert "skew=true" in final_plan(above_group_mean(rows, ["g"], "v"))
+def test_a_large_group_is_split_when_its_figures_are_joined_back(spark):
+    rows = with_hot_keys(spark.range(20_000).selectExpr("nullif(id % 5000, 9) AS g", "id AS v"), "g")
+    assert_salted_alike(spark, lambda: above_group_mean(rows, ["g"], "v"))
