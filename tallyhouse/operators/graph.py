@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import stack
+from tallyhouse.operators.parallelism import shuffle_width
 from tallyhouse.operators.skew import SALT, Salting, join_lookup
 from tallyhouse.scratch import checkpoint, materialize
 
+_MIN_EDGES_PER_TASK = 100_000
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``in_degree``, ``out_degree`` and ``score`` of each distinct ``node``; the scores sum to 1.
@@ -22,7 +25,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     degrees = materialize(_degrees(names, links))
 
     with_degree = join_lookup(links, degrees.withColumnRenamed("id", "src"), "src")
-    walks = _walks(names, with_degree.select("src", "dst", (damping / F.col("out_degree")).alias("share")), iterations)
+    shares = with_degree.select("src", "dst", (damping / F.col("out_degree")).alias("share"))
+    tasks = min(links.count() // _MIN_EDGES_PER_TASK + 1, shuffle_width(links))
+    hubs = Salting.plan(links, F.col("src"))
+    walks = _walks(names, hubs.deal(shares).repartition(tasks, "src", SALT), hubs, iterations)
+
     weights = _walk_weights(Counter(dict(walks.groupBy("steps").sum("mass").collect())), iterations)
     scores = walks.groupBy("id").agg(F.sum(F.lit(weights)[F.col("steps")] * F.col("mass")).alias("score"))
     return names.join(degrees, "id").join(scores, "id").drop("id")
@@ -43,11 +50,10 @@ def _degrees(names: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _walks(names: DataFrame, links: DataFrame, longest: int) -> DataFrame:
+def _walks(names: DataFrame, placed: DataFrame, hubs: Salting, longest: int) -> DataFrame:
     """The ``mass`` at each node after 0 to ``longest`` ``steps``, when every node starts with 1."""
-    # The edges are partitioned once and stay in place, so a step shuffles only numbers per node.
-    hubs = Salting.plan(links, F.col("src"))
-    placed = hubs.deal(links).repartition(hubs.salts, "src", SALT).persist()
+    # The edges keep their partitioning in the cache, so a step shuffles only numbers per node.
+    placed.persist()
     walks = [names.select("id", F.lit(1.0).alias("mass"))]
     try:
         for _ in range(longest):
