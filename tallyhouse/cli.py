@@ -116,7 +116,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     domain, _, name = args.name.partition(".")
     package = "tallyhouse.streaming" if domain == "streaming" else f"tallyhouse.plans.{domain}"
     result = getattr(importlib.import_module(f"{package}.queries"), name)(spark, args.data)
-    return result.write.parquet(args.output) if args.output else result
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return None
 
 
 def build_parser() -> ArgumentParser:

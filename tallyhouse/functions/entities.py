@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nested import using
 
-# Spark searches a map from its first entry, so the references that pages really use come first.
+# Spark searches a map from its first entry, so the entities that pages really use come first.
 _COMMON = ("amp;", "nbsp;", "quot;", "lt;", "gt;")
 _NAMED = {name: html5[name] for name in (*_COMMON, *sorted(html5, key=html5.get))}
 
@@ -33,7 +33,7 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
 
 
 def _decode_start(piece: Column, in_attribute: bool) -> Column:
-    """``piece`` with the reference at its start decoded, if it has one."""
+    """``piece`` with the entity at its start decoded, if it has one."""
     named = F.from_json(F.lit(json.dumps(_NAMED)), "map<string,string>")
     bare_name = rf"\A&(?:{_BARE_NAMES})" + ("(?![=A-Za-z0-9])" if in_attribute else "")
 

@@ -90,7 +90,7 @@ def enforce(tables: Tables, rules: Mapping[str, Rule]) -> None:
 def cascade_delete(tables: Tables, rules: Mapping[str, Rule], table: str, doomed: DataFrame) -> dict[str, DataFrame]:
     """The tables without the rows of ``table`` that match ``doomed``, nor any row that refers to a deleted one.
 
-    Rows match on all columns of ``doomed``. The references must not form a cycle.
+    Rows match on all columns of ``doomed``. Foreign keys must not form a cycle.
     """
     deleted = tables[table].join(doomed, doomed.columns, "left_semi")
     kept = tables[table].join(doomed, doomed.columns, "left_anti").select(*tables[table].columns)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.groups import stack
 from tallyhouse.operators.ledger import replay
 from tallyhouse.operators.ordering import Order
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, materialize
 from tallyhouse.sources.durable import KeyedTable
 from tallyhouse.streaming.runner import for_each_batch
 
@@ -34,8 +34,10 @@ class AccountBalances:
         """Apply one batch, as described in :func:`tallyhouse.operators.ledger.replay`, unless its label is known."""
         if self._table.commits.has_label(label):
             return
-        active = transactions.select("account_id").distinct()
-        before = checkpoint(active.join(self.read(), "account_id", "left").fillna(0))
+        # With the size of a small batch known, Spark picks its accounts out of the table before any shuffle.
+        active = materialize(transactions.select("account_id").distinct())
+        stored = self.read().join(active, "account_id", "left_semi")
+        before = checkpoint(active.join(stored, "account_id", "left").fillna(0))
         # Each account opens the batch with a deposit of its stored balance, which is not counted below.
         openings = before.select(
             "account_id", F.lit(True).alias("is_deposit"), F.col("balance").alias("amount"), F.lit(True).alias("_opens")

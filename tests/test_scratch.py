@@ -11,7 +11,7 @@ from tallyhouse.sources.filesystem import FileSystem
 def session_stub(master: str, settings: dict):
     chosen = []
     context = SimpleNamespace(
-        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[0] if chosen else None
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1] if chosen else None
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
@@ -20,6 +20,12 @@ def test_a_cluster_uses_its_configured_folder():
     assert shared_root(session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
+def test_the_setting_wins_over_a_folder_chosen_earlier():
+    session = session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    session.sparkContext.setCheckpointDir("file:/elsewhere")
+    assert shared_root(session) == "hdfs:///shared/"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session_stub("yarn", {}))
