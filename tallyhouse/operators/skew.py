@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.parallelism import shuffle_width
 
-# A key is hot if it holds this share of the rows, so there are at most a hundred.
-HOT_SHARE = 0.01
+# A key is hot if it alone would fill this much of a shuffle partition, so there are at most two per partition.
+HOT_SHARE_OF_PARTITION = 0.5
 SAMPLE_SHARE = 0.02
 
 SALT = "_salt"
@@ -26,8 +26,9 @@ class Salting:
     def plan(cls, rows: DataFrame, key: Column) -> "Salting":
         """Find the hot values, null included, in a sample. It decides only where rows go, never which come out."""
         counts = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
-        threshold = F.greatest(HOT_SHARE * counts.agg(F.sum("count")).scalar(), F.lit(1))
-        return cls(key, [row.key for row in counts.where(F.col("count") > threshold).collect()], shuffle_width(rows))
+        width = shuffle_width(rows)
+        threshold = F.greatest(HOT_SHARE_OF_PARTITION / width * counts.agg(F.sum("count")).scalar(), F.lit(1))
+        return cls(key, [row.key for row in counts.where(F.col("count") > threshold).collect()], width)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot or null key one of the salts, and all others 0."""
