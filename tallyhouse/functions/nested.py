@@ -2,8 +2,11 @@
 
 from collections.abc import Callable, Collection, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -68,9 +71,30 @@ def json_strings(json_array: Column) -> Column:
     return F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING").cast("array<string>")
 
 
-def to_item(columns: Sequence[str]) -> Column:
-    """A map from each column's name to its value as text; a missing value stays null."""
-    return F.map_from_arrays(F.lit(list(columns)), F.array(*(F.col(name).cast("string") for name in columns)))
+def shortest_text(number: Column) -> Column:
+    """A double in the fewest digits that read back equal, as in ``0.0001``, ``10000000.0``, ``1e-05`` and ``-inf``.
+
+    NaN is null. The JVM would write ``1.0E7``, and at times more digits than are needed, so NumPy does it.
+    """
+
+    def written(numbers: pa.Array) -> pa.Array:
+        values = numbers.to_numpy(zero_copy_only=False)
+        return pa.array(values.astype(str), pa.string(), mask=np.isnan(values))
+
+    return F.arrow_udf(written, "string")(number)
+
+
+def to_item(schema: StructType) -> Column:
+    """A map from the name of each column of ``schema`` to its value as text; null and NaN give null."""
+
+    def as_text(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, FloatType):
+            # Through its own text, since widening 0.1 as a number would give 0.10000000149011612.
+            return shortest_text(value.cast("string").cast("double"))
+        return shortest_text(value) if isinstance(field.dataType, DoubleType) else value.cast("string")
+
+    return F.map_from_arrays(F.lit(schema.names), F.array(*map(as_text, schema)))
 
 
 def to_document(columns: Sequence[str]) -> Column:

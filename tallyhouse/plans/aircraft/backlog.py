@@ -19,9 +19,9 @@ YEAR_RANGE = (1678, 2261)
 DELIVERY_MONTH = 12
 
 
-def read_order_book(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
+def read_order_book(spark: SparkSession, paths: Paths) -> DataFrame:
     """The order book as text, with headings such as ``Delivery Year `` turned into ``delivery_year``."""
-    book = read_csv_as_text(spark, paths, multiline=multiline)
+    book = read_csv_as_text(spark, paths)
     return book.toDF(*("_".join(heading.lower().split()) for heading in book.columns))
 
 

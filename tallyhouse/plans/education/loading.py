@@ -20,14 +20,14 @@ PREVIEW_ROWS = 5
 Datasets = Mapping[str, DataFrame | None]
 
 
-def load_datasets(spark: SparkSession, folder: str, multiline: bool = True) -> Datasets:
+def load_datasets(spark: SparkSession, folder: str) -> Datasets:
     """Read ``<folder>/<name>.csv`` for every dataset and register it as a view of that name.
 
     A dataset without a file is reported and maps to ``None``; any other read error stops the job.
     """
 
     def load(name: str) -> DataFrame | None:
-        table = read_csv_if_present(spark, f"{folder}/{name}.csv", SCHEMAS[name], multiline)
+        table = read_csv_if_present(spark, f"{folder}/{name}.csv", SCHEMAS[name])
         if table is None:
             log.warning("There is no file for %s in %s", name, folder)
         else:

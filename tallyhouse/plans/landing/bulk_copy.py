@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import to_integer
 from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.catalog import create_table, insert_rows
+from tallyhouse.sources.commits import CommitFolder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def rejects_table(table: str) -> str:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Each line but headers and empty ones, with its typed fields or else the ``reason`` why it is bad.
+    """Each line but the headers, with its typed fields or else the ``reason`` why it is bad.
 
     Every line stands alone, so an unclosed quote cannot swallow the lines after it.
     """
@@ -43,7 +44,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         "listen_time": to_time(time_text),
     }
     reason = (
-        F.when(~F.is_valid_utf8("line"), "not UTF-8 text")
+        F.when(F.col("line").isNull(), "cannot be read")
+        .when(~F.is_valid_utf8("line"), "not UTF-8 text")
         .when(F.col("fields").isNull(), "broken quoting")
         .when(F.array_size("fields") != len(typed), "wrong number of fields")
         .when(F.col("user_id").isNull(), "bad user_id")
@@ -51,7 +53,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(time_text.isNotNull() & F.col("listen_time").isNull(), "bad listen_time")
     )
     return (
-        lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+        lines.where((F.col("line_no") > 0) | F.col("line").isNull())
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(typed)
         .withColumn("reason", reason)
@@ -64,7 +66,8 @@ def copy_plays(delivery: Delivery, table: str, folder: str | None = None, recrea
     """Append the good lines to ``table`` and the bad ones to its rejects table, then verify the row count.
 
     Absent tables are created, with their files in ``folder`` if one is given; ``recreate`` drops them first.
-    The table has no key, so copying a file twice loads it twice.
+    The table has no key, so copying a file twice loads it twice. But if a copy fails, the next one of the same files
+    only completes it: a journal has the sizes of the tables at its start, which tell what has been appended.
     """
     judged = materialize(judge_lines(delivery.lines()))
     spark = judged.sparkSession
@@ -73,12 +76,26 @@ def copy_plays(delivery: Delivery, table: str, folder: str | None = None, recrea
 
     create_table(spark, table, PLAYS_TABLE, folder, recreate)
     create_table(spark, rejects_table(table), REJECTS_TABLE, folder, recreate)
-    rows_before = spark.table(table).count()
-    insert_rows(judged.where(~is_good), rejects_table(table))
-    insert_rows(judged.where(is_good), table)
-
-    added = spark.table(table).count() - rows_before
-    if added != result.loaded:
-        raise RuntimeError(f"{table} grew by {added} rows, but {result.loaded} were copied")
+    appends = {rejects_table(table): (~is_good, result.rejected), table: (is_good, result.loaded)}
+    sizes = [spark.table(name).count() for name in appends]
+    journal = CommitFolder(spark, f"{folder or spark.conf.get('spark.sql.warehouse.dir')}/{table}-copies")
+    sizes_at_start = _begin_or_resume(journal, delivery.fingerprint(), sizes, may_resume=not recreate)
+
+    for (name, (belongs, count)), size, size_at_start in zip(appends.items(), sizes, sizes_at_start):
+        if size == size_at_start:
+            insert_rows(judged.where(belongs), name)
+        if (added := spark.table(name).count() - size_at_start) != count:
+            journal.note("abandoned")
+            raise RuntimeError(f"{name} grew by {added} rows, but {count} were copied")
+    journal.note("done")
     log.info("Copied %d plays into %s and set %d lines aside", result.loaded, table, result.rejected)
     return result
+
+
+def _begin_or_resume(journal: CommitFolder, fingerprint: str, sizes: list[int], may_resume: bool) -> list[int]:
+    """The sizes that the tables had when the copy of these files began."""
+    history = journal.history()
+    if may_resume and history and history[-1].label.startswith(f"begun-{fingerprint}-"):
+        return [int(size) for size in history[-1].label.split("-")[2:]]
+    journal.note("-".join(["begun", fingerprint, *map(str, sizes)]))
+    return sizes

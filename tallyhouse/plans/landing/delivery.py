@@ -6,77 +6,73 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import SLICE, totals_over_slices
-from tallyhouse.operators.parallelism import spread
-from tallyhouse.plans.landing.parsing import FILE, RECORDS_PER_PIECE, parse_lines, parse_texts
+from tallyhouse.plans.landing.parsing import RECORDS_PER_PIECE, parse_lines, parse_texts
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.folders import read_folder, read_folder_lines
+from tallyhouse.sources.folders import FILE, FileTable, Folder
 
 # A file above this size is shared by many tasks, which costs shuffles that smaller files do without.
 LARGE_FILE_BYTES = 16 * 2**20
 
+_LINE_END = "\r?\n"
 
-def _is_data_file() -> Column:
+
+def is_data_file() -> Column:
     """Whether a name is that of a CSV file or of the first part of a Hadoop-style output."""
     return F.col("object_key").endswith(".csv") | F.col("object_key").endswith("-00000")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The same data files seen in two ways: ``files`` has a row for each, ``split_files`` a row for each line.
-
-    Every file is read through only one of the two, according to its size.
-    """
+    """Data files. Each is read whole or in pieces according to its size, which never changes a value."""
 
-    files: DataFrame
-    split_files: DataFrame
+    files: Folder | FileTable
     large_file_bytes: int = LARGE_FILE_BYTES
     piece_size: int = RECORDS_PER_PIECE
 
     @classmethod
     def from_table(cls, files: DataFrame, piece_size: int = RECORDS_PER_PIECE) -> "Delivery":
         """The data files of a table with ``object_key``, ``last_modified`` and ``file_text``."""
-        files = files.where(_is_data_file()).withColumn("size_bytes", F.octet_length("file_text"))
-        lines = files.select(*FILE, "size_bytes", F.posexplode(F.split("file_text", "\n")).alias("position", "line"))
-        return cls(files, lines.withColumn(SLICE, F.floor(F.col("position") / piece_size)), piece_size=piece_size)
+        return cls(FileTable.of(files, piece_size).where(is_data_file()), piece_size=piece_size)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
-        """The data files anywhere below ``folder``."""
-        lines = read_folder_lines(spark, folder).withColumnRenamed("block_start", SLICE)
-        return cls(read_folder(spark, folder).where(_is_data_file()), lines.where(_is_data_file()))
+        """The data files anywhere below ``folder``, whatever their names start with."""
+        return cls(Folder.list(spark, folder).where(is_data_file()))
 
     def where(self, condition: Column) -> "Delivery":
         """The files whose ``object_key``, ``last_modified`` and ``size_bytes`` meet a condition."""
-        return replace(self, files=self.files.where(condition), split_files=self.split_files.where(condition))
+        return replace(self, files=self.files.where(condition))
 
     def newest(self) -> str | None:
         """The key of the file modified last, ties going to the greatest key. No content is read."""
-        newest = self.files.select(*FILE).orderBy(F.desc("last_modified"), F.desc("object_key")).first()
+        newest = self.files.listing.select(*FILE).orderBy(F.desc("last_modified"), F.desc("object_key")).first()
         return newest.object_key if newest else None
 
+    def fingerprint(self) -> str:
+        """A short text that is the same for deliveries of the same files."""
+        return self.files.listing.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*FILE)), F.lit(0)))).first()[0]
+
     def parse(self, keep_empty_text: bool = False) -> DataFrame:
         """The files in the form that :mod:`tallyhouse.plans.landing.parsing` describes."""
         small, large = self._by_size()
-        parsed = parse_texts(small.withColumn("first_record_no", F.lit(0).cast("bigint")), keep_empty_text)
+        parsed = parse_texts(small, keep_empty_text)
         return parsed if large is None else parsed.unionByName(parse_lines(large, keep_empty_text, self.piece_size))
 
     def lines(self) -> DataFrame:
-        """Each ``line`` without its LF or CRLF, with its ``object_key`` and 0-based ``line_no``."""
+        """Each ``line`` that is not empty, without its LF or CRLF, with its ``object_key`` and 0-based ``line_no``.
+
+        A null line stands for a file, or a part of one, that cannot be read.
+        """
         small, large = self._by_size()
-        lines = small.select("object_key", F.posexplode(F.split("file_text", "\r?\n")).alias("line_no", "line"))
-        if large is None:
-            return lines
-        counted = totals_over_slices(large, ["position"], {"count": F.lit(1)}, FILE)
-        return lines.union(counted.select("object_key", F.col("count") - 1, F.regexp_replace("line", r"\r\z", "")))
+        split = F.coalesce(F.split("file_text", _LINE_END), F.array(F.lit(None)))
+        lines = small.select("object_key", F.posexplode_outer(split).alias("line_no", "line"))
+        if large is not None:
+            counted = totals_over_slices(large, ["position"], {"count": F.lit(1)}, FILE)
+            lines = lines.union(counted.select("object_key", F.col("count") - 1, F.split("line", _LINE_END)[0]))
+        return lines.where(~F.col("line").eqNullSafe(""))
 
     def _by_size(self) -> tuple[DataFrame, DataFrame | None]:
         """The small files whole, and the lines of the large ones if there are any."""
         is_large = F.col("size_bytes") > self.large_file_bytes
-        small = spread(self.files.where(~is_large).select(*FILE, "file_text"))
-        if self.files.where(is_large).isEmpty():
-            return small, None
-        lines = self.split_files.where(is_large).drop("size_bytes")
-        if "position" not in lines.columns:
-            # Added last, since no filter can be pushed past it to the file listing.
-            lines = lines.withColumn("position", F.monotonically_increasing_id())
-        return small, checkpoint(lines.repartition(*FILE, SLICE))
+        small, large = self.files.where(~is_large).texts().select(*FILE, "file_text"), self.files.where(is_large)
+        return small, None if large.listing.isEmpty() else checkpoint(large.lines().repartition(*FILE, SLICE))

@@ -12,17 +12,22 @@ from tallyhouse.functions.text import is_blank, item_count
 from tallyhouse.operators.groups import join_groups, stack
 from tallyhouse.operators.ordering import SLICE, totals_over_slices
 from tallyhouse.scratch import checkpoint, materialize
-
-FILE = ["object_key", "last_modified"]
+from tallyhouse.sources.folders import FILE
 
 RECORDS_PER_PIECE = 5_000
 
+_UNREADABLE = "cannot be read"
 _NOT_TEXT = "not UTF-8 text"
 _BROKEN_QUOTING = "broken quoting"
 
 
 def parse_texts(files: DataFrame, keep_empty_text: bool = False) -> DataFrame:
-    """Parse each ``file_text`` within its own row, so that nothing is shuffled. Other columns are kept."""
+    """Parse each ``file_text`` within its own row, so that nothing is shuffled."""
+    filled = files.where(F.col("file_text").isNull() | ~is_blank(without_bom(F.col("file_text"))))
+    return _parse_pieces(filled.withColumn("first_record_no", F.lit(0).cast("bigint")), keep_empty_text)
+
+
+def _parse_pieces(pieces: DataFrame, keep_empty_text: bool) -> DataFrame:
     text, lines, rows, columns = map(F.col, ("file_text", "lines", "rows", "columns"))
 
     def split_all(separator: str) -> Column:
@@ -30,15 +35,15 @@ def parse_texts(files: DataFrame, keep_empty_text: bool = False) -> DataFrame:
 
     widest_row = F.array_max(F.transform(rows, lambda row: F.array_size(row)))
     problem = (
-        F.when(rows.isNull(), _NOT_TEXT)
+        F.when(text.isNull(), _UNREADABLE)
+        .when(rows.isNull(), _NOT_TEXT)
         .when(F.exists(rows, lambda row: row.isNull()), _BROKEN_QUOTING)
         .when(F.exists(columns, lambda name: name.isNull() | (name == "")), "empty column name")
         .when(F.array_size(F.array_distinct(columns)) < F.array_size(columns), "repeated column name")
         .when(widest_row > F.array_size(columns), "surplus fields")
     )
     return (
-        files.withColumn("file_text", without_bom(text))
-        .where(~is_blank(text))
+        pieces.withColumn("file_text", without_bom(text))
         .withColumn("lines", split_records(F.try_validate_utf8(text)))
         .withColumn("rows", F.when(is_tab_separated(F.get(lines, 0)), split_all("\t")).otherwise(split_all(",")))
         .withColumn("columns", F.get(rows, 0))
@@ -49,31 +54,39 @@ def parse_texts(files: DataFrame, keep_empty_text: bool = False) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, keep_empty_text: bool = False, piece_size: int = RECORDS_PER_PIECE) -> DataFrame:
-    """Parse files that are too large for one task, from each ``line`` with its ``SLICE`` and ``position`` in that.
+    """Parse files that are too large for one task, from their lines, each with its line end.
 
     Each file is cut between records into pieces that get a copy of its header and are parsed like small files.
     """
     numbered = checkpoint(_with_record_numbers(lines))
     # An unclosed quote makes one record of all that follows, so such files must not reach the grouping below.
-    problem = F.when(~F.bool_and(F.is_valid_utf8("line")), _NOT_TEXT).when(F.max("quotes") % 2 == 1, _BROKEN_QUOTING)
+    problem = (
+        F.when(F.bool_or(F.col("line").isNull()), _UNREADABLE)
+        .when(~F.bool_and(F.is_valid_utf8("line")), _NOT_TEXT)
+        .when(F.max("quotes") % 2 == 1, _BROKEN_QUOTING)
+    )
     files = materialize(
-        numbered.groupBy(*FILE).agg(problem.alias("problem"), F.bool_and(is_blank(F.col("line"))).alias("blank"))
+        numbered.groupBy(*FILE).agg(problem.alias("problem"), F.bool_and(is_blank(_line_text())).alias("blank"))
     )
     sound = join_groups(numbered, files.where(F.col("problem").isNull() & ~F.col("blank")), FILE, "left_semi")
-    pieces = materialize(parse_texts(_pieces(sound, piece_size), keep_empty_text))
+    pieces = materialize(_parse_pieces(_pieces(sound, piece_size), keep_empty_text))
 
     verdicts = stack(table.select(*FILE, "problem") for table in (files, pieces))
     barred = materialize(verdicts.dropna().groupBy(*FILE).agg(F.min("problem").alias("problem")))
     return stack([join_groups(pieces, barred, FILE, "left_anti"), barred])
 
 
+def _line_text() -> Column:
+    """A line without the byte order mark that its file may start with."""
+    is_first = (F.col(SLICE) == 0) & (F.col("position") == 0)
+    return F.when(is_first, without_bom(F.col("line"))).otherwise(F.col("line"))
+
+
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
     """Add the ``quotes`` up to the end of each line and the ``record_no`` that it belongs to; the header is -1."""
-    is_first = (F.col(SLICE) == 0) & (F.col("position") == 0)
-    lines = lines.withColumn("line", F.when(is_first, without_bom(F.col("line"))).otherwise(F.col("line")))
     own_quotes = item_count(F.col("line"), '"') - 1
     quoted = checkpoint(totals_over_slices(lines, ["position"], {"quotes": own_quotes}, FILE))
-    starts_record = ((F.col("quotes") - own_quotes) % 2 == 0) & ~F.col("line").isin("", "\r")
+    starts_record = ((F.col("quotes") - own_quotes) % 2 == 0) & ~_line_text().isin("", "\n", "\r\n")
     started = totals_over_slices(quoted, ["position"], {"record_no": starts_record.cast("int")}, FILE)
     return started.withColumn("record_no", F.col("record_no") - 2)
 
@@ -82,9 +95,7 @@ def _pieces(lines: DataFrame, piece_size: int) -> DataFrame:
     record_no = F.col("record_no")
     first_record_no = F.when(record_no >= 0, record_no - record_no % piece_size).otherwise(-1)
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "position", "line")))["line"]
-    texts = lines.groupBy(*FILE, first_record_no.alias("first_record_no")).agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
-    )
+    texts = lines.groupBy(*FILE, first_record_no.alias("first_record_no")).agg(F.array_join(in_order, "").alias("text"))
     headers = texts.where(F.col("first_record_no") < 0).select(*FILE, F.col("text").alias("header"))
     file_text = F.when(F.col("first_record_no") < 0, F.col("header")).otherwise(F.concat("header", "text"))
     return join_groups(texts, headers, FILE).select(*FILE, "first_record_no", file_text.alias("file_text"))

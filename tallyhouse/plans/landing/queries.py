@@ -1,5 +1,6 @@
 """The loading jobs, run on the tables of a data folder with fresh scratch targets."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.landing.bulk_copy import copy_plays, rejects_table
 from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.plans.landing.inference import infer_columns
-from tallyhouse.plans.landing.parsing import FILE, file_records, unreadable_files
+from tallyhouse.plans.landing.parsing import file_records, unreadable_files
+from tallyhouse.plans.landing.publishing import send_table
 from tallyhouse.plans.landing.store import ItemStore, load_files, load_newest_file
 from tallyhouse.scratch import checkpoint, scratch_folder
+from tallyhouse.sources.batches import BATCH_SIZE, ItemLog
+from tallyhouse.sources.folders import FILE
 from tallyhouse.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery.from_table(read_table(spark, data_dir, "landing_files"))
@@ -46,6 +52,16 @@ def contacts_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.attributes().drop("object_key")
 
 
+def songs_batched_store(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The attributes in a keyed store after sending it the song catalogue in batches; the item count is logged."""
+    store = ItemLog(spark, scratch_folder(spark, "items"))
+    with store.writing() as connect:
+        send_table(read_table(spark, data_dir, "songs"), "songs", connect, batch_size)
+    items = checkpoint(store.read())
+    log.info("The store holds %d items", items.count())
+    return items.select("id", F.explode("attributes").alias("attribute_name", "attribute_value"))
+
+
 def unreadable_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that a load would skip, each with its problem."""
     return unreadable_files(checkpoint(_delivery(spark, data_dir).parse().select(*FILE, "problem")))

@@ -1,8 +1,9 @@
 """A keyed store of text items, and its loading from delivered files."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,13 +41,23 @@ class ItemStore:
             key=["object_key", "last_modified"],
         )
 
-    def load(self, delivery: Delivery, label: str | None = None, keep_empty_text: bool = False) -> None:
-        """Upsert the records of all readable data files and list the others."""
+    def load(
+        self,
+        delivery: Delivery,
+        label: str | None = None,
+        keep_empty_text: bool = False,
+        retiring: Column | None = None,
+    ) -> None:
+        """Upsert the records of all readable data files and list the others.
+
+        The stored items that meet the condition ``retiring`` are dropped in the same commit.
+        """
         parsed = materialize(delivery.parse(keep_empty_text))
+        write_items = self.items.upsert if retiring is None else partial(self.items.replace_where, retiring)
         run_together(
             parsed.sparkSession,
             [
-                lambda: self.items.upsert(as_items(file_records(parsed)), label),
+                lambda: write_items(as_items(file_records(parsed)), label),
                 lambda: self.unreadable_files.upsert(unreadable_files(parsed), label, unique_keys=True),
             ],
         )
@@ -55,7 +66,7 @@ class ItemStore:
         """Upsert the rows of a table as items, with their values as text. They count as modified now."""
         items = rows.where(F.col(id_column).isNotNull()).select(
             F.col(id_column).alias("id"),
-            to_item([name for name in rows.columns if name != id_column]).alias("attributes"),
+            to_item(rows.drop(id_column).schema).alias("attributes"),
             F.lit(None).alias("object_key"),
             utc_clock_time(F.current_timestamp()).alias("last_modified"),
             F.lit(0).alias("record_no"),

@@ -75,13 +75,12 @@ def export_analytics(
     listener_paths: Paths,
     output_folder: str,
     as_of: datetime,
-    multiline: bool = True,
 ) -> ExportResult:
     """Run the job. Its outputs replace those of an earlier run into the same folder, all at once."""
 
     def load(paths: Paths, schema: str) -> DataFrame:
         # Each input is read several times, so its text is parsed once into columns.
-        return materialize(read_csv(spark, paths, schema, multiline=multiline))
+        return materialize(read_csv(spark, paths, schema))
 
     inputs = [(song_paths, schemas.SONGS), (play_paths, schemas.PLAYS), (listener_paths, schemas.LISTENERS)]
     songs, plays, listeners = run_together(spark, [partial(load, *source) for source in inputs])

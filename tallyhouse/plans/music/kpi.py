@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_day
 from tallyhouse.plans.landing.delivery import Delivery
-from tallyhouse.plans.landing.store import ItemStore, load_newest_file
+from tallyhouse.plans.landing.store import ItemStore
 from tallyhouse.sources.csv_files import Paths, publish_csv_file, read_csv
 
 log = logging.getLogger(__name__)
@@ -62,33 +62,32 @@ def daily_kpi(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return kpi_columns(with_averages(genre_day_totals(plays, songs)))
 
 
-def publish_kpi(
-    spark: SparkSession, play_paths: Paths, song_paths: Paths, output_folder: str, multiline: bool = True
-) -> str:
+def publish_kpi(spark: SparkSession, play_paths: Paths, song_paths: Paths, output_folder: str) -> str:
     """Compute the KPI from CSV files and publish it as one CSV file, whose path is returned."""
-    plays = read_csv(spark, play_paths, PLAY_COLUMNS, multiline=multiline)
-    songs = read_csv(spark, song_paths, SONG_COLUMNS, multiline=multiline)
+    plays = read_csv(spark, play_paths, PLAY_COLUMNS)
+    songs = read_csv(spark, song_paths, SONG_COLUMNS)
     path = publish_csv_file(daily_kpi(plays, songs), output_folder, KPI_FILE, ["listen_date", "track_genre"])
     log.info("Published the genre KPI as %s", path)
     return path
 
 
 def store_newest_kpi(spark: SparkSession, output_folder: str, store: ItemStore) -> DataFrame:
-    """Load the newest file of ``output_folder`` into ``store`` and return the stored KPI with its ``id``."""
-    loaded = load_newest_file(Delivery.from_folder(spark, output_folder), store, keep_empty_text=True)
-    if loaded is None:
+    """Load the newest file of ``output_folder`` into ``store`` and return the stored KPI with its ``id``.
+
+    Ids are row positions, so the rows of earlier KPI files go in the same commit; a shorter file leaves no old tail.
+    """
+    delivery = Delivery.from_folder(spark, output_folder)
+    if (newest := delivery.newest()) is None:
         raise FileNotFoundError(f"There is no data file in {output_folder}")
+    is_kpi = F.substring_index("object_key", "/", -1) == KPI_FILE
+    store.load(delivery.where(F.col("object_key") == newest), keep_empty_text=True, retiring=is_kpi)
+    log.info("Loaded %s; the store holds %d items", newest, store.items.count())
     return store.typed(KPI_SCHEMA)
 
 
 def publish_and_store_kpi(
-    spark: SparkSession,
-    play_paths: Paths,
-    song_paths: Paths,
-    output_folder: str,
-    store_folder: str,
-    multiline: bool = True,
+    spark: SparkSession, play_paths: Paths, song_paths: Paths, output_folder: str, store_folder: str
 ) -> DataFrame:
     """The daily chain: publish the KPI, then load it into a keyed store. Safe to retry after any step."""
-    publish_kpi(spark, play_paths, song_paths, output_folder, multiline)
+    publish_kpi(spark, play_paths, song_paths, output_folder)
     return store_newest_kpi(spark, output_folder, ItemStore(spark, store_folder))

@@ -35,10 +35,10 @@ def song_documents(songs: DataFrame) -> DataFrame:
     return songs.withColumn("mood", mood(F.col("energy"))).withColumns({**features, **fields})
 
 
-def load_songs(spark: SparkSession, song_paths: Paths, store_folder: str, multiline: bool = True) -> DataFrame:
+def load_songs(spark: SparkSession, song_paths: Paths, store_folder: str) -> DataFrame:
     """Append the songs of CSV files to the document store and return all that it then holds."""
     store = DocumentStore(spark, store_folder, MAPPING)
-    store.append(song_documents(read_csv(spark, song_paths, SONGS, multiline=multiline)))
+    store.append(song_documents(read_csv(spark, song_paths, SONGS)))
     documents = store.read()
     log.info("The song store holds %d documents", documents.count())
     return documents

@@ -11,6 +11,7 @@ from tallyhouse.functions.text import or_empty, strip, word_count
 from tallyhouse.operators.groups import first_per_key, last_per_key
 from tallyhouse.plans.web.fetches import succeeded
 from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
+from tallyhouse.sources.folders import Folder
 
 _VERSION_ORDER = ["last_modified", "fetch_id"]
 
@@ -27,9 +28,10 @@ def fetched_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
-def saved_pages(files: DataFrame) -> DataFrame:
-    """A page per ``.html`` file of a folder, with its relative path as url; ``html`` is null unless it is UTF-8."""
-    return files.where(F.col("object_key").endswith(".html")).select(
+def saved_pages(folder: Folder) -> DataFrame:
+    """A page per ``.html`` file, with its name as url; ``html`` is null unless the file can be read and is UTF-8."""
+    files = folder.where(F.col("object_key").endswith(".html")).texts()
+    return files.select(
         F.col("object_key").alias("url"),
         F.lit(None).cast("bigint").alias("fetch_id"),
         F.try_validate_utf8("file_text").alias("html"),
@@ -44,7 +46,10 @@ def content_words(html: Column, layout: Layout) -> Column:
 
 
 def page_metadata(pages: DataFrame, layout: Layout = WIKI_LAYOUT) -> DataFrame:
-    """The pages with their metadata in place of the HTML. Columns that go unused are never computed."""
+    """The pages with their metadata in place of the HTML. Columns that go unused are never computed.
+
+    ``categories`` is null for a page with so many unclosed links among them that their texts cannot be held.
+    """
     html = F.col("html")
     links = elements(element_by_id(html, "div", layout.categories_id), "a")
     after_caption = F.filter(links, lambda _, position: position > 0)

@@ -12,12 +12,13 @@ from tallyhouse.operators.constraints import References, Unique, cascade_delete,
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.plans.web.metadata import latest_versions, page_metadata
+from tallyhouse.plans.web.metadata import latest_versions, page_metadata, saved_pages
 from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
 from tallyhouse.sources.durable import TableSet
-from tallyhouse.sources.relational import Database
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.relational import Database, Table
 
 log = logging.getLogger(__name__)
 
@@ -129,6 +130,7 @@ class PageTables:
         """The pages that fit the tables, their distinct category names that fit, and what does not fit."""
         reason = (
             F.when(F.col("headline").isNull(), "unreadable page")
+            .when(F.col("categories").isNull(), "too many unclosed category links")
             .when(F.length("url") > self.limits.url, "url too long")
             .when(F.length("headline") > self.limits.headline, "headline too long")
         )
@@ -153,12 +155,13 @@ class PageTables:
         enforce(self.related_tables(), REFERENCES)
 
     def copy_to(self, database: Database) -> None:
-        """Insert the rows that a relational database lacks, parents first. A retry completes a broken copy."""
-        widths = f"url VARCHAR({self.limits.url}), headline VARCHAR({self.limits.headline})"
-        database.append_missing(self.read("pages"), "pages", ["page_id"], widths)
-        widths = f"category_name VARCHAR({self.limits.category_name})"
-        database.append_missing(self.read("categories"), "categories", ["category_id"], widths)
-        database.append_missing(self.read("page_categories"), "page_categories", ["page_id", "category_id"])
+        """Bring a relational database in line with these tables, keys included. A retry completes a broken copy."""
+        widths = {"url": self.limits.url, "headline": self.limits.headline}
+        pages = Table("pages", ["page_id"], widths, unique=["url"])
+        categories = Table("categories", ["category_id"], {"category_name": self.limits.category_name}, ["category_name"])
+        links = Table("page_categories", ["page_id", "category_id"], parents=[pages, categories])
+        for table in (pages, categories, links):
+            database.mirror(self.read(table.name), table)
 
 
 def _with_ids(rows: DataFrame, id_column: str, last_id: int) -> tuple[DataFrame, int]:
@@ -175,3 +178,8 @@ def load_metadata(
     if database is not None:
         tables.copy_to(database)
     return metadata
+
+
+def load_html_folder(spark: SparkSession, html_folder: str, folder: str, database: Database | None = None) -> DataFrame:
+    """:func:`load_metadata` for the ``.html`` files directly in a folder; a missing folder is an error."""
+    return load_metadata(saved_pages(Folder.list(spark, html_folder, recursive=False)), folder, database)

@@ -1,26 +1,80 @@
-"""Delivery of rows to a service that Spark has no connector for."""
+"""Delivery of rows in batches to a store that Spark has no connector for, and one such store."""
 
+import json
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
-from itertools import islice
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.groups import last_per_key
+from tallyhouse.sources.blocks import arrow_location, rows_in
+from tallyhouse.sources.commits import CommitFolder
+from tallyhouse.sources.filesystem import FileSystem, escape_glob
+
+BATCH_SIZE = 25
 
 BatchWriter = Callable[[list[dict]], None]
+Connect = Callable[[], AbstractContextManager[BatchWriter]]
 
 
-def write_in_batches(
-    rows: DataFrame, connect: Callable[[], AbstractContextManager[BatchWriter]], batch_size: int = 25
-) -> None:
+def write_in_batches(rows: DataFrame, connect: Connect, batch_size: int = BATCH_SIZE) -> None:
     """Hand the rows, as dicts, to a writer that each task opens once through ``connect``.
 
     A task that is retried delivers its rows again, so the writer should put them by key.
     """
+    if batch_size < 1:
+        raise ValueError("A batch holds at least one row")
 
-    def deliver(partition: Iterator[Row]) -> None:
-        items = (row.asDict(recursive=True) for row in partition)
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = rows_in(batches)
         with connect() as write:
             while batch := list(islice(items, batch_size)):
                 write(batch)
+        return iter(())
+
+    rows.mapInArrow(deliver, "nothing boolean").write.format("noop").mode("append").save()
+
+
+class ItemLog:
+    """A keyed store in a shared folder that takes batches of items, each a dict of ``id`` and ``attributes``.
+
+    Every connection appends to a file of its own. Readers take the last put of each id whole, so a batch that is
+    sent again, or a whole run, doubles nothing.
+    """
+
+    _PUTS = "id string, attributes map<string,string>, run_no int, put_no bigint"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._files = FileSystem(spark, folder)
+        self._runs = CommitFolder(spark, folder)
+
+    @contextmanager
+    def writing(self) -> Iterator[Connect]:
+        """Yield what tasks connect with. Their puts become visible together when the block ends without an error."""
+        with self._runs.commit() as run:
+            uri, run_no = self._files.qualified(run.path), run.number
+            self._files.create_folder(run.path)
+
+            def connect() -> Iterator[BatchWriter]:
+                files, folder = arrow_location(uri)
+                name, put_numbers = uuid.uuid4().hex, count()
+
+                def put(items: list[dict]) -> None:
+                    puts = (item | {"run_no": run_no, "put_no": next(put_numbers)} for item in items)
+                    log.write("".join(f"{json.dumps(entry)}\n" for entry in puts).encode())
+
+                # Readers skip the first name, so the half-written file of a lost task is never seen.
+                with files.open_output_stream(f"{folder}/_{name}") as log:
+                    yield put
+                files.move(f"{folder}/_{name}", f"{folder}/{name}.json")
+
+            yield lambda: contextmanager(connect)()
 
-    rows.foreachPartition(deliver)
+    def read(self) -> DataFrame:
+        """The ``id`` and ``attributes`` of every item."""
+        puts = self.spark.read.schema(self._PUTS).json([escape_glob(run.path) for run in self._runs.current()])
+        return last_per_key(puts, ["id"], ["run_no", "put_no"]).select("id", "attributes")

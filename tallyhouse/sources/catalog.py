@@ -41,9 +41,9 @@ def insert_values(spark: SparkSession, table: str, values: Sequence[tuple]) -> N
     insert_rows(spark.createDataFrame(values, spark.table(table).schema), table)
 
 
-def copy_into(spark: SparkSession, table: str, paths: Paths, multiline: bool = True) -> None:
+def copy_into(spark: SparkSession, table: str, paths: Paths) -> None:
     """Bulk-append headered CSV files. One value that does not fit its column fails the whole copy."""
-    insert_rows(read_csv(spark, paths, spark.table(table).schema, multiline=multiline), table)
+    insert_rows(read_csv(spark, paths, spark.table(table).schema), table)
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

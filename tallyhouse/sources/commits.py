@@ -79,5 +79,10 @@ class CommitFolder:
             raise RuntimeError(f"Another job wrote to {self.root} meanwhile; this write was not committed")
         self._files.create_file(f"{self.root}/{_MARKERS}/{commit.name}")
 
+    def note(self, label: str) -> None:
+        """Commit nothing but a label."""
+        with self.commit(label):
+            pass
+
     def _last_number(self) -> int:
         return max((commit.number for commit in self.history()), default=0)

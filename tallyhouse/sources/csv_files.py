@@ -1,4 +1,8 @@
-"""Headered CSV files in the RFC 4180 dialect, read and written without losing or changing a value."""
+"""Headered CSV files in the RFC 4180 dialect, read and written without losing or changing a value.
+
+Fields may hold line breaks, which are read as LF in a file whose lines end with CRLF. A large file is nevertheless
+read by many tasks, unless it is compressed or its quoting departs from the dialect.
+"""
 
 import uuid
 from collections.abc import Mapping, Sequence
@@ -9,6 +13,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tallyhouse.sources.blocks import block_size
+from tallyhouse.sources.csv_blocks import split_records
 from tallyhouse.sources.filesystem import FileSystem
 
 DIALECT = {"header": True, "escape": '"'}
@@ -23,59 +29,83 @@ WRITE_OPTIONS = {
 # An unquoted empty field is always null. Telling Spark of a null marker that never occurs keeps "" as empty text.
 _NULL_MARKER = "\0null\0"
 
-Paths = str | list[str]
-
+# Cutting a file takes an extra pass over it, which pays from this many blocks on.
+_MIN_BLOCKS_TO_SPLIT = 4
 
-def _reader(spark: SparkSession, separator: str, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**DIALECT, sep=separator, multiLine=multiline)
+Paths = str | list[str]
 
 
-def _read_with_types(
-    spark: SparkSession, paths: Paths, types: Mapping[str, DataType], separator: str, multiline: bool
-) -> DataFrame:
-    """Every named column of the header, as text unless ``types`` has it."""
-    header = _reader(spark, separator, multiline).csv(paths).columns
-    # Spark calls a column without a name, such as an exported row index, _c0 here but by the marker below.
-    names = [_NULL_MARKER if name == f"_c{position}" else name for position, name in enumerate(header)]
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
-    # Without enforceSchema, a file whose header differs is rejected instead of being read by position.
-    strict = _reader(spark, separator, multiline).options(mode="FAILFAST", enforceSchema=False, nullValue=_NULL_MARKER)
-    return strict.csv(paths, schema).drop(_NULL_MARKER)
+class _CsvFiles:
+    """Files with one header, of which the large ones are cut into ``records`` and the others are read whole."""
+
+    def __init__(self, spark: SparkSession, paths: Paths, separator: str):
+        self._spark, self._paths, self._dialect = spark, paths, {**DIALECT, "sep": separator}
+        self._header = self._reader().csv(paths).columns
+        self._records, self._is_whole = None, F.lit(True)
+
+        is_large = F.col("_metadata.file_size") > _MIN_BLOCKS_TO_SPLIT * block_size(spark)
+        large = spark.read.format("binaryFile").load(paths).where(is_large)
+        large = large.select("_metadata.file_path", "_metadata.file_size").toDF("path", "size_bytes")
+        if len(separator) == 1 and not large.isEmpty():
+            self._records, left_out = split_records(large, self._header, separator)
+            self._is_whole = ~is_large | F.col("_metadata.file_path").isin(left_out)
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.options(**self._dialect, multiLine=True)
+
+    def typed(self, types: Mapping[str, DataType]) -> DataFrame:
+        """Every named column of the header, as text unless ``types`` has it."""
+        # Spark calls a column without a name, such as an exported row index, _c0 here but by the marker below.
+        names = [_NULL_MARKER if name == f"_c{position}" else name for position, name in enumerate(self._header)]
+        schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+        strict = {"mode": "FAILFAST", "nullValue": _NULL_MARKER}
+        # Without enforceSchema, a file whose header differs is rejected instead of being read by position.
+        table = self._reader().options(**strict, enforceSchema=False).csv(self._paths, schema).where(self._is_whole)
+        if self._records is not None:
+            table = table.union(self._parse(self._records, self._spark.read.options(**strict).schema(schema)))
+        return table.drop(_NULL_MARKER)
+
+    def inferred(self) -> DataFrame:
+        """Every named column of the header, with the type that an extra pass over all records finds for it."""
+        texts = self.typed({})
+        records = texts.select(F.to_csv(F.struct("*"), {**WRITE_OPTIONS, **self._dialect}))
+        schema = self._parse(records, self._spark.read.option("inferSchema", True)).schema
+        types = {name: field.dataType for name, field in zip(texts.columns, schema)}
+        return self.typed(types)
+
+    def _parse(self, records: DataFrame, reader: DataFrameReader) -> DataFrame:
+        """Apply a reader to a column of records. PySpark offers this only for an RDD, which passes through Python."""
+        strings = getattr(records._jdf, "as")(self._spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        reader = reader.options(**self._dialect).options(header=False, lineSep="\n")
+        return DataFrame(reader._jreader.csv(strings), self._spark)
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: Paths,
-    schema: StructType | str | None = None,
-    separator: str = ",",
-    multiline: bool = True,
+    spark: SparkSession, paths: Paths, schema: StructType | str | None = None, separator: str = ","
 ) -> DataFrame:
     """The columns of ``schema``, found by name in the header. Without a schema, an extra pass infers types.
 
     Other columns are ignored. A missing column, or a value that does not fit its type, is an error.
-    ``multiline`` allows line breaks inside quoted fields; turn it off for files that have none, so that Spark can
-    split a large file over many tasks.
     """
+    files = _CsvFiles(spark, paths, separator)
     if schema is None:
-        return _reader(spark, separator, multiline).csv(paths, inferSchema=True)
+        return files.inferred()
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = _read_with_types(spark, paths, {field.name: field.dataType for field in declared}, separator, multiline)
+    table = files.typed({field.name: field.dataType for field in declared})
     if missing := [name for name in declared.names if name not in table.columns]:
         raise ValueError(f"{paths} lacks the columns {missing}")
     return table.select(*(F.col(f"`{name}`") for name in declared.names))
 
 
-def read_csv_as_text(spark: SparkSession, paths: Paths, separator: str = ",", multiline: bool = True) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, paths: Paths, separator: str = ",") -> DataFrame:
     """Every named column of the header, as text."""
-    return _read_with_types(spark, paths, {}, separator, multiline)
+    return _CsvFiles(spark, paths, separator).typed({})
 
 
-def read_csv_if_present(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
-) -> DataFrame | None:
+def read_csv_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """Like :func:`read_csv`, but ``None`` if nothing lies at ``path``. Every other error is raised."""
     try:
-        return read_csv(spark, path, schema, multiline=multiline)
+        return read_csv(spark, path, schema)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -96,7 +126,9 @@ def publish_csv_file(report: DataFrame, folder: str, file_name: str, order: Sequ
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     files = FileSystem(report.sparkSession, folder)
     draft = files.create_temporary_folder(folder, "_draft")
-    write_csv(report.repartition(1).sortWithinPartitions(*order), f"{draft}/report")
+    # With another extension, a loader cannot take a half-written draft for a data file.
+    writer = report.repartition(1).sortWithinPartitions(*order).write.options(**WRITE_OPTIONS, extension="tmp")
+    writer.csv(f"{draft}/report")
     (written,) = files.glob(draft, "report/part-*")
     published = f"{folder}/{run}/{file_name}"
     files.move(written, published)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,24 +29,32 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class TableSet:
-    """Tables that change together: a reader sees a write in all of them or in none."""
+    """Tables that change together: a reader sees a write in all of them or in none.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
+    Every ``compact_after`` appends the tables are rewritten as one commit, so a reader never opens more than that.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], compact_after: int = 32):
         self.spark = spark
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in schemas.items()}
         self.commits = CommitFolder(spark, root)
         self._files = FileSystem(spark, root)
+        self._compact_after = compact_after
 
     def read(self, table: str, latest_only: bool = False) -> DataFrame:
-        """The rows of ``table``, or only those that the latest write added."""
+        """The rows of ``table``, or only those in the latest commit, which after a compaction has them all."""
         commits = self.commits.current()
-        paths = [f"{commit.path}/{table}" for commit in (commits[-1:] if latest_only else commits)]
-        return _read(self.spark, self.schemas[table], [path for path in paths if self._files.exists(path)])
+        names = ",".join(commit.name for commit in (commits[-1:] if latest_only else commits))
+        paths = self._files.glob(self.commits.root, f"{{{names}}}/{table}") if names else []
+        return _read(self.spark, self.schemas[table], paths)
 
     def append(self, rows: Mapping[str, DataFrame], label: str | None = None) -> None:
         """Add rows to the named tables. A write whose ``label`` has been committed before is skipped."""
-        if not self.commits.has_label(label):
-            self._write(rows, label, full=False)
+        if self.commits.has_label(label):
+            return
+        self._write(rows, label, full=False)
+        if len(self.commits.current()) >= self._compact_after:
+            self.compact()
 
     def replace(self, rows: Mapping[str, DataFrame], label: str | None = None) -> None:
         """Give the named tables new content, which may be derived from the old. The others keep theirs."""
@@ -112,6 +120,15 @@ class KeyedTable:
         if len(self.commits.current()) > self._compact_after:
             self.compact()
 
+    def replace_where(self, condition: Column, rows: DataFrame, label: str | None = None) -> None:
+        """Drop the rows that meet ``condition`` and upsert ``rows``, in one commit that rewrites the table."""
+        if self.commits.has_label(label):
+            return
+        with self.commits.commit(label, full=True) as commit:
+            kept = self.read().where(~condition.eqNullSafe(True)).withColumn(_COMMIT_NO, F.lit(0))
+            added = _conform(rows, self.schema).withColumn(_COMMIT_NO, F.lit(commit.number))
+            last_per_key(kept.union(added), self.key, self._precedence).write.parquet(commit.path)
+
     def compact(self) -> None:
         """Rewrite the table as one commit that holds only the winning rows."""
         self._write(self.read(), label=None, unique_keys=True, full=True)

@@ -18,20 +18,28 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def absolute_path(self, path: str) -> str:
-        """``path`` from the root of its file system, without scheme or authority."""
-        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, from the root of its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match ``pattern``; none if the folder is absent."""
-        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in matches)
+        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        if not matches:
+            return []
+        # Joined in the JVM, since fetching each path by itself takes three calls.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+    def create_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
 
     def create_file(self, path: str, text: str = "") -> None:
         """Write a small new file; an existing one is an error."""
@@ -60,7 +68,7 @@ class FileSystem:
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a new, unique name that goes away when this application ends; return its path."""
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(path))
+        self.create_folder(path)
         self._fs.deleteOnExit(self._path(path))
         return path
 

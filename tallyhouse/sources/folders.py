@@ -1,62 +1,118 @@
-"""A folder seen as a table with one row per file.
+"""Text files, in a folder or in a table, that can be read whole or line by line."""
 
-Spark does not list empty files, nor names that start with ``_`` or ``.``.
-"""
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_clock_time
-from tallyhouse.sources.filesystem import FileSystem, escape_glob
+from tallyhouse.operators.ordering import SLICE
+from tallyhouse.operators.parallelism import spread
+from tallyhouse.sources.blocks import arrow_location, block_size, deal_reads, read_records, with_blocks
+from tallyhouse.sources.filesystem import FileSystem
 
-FILES_SCHEMA = "object_key string, last_modified timestamp_ntz, file_text string"
+FILE = ["object_key", "last_modified"]
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = "object_key string, last_modified timestamp_ntz"
+FILES_SCHEMA = f"{_FILE_COLUMNS}, file_text string"
+LISTING_SCHEMA = f"{_FILE_COLUMNS}, size_bytes bigint"
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The files below ``folder``: ``object_key`` (the relative path), ``last_modified`` (in UTC),
-    ``size_bytes`` and ``file_text``, which has not been checked to be UTF-8.
-
-    Filters on the first three columns are applied to the listing, before any file is opened.
+@dataclass(frozen=True)
+class Folder:
+    """Files below ``uri``. Their ``listing`` has ``object_key``, the relative path, ``last_modified`` in UTC and
+    ``size_bytes``. Unlike in Spark's listings, empty files and names that start with ``_`` or ``.`` are included.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return _as_files(reader.load(escape_glob(folder)), folder)
-
 
-def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_folder`, but with a row per ``line``, so that many tasks share a file of any size.
-
-    Lines end at a line feed. ``block_start`` tells which stretch of the file a line was read from; within that,
-    the lines come in their order.
-    """
-    lines = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
-    block_start = F.col("_metadata.file_block_start").alias("block_start")
-    return lines.select(*_file_columns(spark, folder), block_start, F.col("value").alias("line"))
-
-
-def stream_folder(
-    spark: SparkSession, folder: str, name_pattern: str = "*", files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that arrive below ``folder``, oldest first, with the columns of :func:`read_folder`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.load(escape_glob(folder)), folder)
-
-
-def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(*_file_columns(scan.sparkSession, folder), F.col("content").cast("string").alias("file_text"))
-
-
-def _file_columns(spark: SparkSession, folder: str) -> list[Column]:
-    root = FileSystem(spark, folder).absolute_path(folder).rstrip("/")
-    escaped_path = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
-    # url_decode reads form data, in which a plus sign stands for a space.
-    path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
-    return [
-        F.substr(path, F.lit(len(root) + 2)).alias("object_key"),
-        utc_clock_time(F.col("_metadata.file_modification_time")).alias("last_modified"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    ]
+    uri: str
+    listing: DataFrame
+
+    @classmethod
+    def list(cls, spark: SparkSession, folder: str, recursive: bool = True) -> "Folder":
+        """All files of a folder, which must exist."""
+        uri = FileSystem(spark, folder).qualified(folder)
+        files, root = arrow_location(uri)
+        found = [info for info in files.get_file_info(fs.FileSelector(root, recursive=recursive)) if info.is_file]
+        listing = {
+            "object_key": pa.array([info.path[len(root) :].lstrip("/") for info in found], pa.string()),
+            "last_modified": pa.array([(info.mtime_ns or 0) // 1000 for info in found], pa.timestamp("us")),
+            "size_bytes": pa.array([info.size for info in found], pa.int64()),
+        }
+        return cls(uri, spark.createDataFrame(pa.table(listing), LISTING_SCHEMA))
+
+    def where(self, condition: Column) -> "Folder":
+        """The files whose line in the listing meets a condition. The others are never opened."""
+        return replace(self, listing=self.listing.where(condition))
+
+    def texts(self) -> DataFrame:
+        """The listing with each ``file_text``, which is not checked to be UTF-8; null if the file cannot be read."""
+        uri, batch_bytes = self.uri, block_size(self.listing.sparkSession)
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = arrow_location(uri)
+
+            def content_of(key: str) -> bytes | None:
+                try:
+                    with files.open_input_file(f"{root}/{key}") as file:
+                        return file.read()
+                except OSError:
+                    return None
+
+            for listed in batches:
+                share = np.cumsum(listed["size_bytes"]) // batch_bytes
+                for some in (listed.filter(share == number) for number in np.unique(share)):
+                    contents = pa.array(map(content_of, some["object_key"].to_pylist()), pa.binary())
+                    yield some.append_column("file_text", contents)
+
+        read = deal_reads(self.listing, "size_bytes").mapInArrow(read_files, f"{LISTING_SCHEMA}, file_text binary")
+        return read.withColumn("file_text", F.col("file_text").cast("string"))
+
+    def lines(self) -> DataFrame:
+        """Each ``line`` with its line feed, read by many tasks per file; null for a block that cannot be read.
+
+        Lines are ordered by ``SLICE``, which is 0 at the start of a file, and then by ``position``.
+        """
+        uri = self.uri
+
+        def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = arrow_location(uri)
+            for blocks in batches:
+                for row, block in enumerate(blocks.to_pylist()):
+                    try:
+                        with files.open_input_file(f"{root}/{block['object_key']}") as file:
+                            lines = read_records(file, block["block_start"], block["block_bytes"])
+                    except OSError:
+                        lines = pa.nulls(1, pa.binary())
+                    origin = blocks.select([*FILE, "block_start"]).take(np.full(len(lines), row))
+                    yield origin.append_column("position", pa.array(np.arange(len(lines)))).append_column("line", lines)
+
+        schema = f"{_FILE_COLUMNS}, block_start bigint, position bigint, line binary"
+        read = deal_reads(with_blocks(self.listing), "block_bytes").mapInArrow(read_blocks, schema)
+        return read.withColumnRenamed("block_start", SLICE).withColumn("line", F.col("line").cast("string"))
+
+
+@dataclass(frozen=True)
+class FileTable:
+    """Files that are rows of a table, with the methods of a :class:`Folder`. The ``listing`` has their text too."""
+
+    listing: DataFrame
+    lines_per_slice: int
+
+    @classmethod
+    def of(cls, files: DataFrame, lines_per_slice: int) -> "FileTable":
+        """The rows of a table of the form ``FILES_SCHEMA``."""
+        return cls(files.withColumn("size_bytes", F.octet_length("file_text")), lines_per_slice)
+
+    def where(self, condition: Column) -> "FileTable":
+        return replace(self, listing=self.listing.where(condition))
+
+    def texts(self) -> DataFrame:
+        return spread(self.listing)
+
+    def lines(self) -> DataFrame:
+        split = F.regexp_extract_all("file_text", F.lit(r"[^\n]*+\n|[^\n]++"), 0)
+        lines = self.listing.select(*FILE, F.posexplode(split).alias("position", "line"))
+        return lines.withColumn(SLICE, F.floor(F.col("position") / self.lines_per_slice))

@@ -1,14 +1,48 @@
 """Tables in a SQL database, reached over JDBC."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Table:
+    """A table's primary ``key``, which starts with an integer, the ``widths`` of its text columns, its ``unique``
+    columns, and the ``parents`` whose keys it refers to and with whose rows its own are deleted.
+    """
+
+    name: str
+    key: Sequence[str]
+    widths: Mapping[str, int] = field(default_factory=dict)
+    unique: Sequence[str] = ()
+    parents: Sequence["Table"] = ()
+
+    def definition(self, schema: StructType, quote: str) -> str:
+        """The statement that creates the table, in standard SQL with column names between ``quote`` marks."""
+
+        def quoted(*names: str) -> str:
+            return ", ".join(f"{quote}{name}{quote}" for name in names)
+
+        def column(of: StructField) -> str:
+            kind = of.dataType.simpleString().removesuffix("_ntz")
+            required = " NOT NULL" if of.name in (*self.key, *self.unique) else ""
+            return f"{quoted(of.name)} {f'varchar({self.widths[of.name]})' if kind == 'string' else kind}{required}"
+
+        rules = [f"PRIMARY KEY ({quoted(*self.key)})", *(f"UNIQUE ({quoted(name)})" for name in self.unique)]
+        for parent in self.parents:
+            key = quoted(*parent.key)
+            rules.append(f"FOREIGN KEY ({key}) REFERENCES {parent.name} ({key}) ON DELETE CASCADE")
+        return f"CREATE TABLE {self.name} ({', '.join([*map(column, schema), *rules])})"
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC url with its connection ``properties``; at most ``connections`` tasks use it at a time."""
@@ -23,24 +57,57 @@ class Database:
             self.url, table, id_column, 0, greatest_id, self.connections, properties=dict(self.properties)
         )
 
-    def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Insert ``rows``; an absent table is created, with ``column_types`` overriding the default types."""
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert ``rows``; an absent table is created without keys."""
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
-    def append_missing(
-        self, rows: DataFrame, table: str, key: Sequence[str], column_types: str | None = None
-    ) -> None:
-        """Insert the rows whose ``key`` the table lacks, so that a retry completes an interrupted copy.
+    def mirror(self, rows: DataFrame, table: Table) -> None:
+        """Make ``table``, which is created if absent, hold just the keys of ``rows``. A retry completes the work.
 
-        The first key column must be an integer.
+        Rows that it has already are left alone, so this is for rows that never change under their key.
         """
-        self.append(rows.limit(0), table, column_types)
-        greatest_id = rows.agg(F.max(key[0])).first()[0]
-        if greatest_id is not None:
-            present = self.read(rows.sparkSession, table, key[0], greatest_id).select(*key)
-            # Settled before the first insert, so that the table is never read while it is written.
-            missing = materialize(rows.join(present, list(key), "left_anti").select(*rows.columns))
-            self.append(missing, table, column_types)
+        spark, key = rows.sparkSession, list(table.key)
+        with self._connection(spark) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            if not _has_table(connection, table.name):
+                _execute(connection, table.definition(rows.schema, quote))
+
+        # Settled before the first change, so that the table is never read while it is written.
+        present = materialize(self.read(spark, table.name, key[0], rows.agg(F.max(key[0])).first()[0] or 0).select(*key))
+        surplus = materialize(present.join(rows, key, "left_anti"))
+        if not surplus.isEmpty():
+            self._delete(surplus, table.name, quote)
+        self.append(rows.join(present, key, "left_anti").select(*rows.columns), table.name)
+
+    def _delete(self, keys: DataFrame, table: str, quote: str) -> None:
+        """Executors write the keys to a table made for the purpose, and one statement deletes their rows."""
+        doomed = f"doomed_{uuid.uuid4().hex[:12]}"
+        self.append(keys, doomed)
+        same_key = " AND ".join(f"{doomed}.{quote}{name}{quote} = {table}.{quote}{name}{quote}" for name in keys.columns)
+        with self._connection(keys.sparkSession) as connection:
+            try:
+                _execute(connection, f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {doomed} WHERE {same_key})")
+            finally:
+                _execute(connection, f"DROP TABLE {doomed}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[Any]:
+        """A JDBC connection, for the statements that Spark's own writer cannot send."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection
+
+
+def _execute(connection: Any, sql: str) -> None:
+    with closing(connection.createStatement()) as statement:
+        statement.execute(sql)
+
+
+def _has_table(connection: Any, name: str) -> bool:
+    catalog = connection.getMetaData()
+    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)) as tables:
+        return tables.next()

@@ -1,13 +1,18 @@
-"""The loading jobs, fed by streams of arriving files and pages."""
+"""The loading jobs, fed by streams of arriving files and pages, or by a folder that is watched."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.parallelism import spread
-from tallyhouse.plans.landing.delivery import Delivery
+from tallyhouse.plans.landing.delivery import Delivery, is_data_file
 from tallyhouse.plans.landing.store import ItemStore
-from tallyhouse.plans.web.metadata import first_versions
+from tallyhouse.plans.web.metadata import first_versions, saved_pages
 from tallyhouse.plans.web.page_tables import PageTables
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.durable import TableSet
+from tallyhouse.sources.folders import LISTING_SCHEMA, Folder
 from tallyhouse.streaming.runner import for_each_batch
 
 
@@ -23,3 +28,41 @@ def ingest_pages(pages: DataFrame, tables: PageTables, checkpoint: str, every: s
         tables.load(spread(batch), first_versions)
 
     return for_each_batch(pages, add_new_pages, checkpoint, every)
+
+
+class FolderWatch:
+    """Hands the new and changed files of a folder to ``load``, and remembers them in the folder ``state``.
+
+    Only the listing is compared, so files may have any size and name. They count as loaded once ``load`` has
+    returned, which must therefore bear being repeated.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, state: str, load: Callable[[Folder], object], recursive: bool = True
+    ):
+        self.spark = spark
+        self._list = lambda: Folder.list(spark, folder, recursive)
+        self._load = load
+        self._state = state
+        self._loaded = TableSet(spark, f"{state}/loaded", {"files": LISTING_SCHEMA})
+
+    @classmethod
+    def for_data_files(cls, spark: SparkSession, folder: str, store: ItemStore, state: str) -> "FolderWatch":
+        return cls(spark, folder, state, lambda files: store.load(Delivery(files.where(is_data_file()))))
+
+    @classmethod
+    def for_pages(cls, spark: SparkSession, folder: str, tables: PageTables, state: str) -> "FolderWatch":
+        return cls(spark, folder, state, lambda files: tables.load(saved_pages(files)), recursive=False)
+
+    def poll(self) -> None:
+        """Load what has arrived since the last time."""
+        folder = self._list()
+        arrived = materialize(folder.listing.join(self._loaded.read("files"), folder.listing.columns, "left_anti"))
+        if not arrived.isEmpty():
+            self._load(Folder(folder.uri, arrived))
+            self._loaded.append({"files": arrived})
+
+    def start(self, every: str) -> StreamingQuery:
+        """Poll at an interval such as ``"1 minute"`` until the returned query is stopped."""
+        ticks = self.spark.readStream.format("rate").load()
+        return for_each_batch(ticks, lambda _ticks, _label: self.poll(), f"{self._state}/ticks", every)

@@ -1,4 +1,6 @@
 import json
+import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -48,6 +50,15 @@ def test_the_json_type_decides_what_is_a_string(spark):
 
 def test_rows_as_items_and_documents(spark):
     rows = spark.createDataFrame([("a", 2, 0.5, None)], "name string, plays int, share double, note string")
-    item, document = rows.select(nested.to_item(rows.columns), nested.to_document(rows.columns)).first()
+    item, document = rows.select(nested.to_item(rows.schema), nested.to_document(rows.columns)).first()
     assert item == {"name": "a", "plays": "2", "share": "0.5", "note": None}
     assert json.loads(document) == {"name": "a", "plays": 2, "share": 0.5, "note": None}
+
+
+def test_doubles_are_written_as_python_writes_them(spark):
+    chance = random.Random(1)
+    numbers = [0.0, -0.0, 1e7, 12345678.5, 1e-4, 9.9e-5, 1e-5, 1e15, 1e16, 1.5e16, 2e23, 5e-324, math.inf, -math.inf]
+    numbers += [chance.uniform(-1, 1) * 10 ** chance.randint(-30, 30) for _ in range(2000)]
+    numbers += [round(number, chance.randrange(8)) for number in numbers]
+    texts = evaluate(spark, nested.shortest_text, [None, math.nan, *numbers], "double")
+    assert texts == [None, None, *map(repr, numbers)]

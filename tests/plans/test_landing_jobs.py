@@ -1,18 +1,23 @@
 """All files in this module are made up, and many are broken on purpose."""
 
 import os
+import random
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from tallyhouse.plans.landing import bulk_copy
 from tallyhouse.plans.landing.bulk_copy import CopyResult, copy_plays, rejects_table
 from tallyhouse.plans.landing.delivery import Delivery
 from tallyhouse.plans.landing.inference import infer_columns
-from tallyhouse.plans.landing.parsing import file_records
+from tallyhouse.plans.landing.parsing import file_records, unreadable_files
 from tallyhouse.plans.landing.store import ItemStore, load_files, load_newest_file
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.catalog import insert_rows
 from tallyhouse.sources.folders import FILES_SCHEMA
 from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming.ingest import FolderWatch
 from tests.support import plain_landing
 from tests.support.compare import assert_rows, settings
 from tests.support.datasets import table_rows
@@ -105,6 +110,66 @@ def test_the_sample_files_give_the_same_items_in_pieces(spark, sample_dir, tmp_p
     assert_rows(store.attributes(), plain_landing.stored_attributes(table_rows(sample_dir, "landing_files")))
 
 
+def test_size_never_decides_a_value(spark, tmp_path):
+    chance, pieces = random.Random(1), [*"aab,,\t\n\n\r \N{BYTE ORDER MARK}", "\r\n", '"', '"q\n"']
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(300)]
+    texts += ["h\n1,x,\r", "x\n1\r", "\N{BYTE ORDER MARK}" * 2 + "x\n1\n", " \n \n \n \nx\n"]
+    files = as_rows({f"{number}.csv": text for number, text in enumerate(texts)})
+
+    def views(delivery: Delivery) -> list:
+        parsed = materialize(delivery.parse())
+        records = file_records(parsed).selectExpr("object_key", "record_no", "map_entries(fields)")
+        return [records, unreadable_files(parsed), delivery.lines()]
+
+    in_table = Delivery.from_table(spark.createDataFrame(files, FILES_SCHEMA), piece_size=2)
+    whole = [view.collect() for view in views(in_table)]
+    for delivery in (in_table, Delivery.from_folder(spark, write_folder(tmp_path, files))):
+        for view, expected in zip(views(replace(delivery, large_file_bytes=0, piece_size=2)), whole):
+            assert_rows(view, expected)
+
+
+def test_no_name_hides_a_data_file_and_a_vanished_one_is_listed(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv"]
+    texts = {name: f"id,n\n{name},1\n" for name in names} | {"gone.csv": "x", "gone_large.csv": "x" * 99}
+    delivery = Delivery.from_folder(spark, write_folder(tmp_path / "drop", as_rows(texts)))
+    for vanishing in tmp_path.glob("drop/gone*"):
+        vanishing.unlink()
+    store = ItemStore(spark, f"{tmp_path}/store")
+    store.load(replace(delivery, large_file_bytes=50))
+    assert_rows(store.attributes(), [(name, "n", "1", name) for name in names])
+    problems = store.unreadable_files.read().drop("last_modified")
+    assert_rows(problems, [("gone.csv", "cannot be read"), ("gone_large.csv", "cannot be read")])
+
+
+def test_a_watch_hands_over_only_new_and_changed_files(spark, tmp_path):
+    handed = []
+    folder = write_folder(tmp_path / "drop", as_rows({"a.csv": "1", "b.csv": "1"}))
+    watch = FolderWatch(spark, folder, f"{tmp_path}/state", lambda files: handed.append(files.listing.collect()))
+    watch.poll()
+    watch.poll()
+    write_folder(tmp_path / "drop", as_rows({"a.csv": "1", "b.csv": "22", "_c.csv": "1"}))
+    watch.poll()
+    assert [sorted(row.object_key for row in rows) for rows in handed] == [["a.csv", "b.csv"], ["_c.csv", "b.csv"]]
+
+
+@pytest.mark.parametrize("appends_before_failure", [0, 1, 2])
+def test_a_failed_copy_is_completed_without_doubling(spark, tmp_path, monkeypatch, appends_before_failure):
+    delivery = Delivery.from_table(spark.createDataFrame(as_rows({"p.csv": "header\n1,t,\nbad\n"}), FILES_SCHEMA))
+    appended = []
+
+    def append_until_failure(rows, table: str) -> None:
+        if appends_before_failure:
+            appended.append(insert_rows(rows, table))
+        if len(appended) == appends_before_failure:
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(bulk_copy, "insert_rows", append_until_failure)
+        copy_plays(delivery, "retried", str(tmp_path), recreate=True)
+    assert copy_plays(delivery, "retried", str(tmp_path)) == CopyResult(1, 1)
+    assert (spark.table("retried").count(), spark.table(rejects_table("retried")).count()) == (1, 1)
+
+
 def test_a_second_copy_appends(spark, tmp_path):
     delivery = Delivery.from_table(spark.createDataFrame(as_rows({"p.csv": "header\n1,t,\n"}), FILES_SCHEMA))
     copy_plays(delivery, "appended", str(tmp_path))

@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.csv_files import publish_csv_file, read_csv, read_csv_as_text, read_csv_if_present, write_csv
 from tallyhouse.sources.exports import CsvExport
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, settings
 
 # Made up for the test: texts that are easily damaged on the way through a CSV file.
 TEXTS = [None, "", " ", " a ", "a,b", '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "#x", "\0", "\t", "null", "😀"]
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700"}
+
 
 def test_values_survive_a_round_trip(spark, tmp_path):
     rows = [(text, text, math.nan, datetime(2024, 3, 10, 2, 30, 0, 1)) for text in TEXTS] + [(None,) * 4]
@@ -20,6 +23,44 @@ def test_values_survive_a_round_trip(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out", table.schema), rows)
 
 
+def tasks_with_rows(table) -> int:
+    return table.select(F.spark_partition_id()).distinct().count()
+
+
+@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("\N{BYTE ORDER MARK}", "\r\n")])
+def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, start, line_end):
+    def field(text: str | None) -> str:
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    # In a file with CRLF line ends, Spark's own parser drops a NUL that starts a quoted field.
+    chance, texts = random.Random(1), [text for text in TEXTS if line_end == "\n" or text != "\0"]
+    rows = [(number, *chance.choices([*texts, 'n,a,b\n1,"x",y\n' * 60], k=2)) for number in range(300)]
+    records = [f"{number},{field(first)},{field(second)}" for number, first, second in rows]
+    (tmp_path / "large %41 é.csv").write_bytes((start + line_end.join(['n,"a",b', "", *records[1:]])).encode())
+    (tmp_path / "small.csv").write_bytes(f"n,a,b\n{records[0]}\n".encode())
+    rows[1:] = [(number, *(text and text.replace(line_end, "\n") for text in texts)) for number, *texts in rows[1:]]
+    assert_rows(read_csv(spark, str(tmp_path), "n int, a string, b string"), rows)
+    with settings(spark, SMALL_BLOCKS):
+        for schema in ("n int, a string, b string", None):
+            assert_rows(table := read_csv(spark, str(tmp_path), schema), rows)
+            assert tasks_with_rows(table) > 10
+
+
+def test_a_large_file_that_departs_from_the_dialect_is_read_as_a_small_one_is(spark, tmp_path):
+    (tmp_path / "inches.csv").write_text("n,t\n" + "".join(f'{number},5" disk\n' for number in range(400)))
+    with settings(spark, SMALL_BLOCKS):
+        assert_rows(read_csv(spark, str(tmp_path), "n int, t string"), [(number, '5" disk') for number in range(400)])
+        (tmp_path / "swapped.csv").write_text("t,n\n" + "1,2\n" * 1000)
+        with pytest.raises(Exception, match="header does not conform"):
+            read_csv(spark, str(tmp_path), "n int, t string").collect()
+
+
+def test_a_bad_value_in_a_large_file_is_an_error(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,t\n" + "1,a\n" * 1000 + "seven,a\n")
+    with settings(spark, SMALL_BLOCKS), pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), "n int, t string").collect()
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",b,extra,a\n0,x,y,1\n")
     assert_rows(read_csv(spark, str(tmp_path), "a int, b string"), [(1, "x")])
@@ -30,7 +71,7 @@ def test_columns_are_found_by_name(spark, tmp_path):
 def test_types_are_inferred_or_left_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n;x;t\n07;1.5;a,b\n")
     assert read_csv(spark, str(tmp_path), separator=";").dtypes == [("n", "int"), ("x", "double"), ("t", "string")]
-    assert_rows(read_csv_as_text(spark, str(tmp_path), separator=";", multiline=False), [("07", "1.5", "a,b")])
+    assert_rows(read_csv_as_text(spark, str(tmp_path), separator=";"), [("07", "1.5", "a,b")])
 
 
 def test_a_file_with_another_header_is_an_error(spark, tmp_path):

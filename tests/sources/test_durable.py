@@ -39,6 +39,14 @@ def test_replacing_one_table_keeps_the_others(spark, tmp_path):
     assert [commit.number for commit in tables.commits.superseded()] == [1, 2]
 
 
+def test_appended_tables_compact_themselves(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path), {"a": "id bigint"}, compact_after=3)
+    for step in [0, 1, 2, 3, 0]:
+        tables.append({"a": spark.range(step, step + 1)}, label=f"batch-{step}")
+    assert len(tables.commits.current()) == 2
+    assert_rows(tables.read("a"), [(step,) for step in range(4)])
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     folder = CommitFolder(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another job"), folder.commit("slow"), folder.commit("fast"):

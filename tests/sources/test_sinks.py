@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.sources.batches import write_in_batches
+from tallyhouse.plans.landing.publishing import send_table
+from tallyhouse.sources.batches import ItemLog, write_in_batches
 from tallyhouse.sources.catalog import copy_into, create_table, drop_table, insert_values, register_views
 from tests.support.compare import assert_rows
 
@@ -46,3 +47,21 @@ def test_every_row_is_delivered_in_a_bounded_batch(spark, tmp_path):
     batches = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
     assert sorted(map(len, batches)) == [1, 2, 25, 25, 25, 25]
     assert sorted(item["id"] for batch in batches for item in batch) == list(range(103))
+
+
+def test_a_put_replaces_its_item_whole_and_repeats_double_nothing(spark, tmp_path):
+    rows = [("b", 1e7), (None, float("nan")), ("", 0.0001), ("b", 1e7)]
+    store, table = ItemLog(spark, f"{tmp_path}/store"), spark.createDataFrame(rows, "name string, x double")
+    assert_rows(store.read(), [])
+    for batch_size in (1, 3):
+        with store.writing() as connect:
+            send_table(table, "t", connect, batch_size)
+    with store.writing() as connect, connect() as put:
+        for attributes in ({"old": "1"}, {"new": "2"}, {"new": "2"}):
+            put([{"id": "t_2", "attributes": attributes}])
+    assert dict(store.read().collect()) == {
+        "t_0": {"name": "", "x": "0.0001"},
+        "t_1": {"name": "b", "x": "10000000.0"},
+        "t_2": {"new": "2"},
+        "t_3": {"name": None, "x": None},
+    }
