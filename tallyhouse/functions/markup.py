@@ -6,6 +6,7 @@ attribute value is never taken for an element. No pattern backtracks into a toke
 length of the page and the result. Whatever is left open runs to the end of the page, and no input is an error.
 """
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.entities import decode_entities
 from tallyhouse.functions.nested import using
 
+# How much of its markup the unclosed elements of one page may repeat.
+MAX_REPEATED_BYTES = 8 * 2**20
+
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -94,10 +98,28 @@ def _until_balanced(stretches: Column) -> Column:
 
 
 def elements(html: Column, tag: str) -> Column:
-    """The inner markup of each element of a kind that does not nest, such as ``a``, in document order."""
+    """The inner markup of each element of a kind that does not nest, such as ``a``, in document order.
+
+    Every unclosed element holds a copy of all that follows it. If those copies would exceed ``MAX_REPEATED_BYTES``,
+    which is found out in linear time, the result is null.
+    """
     opening, closing = _start_tag(tag), rf"</(?i:{tag}){_NAME_END}"
-    pattern = rf"\G{_tokens_before(opening)}{opening}(?=({_tokens_before(closing)}))"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
+    inner = rf"\G{_tokens_before(opening)}{opening}(?=({_tokens_before(closing)}))"
+    boundary = f"{opening}|{closing}"
+    stretch = rf"\G{_tokens_before(boundary)}((?:{opening}|{closing}{_ATTRIBUTES}>?+){_tokens_before(boundary)})"
+
+    def advance(walk: Column, markup: Column) -> Column:
+        open_before = F.when(markup.startswith("</"), 0).otherwise(walk["open"])
+        open_after = F.when(markup.startswith("</"), 0).otherwise(walk["open"] + 1)
+        return F.struct(open_after.alias("open"), (walk["bytes"] + open_before * F.octet_length(markup)).alias("bytes"))
+
+    def if_bounded(markup: Column) -> Column:
+        start = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("open", "bytes")))
+        repeated = F.aggregate(F.regexp_extract_all(markup, F.lit(stretch), 1), start, advance)["bytes"]
+        is_bounded = (F.octet_length(markup) <= math.isqrt(MAX_REPEATED_BYTES)) | (repeated <= MAX_REPEATED_BYTES)
+        return F.when(is_bounded, F.regexp_extract_all(markup, F.lit(inner), 1))
+
+    return using(html, if_bounded)
 
 
 def text_of(html: Column) -> Column:

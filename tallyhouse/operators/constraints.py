@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total, total_where
 from tallyhouse.operators.groups import stack
+from tallyhouse.operators.skew import join_lookup
 
 Tables = Mapping[str, DataFrame]
 
@@ -90,12 +91,13 @@ def enforce(tables: Tables, rules: Mapping[str, Rule]) -> None:
 def cascade_delete(tables: Tables, rules: Mapping[str, Rule], table: str, doomed: DataFrame) -> dict[str, DataFrame]:
     """The tables without the rows of ``table`` that match ``doomed``, nor any row that refers to a deleted one.
 
-    Rows match on all columns of ``doomed``. Foreign keys must not form a cycle.
+    Rows match on the one column of ``doomed``. Foreign keys must not form a cycle.
     """
-    deleted = tables[table].join(doomed, doomed.columns, "left_semi")
-    kept = tables[table].join(doomed, doomed.columns, "left_anti").select(*tables[table].columns)
+    (key,) = doomed.columns
+    kept = join_lookup(tables[table], doomed, key, "left_anti").select(*tables[table].columns)
     remaining = {**tables, table: kept}
     for rule in rules.values():
         if isinstance(rule, References) and rule.parent == table:
+            deleted = join_lookup(tables[table], doomed, key, "left_semi")
             remaining = cascade_delete(remaining, rules, rule.table, deleted.select(rule.column))
     return remaining

@@ -1,4 +1,4 @@
-"""PageRank over a table of edges."""
+"""Repeated steps along a table of edges, and PageRank."""
 
 from collections import Counter
 
@@ -26,15 +26,26 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     with_degree = join_lookup(links, degrees.withColumnRenamed("id", "src"), "src")
     shares = with_degree.select("src", "dst", (damping / F.col("out_degree")).alias("share"))
-    tasks = min(links.count() // _MIN_EDGES_PER_TASK + 1, shuffle_width(links))
-    hubs = Salting.plan(links, F.col("src"))
-    walks = _walks(names, hubs.deal(shares).repartition(tasks, "src", SALT), hubs, iterations)
+    walks = _walks(names, *place_edges(shares, keys_from=links), iterations)
 
     weights = _walk_weights(Counter(dict(walks.groupBy("steps").sum("mass").collect())), iterations)
     scores = walks.groupBy("id").agg(F.sum(F.lit(weights)[F.col("steps")] * F.col("mass")).alias("score"))
     return names.join(degrees, "id").join(scores, "id").drop("id")
 
 
+def place_edges(edges: DataFrame, keys_from: DataFrame | None = None) -> tuple[DataFrame, Salting]:
+    """Cache the edges by ``src``, with the salting of its hubs. The caller unpersists them.
+
+    They keep that partitioning, so each later step along them shuffles only the nodes that it starts from. Hubs are
+    looked for in ``keys_from`` if that has the same edges and is cheaper to read.
+    """
+    keys = edges if keys_from is None else keys_from
+    # At least two, since Spark does not count a single partition as partitioned by key.
+    tasks = min(keys.count() // _MIN_EDGES_PER_TASK + 2, shuffle_width(edges))
+    hubs = Salting.plan(keys, F.col("src"))
+    return hubs.deal(edges).repartition(tasks, "src", SALT).persist(), hubs
+
+
 def _numbered_edges(names: DataFrame, edges: DataFrame) -> DataFrame:
     numbered = distinct = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     for end in ("src", "dst"):
@@ -52,8 +63,6 @@ def _degrees(names: DataFrame, links: DataFrame) -> DataFrame:
 
 def _walks(names: DataFrame, placed: DataFrame, hubs: Salting, longest: int) -> DataFrame:
     """The ``mass`` at each node after 0 to ``longest`` ``steps``, when every node starts with 1."""
-    # The edges keep their partitioning in the cache, so a step shuffles only numbers per node.
-    placed.persist()
     walks = [names.select("id", F.lit(1.0).alias("mass"))]
     try:
         for _ in range(longest):

@@ -5,32 +5,39 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_empty
 from tallyhouse.functions.urls import archive_name
-from tallyhouse.operators.groups import last_per_key
 from tallyhouse.plans.web.fetches import succeeded
+from tallyhouse.session import run_together
 from tallyhouse.sources.durable import KeyedTable
 
-_SCHEMA = (
-    "file_name string, url string, fetch_id bigint, size_bytes bigint, write_count bigint, url_count bigint, "
-    "fetched_at timestamp_ntz, html_content string"
-)
-_RECENCY = ["fetched_at", "fetch_id"]
+_WRITES = "file_name string, url string, fetch_id bigint"
+_PAGES = f"{_WRITES}, size_bytes bigint, fetched_at timestamp_ntz, html_content string"
 
 
-def open_archive(spark: SparkSession, folder: str) -> KeyedTable:
-    """The archive in ``folder``. It is a table, since billions of small files would choke any file system."""
-    return KeyedTable(spark, folder, _SCHEMA, key=["file_name"], version=_RECENCY)
+class Archive:
+    """The archive in ``folder``. It is a table, since billions of small files would choke any file system.
 
-
-def archive_pages(fetches: DataFrame, archive: KeyedTable, label: str | None = None) -> None:
-    """Store the latest successful fetch under each name.
-
-    ``write_count`` and ``url_count`` tell how many fetches and urls of this load competed for the name; more than
-    one url marks a collision.
+    Beside the winning pages it remembers every write, so a collision shows even if its urls came in different loads.
     """
-    named = fetches.where(succeeded()).withColumn("file_name", archive_name(F.col("url")))
-    contenders = named.groupBy("file_name").agg(
-        F.count("*").alias("write_count"), F.count_distinct("url").alias("url_count")
-    )
-    winners = last_per_key(named, ["file_name"], _RECENCY).join(contenders, "file_name")
-    entries = winners.withColumn("size_bytes", F.octet_length(or_empty(F.col("html_content"))))
-    archive.upsert(entries, label, unique_keys=True)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.pages = KeyedTable(spark, f"{folder}/pages", _PAGES, key=["file_name"], version=["fetched_at", "fetch_id"])
+        self._writes = KeyedTable(spark, f"{folder}/writes", _WRITES, key=["url", "fetch_id"])
+
+    def store(self, fetches: DataFrame, label: str | None = None) -> None:
+        """Keep the latest successful fetch under each name. A fetch that is stored again changes nothing."""
+        named = fetches.where(succeeded()).withColumns(
+            {"file_name": archive_name(F.col("url")), "size_bytes": F.octet_length(or_empty(F.col("html_content")))}
+        )
+        run_together(
+            fetches.sparkSession, [lambda: self.pages.upsert(named, label), lambda: self._writes.upsert(named, label)]
+        )
+
+    def read(self) -> DataFrame:
+        """Each page with the ``write_count`` and ``url_count`` of its name; more than one url marks a collision."""
+        contenders = self._writes.read().groupBy("file_name")
+        counts = contenders.agg(F.count("*").alias("write_count"), F.count_distinct("url").alias("url_count"))
+        return (
+            self.pages.read()
+            .join(counts, "file_name", "left")
+            .select("file_name", "url", "fetch_id", "size_bytes", *counts.columns[1:], "fetched_at", "html_content")
+        )

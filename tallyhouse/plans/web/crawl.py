@@ -1,14 +1,15 @@
 """A breadth-first crawl that can be stopped and resumed."""
 
 import logging
-from functools import cached_property
+from itertools import count
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_lookup
-from tallyhouse.plans.web.archive import archive_pages, open_archive
+from tallyhouse.operators.graph import place_edges
+from tallyhouse.operators.skew import SALT, Salting, join_lookup
+from tallyhouse.plans.web.archive import Archive
 from tallyhouse.plans.web.fetches import FETCH_LOG, Fetcher, fetch_log, succeeded
 from tallyhouse.plans.web.links import link_graph, site_links
 from tallyhouse.plans.web.site import Site
@@ -30,20 +31,30 @@ class PageSource(Protocol):
     def fetches(self) -> DataFrame:
         """All attempts, including those for every url visited so far."""
 
+    def release(self) -> None:
+        """Free what has been kept for further visits."""
+
 
 class RecordedPages:
-    """Pages from a table of earlier fetches. Their HTML is read once, not once per level."""
+    """Pages from a table of earlier fetches. Their HTML is read, and their links are shuffled, only once."""
 
     def __init__(self, fetches: DataFrame, site: Site):
         self.site = site
         self._fetches = fetches
-
-    @cached_property
-    def _edges(self) -> DataFrame:
-        return materialize(link_graph(self._fetches, self.site))
+        self._edges: DataFrame | None = None
+        self._hubs: Salting | None = None
 
     def visit(self, frontier: DataFrame) -> DataFrame:
-        return join_lookup(self._edges, frontier.select(F.col("url").alias("src")), "src", "left_semi")
+        if self._edges is None:
+            edges = materialize(link_graph(self._fetches, self.site).select("src", "dst"))
+            self._edges, self._hubs = place_edges(edges)
+        leaving = self._hubs.repeat(frontier.select(F.col("url").alias("src")))
+        return self._edges.join(leaving, ["src", SALT], "left_semi")
+
+    def release(self) -> None:
+        if self._edges is not None:
+            self._edges.unpersist()
+            self._edges = None
 
     def fetches(self) -> DataFrame:
         return self._fetches
@@ -62,17 +73,20 @@ class LivePages:
     def fetches(self) -> DataFrame:
         return self._fetcher.fetches()
 
+    def release(self) -> None:
+        """Nothing is kept between visits."""
+
 
 class Crawl:
     """The state and the outputs of one crawl, in ``folder``.
 
-    Each level of the search is one commit. Together the commits are the seen set and the latest is the frontier,
-    so the two cannot disagree after a stop.
+    Each level of the search is one commit, labelled with its depth. Together the levels are the seen set and the
+    deepest is the frontier, so the two cannot disagree after a stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.archive = open_archive(spark, f"{folder}/archive")
+        self.archive = Archive(spark, f"{folder}/archive")
         self._levels = TableSet(spark, f"{folder}/seen", {"urls": "url string, depth int"})
         self._outputs = TableSet(
             spark, f"{folder}/outputs", {"visits": "url string, depth int, outcome string", "fetch_log": FETCH_LOG}
@@ -81,8 +95,9 @@ class Crawl:
     def seen(self) -> DataFrame:
         return self._levels.read("urls")
 
-    def frontier(self) -> DataFrame:
-        return self._levels.read("urls", latest_only=True)
+    def depth(self) -> int | None:
+        """The depth of the frontier, or ``None`` before the start."""
+        return max((int(level.label) for level in self._levels.commits.history() if level.label.isdigit()), default=None)
 
     def fetch_log(self) -> DataFrame:
         return self._outputs.read("fetch_log")
@@ -93,17 +108,26 @@ class Crawl:
         Returns each reached ``url`` with its ``depth``, the fewest links from the start, and its ``outcome``:
         ``fetched``, ``failed`` or ``missing``.
         """
-        if not self._levels.commits.history():
-            start = self.spark.range(1).select(F.lit(pages.site.start_url).alias("url"), F.lit(0).alias("depth"))
-            self._levels.append({"urls": start})
-        while (any_waiting := self.frontier().first()) is not None:
-            log.info("Visiting the urls at depth %d", any_waiting.depth)
-            linked = pages.visit(self.frontier()).select(F.col("dst").alias("url")).distinct()
-            unseen = linked.join(self.seen(), "url", "left").where(F.col("depth").isNull())
-            self._levels.append({"urls": unseen.withColumn("depth", F.lit(any_waiting.depth + 1))})
+        start = self.spark.range(1).select(F.lit(pages.site.start_url).alias("url"), F.lit(0).alias("depth"))
+        self._levels.append({"urls": start}, label="0")
+        try:
+            self._search(pages)
+        finally:
+            pages.release()
         self._write_outputs(pages.fetches())
         return self._outputs.read("visits")
 
+    def _search(self, pages: PageSource) -> None:
+        for depth in count(self.depth()):
+            seen = self.seen()
+            frontier = self._levels.read("urls", latest_only=True).where(F.col("depth") == depth)
+            if frontier.isEmpty():
+                return
+            log.info("Visiting the urls at depth %d", depth)
+            linked = pages.visit(frontier).select(F.col("dst").alias("url")).distinct()
+            unseen = linked.join(seen, "url", "left").where(F.col("depth").isNull())
+            self._levels.append({"urls": unseen.withColumn("depth", F.lit(depth + 1))}, label=str(depth + 1))
+
     def _write_outputs(self, fetches: DataFrame) -> None:
         outcome = F.when(F.bool_or(succeeded()), "fetched").otherwise("failed").alias("outcome")
         visits = self.seen().join(fetches.groupBy("url").agg(outcome), "url", "left").fillna("missing", ["outcome"])
@@ -112,7 +136,7 @@ class Crawl:
         run_together(
             self.spark,
             [
-                lambda: archive_pages(reached, self.archive, label="complete"),
+                lambda: self.archive.store(reached, label="complete"),
                 lambda: self._outputs.append(outputs, label="complete"),
             ],
         )

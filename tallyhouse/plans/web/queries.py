@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import clock_time
 from tallyhouse.operators.constraints import audit
 from tallyhouse.operators.parallelism import spread
 from tallyhouse.plans.web import links, metadata
-from tallyhouse.plans.web.archive import archive_pages, open_archive
+from tallyhouse.plans.web.archive import Archive
 from tallyhouse.plans.web.crawl import Crawl, RecordedPages
 from tallyhouse.plans.web.fetches import fetch_log, routes
 from tallyhouse.plans.web.page_tables import NO_LIMITS, RULES, PageTables, load_metadata
@@ -66,8 +66,8 @@ def crawl_from_seed(spark: SparkSession, data_dir: str, site: Site = EXAMPLE_WIK
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the HTML archive, with the names that several urls collide on."""
-    archive = open_archive(spark, scratch_folder(spark, "archive"))
-    archive_pages(read_table(spark, data_dir, "page_fetches"), archive)
+    archive = Archive(spark, scratch_folder(spark, "archive"))
+    archive.store(read_table(spark, data_dir, "page_fetches"))
     return archive.read().drop("fetched_at", "html_content")
 
 

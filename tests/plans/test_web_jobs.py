@@ -6,17 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import enforce
-from tallyhouse.plans.web.archive import archive_pages, open_archive
+from tallyhouse.plans.web.archive import Archive
 from tallyhouse.plans.web.crawl import Crawl, LivePages, RecordedPages
 from tallyhouse.plans.web.fetches import FETCHES, Fetcher, routes
-from tallyhouse.plans.web.metadata import fetched_pages, saved_pages
-from tallyhouse.plans.web.page_tables import RULES, PageTables, load_metadata
+from tallyhouse.plans.web.metadata import fetched_pages
+from tallyhouse.plans.web.page_tables import RULES, PageTables, load_html_folder
 from tallyhouse.plans.web.site import Site
 from tallyhouse.plans.web.validation import open_quarantine, validate_fetches
-from tallyhouse.sources.folders import read_folder
 from tallyhouse.sources.http import WebClient
 from tallyhouse.sources.relational import Database
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, settings
 
 WIKI = "https://w.example/wiki/"
 SITE = Site(WIKI, f"{WIKI}A")
@@ -71,6 +70,15 @@ def test_a_stopped_crawl_resumes_without_visiting_twice(spark, tmp_path):
     assert_rows(crawl.archive.read().select("html_content"), [(attempts[0][2],), (attempts[2][2],)])
 
 
+def test_a_visit_shuffles_the_frontier_but_not_the_links(spark):
+    pages = RecordedPages(fetch_table(spark, ("A", 200, article(links="B")), ("B", 200, article(links="C"))), SITE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        linked = pages.visit(spark.createDataFrame([(f"{WIKI}A",)], "url string")).select("dst")
+        assert_rows(linked, [(f"{WIKI}B",)])
+        assert "Exchange" not in linked._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+    pages.release()
+
+
 def test_a_live_crawl_retries_failures_a_bounded_number_of_times(spark, tmp_path):
     bodies = {"A": article(links="BC"), "B": article(links="A")}
 
@@ -92,16 +100,23 @@ def test_a_live_crawl_retries_failures_a_bounded_number_of_times(spark, tmp_path
 
 
 def test_the_archive_keeps_the_last_write_of_each_name(spark, tmp_path):
-    archive = open_archive(spark, str(tmp_path))
+    archive = Archive(spark, str(tmp_path))
     first = fetch_table(spark, ("a/b", 200, "one"), ("a:b", 200, "twö"), ("a:b", 404, "gone"), ("c", 200, "old"))
     for fetches in (first, fetch_table(spark, ("c", 200, None), first_id=9), first):
-        archive_pages(fetches, archive)
+        archive.store(fetches)
     assert_rows(
         archive.read().drop("url", "fetched_at"),
-        [("w.example_wiki_a_b.html", 2, 4, 2, 2, "twö"), ("w.example_wiki_c.html", 9, 0, 1, 1, None)],
+        [("w.example_wiki_a_b.html", 2, 4, 2, 2, "twö"), ("w.example_wiki_c.html", 9, 0, 2, 1, None)],
     )
 
 
+def test_a_collision_across_loads_is_counted(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    for fetch_id, name in enumerate(["a/b", "a:b"]):
+        archive.store(fetch_table(spark, (name, 200, name), first_id=fetch_id))
+    assert_rows(archive.read().select("html_content", "write_count", "url_count"), [("a:b", 2, 2)])
+
+
 def test_invalid_fetches_are_quarantined_with_their_body(spark, tmp_path):
     bodies = [article(links="AB"), article(links="A"), "<!-- <title> --><body>", "\N{NO-BREAK SPACE}\n"]
     fetches = fetch_table(spark, *(("A", 200, body) for body in bodies), ("A", 203, bodies[0]), ("A", None, None))
@@ -154,16 +169,45 @@ def test_what_is_too_wide_is_quarantined_once(spark, tmp_path):
     assert_rows(tables.read("quarantine").drop("value"), [(WIKI + name, reason) for name, reason in reasons.items()])
 
 
-def test_a_folder_of_pages_is_loaded_into_a_database(spark, tmp_path):
-    # Derby runs inside the Spark process and keeps this database in memory.
+def test_a_page_with_masses_of_unclosed_links_is_quarantined_alone(spark, tmp_path):
+    unclosed = {count: f'<div id="mw-normal-catlinks">{"<a>x" * count}</div>' for count in (3, 200_000)}
+    attempts = [("A", 200, unclosed[3]), ("B", 200, unclosed[200_000]), ("C", 200, article(categories=("c",) * 50_000))]
+    tables = PageTables(spark, str(tmp_path))
+    categories = tables.load(fetched_pages(fetch_table(spark, *attempts))).select("url", "categories")
+    assert_rows(categories, [(f"{WIKI}A", ["xx", "x"]), (f"{WIKI}B", None), (f"{WIKI}C", ["c"] * 50_000)])
+    assert_rows(tables.read("pages").select("url"), [(f"{WIKI}A",), (f"{WIKI}C",)])
+    assert_rows(tables.read("quarantine").drop("value"), [(f"{WIKI}B", "too many unclosed category links")])
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """Derby runs inside the Spark process, without a server, and keeps this database in memory."""
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    database, folder = Database("jdbc:derby:memory:pages;create=true", connections=2), tmp_path / "html"
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=2)
+
+
+def test_the_database_has_keys_and_follows_deletions(spark, tmp_path, database):
+    tables = PageTables(spark, f"{tmp_path}/tables")
+    load(spark, tables, A=("x", "y"))
+    tables.copy_to(database)
+    tables.delete_pages(spark.createDataFrame([(f"{WIKI}A",)], "url string"))
+    load(spark, tables, A=("z",))
+    tables.copy_to(database)
+    assert_rows(database.read(spark, "pages", "page_id", 2).select("page_id", "url"), [(2, f"{WIKI}A")])
+    assert_rows(database.read(spark, "page_categories", "page_id", 2), [(2, 3)])
+    for link, violation in {(2, 3): "duplicate key", (1, 3): "foreign key"}.items():
+        with pytest.raises(Exception, match=violation):
+            database.append(spark.createDataFrame([link], "page_id bigint, category_id bigint"), "page_categories")
+
+
+def test_a_folder_of_pages_is_loaded_into_a_database(spark, tmp_path, database):
+    folder = tmp_path / "html"
     folder.mkdir()
     (folder / "binary.html").write_bytes(b"\xff\xfe<h1>")
     (folder / "notes.txt").write_text(article("ignored"))
     for name in "AB":
         (folder / f"{name}.html").write_text(article(name, "XY", ("shared", name)))
-        load_metadata(saved_pages(read_folder(spark, str(folder))), f"{tmp_path}/tables", database)
+        load_html_folder(spark, str(folder), f"{tmp_path}/tables", database)
 
     size = (folder / "A.html").stat().st_size
     pages = database.read(spark, "pages", "page_id", 2).drop("fetch_id", "last_modified", "processed_at")
