@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.aggregates import rate
+from tallyhouse.functions.aggregates import rate, total_where
 from tallyhouse.functions.numbers import clip, finite, signed_log
-from tallyhouse.operators.profiling import category_counts
+from tallyhouse.operators.groups import join_groups
+from tallyhouse.scratch import materialize
 
-# The commonest values of a category get a weight each, so the model stays small however many values there are.
-MAX_LEVELS = 500
+_FOLDS = 10
+
+# A level starts out with the evidence of this many average rows, so a rare one says little.
+_PRIOR_ROWS = 20
 
 
 def split_name(outcome: Column, unit_id: Column, test_every: int = 5) -> Column:
@@ -26,33 +27,48 @@ def split_name(outcome: Column, unit_id: Column, test_every: int = 5) -> Column:
 
 @dataclass(frozen=True)
 class Encoding:
-    """How columns become inputs: a stand-in for each missing number, and the known levels of each category."""
+    """How columns become inputs: a stand-in for each missing number, and the outcomes at each level of a category.
+
+    ``levels`` is a table, so a category may have any number of values. It has the ``rows`` and ``hits`` of each
+    ``column_name`` and ``level``, null included, as lists over random folds of the training rows.
+    """
 
     means: dict[str, float]
-    levels: dict[str, list[str]]
+    categories: Sequence[str]
+    levels: DataFrame | None
+    base_rate: float
+
+    def apply(self, rows: DataFrame, own_fold: Column | None = None) -> tuple[DataFrame, list[Column]]:
+        """``rows`` with their levels joined, and the inputs as expressions on those.
 
-    def measures(self) -> list[Column]:
-        """Each number as it is, on a log scale, and as a flag for missing."""
-        measures = []
+        A training row must not learn from its own outcome, so the evidence of its ``own_fold`` is left out.
+        """
+        inputs = []
         for name, mean in self.means.items():
             number = finite(F.col(name).cast("double"))
             filled = F.coalesce(number, F.lit(mean))
-            measures += [filled, signed_log(filled), number.isNull().cast("double")]
-        return measures
+            inputs += [filled, signed_log(filled), number.isNull().cast("double")]
+        for position, name in enumerate(self.categories):
+            seen = F.struct("rows", "hits").alias(f"_seen_{position}")
+            known = self.levels.where(F.col("column_name") == name).select(F.col("level").alias("_level"), seen)
+            rows = join_groups(rows.withColumn("_level", F.col(name).cast("string")), known, ["_level"], "left")
+            inputs.append(self._log_odds(F.col(f"_seen_{position}"), own_fold))
+        return rows, inputs
 
-    def level_count(self, name: str) -> int:
-        return len(self.levels[name]) + 2
+    def _log_odds(self, seen: Column, own_fold: Column | None) -> Column:
+        """The smoothed log-odds of the outcome at a level; an unseen level has those of the base rate."""
 
-    def level_index(self, name: str) -> Column:
-        """0 for a rare or unseen value, then one index per known level, and the last for null."""
-        known = F.lit(self.levels[name]).cast("array<string>")
-        position = F.array_position(known, F.col(name).cast("string"))
-        return F.coalesce(position, F.lit(self.level_count(name) - 1)).cast("int")
+        def evidence(per_fold: Column) -> Column:
+            own = 0 if own_fold is None else per_fold[own_fold]
+            return F.coalesce(per_fold[_FOLDS] - own, F.lit(0))
+
+        rows, hits = evidence(seen["rows"]), evidence(seen["hits"])
+        return F.log((hits + _PRIOR_ROWS * self.base_rate) / (rows - hits + _PRIOR_ROWS * (1 - self.base_rate)))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model, which scores rows with a plain column expression."""
+    """A fitted model, with one weight per input of its encoding."""
 
     encoding: Encoding
     intercept: float
@@ -60,51 +76,41 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``probability`` of the outcome. Nulls and unseen categories drop no row."""
-        weights, margin = iter(self.weights), F.lit(self.intercept)
-        for measure in self.encoding.measures():
-            margin += next(weights) * measure
-        for name in self.encoding.levels:
-            per_level = F.lit(list(islice(weights, self.encoding.level_count(name))))
-            margin += per_level[self.encoding.level_index(name)]
-        return rows.withColumn("probability", 1 / (1 + F.exp(-margin)))
+        joined, inputs = self.encoding.apply(rows)
+        margin = sum((weight * value for weight, value in zip(self.weights, inputs)), F.lit(self.intercept))
+        return joined.select(*rows.drop("probability").columns, (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def train(rows: DataFrame, outcome: Column, numbers: Sequence[str], categories: Sequence[str]) -> Classifier:
     """Fit a classifier. All it learns, the encoding included, comes from ``rows``; without any, it says 0.5."""
-    examples = rows.where(outcome.isNotNull())
-    size, *means = examples.agg(F.count("*"), *(F.avg(finite(F.col(name))) for name in numbers)).first()
+    fold = F.pmod(F.xxhash64(*rows.columns), F.lit(_FOLDS)).cast("int")
+    examples = rows.where(outcome.isNotNull()).withColumns({"_label": outcome.cast("int"), "_fold": fold})
+    figures = F.count("*"), F.sum("_label"), *(F.avg(finite(F.col(name))) for name in numbers)
+    size, hits, *means = examples.agg(*figures).first()
     if not size:
-        return Classifier(Encoding({}, {}), 0.0, [])
-    encoding = Encoding(
-        {name: float(mean or 0) for name, mean in zip(numbers, means)}, _common_levels(examples, categories)
-    )
-
-    measures = {f"measure_{position}": measure for position, measure in enumerate(encoding.measures())}
-    # Stating the number of levels spares the encoder a pass over the rows.
-    indexes = [
-        encoding.level_index(name).alias(
-            name, metadata={"ml_attr": {"type": "nominal", "num_vals": encoding.level_count(name)}}
-        )
-        for name in categories
-    ]
-    one_hot = [f"{name}_one_hot" for name in categories]
-    inputs = examples.withColumns(measures).select(outcome.cast("double").alias("_label"), *measures, *indexes)
-    stages = [
-        OneHotEncoder(inputCols=list(categories), outputCols=one_hot, dropLast=False),
-        VectorAssembler(inputCols=[*measures, *one_hot], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=1e-3, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(inputs).stages[-1]
+        return Classifier(Encoding({}, [], None, 0.5), 0.0, [])
+    means = {name: float(mean or 0) for name, mean in zip(numbers, means)}
+    encoding = Encoding(means, categories, _count_levels(examples, categories), (hits + 1) / (size + 2))
+
+    joined, inputs = encoding.apply(examples, F.col("_fold"))
+    names = [f"input_{position}" for position in range(len(inputs))]
+    table = materialize(joined.select("_label", *inputs).toDF("label", *names))
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(table)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(features)
     return Classifier(encoding, model.intercept, model.coefficients.toArray().tolist())
 
 
-def _common_levels(examples: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
+def _count_levels(examples: DataFrame, categories: Sequence[str]) -> DataFrame | None:
+    """The table of levels. Each of its lists has a count per fold and then their total."""
     if not categories:
-        return {}
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "category")
-    ranked = category_counts(examples, categories).dropna().withColumn("rank", F.row_number().over(by_frequency))
-    common = sorted(ranked.where(F.col("rank") <= MAX_LEVELS).collect(), key=lambda row: row["rank"])
-    return {name: [row.category for row in common if row.column_name == name] for name in categories}
+        return None
+
+    def per_fold(amount: Column) -> Column:
+        return F.array(*(total_where(F.col("_fold") == fold, amount) for fold in range(_FOLDS)), F.sum(amount))
+
+    texts = examples.select("_label", "_fold", *(F.col(name).cast("string") for name in categories))
+    levels = texts.unpivot(["_label", "_fold"], list(categories), "column_name", "level").groupBy("column_name", "level")
+    return materialize(levels.agg(per_fold(F.lit(1)).alias("rows"), per_fold(F.col("_label")).alias("hits")))
 
 
 @dataclass(frozen=True)

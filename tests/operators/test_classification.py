@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.classification import MAX_LEVELS, evaluate, train
+from tallyhouse.operators.classification import evaluate, train
 
 
 def outcome():
@@ -30,7 +30,19 @@ def test_odd_rows_get_a_probability(spark, examples):
 
 
 def test_the_model_does_not_grow_with_the_values_of_a_category(examples):
-    assert len(train(examples, outcome(), [], ["serial"]).weights) == MAX_LEVELS + 2
+    assert len(train(examples, outcome(), [], ["serial"]).weights) == 1
+
+
+def test_a_signal_in_the_rarest_of_many_levels_is_learned(spark):
+    common = spark.range(600 * 30).selectExpr("id", "id % 600 AS level", "false AS hit")
+    rare = spark.range(600 * 20).selectExpr("id", "600 + id % 600 AS level", "id % 2 = 0 AS hit")
+    classifier = train(common.union(rare), F.col("hit"), [], ["level"])
+    assert evaluate(classifier.predict(rare), F.col("hit")).accuracy == 1
+
+
+def test_a_level_per_row_is_not_learned_by_heart(examples):
+    classifier = train(examples.where("serial < 600"), outcome(), ["size"], ["colour", "serial"])
+    assert evaluate(classifier.predict(examples.where("serial >= 600")), outcome()).accuracy > 0.95
 
 
 @pytest.mark.parametrize(("answer", "probability"), [(True, 1.0), (False, 0.0), (None, 0.5)])
