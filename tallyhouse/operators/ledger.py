@@ -8,8 +8,10 @@ balances; the guesses are corrected until each slice opens with exactly what the
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate, count
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
@@ -24,6 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUSY_ACCOUNT_ROWS = 50_000
 
+# After so many passes over all doubtful slices, guessing stops and each is read when its opening is certain.
+GUESSING_PASSES = 3
+
+# Below this many accounts, stepping through them together costs more than it saves.
+_MIN_ACCOUNTS_IN_STEP = 16
+
 _ENTRIES = "account_id bigint, is_deposit boolean, amount bigint, seq bigint, accepted boolean, balance bigint"
 _SLICE_ENDS = (
     "number int, opened_with bigint, first_account bigint, last_account bigint, "
@@ -67,19 +75,21 @@ def _replay_in_slices(transactions: DataFrame, order: Order) -> DataFrame:
     # because a balance either stays clear of zero or, once near it, soon forgets where it started.
     ends: dict[int, Row] = {}
     openings: dict[int, _Position] = {}
-    unsettled = slices
-    while True:
-        tried = unsettled.mapInArrow(partial(_slice_end, openings=openings), _SLICE_ENDS)
-        ends.update((end.number, end) for end in tried.collect())
+    due = list(range(slices.rdd.getNumPartitions()))
+    for passes in count(1):
+        tried = slices.mapInArrow(partial(_slice_end, openings=openings), _SLICE_ENDS)
+        # A slice is a partition of the checkpoint, so a job on some partitions reads nothing else.
+        ends.update((end.number, end) for end in slices.sparkSession.sparkContext.runJob(tried.rdd, list, due))
         openings = _chain([ends[number] for number in sorted(ends)])
-        wrong = [
+        due = [
             number
             for number, opening in openings.items()
             if opening.account == ends[number].last_account and opening.balance != ends[number].opened_with
         ]
-        if not wrong:
+        if not due:
             return slices.mapInArrow(partial(_entries, openings=openings), _ENTRIES)
-        unsettled = slices.where(F.col(SLICE).isin(wrong))
+        if passes >= GUESSING_PASSES:
+            due = list({openings[number].account: number for number in reversed(due)}.values())
 
 
 def _chain(ends: Sequence[Row]) -> dict[int, _Position]:
@@ -122,19 +132,45 @@ def _slice_end(batches: Iterable[pa.RecordBatch], openings: Mapping[int, _Positi
 
 
 def _apply(batch: pa.RecordBatch, position: _Position) -> tuple[pa.RecordBatch, _Position]:
-    account, seq, balance = position
-    seqs, verdicts, balances = [], [], []
     rows = batch.select(["account_id", "is_deposit", "amount"])
-    for owner, is_deposit, amount in zip(*(column.to_numpy(False).tolist() for column in rows.columns)):
-        if owner != account:
-            account, seq, balance = owner, 0, 0
-        seq += 1
-        accepted = is_deposit or amount <= balance
-        if accepted:
-            balance += amount if is_deposit else -amount
-        seqs.append(seq)
-        verdicts.append(accepted)
-        balances.append(balance)
-    added = [pa.array(seqs, pa.int64()), pa.array(verdicts, pa.bool_()), pa.array(balances, pa.int64())]
-    entries = pa.record_batch([*rows.columns, *added], [*rows.column_names, "seq", "accepted", "balance"])
-    return entries, _Position(account, seq, balance)
+    account, is_deposit, amount = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
+    starts = np.flatnonzero(np.append(True, account[1:] != account[:-1]))
+    lengths = np.diff(starts, append=len(account))
+    seqs_before, openings = np.zeros((2, len(starts)), np.int64)
+    if account[0] == position.account:
+        seqs_before[0], openings[0] = position.seq, position.balance
+
+    change = np.where(is_deposit, amount, -amount)
+    balance = _balances(change, starts, lengths, openings)
+    before = np.roll(balance, 1)
+    before[starts] = openings
+    if (is_deposit & (before + change < 0)).any():
+        raise OverflowError("A balance does not fit into 64 bits")
+    seq = np.arange(1, len(account) + 1) + np.repeat(seqs_before - starts, lengths)
+    added = {"seq": seq, "accepted": balance == before + change, "balance": balance}
+    entries = pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+    return entries, _Position(int(account[-1]), int(seq[-1]), int(balance[-1]))
+
+
+def _balances(change: np.ndarray, starts: np.ndarray, lengths: np.ndarray, openings: np.ndarray) -> np.ndarray:
+    """The balance after each row. Up to an account's first overdraft, that is a running sum.
+
+    From there on, the overdrawn accounts take their next row all at once, until only a few long ones are left.
+    """
+    sums = np.cumsum(change)
+    balance = sums + np.repeat(openings - (sums - change)[starts], lengths)
+    row = np.minimum.reduceat(np.where(balance < 0, np.arange(len(change)), len(change)), starts)
+    row, end = row[row < len(change)], (starts + lengths)[row < len(change)]
+    current = balance[row] - change[row]
+    while len(row) >= _MIN_ACCOUNTS_IN_STEP:
+        attempt = current + change[row]
+        balance[row] = current = np.where(attempt < 0, current, attempt)
+        goes_on = row + 1 < end
+        row, end, current = row[goes_on] + 1, end[goes_on], current[goes_on]
+    for first, last, opening in zip(row, end, current.tolist()):
+        balance[first:last] = list(accumulate(change[first:last].tolist(), _unless_overdrawn, initial=opening))[1:]
+    return balance
+
+
+def _unless_overdrawn(balance: int, change: int) -> int:
+    return balance + change if balance + change >= 0 else balance

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tallyhouse.operators.ledger import replay
+from tallyhouse.operators.ledger import GUESSING_PASSES, replay
 from tests.support import plain_ledger
 from tests.support.compare import MANY_PARTITIONS, assert_rows, settings
 
@@ -46,6 +46,33 @@ def test_busy_accounts_are_replayed_exactly_in_slices(spark, deposit_share, larg
         assert max(result.rdd.glom().map(len).collect()) < len(transactions) / 4
 
 
+def test_many_overdrawn_accounts_are_replayed_exactly(spark):
+    chance = random.Random(5)
+    transactions = [(int(chance.paretovariate(0.3)) % 300, chance.random() < 0.4, chance.randrange(9)) for _ in range(9000)]
+    assert_rows(replay(as_table(spark, transactions), ["step"]), plain_ledger.entries(transactions))
+
+
+def test_an_account_that_never_forgets_its_opening_is_reread_a_bounded_number_of_times(spark, monkeypatch):
+    chance, slices, read = random.Random(3), 24, []
+    transactions = [(1, chance.random() < 0.4, chance.randrange(10**12)) for _ in range(2400)]
+    run_job = spark.sparkContext.runJob
+
+    def run_and_note(rdd, function, partitions):
+        read.extend(partitions)
+        return run_job(rdd, function, partitions)
+
+    monkeypatch.setattr(spark.sparkContext, "runJob", run_and_note)
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.shuffle.partitions": str(slices)}):
+        result = replay(as_table(spark, transactions), ["step"], busy_account_rows=100)
+        assert_rows(result, plain_ledger.entries(transactions))
+    assert 2 * slices < len(read) <= (GUESSING_PASSES + 1) * slices
+
+
+def test_a_balance_beyond_64_bits_is_an_error(spark):
+    with pytest.raises(Exception, match="OverflowError"):
+        replay(as_table(spark, [(1, True, 2**62)] * 2), ["step"]).collect()
+
+
 def test_a_mass_of_equal_transactions_is_cut_into_slices(spark):
     rows = [(1, True, 700, 0)] + [(1, False, 1, 1)] * 2000
     table = spark.createDataFrame(rows, "account_id int, is_deposit boolean, amount bigint, step int").repartition(8)
