@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ def character_counts(documents: DataFrame, column: str) -> DataFrame:
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_CODE_POINTS, np.int64)
         for batch in batches:
-            text = "".join(batch.column(0).to_pylist())
+            together = pa.ListArray.from_arrays([0, len(batch)], batch.column(0))
+            text = pc.binary_join(together, pa.scalar("", together.type.value_type))[0].as_py()
             in_batch = np.bincount(np.frombuffer(text.encode("utf-32-le"), "<u4"))
             counts[: len(in_batch)] += in_batch
         seen = np.flatnonzero(counts)

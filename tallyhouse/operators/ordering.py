@@ -4,11 +4,14 @@ A window over a whole table, or over a hot group, runs in one task. Here the row
 of similar size, each slice is summed on its own, and only one total per slice is carried over to the next.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.aggregates import total
 from tallyhouse.scratch import checkpoint
@@ -49,27 +52,41 @@ def running_totals(
     """Add, for each named amount, its sum over the rows of the group up to and including this one.
 
     A null amount adds 0, and the amount ``lit(1)`` gives a row number. Rows that tie in ``order`` follow each
-    other in any order.
+    other in any order. Without groups, the rows are shuffled only once.
     """
-    return totals_over_slices(checkpoint(ordered_slices(rows, [*by, *order])), order, amounts, by).drop(SLICE)
+    if by:
+        return totals_over_slices(checkpoint(ordered_slices(rows, [*by, *order])), order, amounts, by).drop(SLICE)
+    sliced = checkpoint(ordered_slices(rows, order).sortWithinPartitions(*order))
+    sums = {name: total(amount) for name, amount in amounts.items()}
+    carried, types = _carried_over(sliced, sums), sliced.agg(*sums.values()).schema
+    totals = {name: carried[name] + _sum_so_far(amounts[name], field.dataType) for name, field in zip(sums, types)}
+    return sliced.withColumns(totals).drop(SLICE)
 
 
-def totals_over_slices(
-    sliced: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`running_totals` for rows that are already cut into slices, which follow the column ``SLICE``."""
-    sums = {name: total(amount) for name, amount in amounts.items()}
-    pieces = sliced.withColumn("_piece", F.struct(*by, SLICE) if by else F.col(SLICE))
-    if by:
-        # The join and the window both go by piece, so they share one shuffle.
-        pieces = pieces.join(_carried_over_per_group(sliced, by, sums), "_piece")
-        carried = {name: F.col("_before")[name] for name in amounts}
-    else:
-        carried = _carried_over(sliced, sums)
+def _sum_so_far(amount: Column, sum_type: DataType) -> Column:
+    """The running sum within each partition. A window would shuffle the rows again to be sure of their partition."""
+
+    def accumulate_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
+        for batch in batches:
+            sums = before + np.cumsum(batch.to_numpy(zero_copy_only=False))
+            before = sums[-1]
+            yield pa.array(sums, batch.type)
+
+    # Being nondeterministic keeps later filters from being moved in front of it.
+    running = F.arrow_udf(accumulate_batches, sum_type).asNondeterministic()
+    return running(F.coalesce(amount, F.lit(0)).cast(sum_type))
 
+
+def totals_over_slices(sliced: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """:func:`running_totals` for groups that are already cut into slices, which follow the column ``SLICE``."""
+    sums = {name: total(amount) for name, amount in amounts.items()}
+    # The join and the window both go by piece, so they share one shuffle.
+    pieces = sliced.withColumn("_piece", F.struct(*by, SLICE)).join(_carried_over_per_group(sliced, by, sums), "_piece")
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: carried[name] + F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in amounts.items()
+        name: F.col("_before")[name] + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
+        for name, amount in amounts.items()
     }
     return pieces.withColumns(totals).drop("_piece", "_before")
 

@@ -20,9 +20,10 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in ("songs", "song_streams", "listeners")}
 
 
-def _music(spark: SparkSession, data_dir: str) -> cleaning.Music:
+def _music(spark: SparkSession, data_dir: str, *more_song_columns: str) -> cleaning.Music:
+    """The cleaned tables. Each numeric column of the songs costs a median, so further ones have to be asked for."""
     plays, songs, listeners = read_tables(spark, data_dir, "song_streams", "songs", "listeners")
-    songs = songs.select("track_id", "artists", "track_name", "track_genre", "popularity", "duration_ms")
+    songs = songs.select("track_id", "artists", "track_name", "track_genre", "duration_ms", *more_song_columns)
     return cleaning.Music(plays, cleaning.clean_songs(songs), cleaning.clean_listeners(listeners))
 
 
@@ -58,7 +59,7 @@ def listeners_cleaned(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def plays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with its cleaned song and listener, and how much of the track was heard."""
-    return cleaning.enrich_plays(_music(spark, data_dir))
+    return cleaning.enrich_plays(_music(spark, data_dir, "popularity"))
 
 
 def track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def top_engaging_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, tracks, listeners, popularity and completion per genre."""
-    return statistics.genre_stats(statistics.weighted_plays(_music(spark, data_dir)))
+    return statistics.genre_stats(statistics.weighted_plays(_music(spark, data_dir, "popularity")))
 
 
 def listener_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, track_genr
 
 TRACK_STATS = f"""{_WITH_PLAYS}
 SELECT track_id, min(track_name) AS track_name, min(artists) AS artists, min(track_genre) AS genre,
-       count(*) AS stream_count, count(DISTINCT user_id) AS unique_listeners,
+       count(*) AS stream_count, count(DISTINCT user_id) + bool_or(user_id IS NULL)::INT AS unique_listeners,
        avg(listen_percentage) AS avg_listen_percentage, avg(complete_listen::INT) AS complete_listen_rate,
        count(DISTINCT user_country) AS countries_reached,
        avg_listen_percentage * complete_listen_rate * ln(1 + stream_count) AS engagement_score

@@ -14,10 +14,10 @@ from tallyhouse.plans.music.cleaning import AGE_GROUPS, Music, with_listen_measu
 
 
 def plays_with_songs(music: Music) -> DataFrame:
-    """Plays with genre, popularity and the listen measures, weighted by the listings of their track only."""
-    listings = music.songs.groupBy("track_id", "track_genre", "duration_ms").agg(
-        F.count("*").alias("weight"), F.avg("popularity").alias("popularity")
-    )
+    """Plays with genre, the listen measures and any popularity, weighted by the listings of their track only."""
+    popularity = [F.avg("popularity").alias("popularity")] if "popularity" in music.songs.columns else []
+    versions = music.songs.groupBy("track_id", "track_genre", "duration_ms")
+    listings = versions.agg(F.count("*").alias("weight"), *popularity)
     return with_listen_measures(join_lookup(music.plays, listings, "track_id", "left").fillna(1, ["weight"]))
 
 
@@ -48,28 +48,54 @@ def listen_sums() -> list[Column]:
     ]
 
 
+def _track_figures() -> list[Column]:
+    """Over rows of :func:`listen_sums`: the listen figures, the plays, and the engagement score that they give."""
+    heard, completed = F.try_divide(F.sum("heard"), F.sum("measured")), F.sum("completed") / F.sum("plays")
+    return [
+        F.sum("streams").alias("stream_count"),
+        heard.alias("avg_listen_percentage"),
+        completed.alias("complete_listen_rate"),
+        (heard * completed * F.log1p(F.sum("streams"))).alias("engagement_score"),
+    ]
+
+
 def track_stats(weighted: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays, reach, completion and an engagement score for every played track, listed or not."""
-    played = (
+    """Plays, reach, completion and an engagement score for every played track, listed or not.
+
+    All plays of a track that have no user count as one listener.
+    """
+    cells = (
         weighted.where(F.col("track_id").isNotNull())
-        .groupBy("track_id")
-        .agg(
-            F.sum("weight").alias("stream_count"),
-            F.count_distinct("user_id").alias("unique_listeners"),
-            *_listen_figures(),
-            F.count_distinct("user_country").alias("countries_reached"),
-        )
+        .withColumn("track", F.col("track_id"))
+        .groupingSets([["track", "user_id"], ["track", "user_country"]], "track", "user_id", "user_country")
+        .agg((F.grouping("user_id") == 0).alias("per_user"), *listen_sums())
+        .withColumn("streams", F.when(F.col("per_user"), F.col("streams")))
+    )
+    played = cells.groupBy(F.col("track").alias("track_id")).agg(
+        F.count_if("per_user").alias("unique_listeners"),
+        F.count("user_country").alias("countries_reached"),
+        *_track_figures(),
     )
     names = songs.groupBy("track_id").agg(
         F.min("track_name").alias("track_name"), F.min("artists").alias("artists"), F.min("track_genre").alias("genre")
     )
-    engagement = F.col("avg_listen_percentage") * F.col("complete_listen_rate") * F.log1p("stream_count")
-    return names.join(played, "track_id", "right").withColumn("engagement_score", engagement)
+    return names.join(played, "track_id", "right").select(
+        *names.columns,
+        *("stream_count", "unique_listeners", "avg_listen_percentage", "complete_listen_rate"),
+        *("countries_reached", "engagement_score"),
+    )
 
 
 def top_tracks(weighted: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
-    """The tracks with the highest engagement score, numbered by ``place``."""
-    return top_rows(track_stats(weighted, songs), [F.desc("engagement_score"), "track_id"], count, "place")
+    """The tracks with the highest engagement score, numbered by ``place``.
+
+    The score needs only sums, so listeners and countries are counted for the winners alone.
+    """
+    order = [F.desc("engagement_score"), "track_id"]
+    sums = weighted.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(*listen_sums())
+    winners = [row.track_id for row in sums.groupBy("track_id").agg(*_track_figures()).orderBy(*order).take(count)]
+    is_winner = F.col("track_id").isin(winners)
+    return top_rows(track_stats(weighted.where(is_winner), songs.where(is_winner)), order, count, "place")
 
 
 def genre_stats(weighted: DataFrame) -> DataFrame:

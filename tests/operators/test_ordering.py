@@ -31,6 +31,7 @@ def test_running_totals_with_nulls_copies_and_decimals(spark):
     totals = accumulate(amount or 0 for amount in amounts)
     expected = [(step, amounts[step], total, Decimal(step + 1) / 10) for step, total in enumerate(totals)]
     assert_rows(running_totals(rows, ["step"], sums), expected)
+    assert_rows(running_totals(rows, ["step"], sums).where("step % 2 = 1"), expected[1::2])
 
 
 def test_running_totals_restart_in_every_group(spark):

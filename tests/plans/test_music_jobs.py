@@ -36,6 +36,17 @@ def test_listings_multiply_and_no_play_is_lost(music):
     assert_rows(measures, [(85.0, False, 4), (100.0, True, 4), (None, False, 2)])
 
 
+def test_country_figures_by_hand(music):
+    # Two plays, each paired with two listings of the song and two of the listener; one of the two is complete.
+    assert_rows(statistics.country_stats(statistics.weighted_plays(music)), [("XA", 1, 8, 8.0, 92.5, "jazz")])
+
+
+def test_plays_without_a_user_count_as_one_listener(spark, music):
+    plays = spark.createDataFrame([(user, "t", None, 90_000) for user in (1, None, None)], schemas.PLAYS)
+    stats = statistics.track_stats(statistics.weighted_plays(music._replace(plays=plays)), music.songs)
+    assert_rows(stats.drop("engagement_score"), [("t", "Tune", "Ana", "jazz", 8, 2, 90.0, 1.0, 1)])
+
+
 def test_findings_are_worded_and_ties_go_to_the_smallest(music):
     assert {row.category: row.insight for row in insights(music).collect()} == {
         "Top Performing Tracks": (
@@ -98,12 +109,23 @@ def test_the_daily_chain_can_be_run_again(spark, tmp_path):
     ]
     for _ in range(2):
         assert_rows(kpi.publish_and_store_kpi(spark, plays, songs, f"{tmp_path}/out", f"{tmp_path}/store"), expected)
-    assert Path(kpi.publish_kpi(spark, plays, songs, f"{tmp_path}/out", multiline=False)).read_text() == (
+    assert Path(kpi.publish_kpi(spark, plays, songs, f"{tmp_path}/out")).read_text() == (
         "track_genre,listen_date,avg_duration_ms,stream_count,avg_duration_minutes\n"
         ',,1.0,1,0.0\n"",,,1,\npop,2024-02-02,60300.0,2,1.01\n'
     )
 
 
+def test_a_shorter_file_leaves_no_stale_rows_in_the_store(spark, tmp_path):
+    (tmp_path / "songs.csv").write_text("track_id,duration_ms,track_genre\na,60000,pop\n")
+    ItemStore(spark, f"{tmp_path}/store").put(spark.createDataFrame([("other", 7)], "id string, stream_count int"), "id")
+    paths = [f"{tmp_path}/{name}" for name in ("plays.csv", "songs.csv", "out", "store")]
+    for days in ([1, 2, 2], [2]):
+        plays = "".join(f"a,2024-02-0{day} 00:00:00\n" for day in days)
+        (tmp_path / "plays.csv").write_text(f"track_id,listen_time\n{plays}")
+        stored = kpi.publish_and_store_kpi(spark, *paths).select("id", "listen_date", "stream_count")
+    assert_rows(stored, [("genre_kpi_0", date(2024, 2, 2), 1), ("other", None, 7)])
+
+
 def test_the_chain_fails_without_a_published_file(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("no data")
     with pytest.raises(FileNotFoundError):

@@ -70,6 +70,10 @@ def test_the_large_table_is_not_shuffled_by_key(spark, sample_dir, query):
     assert not re.search("hashpartitioning|rangepartitioning", final_plan(query(spark, sample_dir)))
 
 
+def test_a_running_total_needs_no_shuffle_after_its_sort(spark, sample_dir):
+    assert "Exchange" not in final_plan(music.listening_running_total(spark, sample_dir))
+
+
 def test_markup_is_read_in_the_jvm_and_only_as_far_as_needed(spark, sample_dir):
     plan = final_plan(web.page_category_links(spark, sample_dir))
     assert "catlinks" in plan
