@@ -10,43 +10,45 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.aircraft.backlog import backlog_by_month, backlog_by_year, monthly_backlog, read_order_book
+from tallyhouse.plans.campaign.features import open_feature_tables, prepare_features
 from tallyhouse.plans.education.loading import load_datasets, load_summary
 from tallyhouse.plans.landing.bulk_copy import copy_plays
 from tallyhouse.plans.landing.delivery import Delivery
+from tallyhouse.plans.landing.publishing import send_table
 from tallyhouse.plans.landing.store import ItemStore, load_files, load_newest_file
 from tallyhouse.plans.music.export import export_analytics
 from tallyhouse.plans.music.kpi import publish_and_store_kpi, publish_kpi
 from tallyhouse.plans.search.song_index import load_songs
 from tallyhouse.plans.web.crawl import Crawl, LivePages, RecordedPages
 from tallyhouse.plans.web.fetches import REQUESTS_PER_MINUTE, Fetcher
-from tallyhouse.plans.web.metadata import fetched_pages, saved_pages
-from tallyhouse.plans.web.page_tables import PageTables, load_metadata
+from tallyhouse.plans.web.metadata import fetched_pages
+from tallyhouse.plans.web.page_tables import PageTables, load_html_folder, load_metadata
 from tallyhouse.plans.web.site import Site
 from tallyhouse.session import build_session
+from tallyhouse.sources.batches import BATCH_SIZE, ItemLog
 from tallyhouse.sources.exports import CsvExport
-from tallyhouse.sources.folders import read_folder, stream_folder
 from tallyhouse.sources.http import WebClient
 from tallyhouse.sources.relational import Database
-from tallyhouse.streaming.ingest import ingest_files, ingest_pages
+from tallyhouse.streaming.ingest import FolderWatch
 
 
 def _genre_kpi(spark: SparkSession, args: Namespace) -> None:
     """Publish plays and mean track length per genre and day, and optionally load them into a keyed store."""
     if args.store:
-        publish_and_store_kpi(spark, args.plays, args.songs, args.output, args.store, args.multiline)
+        publish_and_store_kpi(spark, args.plays, args.songs, args.output, args.store)
     else:
-        publish_kpi(spark, args.plays, args.songs, args.output, args.multiline)
+        publish_kpi(spark, args.plays, args.songs, args.output)
 
 
 def _music_analytics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile, clean and summarise songs, plays and listeners into six CSV outputs."""
     as_of = args.as_of or datetime.now(UTC).replace(tzinfo=None)
-    return export_analytics(spark, args.songs, args.plays, args.listeners, args.output, as_of, args.multiline).summary()
+    return export_analytics(spark, args.songs, args.plays, args.listeners, args.output, as_of).summary()
 
 
 def _index_songs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the song catalogue to a JSON document store."""
-    return load_songs(spark, args.songs, args.store, args.multiline)
+    return load_songs(spark, args.songs, args.store)
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -59,10 +61,25 @@ def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.unreadable_files.read()
 
 
+def _watch(watch: FolderWatch, every: str | None) -> None:
+    if every:
+        watch.start(every).awaitTermination()
+    else:
+        watch.poll()
+
+
 def _watch_files(spark: SparkSession, args: Namespace) -> None:
     """Load the files that have arrived in a drop folder since the last run into a keyed store."""
-    files, store = stream_folder(spark, args.folder), ItemStore(spark, args.store)
-    ingest_files(files, store, f"{args.store}/checkpoint", args.every).awaitTermination()
+    store = ItemStore(spark, args.store)
+    _watch(FolderWatch.for_data_files(spark, args.folder, store, f"{args.store}/watch"), args.every)
+
+
+def _send_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Send the rows of a Parquet table to a keyed store in batches, as numbered items of text."""
+    store = ItemLog(spark, args.store)
+    with store.writing() as connect:
+        send_table(spark.read.parquet(args.table), args.name, connect, args.batch_size)
+    return store.read().groupBy().count()
 
 
 def _copy_plays(spark: SparkSession, args: Namespace) -> None:
@@ -83,30 +100,37 @@ def _crawl(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _page_metadata(spark: SparkSession, args: Namespace) -> None:
     """Load new pages into the page and category tables, and optionally into a relational database."""
-    if args.fetches:
-        pages = fetched_pages(spark.read.parquet(args.fetches))
-    else:
-        pages = saved_pages(read_folder(spark, args.html_folder))
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line)
-    load_metadata(pages, args.target, Database(args.jdbc_url, properties) if args.jdbc_url else None)
+    database = Database(args.jdbc_url, properties) if args.jdbc_url else None
+    if args.fetches:
+        load_metadata(fetched_pages(spark.read.parquet(args.fetches)), args.target, database)
+    else:
+        load_html_folder(spark, args.html_folder, args.target, database)
 
 
 def _watch_pages(spark: SparkSession, args: Namespace) -> None:
     """Load the HTML files that have arrived in a folder since the last run into the page and category tables."""
-    pages = saved_pages(stream_folder(spark, args.html_folder))
-    ingest_pages(pages, PageTables(spark, args.target), f"{args.target}/checkpoint", args.every).awaitTermination()
+    tables = PageTables(spark, args.target)
+    _watch(FolderWatch.for_pages(spark, args.html_folder, tables, f"{args.target}/watch"), args.every)
+
+
+def _campaign_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the campaign as a table of numbers with its codebook, and report what was filled in."""
+    tables = open_feature_tables(spark, args.output)
+    prepare_features(spark.read.parquet(args.contacts), tables)
+    return tables.read("fills")
 
 
 def _education(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the education CSV files as views, then summarise them or run a SQL statement on them."""
-    datasets = load_datasets(spark, args.folder, args.multiline)
+    datasets = load_datasets(spark, args.folder)
     return spark.sql(args.sql) if args.sql else load_summary(spark, datasets)
 
 
 def _backlog(spark: SparkSession, args: Namespace) -> None:
     """Export the monthly aircraft backlog of an order book as a series and as two grids."""
-    book = read_order_book(spark, args.orders, args.multiline)
+    book = read_order_book(spark, args.orders)
     layouts = {"monthly": monthly_backlog, "by_year": backlog_by_year, "by_month": backlog_by_month}
     CsvExport(spark, args.output).write({name: layout(book) for name, layout in layouts.items()})
 
@@ -133,9 +157,6 @@ def build_parser() -> ArgumentParser:
             job.add_argument(option, required=True, nargs="+", metavar="CSV")
         for option in required:
             job.add_argument(option, required=True)
-        if csv_inputs:
-            note = "no field holds a line break, so large files can be split over many tasks"
-            job.add_argument("--single-line", dest="multiline", action="store_false", help=note)
         return job
 
     job = add_job(_genre_kpi, "--output", csv_inputs=["--plays", "--songs"])
@@ -150,6 +171,9 @@ def build_parser() -> ArgumentParser:
     choice.add_argument("--file", help="path of one file, relative to the folder")
     choice.add_argument("--newest", action="store_true")
 
+    job = add_job(_send_table, "--table", "--name", "--store")
+    job.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+
     job = add_job(_copy_plays, "--folder", "--table")
     job.add_argument("--location", help="folder for the files of new tables; default the warehouse")
     job.add_argument("--recreate", action="store_true", help="drop the table first")
@@ -168,9 +192,10 @@ def build_parser() -> ArgumentParser:
     for job in (add_job(_watch_files, "--folder", "--store"), add_job(_watch_pages, "--html-folder", "--target")):
         job.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
+    add_job(_campaign_features, "--contacts", "--output")
+
     job = add_job(_education, "--folder")
     job.add_argument("--sql")
-    job.set_defaults(multiline=True)
 
     add_job(_backlog, "--output", csv_inputs=["--orders"])
 

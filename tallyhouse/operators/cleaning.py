@@ -25,6 +25,12 @@ def numbers_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbers.unpivot([], list(columns), "column_name", "value")
 
 
+def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each of the columns that has any value."""
+    values = tally(numbers_by_column(df, columns), nan_to_null(F.col("value")), ["column_name"])
+    return dict(quantiles(values, {"median": 0.5}, ["column_name"]).collect())
+
+
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace null and NaN by the exact median of the column, by default in every numeric one.
 
@@ -33,10 +39,9 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = columns_of_type(df, NumericType) if columns is None else columns
     if not columns:
         return df
-    values = tally(numbers_by_column(df, columns), nan_to_null(F.col("value")), ["column_name"])
-    medians = dict(quantiles(values, {"median": 0.5}, ["column_name"]).collect())
+    fills = medians(df, columns)
     return df.withColumns(
-        {name: F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(medians.get(name))) for name in columns}
+        {name: F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(fills.get(name))) for name in columns}
     )
 
 

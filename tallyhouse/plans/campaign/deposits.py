@@ -1,16 +1,18 @@
 """Which clients make a deposit."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.aggregates import rate
+from tallyhouse.functions.aggregates import rate, total
 from tallyhouse.functions.numbers import Bands
 from tallyhouse.operators.association import mutual_information
 from tallyhouse.operators.classification import Quality, evaluate, split_name, train
 from tallyhouse.operators.ordering import running_totals, top_rows
-from tallyhouse.operators.quantiles import describe, quantiles, tally
+from tallyhouse.operators.quantiles import describe, order_statistics, quantiles, tally
+from tallyhouse.session import run_together
 
 NUMBERS = ("balance", "age", "duration", "campaign")
 CATEGORIES = ("job", "marital", "education", "housing", "loan", "prior_outcome")
@@ -80,6 +82,45 @@ def cumulative_rates(contacts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return curves.withColumn("cumulative_rate", F.col("deposits") / F.col("contacts"))
 
 
+def cumulative_grid(contacts: DataFrame, first: str, second: str, steps: int = 100) -> DataFrame:
+    """The deposit rate of the decided clients at or below each pair of thresholds of two columns.
+
+    The thresholds are the distinct values at ``steps`` exact percentiles. Each client is counted in one cell, and
+    the cells, at most ``steps`` squared, are then summed along each axis in turn.
+    """
+    used = contacts.where(deposited().isNotNull()).dropna(subset=[first, second])
+    axes = {f"{name}_threshold": name for name in (first, second)}
+    thresholds = run_together(used.sparkSession, [partial(_percentiles, used, name, steps) for name in axes.values()])
+
+    grid = used.sparkSession.range(0, 1, 1, 1)
+    for (axis, name), values in zip(axes.items(), thresholds):
+        kind = used.schema[name].dataType
+        grid = grid.withColumn(axis, F.explode(F.lit(values))).withColumn(axis, F.col(axis).cast(kind))
+        used = used.withColumn(axis, _next_threshold(F.col(name), values).cast(kind))
+    answers = used.select(*axes, deposited().alias("answer")).unionByName(grid.drop("id"), allowMissingColumns=True)
+    cells = answers.groupBy(*axes).agg(F.count("answer").alias("contacts"), F.count_if("answer").alias("deposits"))
+    for fixed, rising in (axes, reversed(axes)):
+        along = Window.partitionBy(fixed).orderBy(rising)
+        cells = cells.withColumns({name: F.sum(name).over(along) for name in ("contacts", "deposits")})
+    return cells.withColumn("cumulative_rate", F.try_divide("deposits", "contacts"))
+
+
+def _percentiles(rows: DataFrame, column: str, steps: int) -> list:
+    """The distinct values at the 1-based positions k * n / steps, rounded up, for k from 1 to ``steps``."""
+    values = tally(rows, column)
+    size = values.agg(total("count")).first()[0]
+    positions = [(step * size - 1) // steps for step in range(1, steps + 1)]
+    return sorted({row.value for row in order_statistics(values, positions).collect()})
+
+
+def _next_threshold(value: Column, thresholds: Sequence) -> Column:
+    """The smallest of the sorted thresholds that is not below ``value``, by bisection."""
+    if len(thresholds) <= 1:
+        return F.lit(thresholds[0] if thresholds else None)
+    lower, upper = thresholds[: len(thresholds) // 2], thresholds[len(thresholds) // 2 :]
+    return F.when(value <= lower[-1], _next_threshold(value, lower)).otherwise(_next_threshold(value, upper))
+
+
 def predictor_ranking(contacts: DataFrame) -> DataFrame:
     """The features, ranked by their mutual information with the answer."""
     information = mutual_information(contacts, deposited(), CATEGORIES, NUMBERS)

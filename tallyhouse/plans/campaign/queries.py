@@ -8,8 +8,10 @@ from tallyhouse.operators.association import correlation_matrix
 from tallyhouse.operators.distributions import histogram, kernel_density, pair_grid
 from tallyhouse.operators.ordering import random_rows
 from tallyhouse.operators.profiling import category_shares, column_profile, describe_columns
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.runs import consecutive_runs
-from tallyhouse.plans.campaign import balances, deposits
+from tallyhouse.plans.campaign import balances, deposits, features
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -80,6 +82,18 @@ def job_mean_balance(spark: SparkSession, data_dir: str, floor: int = balances.B
     return balances.mean_above_floor(_contacts(spark, data_dir), "job", floor)
 
 
+def top_balances_per_job(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The clients who hold one of the highest distinct balances of their job, all ties included."""
+    contacts = _contacts(spark, data_dir).select("contact_id", "job", "balance")
+    return top_per_group(contacts, "balance", count, "balance_rank", by=["job"])
+
+
+def higher_education_accounts(spark: SparkSession, data_dir: str, education: str = "higher") -> DataFrame:
+    """The contact and account numbers of the clients with exactly this level of education."""
+    contacts = _contacts(spark, data_dir)
+    return contacts.where(contacts["education"] == education).select("contact_id", "account_no")
+
+
 def account_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, invalid and malformed account numbers per job."""
     return balances.checksum_audit(_contacts(spark, data_dir), "job")
@@ -111,6 +125,18 @@ def cumulative_deposit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deposits.cumulative_rates(_contacts(spark, data_dir), ["balance", "age"])
 
 
+def cumulative_deposit_grid(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
+    """The cumulative deposit rate as a function of balance and age together, at their exact percentiles."""
+    return deposits.cumulative_grid(_contacts(spark, data_dir), "balance", "age", steps)
+
+
+def campaign_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign with its gaps filled and its categories as numbers, read back from the written table."""
+    tables = features.open_feature_tables(spark, scratch_folder(spark, "features"))
+    features.prepare_features(_contacts(spark, data_dir), tables)
+    return tables.read("features")
+
+
 def deposit_predictor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, ranked by how much each tells about the answer."""
     return deposits.predictor_ranking(_contacts(spark, data_dir))

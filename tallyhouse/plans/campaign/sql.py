@@ -212,3 +212,35 @@ SELECT feature, count(DISTINCT [level])::INT AS level_count, sum(bits) AS inform
        (row_number() OVER (ORDER BY round(sum(bits), 9) DESC, feature))::INT AS feature_rank
 FROM terms GROUP BY feature
 """
+
+TOP_BALANCES_PER_JOB = """
+SELECT contact_id, job, balance, dense_rank() OVER (PARTITION BY job ORDER BY balance DESC) AS balance_rank
+FROM bank_contacts WHERE balance IS NOT NULL QUALIFY balance_rank <= 3
+"""
+
+HIGHER_EDUCATION_ACCOUNTS = "SELECT contact_id, account_no FROM bank_contacts WHERE education = 'higher'"
+
+CUMULATIVE_DEPOSIT_GRID = """
+WITH used AS MATERIALIZED (
+    SELECT balance, age, deposit, row_number() OVER (ORDER BY balance) AS by_balance,
+           row_number() OVER (ORDER BY age) AS by_age
+    FROM bank_contacts WHERE deposit IN ('yes', 'no') AND balance IS NOT NULL AND age IS NOT NULL
+), positions AS (SELECT (k * (SELECT count(*) FROM used) + 99) // 100 FROM range(1, 101) AS steps(k))
+SELECT balance_threshold, age_threshold, count(deposit) AS contacts, count(*) FILTER (deposit = 'yes') AS deposits,
+       deposits / nullif(contacts, 0) AS cumulative_rate
+FROM (SELECT DISTINCT balance AS balance_threshold FROM used WHERE by_balance IN (FROM positions))
+CROSS JOIN (SELECT DISTINCT age AS age_threshold FROM used WHERE by_age IN (FROM positions))
+LEFT JOIN used ON balance <= balance_threshold AND age <= age_threshold
+GROUP BY balance_threshold, age_threshold
+"""
+
+_FILLED = ", ".join(
+    f"coalesce({name}, median({name}::DOUBLE) OVER ()) AS {name}" for name in ("age", "balance", "duration", "campaign")
+)
+_CODED = ", ".join(
+    f"dense_rank() OVER (ORDER BY coalesce({name}, 'unknown')) - 1 AS {name}_code"
+    for name in ("job", "marital", "education", "housing", "loan", "prior_outcome")
+)
+CAMPAIGN_FEATURE_TABLE = f"""
+SELECT contact_id, {_FILLED}, {_CODED}, CASE deposit WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label FROM bank_contacts
+"""

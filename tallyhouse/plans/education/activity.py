@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
 from tallyhouse.operators.classification import Quality, evaluate, split_name, train
+from tallyhouse.operators.groups import join_groups
+from tallyhouse.operators.quantiles import quantiles, tally
 from tallyhouse.plans.education.schemas import COURSE, ENROLMENT, dropped_out, passed
+from tallyhouse.plans.education.scores import enrolment_score_sums
 from tallyhouse.scratch import checkpoint
 
 EARLY_DAYS = 30
@@ -25,6 +28,38 @@ def click_totals(visits: DataFrame) -> DataFrame:
     return visits.groupBy("id_student").agg(F.count("*").alias("visit_count"), total("sum_click").alias("total_clicks"))
 
 
+def engagement_report(
+    enrolments: DataFrame, visits: DataFrame, submissions: DataFrame, assessments: DataFrame
+) -> DataFrame:
+    """Activity beside submissions and scores, per course and final result.
+
+    Visits and submissions are each reduced to one row per enrolment first, so they never multiply each other.
+    """
+    activity = visits.groupBy(*ENROLMENT).agg(
+        total("sum_click").alias("clicks"), F.count_distinct("activity_day").alias("active_days")
+    )
+    groups = [*COURSE, "final_result"]
+    students = checkpoint(
+        enrolments.select("id_student", *groups)
+        .join(activity, ENROLMENT, "left")
+        .join(enrolment_score_sums(submissions, assessments), ENROLMENT, "left")
+    )
+    figures = students.groupBy(*groups).agg(
+        F.count("*").alias("enrolments"),
+        F.count("clicks").alias("active_enrolments"),
+        total("clicks").alias("total_clicks"),
+        (total("active_days") / F.count("*")).alias("avg_active_days"),
+        total("submission_count").alias("submission_count"),
+        F.try_divide(F.sum("score_sum"), F.sum("score_count")).alias("avg_score"),
+    )
+    medians = quantiles(tally(students, F.coalesce("clicks", F.lit(0)), groups), {"median_clicks": 0.5}, groups)
+    return join_groups(figures, medians, groups).select(
+        *groups,
+        *("enrolments", "active_enrolments", "total_clicks", "median_clicks"),
+        *("avg_active_days", "submission_count", "avg_score"),
+    )
+
+
 def predict_dropout(
     enrolments: DataFrame, visits: DataFrame, early_days: int = EARLY_DAYS
 ) -> tuple[DataFrame, Quality]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import above_group_mean, common_keys, rows_at_group_max
+from tallyhouse.operators.ranking import with_dense_rank
 from tallyhouse.plans.education import activity, enrolment, scores, submissions
 from tallyhouse.plans.education.schemas import dropped_out
 from tallyhouse.sources.tables import read_table, read_tables
@@ -74,6 +75,13 @@ def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_at_group_max(read_table(spark, data_dir, "student_assessment"), ["id_assessment"], "score")
 
 
+def score_dense_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submission with the dense rank of its score among all scores, best first."""
+    ranked = with_dense_rank(read_table(spark, data_dir, "student_assessment"), "score", "score_rank")
+    # The ids let the sort cut a common score into several tasks.
+    return ranked.orderBy(F.desc_nulls_last("score"), "id_student", "id_assessment")
+
+
 def above_assessment_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions that scored above the mean of their assessment."""
     submitted = read_table(spark, data_dir, "student_assessment").select("id_student", "id_assessment", "score")
@@ -147,6 +155,12 @@ def student_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.click_totals(read_table(spark, data_dir, "vle_activity"))
 
 
+def course_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, submissions and scores of the enrolled students, per course and final result."""
+    tables = read_tables(spark, data_dir, "student_info", "vle_activity", "student_assessment", "assessments")
+    return activity.engagement_report(*tables)
+
+
 def students_active_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students who both submitted work and used the learning environment."""
     return common_keys(*read_tables(spark, data_dir, "student_assessment", "vle_activity"), ["id_student"])

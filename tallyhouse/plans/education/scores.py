@@ -112,13 +112,14 @@ def module_summary(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     return assessments.select("code_module").distinct().join(summary, "code_module", "left").fillna(0, ["score_count"])
 
 
-def _by_assessment(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
+def enrolment_score_sums(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
+    """The count and sum of each student's scores in each course, where a score belongs to its assessment's course."""
     return join_lookup(submissions, assessments, "id_assessment").groupBy(*ENROLMENT).agg(*_score_sums())
 
 
 def passed_students_mean(enrolments: DataFrame, submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """The mean score of the students who passed, by assessment: per course, and overall in a row without course."""
-    counted = _by_assessment(submissions, assessments).join(enrolments.where(passed()), ENROLMENT)
+    counted = enrolment_score_sums(submissions, assessments).join(enrolments.where(passed()), ENROLMENT)
     sums = ["submission_count", "score_count", "score_sum"]
     per_course = counted.groupBy(*COURSE).agg(*(F.sum(name).alias(name) for name in sums))
     overall = per_course.agg(*(total(name).alias(name) for name in sums))
@@ -130,7 +131,7 @@ def passed_students_mean(enrolments: DataFrame, submissions: DataFrame, assessme
 def results_by(attribute: str, enrolments: DataFrame, submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """Pass rate and mean score, by assessment, for each value of an enrolment attribute."""
     return (
-        enrolments.join(_by_assessment(submissions, assessments), ENROLMENT, "left")
+        enrolments.join(enrolment_score_sums(submissions, assessments), ENROLMENT, "left")
         .groupBy(attribute)
         .agg(
             F.count("*").alias("enrolments"),

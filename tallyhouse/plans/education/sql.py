@@ -142,3 +142,24 @@ FROM vle_activity GROUP BY ALL
 """
 
 STUDENTS_ACTIVE_IN_BOTH = "SELECT id_student FROM student_assessment INTERSECT SELECT id_student FROM vle_activity"
+
+SCORE_DENSE_RANKS = """
+SELECT *, CASE WHEN score IS NOT NULL THEN dense_rank() OVER (ORDER BY score DESC NULLS LAST) END AS score_rank
+FROM student_assessment
+"""
+
+COURSE_ENGAGEMENT_REPORT = """
+SELECT code_module, code_presentation, final_result, count(*) AS enrolments,
+       count(*) FILTER (visits > 0) AS active_enrolments, sum(clicks)::BIGINT AS total_clicks,
+       median(clicks::DOUBLE) AS median_clicks, avg(active_days) AS avg_active_days,
+       sum(submissions)::BIGINT AS submission_count, sum(score_sum) / nullif(sum(scores), 0) AS avg_score
+FROM student_info e,
+LATERAL (SELECT count(*) AS visits, coalesce(sum(sum_click), 0) AS clicks, count(DISTINCT activity_day) AS active_days
+         FROM vle_activity v WHERE v.id_student = e.id_student AND v.code_module = e.code_module
+                               AND v.code_presentation = e.code_presentation),
+LATERAL (SELECT count(*) AS submissions, count(score) AS scores, sum(score) AS score_sum
+         FROM student_assessment s JOIN assessments a USING (id_assessment)
+         WHERE s.id_student = e.id_student AND a.code_module = e.code_module
+           AND a.code_presentation = e.code_presentation)
+GROUP BY code_module, code_presentation, final_result
+"""

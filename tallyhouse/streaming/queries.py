@@ -11,6 +11,7 @@ from tallyhouse.plans.web.site import EXAMPLE_WIKI, Site
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.folders import FILES_SCHEMA
 from tallyhouse.sources.tables import read_table, stream_table
+from tallyhouse.streaming.breaker import WINDOW_SECONDS, CircuitBreaker
 from tallyhouse.streaming.crawler import FetchQueue, FetchRate, FetchRouter, LinkStream
 from tallyhouse.streaming.ingest import ingest_files, ingest_pages
 from tallyhouse.streaming.kpi import GenreKpi
@@ -49,6 +50,15 @@ def stream_fetch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.read()
 
 
+def stream_circuit_breaker(
+    spark: SparkSession, data_dir: str, min_failures: int = MAX_FAILURES, window_seconds: float = WINDOW_SECONDS
+) -> DataFrame:
+    """The periods in which so many recent requests had failed that fetching should pause."""
+    breaker = CircuitBreaker(spark, scratch_folder(spark, "breaker"), min_failures, window_seconds)
+    breaker.start(_fetches(spark, data_dir)).awaitTermination()
+    return breaker.read()
+
+
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page table after ingesting the first successful fetch of every url."""
     folder = scratch_folder(spark, "pages")

@@ -18,3 +18,18 @@ SELECT date_trunc('minute', fetched_at) AS minute_start, count(*) AS requests,
        failures / requests AS failure_rate, requests > 60 AS over_limit
 FROM page_fetches GROUP BY minute_start
 """
+
+STREAM_CIRCUIT_BREAKER = """
+WITH failures AS (SELECT fetched_at AS failed_at FROM page_fetches WHERE status_code IS NULL OR status_code >= 400),
+states AS (
+    SELECT instant,
+           (SELECT count(*) FROM failures WHERE failed_at <= instant AND failed_at > instant - INTERVAL 60 SECOND) AS n
+    FROM (SELECT failed_at AS instant FROM failures UNION SELECT failed_at + INTERVAL 60 SECOND FROM failures)
+), periods AS (
+    SELECT instant AS opened_at, (SELECT min(instant) FROM states WHERE instant > s.instant AND n < 3) AS closed_at
+    FROM states s QUALIFY n >= 3 AND lag(n, 1, 0) OVER (ORDER BY instant) < 3
+)
+SELECT *, (SELECT max(n) FROM states WHERE instant >= opened_at AND instant < closed_at) AS peak_failures,
+       (SELECT count(*) FROM page_fetches WHERE fetched_at >= opened_at AND fetched_at < closed_at) AS requests
+FROM periods
+"""

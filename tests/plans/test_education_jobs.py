@@ -1,6 +1,6 @@
 import pytest
 
-from tallyhouse.plans.education import enrolment, queries, scores, sql, submissions
+from tallyhouse.plans.education import activity, enrolment, queries, scores, sql, submissions
 from tallyhouse.plans.education.loading import load_datasets, load_summary
 from tallyhouse.plans.education.schemas import SCHEMAS
 from tallyhouse.sources.catalog import register_views
@@ -39,6 +39,52 @@ def test_thresholds_are_strict(spark):
     assert_rows(scores.hard_assessments(submitted), [(2, 5, 6, 500 / 6)])
 
 
+@pytest.fixture
+def course(spark):
+    """Enrolments, submissions and assessments of a course, and one submission that belongs to another."""
+    students = {1: ("young", "Distinction"), 2: ("young", "Fail"), 3: (None, "Distinction"), 4: ("young", "Pass")}
+    submitted = [(10, 1, 8, 90), (10, 1, None, 70), (10, 2, 15, 20), (10, 4, 10, None), (11, 4, 3, 50), (20, 1, 9, 0)]
+    tasks = [(10, "AAA", "T", "essay", 10), (11, "AAA", "T", "exam", None), (20, "BBB", "T", "quiz", 5)]
+    return (
+        table(spark, "student_info", *((n, "AAA", "T", age, None, 0, result) for n, (age, result) in students.items())),
+        table(spark, "student_assessment", *submitted),
+        table(spark, "assessments", *tasks),
+    )
+
+
+def test_distinctions_without_a_dated_submission_by_hand(course):
+    assert_rows(submissions.unsupported_distinctions(*course[:2]), [(1, "AAA", "T", 10, 70), (3, "AAA", "T", None, None)])
+
+
+def test_delays_by_hand(course):
+    expected = [("AAA", "T", "essay", 1, 1, 1, 1.0, 0.0, 5), ("BBB", "T", "quiz", 0, 0, 1, 4.0, 4.0, 4)]
+    assert_rows(submissions.delay_patterns(*course[1:]), expected)
+
+
+def test_results_by_age_band_by_hand(course):
+    assert_rows(scores.results_by("age_band", *course), [("young", 3, 2 / 3, 4, 57.5), (None, 1, 1.0, 0, None)])
+
+
+def test_the_mean_of_passed_students_by_hand(course):
+    assert_rows(scores.passed_students_mean(*course), [("AAA", "T", 4, 70.0), (None, None, 4, 70.0)])
+
+
+def test_visits_and_submissions_do_not_multiply_each_other(spark, course):
+    visited = [(1, "AAA", 1, 3), (1, "AAA", 1, 4), (1, "AAA", 2, None), (1, "BBB", 1, 99), (2, "AAA", None, None)]
+    visits = table(spark, "vle_activity", *((n, module, "T", 1, "page", *visit) for n, module, *visit in visited))
+    expected = [
+        ("AAA", "T", "Distinction", 2, 1, 7, 3.5, 1.0, 2, 80.0),
+        ("AAA", "T", "Fail", 1, 1, 0, 0.0, 0.0, 1, 20.0),
+        ("AAA", "T", "Pass", 1, 0, 0, 0.0, 0.0, 2, 50.0),
+    ]
+    assert_rows(activity.engagement_report(course[0], visits, *course[1:]), expected)
+
+
+def test_dense_ranks_come_best_first(spark, sample_dir):
+    found = [row.score for row in queries.score_dense_ranks(spark, sample_dir).collect()]
+    assert found == sorted(found, key=lambda score: (score is None, -(score or 0)))
+
+
 def test_list_views(spark):
     lists = spark.createDataFrame([([10, 9, 4],), ([],)], "scores array<int>")
     assert_rows(submissions.with_list_views(lists), [([10, 9, 4], [9, 4, 10], [100, 16], ["4", "9", "10"]), ([],) * 4])

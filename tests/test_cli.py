@@ -85,10 +85,15 @@ def test_education_sql(tmp_path, as_csv, run):
 
 
 def test_backlog_export(spark, tmp_path, as_csv, run):
-    run(f"backlog --orders {as_csv('plane_orders')} --output {tmp_path}/out --single-line")
+    run(f"backlog --orders {as_csv('plane_orders')} --output {tmp_path}/out")
     assert CsvExport(spark, f"{tmp_path}/out").read("by_month").count() == 12
 
 
+def test_table_jobs(tiny_dir, tmp_path, run):
+    assert "206" in run(f"send-table --table {tiny_dir}/assessments.parquet --name task --store {tmp_path}/store")
+    assert "prior_outcome" in run(f"campaign-features --contacts {tiny_dir}/bank_contacts.parquet --output {tmp_path}/out")
+
+
 def test_any_query_by_name(spark, tiny_dir, tmp_path, run):
     assert "neutral" in run(f"query search.mood_counts --data {tiny_dir}")
     run(f"query campaign.bank_random_rows --data {tiny_dir} --output {tmp_path}/rows")
