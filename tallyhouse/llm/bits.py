@@ -27,7 +27,8 @@ class BitVector:
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         word = positions >> 6
-        return self._ones_before.take(word) + np.bitwise_count(self._words.take(word) & _BITS_BELOW.take(positions & 63))
+        in_word = self._words.take(word) & _BITS_BELOW.take(positions & 63)
+        return self._ones_before.take(word) + np.bitwise_count(in_word)
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
         """The position of the one that has so many ones before it."""

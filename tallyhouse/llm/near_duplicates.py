@@ -79,7 +79,8 @@ class SignatureIndex:
 
     def keys(self, signed: DataFrame) -> DataFrame:
         """``doc_id`` and a ``key`` for each chunk of its ``signature`` and each choice of wrong positions."""
-        blanks = [~sum(0xFF << 8 * place for place in wrong) for wrong in combinations(range(CHUNK_VALUES), self.errors)]
+        choices = combinations(range(CHUNK_VALUES), self.errors)
+        blanks = [~sum(0xFF << 8 * place for place in wrong) for wrong in choices]
         chunks = signed.select("doc_id", F.posexplode("signature").alias("chunk_no", "chunk"))
         variants = chunks.select("*", F.posexplode(F.lit(blanks).cast("array<long>")).alias("blank_no", "blank"))
         index_no = (F.col("chunk_no") * len(blanks) + F.col("blank_no")).cast("long")

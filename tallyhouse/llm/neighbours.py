@@ -51,7 +51,7 @@ def nearest_neighbours(
     count: int = 10,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    beam: int = 128,
+    beam: int = 192,
     block_queries: int = 16_384,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance ``score`` of each query's nearest rows found.

@@ -26,7 +26,8 @@ def test_the_sample_documents_match_plain_sql(spark, corpus_dir):
 @pytest.mark.parametrize("counters", [1, 1000])
 def test_odd_rows_give_the_same_result_on_either_path(spark, counters):
     long = "word " * 500_000
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "Same", "sAME", "same ", "É", "é", f"{long}a", f"{long}A", f"{long}b", *["hot"] * 40]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "Same", "sAME", "same ", "É", "é", *["hot"] * 40]
+    texts += [f"{long}a", f"{long}A", f"{long}b"]
     rows = [*enumerate(texts), (None, "same"), (-1, "twice"), (-1, "twice")]
     assert_rows(find_exact_duplicates(table(spark, rows), counters=counters), brute_force(rows))
 

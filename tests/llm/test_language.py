@@ -14,7 +14,7 @@ from tests.support.datasets import table_rows
 LABELLED = "doc_id long, text string, lang string"
 
 # Made up for the tests: two tiny languages, and rows that teach nothing.
-TRAINING = [(1, "Ab ba, abba!", "x"), (1, "Ab ba, abba!", "x"), (2, "ÉB bé ab", "y"), (3, "zz", None), (None, None, "y")]
+TRAINING = [*[(1, "Ab ba, abba!", "x")] * 2, (2, "ÉB bé ab", "y"), (3, "zz", None), (None, None, "y")]
 
 
 def grams(text: str | None) -> list[str]:

@@ -18,7 +18,11 @@ def test_expected_and_drawn_tokens_meet_all_marginals(spark):
         "if(id % 3 = 0, 'law', 'news') AS topic",
         "1 + id % 11 AS n_tokens",
     )
-    targets = {"source": {"web": 2, "books": 2, None: 1}, "lang": {"en": 0.6, "de": 0.4}, "topic": {"law": 1, "news": 1}}
+    targets = {
+        "source": {"web": 2, "books": 2, None: 1},
+        "lang": {"en": 0.6, "de": 0.4},
+        "topic": {"law": 1, "news": 1},
+    }
     mixed = mix_to_targets(rows, targets, token_share=0.3).toPandas().fillna({"source": "null"})
     assert mixed["probability"].max() == 1
     for dimension, weights in targets.items():

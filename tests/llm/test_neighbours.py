@@ -30,7 +30,8 @@ def brute_force(rows: list[tuple], query_ids, count: int = 10) -> list[tuple]:
 def assert_recall(result, rows: list[tuple], query_ids):
     found, exact, vectors = result.collect(), brute_force(rows, query_ids), dict(rows)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.95 * len(exact)
 
 
@@ -41,7 +42,8 @@ def test_recall_on_the_sample_embeddings(spark, corpus_dir):
 
 def test_recall_on_clusters_over_several_shards_and_blocks(spark):
     rng = np.random.default_rng(1)
-    rows = list(enumerate((rng.normal(0, 10, (30, 24))[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 24))).tolist()))
+    centres = rng.normal(0, 10, (30, 24))[rng.integers(0, 30, 3000)]
+    rows = list(enumerate((centres + rng.normal(size=(3000, 24))).tolist()))
     vectors = table(spark, rows, VECTORS)
     index = build_index(vectors, shard_rows=1000)
     assert_rows(index.selectExpr("count(DISTINCT shard)", "sum(size(vec_ids))"), [(3, 3000)])

@@ -60,6 +60,6 @@ def test_an_empty_table_stays_empty(spark, sample_dir, name, stage):
 
 def test_clean_sample_documents_survive_the_quality_stage(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents")
-    clean = {label["doc_id"] for label in table_rows(corpus_dir, "labels") if (label["quality"], label["toxic"]) == (1, 0)}
+    clean = {row["doc_id"] for row in table_rows(corpus_dir, "labels") if (row["quality"], row["toxic"]) == (1, 0)}
     clean &= set(ids_of(docs.dropna(subset="text")))
     assert len(clean - set(ids_of(corpus_pipeline.keep_good_quality(spark, docs, corpus_dir)))) <= 0.01 * len(clean)

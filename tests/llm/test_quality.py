@@ -17,7 +17,8 @@ def test_documents_whose_labels_were_withheld_are_told_apart(spark, corpus_dir):
     docs, labels = read_tables(spark, corpus_dir, "documents", "labels")
     share = labels.agg(F.avg("quality")).first()[0]
     decisions = select_by_quality(docs, labels.where("doc_id % 2 = 0"), share)
-    kept = dict(decisions.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    withheld = decisions.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(withheld.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.97
     assert kept[0] < 0.1
 

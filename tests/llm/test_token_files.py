@@ -32,7 +32,7 @@ def stored(spark, path, **options) -> list[tuple]:
 )
 def test_odd_rows_come_back_from_many_parts_and_segments(spark, tmp_path, tokenizer_name, by_word, end_id):
     chance = random.Random(1)
-    pieces = [*"abAZ  \t\n.,'s!1é漢\xa0\x1ć İΣ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = [*"abAZ  \t\n.,'s!=_|\u03381é漢\xa0\x1ć İΣ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
     noise = ["".join(chance.choices(pieces, k=chance.randrange(50))) for _ in range(1000)]
     rows = [*enumerate([*ODD_TEXTS, *noise, " ".join(prose(chance, 30_000))], start=-5)]
     rows += [(None, "no id"), (2**63 - 1, "last"), (-(2**63), "first"), (7, "twice"), (7, "twice")]
@@ -48,9 +48,8 @@ def test_odd_rows_come_back_from_many_parts_and_segments(spark, tmp_path, tokeni
 
 def test_the_sample_documents_have_the_checksums_of_the_library(spark, corpus_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(corpus_dir, "documents")]
-    expected = [
-        (*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in plainly_stored(rows, WORD_TOKENIZER, 1)
-    ]
+    documents = plainly_stored(rows, WORD_TOKENIZER, 1)
+    expected = [(*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in documents]
     assert_rows(token_id_files(spark, corpus_dir), expected)
 
 
