@@ -109,8 +109,9 @@ def _count_levels(examples: DataFrame, categories: Sequence[str]) -> DataFrame |
         return F.array(*(total_where(F.col("_fold") == fold, amount) for fold in range(_FOLDS)), F.sum(amount))
 
     texts = examples.select("_label", "_fold", *(F.col(name).cast("string") for name in categories))
-    levels = texts.unpivot(["_label", "_fold"], list(categories), "column_name", "level").groupBy("column_name", "level")
-    return materialize(levels.agg(per_fold(F.lit(1)).alias("rows"), per_fold(F.col("_label")).alias("hits")))
+    levels = texts.unpivot(["_label", "_fold"], list(categories), "column_name", "level")
+    counts = per_fold(F.lit(1)).alias("rows"), per_fold(F.col("_label")).alias("hits")
+    return materialize(levels.groupBy("column_name", "level").agg(*counts))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ def numbered_items(table: DataFrame, name: str) -> DataFrame:
     Rows are sorted by all their columns, missing values last, so the ids do not depend on the order of the input.
     """
     numbered = number_rows(without_nan(table), "_position", [F.asc_nulls_last(c) for c in table.columns], first=0)
-    return numbered.select(F.concat_ws("_", F.lit(name), "_position").alias("id"), to_item(table.schema).alias("attributes"))
+    item_id = F.concat_ws("_", F.lit(name), "_position")
+    return numbered.select(item_id.alias("id"), to_item(table.schema).alias("attributes"))
 
 
 def send_table(table: DataFrame, name: str, connect: Connect, batch_size: int = BATCH_SIZE) -> None:

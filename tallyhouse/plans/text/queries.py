@@ -23,7 +23,7 @@ HEBREW_LETTER_VALUES = {
 
 def character_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every character occurs in the documents."""
-    return character_counts(read_table(spark, data_dir, "documents"), "text")
+    return character_counts(spread(read_table(spark, data_dir, "documents").select("text")), "text")
 
 
 def stop_word_removal(spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:

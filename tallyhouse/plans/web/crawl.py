@@ -97,7 +97,8 @@ class Crawl:
 
     def depth(self) -> int | None:
         """The depth of the frontier, or ``None`` before the start."""
-        return max((int(level.label) for level in self._levels.commits.history() if level.label.isdigit()), default=None)
+        labels = [commit.label for commit in self._levels.commits.history()]
+        return max((int(label) for label in labels if label.isdigit()), default=None)
 
     def fetch_log(self) -> DataFrame:
         return self._outputs.read("fetch_log")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,9 +156,9 @@ class PageTables:
 
     def copy_to(self, database: Database) -> None:
         """Bring a relational database in line with these tables, keys included. A retry completes a broken copy."""
-        widths = {"url": self.limits.url, "headline": self.limits.headline}
+        widths = asdict(self.limits)
         pages = Table("pages", ["page_id"], widths, unique=["url"])
-        categories = Table("categories", ["category_id"], {"category_name": self.limits.category_name}, ["category_name"])
+        categories = Table("categories", ["category_id"], widths, unique=["category_name"])
         links = Table("page_categories", ["page_id", "category_id"], parents=[pages, categories])
         for table in (pages, categories, links):
             database.mirror(self.read(table.name), table)

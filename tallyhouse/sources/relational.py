@@ -73,8 +73,9 @@ class Database:
             if not _has_table(connection, table.name):
                 _execute(connection, table.definition(rows.schema, quote))
 
+        greatest_id = rows.agg(F.max(key[0])).first()[0] or 0
         # Settled before the first change, so that the table is never read while it is written.
-        present = materialize(self.read(spark, table.name, key[0], rows.agg(F.max(key[0])).first()[0] or 0).select(*key))
+        present = materialize(self.read(spark, table.name, key[0], greatest_id).select(*key))
         surplus = materialize(present.join(rows, key, "left_anti"))
         if not surplus.isEmpty():
             self._delete(surplus, table.name, quote)
@@ -84,7 +85,8 @@ class Database:
         """Executors write the keys to a table made for the purpose, and one statement deletes their rows."""
         doomed = f"doomed_{uuid.uuid4().hex[:12]}"
         self.append(keys, doomed)
-        same_key = " AND ".join(f"{doomed}.{quote}{name}{quote} = {table}.{quote}{name}{quote}" for name in keys.columns)
+        columns = [f"{quote}{name}{quote}" for name in keys.columns]
+        same_key = " AND ".join(f"{doomed}.{column} = {table}.{column}" for column in columns)
         with self._connection(keys.sparkSession) as connection:
             try:
                 _execute(connection, f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {doomed} WHERE {same_key})")

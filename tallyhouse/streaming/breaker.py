@@ -61,7 +61,8 @@ class CircuitBreaker:
         self._results = TableSet(spark, f"{folder}/results", {"periods": _PERIODS})
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(fetches.select("fetched_at", "status_code"), self.apply, f"{self.folder}/checkpoint", every)
+        results = fetches.select("fetched_at", "status_code")
+        return for_each_batch(results, self.apply, f"{self.folder}/checkpoint", every)
 
     def apply(self, fetches: DataFrame, label: str | None = None) -> None:
         """Take in one batch. Each of the two writes is skipped if it has been made under this ``label`` before."""

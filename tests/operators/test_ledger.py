@@ -48,7 +48,8 @@ def test_busy_accounts_are_replayed_exactly_in_slices(spark, deposit_share, larg
 
 def test_many_overdrawn_accounts_are_replayed_exactly(spark):
     chance = random.Random(5)
-    transactions = [(int(chance.paretovariate(0.3)) % 300, chance.random() < 0.4, chance.randrange(9)) for _ in range(9000)]
+    accounts = [int(chance.paretovariate(0.3)) % 300 for _ in range(9000)]
+    transactions = [(account, chance.random() < 0.4, chance.randrange(9)) for account in accounts]
     assert_rows(replay(as_table(spark, transactions), ["step"]), plain_ledger.entries(transactions))
 
 

@@ -53,7 +53,8 @@ def course(spark):
 
 
 def test_distinctions_without_a_dated_submission_by_hand(course):
-    assert_rows(submissions.unsupported_distinctions(*course[:2]), [(1, "AAA", "T", 10, 70), (3, "AAA", "T", None, None)])
+    expected = [(1, "AAA", "T", 10, 70), (3, "AAA", "T", None, None)]
+    assert_rows(submissions.unsupported_distinctions(*course[:2]), expected)
 
 
 def test_delays_by_hand(course):

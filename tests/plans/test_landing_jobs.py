@@ -4,6 +4,7 @@ import os
 import random
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from queue import Queue
 
 import pytest
 
@@ -152,6 +153,18 @@ def test_a_watch_hands_over_only_new_and_changed_files(spark, tmp_path):
     assert [sorted(row.object_key for row in rows) for rows in handed] == [["a.csv", "b.csv"], ["_c.csv", "b.csv"]]
 
 
+def test_a_running_watch_picks_up_what_arrives(spark, tmp_path):
+    handed, folder = Queue(), write_folder(tmp_path / "drop", as_rows({"a.csv": "1"}))
+    watch = FolderWatch(spark, folder, f"{tmp_path}/state", lambda files: handed.put(files.listing.first().object_key))
+    query = watch.start("1 second")
+    try:
+        assert handed.get(timeout=120) == "a.csv"
+        (tmp_path / "drop/b.csv").touch()
+        assert handed.get(timeout=120) == "b.csv"
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("appends_before_failure", [0, 1, 2])
 def test_a_failed_copy_is_completed_without_doubling(spark, tmp_path, monkeypatch, appends_before_failure):
     delivery = Delivery.from_table(spark.createDataFrame(as_rows({"p.csv": "header\n1,t,\nbad\n"}), FILES_SCHEMA))

@@ -117,7 +117,8 @@ def test_the_daily_chain_can_be_run_again(spark, tmp_path):
 
 def test_a_shorter_file_leaves_no_stale_rows_in_the_store(spark, tmp_path):
     (tmp_path / "songs.csv").write_text("track_id,duration_ms,track_genre\na,60000,pop\n")
-    ItemStore(spark, f"{tmp_path}/store").put(spark.createDataFrame([("other", 7)], "id string, stream_count int"), "id")
+    unrelated = spark.createDataFrame([("other", 7)], "id string, stream_count int")
+    ItemStore(spark, f"{tmp_path}/store").put(unrelated, "id")
     paths = [f"{tmp_path}/{name}" for name in ("plays.csv", "songs.csv", "out", "store")]
     for days in ([1, 2, 2], [2]):
         plays = "".join(f"a,2024-02-0{day} 00:00:00\n" for day in days)

@@ -75,7 +75,8 @@ def test_a_visit_shuffles_the_frontier_but_not_the_links(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         linked = pages.visit(spark.createDataFrame([(f"{WIKI}A",)], "url string")).select("dst")
         assert_rows(linked, [(f"{WIKI}B",)])
-        assert "Exchange" not in linked._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+        plan = linked._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
     pages.release()
 
 

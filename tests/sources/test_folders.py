@@ -13,7 +13,8 @@ from tests.support.compare import assert_rows
 
 def test_files_keep_their_names_times_and_sizes(spark, tmp_path):
     root = tmp_path / "drop [1] %41 é"
-    contents = {"a.csv": "x", "_b:1.csv": "y", ".c.gz": "z", "empty": "", "day=1/b +%20 é.csv": "é", "_x/.y/c.csv": "\n"}
+    contents = {"a.csv": "x", "_b:1.csv": "y", ".c.gz": "z", "empty": ""}
+    contents |= {"day=1/b +%20 é.csv": "é", "_x/.y/c.csv": "\n"}
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(content)

@@ -91,7 +91,8 @@ def test_backlog_export(spark, tmp_path, as_csv, run):
 
 def test_table_jobs(tiny_dir, tmp_path, run):
     assert "206" in run(f"send-table --table {tiny_dir}/assessments.parquet --name task --store {tmp_path}/store")
-    assert "prior_outcome" in run(f"campaign-features --contacts {tiny_dir}/bank_contacts.parquet --output {tmp_path}/out")
+    shown = run(f"campaign-features --contacts {tiny_dir}/bank_contacts.parquet --output {tmp_path}/out")
+    assert "prior_outcome" in shown
 
 
 def test_any_query_by_name(spark, tiny_dir, tmp_path, run):
