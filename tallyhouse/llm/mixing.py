@@ -1,5 +1,6 @@
 """Mixing a corpus to target shares of tokens along several dimensions at once, in DataFrame operations only."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -11,11 +12,13 @@ from tallyhouse.llm.documents import uniform_draw
 from tallyhouse.operators.groups import join_groups, with_group_figures
 from tallyhouse.scratch import checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
 # A weight for each value of a dimension, or the power of its own token count that each value gets as its weight:
 # 1 keeps the shares as they are, and 0 makes them equal.
 Target = Mapping[str | None, float] | float
 
-BALANCED_TARGETS: Mapping[str, Target] = {"topic": 0.9, "lang": 0.7, "source": 0.0}
+BALANCED_TARGETS: Mapping[str, Target] = {"topic": 0.9, "lang": 0.7, "source": 0.5}
 
 # A text has the first of these topics of which it holds a keyword.
 TOPIC_KEYWORDS = {
@@ -117,6 +120,8 @@ def rake(
         fitted = checkpoint(reduce(scale_to, list(targets) * _SWEEPS_PER_JOB, fitted))
         if fitted.where(F.abs(probability - F.col("before")) > tolerance).isEmpty():
             break
+    else:
+        log.warning("Raking has not settled after %d sweeps; the targets may be out of reach", max_sweeps)
     return fitted.select(*targets, probability.alias("probability"))
 
 
