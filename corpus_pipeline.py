@@ -11,11 +11,12 @@ or go together, and the deduplicating stages keep one of them, the first by text
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import build_session
 from tallyhouse.llm.documents import tokenizer_file
 from tallyhouse.llm.exact_duplicates import find_exact_duplicates
-from tallyhouse.llm.mixing import mix_documents
+from tallyhouse.llm.mixing import sample_documents
 from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.quality import select_by_quality
 from tallyhouse.llm.queries import PIECE_MODEL
@@ -25,13 +26,15 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 
-def _kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    kept = decisions.where("kept").select(decisions["doc_id"].alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
-
-
-def _one_row_each(docs: DataFrame) -> DataFrame:
-    return first_per_key(docs, ["doc_id"], ["text"])
+def _kept_rows(docs: DataFrame, decisions: DataFrame, one_row_each: bool = False) -> DataFrame:
+    """Apply ``kept``. The exceptions are written out first, so that Spark can broadcast them if they are few."""
+    per_id = decisions.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(per_id.where("NOT kept OR rows > 1"))
+    dropped = exceptions.where("NOT kept")
+    kept = docs.dropna(subset="doc_id").join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    if one_row_each and not exceptions.where("kept").isEmpty():
+        return first_per_key(kept, ["doc_id"], ["text"])
+    return kept
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,17 +44,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the texts that differ only in the case of A to Z, keep the one with the largest id; null is empty."""
-    return _one_row_each(_kept_rows(docs, find_exact_duplicates(docs)))
+    return _kept_rows(docs, find_exact_duplicates(docs), one_row_each=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 80% alike, and all texts without words."""
-    return _one_row_each(_kept_rows(docs, find_near_duplicates(docs, similarity=0.8, shingle_words=5)))
+    return _kept_rows(docs, find_near_duplicates(docs, similarity=0.8, shingle_words=5), one_row_each=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep half of the tokens, balanced over sources, languages and topics; null is a source or language too."""
-    return _kept_rows(docs, mix_documents(docs))
+    return sample_documents(docs.dropna(subset="doc_id"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import total
 from tallyhouse.llm.documents import uniform_draw
 from tallyhouse.operators.groups import join_groups, with_group_figures
 from tallyhouse.scratch import checkpoint, materialize
@@ -44,9 +45,26 @@ def mix_documents(
     docs: DataFrame, targets: Mapping[str, Target] = BALANCED_TARGETS, token_share: float = 0.5, seed: int = 0
 ) -> DataFrame:
     """:func:`mix_to_targets` by ``source``, ``lang`` and the ``topic`` of each ``text``, whose words are its tokens."""
-    words = F.regexp_count(docs["text"], F.lit(r"\S+")).alias("n_tokens")
-    rows = docs.select("doc_id", "source", "lang", topic_of(docs["text"]).alias("topic"), words)
-    return mix_to_targets(rows, targets, token_share, seed)
+    return mix_to_targets(_described(docs), targets, token_share, seed)
+
+
+def sample_documents(
+    docs: DataFrame, targets: Mapping[str, Target] = BALANCED_TARGETS, token_share: float = 0.5, seed: int = 0
+) -> DataFrame:
+    """The whole rows that :func:`mix_documents` keeps. Unless the cells are very many, no text is shuffled."""
+    described = _described(docs)
+    cells = described.groupBy(*targets).agg(total("n_tokens").alias("tokens"))
+    calibrated = join_groups(described, rake(cells, targets, token_share), list(targets))
+    return calibrated.where(_is_drawn(seed)).select("row.*")
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    words, topic = F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"), topic_of(F.col("text")).alias("topic")
+    return docs.select("doc_id", "source", "lang", topic, words, F.struct("*").alias("row"))
+
+
+def _is_drawn(seed: int) -> Column:
+    return uniform_draw(F.col("doc_id").cast("long"), "mixing", seed) < F.col("probability")
 
 
 def mix_to_targets(
@@ -82,7 +100,7 @@ def mix_to_targets(
         *(F.col(alias).alias(name) for alias, name in dimensions.items()),
         "n_tokens",
         "probability",
-        (uniform_draw(F.col("doc_id"), "mixing", seed) < F.col("probability")).alias("kept"),
+        _is_drawn(seed).alias("kept"),
     )
 
 

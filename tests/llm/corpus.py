@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own intermediate and result columns.
 CLASHING_NAMES = (
-    "block component_id count digest dimension group ids is_target keep_id kept kept_id key language n_tokens "
-    "n_words part probability rank row score shard signature size text_sha256 token tokens topic vector weight "
+    "block component_id count digest dimension group ids is_target keep_id kept key language n_tokens "
+    "n_words part probability rank row rows score shard signature size text_sha256 token tokens topic vector weight "
     "_salt _slice _winner"
 ).split()
 

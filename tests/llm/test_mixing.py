@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm.mixing import BALANCED_TARGETS, mix_documents, mix_to_targets, rake, topic_of
+from tallyhouse.llm.mixing import BALANCED_TARGETS, mix_documents, mix_to_targets, rake, sample_documents, topic_of
 from tallyhouse.llm.queries import source_mixing
 from tests.llm.corpus import ODD_TEXTS, table, words_of
 from tests.support.compare import assert_rows, evaluate
@@ -55,6 +55,10 @@ def test_odd_rows_are_all_decided_and_repeats_alike(spark):
     assert_rows(mixed.select("doc_id", "n_tokens"), [(doc_id, len(words_of(text))) for doc_id, text, *_ in rows])
     assert mixed.distinct().count() == len(set(rows))
 
+    drawn = {row.doc_id for row in mixed.where("kept").collect()}
+    docs = table(spark, rows, DOCUMENTS)
+    assert_rows(sample_documents(docs), [row for row in docs.collect() if row.doc_id in drawn])
+
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_tables_without_any_token(spark, rows):
