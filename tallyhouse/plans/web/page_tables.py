@@ -92,7 +92,15 @@ class PageTables:
         that is unreadable or too wide for the tables is quarantined; a category name that is too wide is
         quarantined alone, and its page is loaded without it.
         """
-        unknown = join_lookup(pages, self.read("pages").select("url"), "url", "left_anti")
+        return self._add(join_lookup(pages, self.read("pages").select("url"), "url", "left_anti"), pick_version)
+
+    def load_files(self, files: Folder) -> DataFrame:
+        """:meth:`load` the ``.html`` files of a folder, with their names as urls. Known ones are not even opened."""
+        known = self.read("pages").select(F.col("url").alias("object_key"))
+        unknown = Folder(files.uri, materialize(files.listing.join(known, "object_key", "left_anti")))
+        return self._add(saved_pages(unknown), latest_versions)
+
+    def _add(self, unknown: DataFrame, pick_version: Callable[[DataFrame], DataFrame]) -> DataFrame:
         metadata = materialize(pick_version(page_metadata(unknown, self.layout)))
         accepted, mentions, refused = self._screen(metadata)
         rows = self._new_rows(accepted, mentions)
@@ -182,4 +190,8 @@ def load_metadata(
 
 def load_html_folder(spark: SparkSession, html_folder: str, folder: str, database: Database | None = None) -> DataFrame:
     """:func:`load_metadata` for the ``.html`` files directly in a folder; a missing folder is an error."""
-    return load_metadata(saved_pages(Folder.list(spark, html_folder, recursive=False)), folder, database)
+    tables = PageTables(spark, folder)
+    metadata = tables.load_files(Folder.list(spark, html_folder, recursive=False))
+    if database is not None:
+        tables.copy_to(database)
+    return metadata

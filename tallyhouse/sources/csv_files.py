@@ -58,20 +58,23 @@ class _CsvFiles:
         # Spark calls a column without a name, such as an exported row index, _c0 here but by the marker below.
         names = [_NULL_MARKER if name == f"_c{position}" else name for position, name in enumerate(self._header)]
         schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
-        strict = {"mode": "FAILFAST", "nullValue": _NULL_MARKER}
         # Without enforceSchema, a file whose header differs is rejected instead of being read by position.
-        table = self._reader().options(**strict, enforceSchema=False).csv(self._paths, schema).where(self._is_whole)
-        if self._records is not None:
-            table = table.union(self._parse(self._records, self._spark.read.options(**strict).schema(schema)))
-        return table.drop(_NULL_MARKER)
+        return self._read(schema, mode="FAILFAST", nullValue=_NULL_MARKER, enforceSchema=False).drop(_NULL_MARKER)
 
     def inferred(self) -> DataFrame:
-        """Every named column of the header, with the type that an extra pass over all records finds for it."""
-        texts = self.typed({})
+        """Every column, with the type that an extra pass over all records finds for it. Empty text is null."""
+        if self._records is None:
+            return self._reader().csv(self._paths, inferSchema=True)
+        texts = self._read(StructType([StructField(name, StringType()) for name in self._header]))
         records = texts.select(F.to_csv(F.struct("*"), {**WRITE_OPTIONS, **self._dialect}))
-        schema = self._parse(records, self._spark.read.option("inferSchema", True)).schema
-        types = {name: field.dataType for name, field in zip(texts.columns, schema)}
-        return self.typed(types)
+        found = self._parse(records, self._spark.read.option("inferSchema", True))
+        return self._read(found.toDF(*self._header).schema)
+
+    def _read(self, schema: StructType, **options: str | bool) -> DataFrame:
+        whole = self._reader().options(**options).csv(self._paths, schema).where(self._is_whole)
+        if self._records is None:
+            return whole
+        return whole.union(self._parse(self._records, self._spark.read.options(**options).schema(schema)))
 
     def _parse(self, records: DataFrame, reader: DataFrameReader) -> DataFrame:
         """Apply a reader to a column of records. PySpark offers this only for an RDD, which passes through Python."""

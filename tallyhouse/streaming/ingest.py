@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.parallelism import spread
 from tallyhouse.plans.landing.delivery import Delivery, is_data_file
 from tallyhouse.plans.landing.store import ItemStore
-from tallyhouse.plans.web.metadata import first_versions, saved_pages
+from tallyhouse.plans.web.metadata import first_versions
 from tallyhouse.plans.web.page_tables import PageTables
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.durable import TableSet
@@ -52,7 +52,7 @@ class FolderWatch:
 
     @classmethod
     def for_pages(cls, spark: SparkSession, folder: str, tables: PageTables, state: str) -> "FolderWatch":
-        return cls(spark, folder, state, lambda files: tables.load(saved_pages(files)), recursive=False)
+        return cls(spark, folder, state, tables.load_files, recursive=False)
 
     def poll(self) -> None:
         """Load what has arrived since the last time."""

@@ -40,9 +40,10 @@ def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tm
     (tmp_path / "small.csv").write_bytes(f"n,a,b\n{records[0]}\n".encode())
     rows[1:] = [(number, *(text and text.replace(line_end, "\n") for text in texts)) for number, *texts in rows[1:]]
     assert_rows(read_csv(spark, str(tmp_path), "n int, a string, b string"), rows)
+    inferred = read_csv(spark, str(tmp_path)).collect()
     with settings(spark, SMALL_BLOCKS):
-        for schema in ("n int, a string, b string", None):
-            assert_rows(table := read_csv(spark, str(tmp_path), schema), rows)
+        for schema, expected in {"n int, a string, b string": rows, None: inferred}.items():
+            assert_rows(table := read_csv(spark, str(tmp_path), schema), expected)
             assert tasks_with_rows(table) > 10
 
 
