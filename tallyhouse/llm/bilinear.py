@@ -28,6 +28,8 @@ class LogBilinear:
     """
 
     def __init__(self, weights: np.ndarray, context: int, width: int):
+        if width < 2 or width % 2 or context < 1:
+            raise ValueError("width must be a positive even number, and context positive")
         symbols, classes = len(weights), math.ceil(math.sqrt(len(weights) / 3))
         self.context = context
         # Frequent symbols get small classes, so most choices are among few members.
@@ -123,6 +125,11 @@ def _taken_for_true(products: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add two components at a time, as one complex number.
+
+    The views also shed the dtype of an unpickled array, with which ``add.at`` would leave its fast path.
+    """
+    total, values = total.view(np.complex64), values.view(np.complex64)
     places = np.arange(total.size).reshape(total.shape).take(rows, axis=0)
     np.add.at(total.ravel(), places.ravel(), values.ravel())
 
