@@ -14,6 +14,7 @@ Parquet files, so Spark commits them on any file system and skips those that a l
 """
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of, run_offsets
-from tallyhouse.llm.batches import MEGABYTE, Columns, binaries, lists, map_partitions, text_batches
+from tallyhouse.llm.batches import MEGABYTE, Columns, binaries, bytes_of, lists, map_partitions, text_batches
 from tallyhouse.llm.bits import EliasFano
 from tallyhouse.llm.documents import identified_texts, part_count
 from tallyhouse.llm.words import WordEncoder, Words
@@ -37,6 +38,7 @@ SEGMENTS = (
 ALL_IDS = (-(2**63), 2**63 - 1)
 
 _BATCH_BYTES = 4 * MEGABYTE
+_LETTER, _PUNCTUATION = 1, 2
 
 # Segments are large rows, so the writer must look at the size of its buffers after each of them.
 _WRITE_OPTIONS = {
@@ -61,14 +63,30 @@ class _TextEncoder:
         self._word_encoder = WordEncoder(self._encode) if by_word else None
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
+        in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._byte_kinds = np.zeros(256, np.uint8)
+        self._byte_kinds[list(string.ascii_letters.encode())] = _LETTER
+        self._byte_kinds[[ord(mark) for mark in string.punctuation if mark not in in_added_tokens]] = _PUNCTUATION
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids."""
         if self._word_encoder is None:
             encoded = self._encode(texts.to_pylist())
             return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(np.array(list(map(len, encoded))))
+        pieces, piece_offsets = self._pieces(texts)
+        ids, offsets = self._word_encoder(pieces)
+        return ids, offsets[piece_offsets]
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words, cut where punctuation follows a letter so that fewer are distinct, and each text's offsets."""
         words = Words(texts)
-        ids, offsets = self._word_encoder(words.strings())
-        return ids, offsets[words.offsets]
+        data, word_offsets = bytes_of(words.strings())
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
+        is_cut[word_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return binaries(data, cuts).view(pa.large_string()), np.searchsorted(cuts, word_offsets[words.offsets])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -87,8 +105,9 @@ def write_token_files(
 ) -> None:
     """Write the ids of each text, followed by ``end_id``, in ascending order of id to the new folder ``path``.
 
-    ``by_word`` states that the tokenizer drops ASCII white space and never looks across it. A task then encodes
-    each distinct word once, which is several times faster. A part holds the ids of about ``part_bytes`` of text.
+    ``by_word`` states that the tokenizer drops ASCII white space, and joins nothing across it or from a letter to the
+    punctuation after it. A task then encodes each distinct word once, which is several times faster. A part holds the
+    ids of about ``part_bytes`` of text.
 
     A null or empty text is stored as the end id alone. Rows without an id are left out. Rows that share an id are
     all stored, in the order of their texts.
