@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import rows_of, run_offsets
 from tallyhouse.llm.batches import Columns, map_partitions, slices
 from tallyhouse.llm.components import LINKS, connected_components
+from tallyhouse.operators.parallelism import shuffle_width
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.scratch import materialize
 
@@ -26,17 +27,21 @@ from tallyhouse.scratch import materialize
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 _ENVOY_SHARE_OF_CELL = 16
+_MIN_CELL_SIZE = 64
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, test: PairTest, cell_size: int) -> DataFrame:
+def link_groups(members: DataFrame, payloads: DataFrame, test: PairTest, max_cell_size: int) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that ``test`` links with another member of some group.
 
-    ``members`` has a ``group``, ``doc_id`` and ``size`` per row and is read repeatedly; the sizes in a cell sum to
-    about ``cell_size``. ``payloads`` has what the test needs to know of each ``doc_id``.
+    ``members`` has a ``group``, ``doc_id`` and ``size`` per row and is read repeatedly. ``payloads`` has what the test
+    needs to know of each ``doc_id``. The sizes in a cell sum to about ``max_cell_size``, or to one shuffle partition's
+    share of all members if that is less, so that no tile holds up the others.
     """
+    fair_share = (members.agg(F.sum("size")).first()[0] or 0) // shuffle_width(members)
+    cell_size = min(max(fair_share, _MIN_CELL_SIZE), max_cell_size)
     groups = materialize(_distinct_groups(members, cell_size))
     tiles = _own_cells(join_lookup(members, groups, "group"))
-    components = connected_components(_links(tiles, payloads, test, cell_size))
+    components = connected_components(_links(tiles, payloads, test, max_cell_size))
 
     large = groups.where(F.col("cells") > 1).select("group")
     if large.isEmpty():
@@ -46,7 +51,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, test: PairTest, cell_si
     divided = materialize(_divided_groups(placed, cell_size))
     if divided.isEmpty():
         return components
-    more = _links(_outsider_tiles(join_lookup(placed, divided, "group")), payloads, test, cell_size)
+    more = _links(_outsider_tiles(join_lookup(placed, divided, "group")), payloads, test, max_cell_size)
     return connected_components(more.union(components.where(F.col("doc_id") != F.col("component_id"))))
 
 
@@ -96,24 +101,24 @@ def _outsider_tiles(members: DataFrame) -> DataFrame:
     return paired.select(tile.alias("tile"), "component_id", "doc_id", "size")
 
 
-def _links(tiles: DataFrame, payloads: DataFrame, test: PairTest, cell_size: int) -> DataFrame:
+def _links(tiles: DataFrame, payloads: DataFrame, test: PairTest, batch_size: int) -> DataFrame:
     loaded = tiles.join(payloads, "doc_id").repartition("tile").sortWithinPartitions("tile", "component_id")
-    return map_partitions(loaded, partial(_link_tiles, test, cell_size), LINKS).distinct()
+    return map_partitions(loaded, partial(_link_tiles, test, batch_size), LINKS).distinct()
 
 
-def _link_tiles(test: PairTest, cell_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in _whole_tiles(batches, cell_size):
+def _link_tiles(test: PairTest, batch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in _whole_tiles(batches, batch_size):
         tile, component_id = rows["tile"].to_numpy(), rows["component_id"].to_numpy()
         forest = _spanning_forest(tile, rows_of(run_offsets(tile, component_id)), test(rows))
         ends = component_id[np.concatenate(list(forest), axis=1)]
         yield {"doc_id": ends.max(axis=0), "other_id": ends.min(axis=0)}
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], cell_size: int) -> Iterator[pa.Table]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[pa.Table]:
     """Rows that are sorted by tile, regrouped into small tables that no tile straddles."""
     held = []
     for whole in batches:
-        for batch in slices(whole, whole["size"].to_numpy(), cell_size):
+        for batch in slices(whole, whole["size"].to_numpy(), batch_size):
             last_start = run_offsets(batch["tile"].to_numpy())[-2]
             if last_start or (held and held[-1]["tile"][0] != batch["tile"][0]):
                 yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
