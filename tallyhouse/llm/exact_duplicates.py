@@ -56,20 +56,22 @@ def _digests(batch: pa.RecordBatch) -> Columns:
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
     """At most ``counters`` values of ``text_sha256``, among them all that hold more than one in ``counters + 1`` rows.
 
-    Each task keeps a Misra-Gries summary. Such summaries merge by adding them and keeping the largest counters
-    (Agarwal et al., "Mergeable summaries", 2012).
+    Each task keeps a Misra-Gries summary, and such summaries merge by addition (Agarwal et al., 2012). They are twice
+    the size asked for, so a frequent digest keeps over half its count, and all below that are dropped before the sort.
     """
+    size = 2 * counters + 1
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         watched, counts = pa.array([], pa.string()), np.empty(0)
         for batch in batches:
             numbers, watched = numbered(pa.concat_arrays([watched, batch["text_sha256"].cast(pa.string())]))
             counts = np.bincount(numbers, np.concatenate([counts, np.ones(len(batch))]))
-            if len(counts) > counters:
-                counts -= np.partition(counts, -counters - 1)[-counters - 1]
+            if len(counts) > size:
+                counts -= np.partition(counts, -size - 1)[-size - 1]
                 watched, counts = watched.filter(counts > 0), counts[counts > 0]
         yield {"text_sha256": watched, "count": counts}
 
     summaries = map_partitions(digests.select("text_sha256"), summarise, "text_sha256 string, count long")
     merged = summaries.groupBy("text_sha256").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.desc("count"), "text_sha256").limit(counters).select("text_sha256")
+    large = merged.where(F.col("count") > digests.count() // (size + 1))
+    return large.orderBy(F.desc("count"), "text_sha256").limit(counters).select("text_sha256")

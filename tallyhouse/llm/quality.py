@@ -58,11 +58,14 @@ def importance_weights(
     """``doc_id``, ``n_words`` and ``log_weight``, the log ratio of target to raw probability, for every row.
 
     The raw model counts all documents. The target model counts those listed in ``target_ids``, or a repeatable
-    sample of ``max_target_docs`` of them, whose ids are broadcast; no text is shuffled. A text without words has a
-    log weight of 0, and so have all texts if the target is empty. A row with a null id is never part of the target.
+    sample of at most ``max_target_docs`` of them, whose ids are broadcast; no text is shuffled. A text without words
+    has a log weight of 0, and so have all texts if the target is empty. A row with a null id is never in the target.
     """
     listed = target_ids.select(target_ids[id_column].cast("long").alias("doc_id")).dropna().distinct()
-    target = listed.orderBy(F.xxhash64("doc_id")).limit(max_target_docs).withColumn("is_target", F.lit(True))
+    # Thinned out first, since a limit alone would gather that many ids from every partition in one task.
+    draw = uniform_draw(F.col("doc_id"), "target", seed=0)
+    sample = listed.where(draw < max_target_docs / max(listed.count(), 1))
+    target = sample.orderBy(draw, "doc_id").limit(max_target_docs).withColumn("is_target", F.lit(True))
     texts = spread(texts_of(docs, id_column, text_column))
     shape = (2, 2**bucket_bits)
 

@@ -39,6 +39,13 @@ def test_the_weight_is_the_ratio_of_the_two_models(spark):
     assert_rows(importance_weights(docs, docs.where("doc_id = 1")), expected)
 
 
+def test_a_large_target_is_sampled_repeatably(spark):
+    docs = table(spark, [(doc_id, f"word{doc_id} " * 1000) for doc_id in range(200)])
+    weights = [importance_weights(rows, rows, max_target_docs=50) for rows in (docs, docs.repartition(5))]
+    assert 30 <= weights[0].where("log_weight > 0").count() <= 55
+    assert_rows(weights[0], weights[1].collect())
+
+
 def test_rows_are_drawn_in_proportion_to_their_weight(spark):
     weights = spark.range(200_000).selectExpr("id AS doc_id", "1 AS n_words", "ln(1 + 2 * (id % 2)) AS log_weight")
     drawn = resample(weights, 0.01).where("kept")
