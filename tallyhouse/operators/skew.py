@@ -42,10 +42,15 @@ class Salting:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of ``table``, which for a plain scan is the size of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
 
 
 def join_lookup(

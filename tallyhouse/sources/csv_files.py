@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tallyhouse.operators.skew import estimated_bytes
 from tallyhouse.sources.blocks import block_size
 from tallyhouse.sources.csv_blocks import split_records
 from tallyhouse.sources.filesystem import FileSystem
@@ -40,13 +41,15 @@ class _CsvFiles:
 
     def __init__(self, spark: SparkSession, paths: Paths, separator: str):
         self._spark, self._paths, self._dialect = spark, paths, {**DIALECT, "sep": separator}
-        self._header = self._reader().csv(paths).columns
-        self._records, self._is_whole = None, F.lit(True)
+        scan, limit = self._reader().csv(paths), _MIN_BLOCKS_TO_SPLIT * block_size(spark)
+        self._header, self._records, self._is_whole = scan.columns, None, F.lit(True)
+        if len(separator) > 1 or estimated_bytes(scan) <= limit:
+            return
 
-        is_large = F.col("_metadata.file_size") > _MIN_BLOCKS_TO_SPLIT * block_size(spark)
+        is_large = F.col("_metadata.file_size") > limit
         large = spark.read.format("binaryFile").load(paths).where(is_large)
         large = large.select("_metadata.file_path", "_metadata.file_size").toDF("path", "size_bytes")
-        if len(separator) == 1 and not large.isEmpty():
+        if not large.isEmpty():
             self._records, left_out = split_records(large, self._header, separator)
             self._is_whole = ~is_large | F.col("_metadata.file_path").isin(left_out)
 
