@@ -64,6 +64,8 @@ def _typed_task(task: Task, types: pa.Schema) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield from _as_table(columns, types).to_batches()
+            # Arrow would hold on to what the batch has freed, in a worker that outlives this task.
+            pa.default_memory_pool().release_unused()
 
     return run
 

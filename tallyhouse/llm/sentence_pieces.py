@@ -25,7 +25,7 @@ MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 MODEL_TYPES = ("bpe", "unigram")
 
 # Larger batches hold more new words, which then have longer prefixes in common.
-_BATCH_BYTES = 4 * MEGABYTE
+_BATCH_BYTES = 2 * MEGABYTE
 _UNKNOWN_PENALTY = 10.0
 
 
