@@ -24,6 +24,10 @@ class BitVector:
     def from_bits(cls, bits: np.ndarray) -> "BitVector":
         return cls(_pack(bits))
 
+    @property
+    def nbytes(self) -> int:
+        return self._words.nbytes + self._ones_before.nbytes
+
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         word = positions >> 6
@@ -88,13 +92,6 @@ class WaveletTree:
             self._levels.append((1 << shift, BitVector.from_bits(bits), len(bits) - np.count_nonzero(bits)))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
 
-    def leaf_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Follow positions down to the leaf of each symbol: the leaf's start plus the symbol's count before them."""
-        for bit, bits, zeros in self._levels:
-            ones = bits.rank(positions)
-            positions = np.where(symbols & bit != 0, zeros + ones, positions - ones)
-        return positions
-
     def minimum(self, bounds: np.ndarray) -> np.ndarray:
         """The smallest symbol in each non-empty range from ``bounds[0]`` up to ``bounds[1]``."""
         smallest = np.zeros(bounds.shape[1], np.int64)
@@ -105,3 +102,59 @@ class WaveletTree:
             bounds = np.where(goes_right, zeros + ones, left)
             smallest += bit * goes_right
         return smallest
+
+
+class HuffmanWaveletTree:
+    """A wavelet tree in the shape of the symbols' Huffman code (Claude, Navarro and Ordóñez, 2015).
+
+    Its levels hold less than one bit per symbol beyond the sequence's entropy, and frequent symbols are found in few
+    steps. The leaves of a level are its last nodes, so the next level is the same layout cut short.
+    """
+
+    def __init__(self, symbols: np.ndarray):
+        self._lengths = _code_lengths(np.maximum(np.bincount(symbols), 1))
+        self._codes = np.zeros(len(self._lengths), np.int64)
+        nodes = np.zeros(1, np.int64)
+        for level in range(self._lengths.max()):
+            leaves = np.flatnonzero(self._lengths == level + 1)
+            children = np.concatenate([nodes, nodes | 1 << level])
+            nodes, self._codes[leaves] = np.split(children, [len(children) - len(leaves)])
+
+        self._levels, codes = [], self._codes[symbols]
+        for ended in np.bincount(self._lengths[symbols], minlength=self._lengths.max() + 1)[1:]:
+            bits = codes & 1 << len(self._levels) != 0
+            self._levels.append((BitVector.from_bits(bits), len(bits) - np.count_nonzero(bits)))
+            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])[: len(codes) - ended]
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the levels with their directories, without the code table."""
+        return sum(bits.nbytes for bits, _ in self._levels)
+
+    def leaf_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Follow positions down to the leaf of each symbol: the leaf's start plus the symbol's count before them."""
+        lengths = self._lengths[symbols]
+        longest_first = np.argsort(-lengths, kind="stable")
+        codes, followed = self._codes[symbols[longest_first]], positions.take(longest_first, axis=-1)
+        still_going = len(symbols) - np.cumsum(np.bincount(lengths))[:-1]
+        for level, ((bits, zeros), going) in enumerate(zip(self._levels, still_going)):
+            here = followed[..., :going]
+            ones = bits.rank(here)
+            here[:] = np.where(codes[:going] & 1 << level != 0, zeros + ones, here - ones)
+        result = np.empty_like(followed)
+        result[..., longest_first] = followed
+        return result
+
+
+def _code_lengths(weights: np.ndarray) -> np.ndarray:
+    """Huffman code lengths. All trees that weigh no more than the two lightest together can be paired at once."""
+    lengths, tree_of = np.zeros(len(weights), np.int8), np.arange(len(weights))
+    while len(weights) > 1:
+        order, places = np.argsort(weights, kind="stable"), np.empty(len(weights), np.int64)
+        places[order] = np.arange(len(weights))
+        weights, tree_of = weights[order], places[tree_of]
+        pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        lengths += tree_of < 2 * pairs
+        tree_of = np.maximum(tree_of // 2, tree_of - pairs)
+        weights = np.concatenate([weights[: 2 * pairs].reshape(-1, 2).sum(axis=1), weights[2 * pairs :]])
+    return lengths

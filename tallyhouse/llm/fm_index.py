@@ -3,7 +3,7 @@
 import numpy as np
 
 from tallyhouse.llm.arrays import offsets_of
-from tallyhouse.llm.bits import BitVector, WaveletTree
+from tallyhouse.llm.bits import BitVector, HuffmanWaveletTree, WaveletTree
 
 SEPARATOR = 0
 
@@ -27,15 +27,15 @@ def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
 class FmIndex:
     """Finds patterns of up to ``depth`` symbols in a text that ends with ``SEPARATOR``.
 
-    ``documents`` numbers the document of each position. Neither the text nor its suffix array is kept: only wavelet
-    trees over the Burrows-Wheeler transform and over the documents of the sorted suffixes, and for each pattern
-    length a bit per suffix that tells where the suffixes with a new prefix of that length begin.
+    ``documents`` numbers the document of each position. Neither the text nor its suffix array is kept: only the
+    Burrows-Wheeler transform, compressed in a Huffman-shaped wavelet tree, a wavelet tree over the documents of the
+    sorted suffixes, and for each pattern length a bit per suffix that tells where a new prefix of that length begins.
     """
 
     def __init__(self, text: np.ndarray, documents: np.ndarray, depth: int):
         self._depth, self._size = depth, len(text)
         suffixes = _sorted_suffixes(text, depth)
-        self._transform = WaveletTree(text[suffixes - 1])
+        self._transform = HuffmanWaveletTree(text[suffixes - 1])
         self._documents = WaveletTree(documents[suffixes])
 
         smaller = offsets_of(np.bincount(text))[:-1]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.bits import BitVector, EliasFano, WaveletTree
+from tallyhouse.llm.bits import BitVector, EliasFano, HuffmanWaveletTree, WaveletTree
 from tallyhouse.llm.fm_index import SEPARATOR, FmIndex
 from tallyhouse.llm.words import WordEncoder, Words
 from tests.llm.corpus import words_of
@@ -59,12 +59,23 @@ def test_elias_fano_is_near_the_minimal_size():
 
 @thorough
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=80))
-def test_wavelet_tree_counts_and_finds_minima(values):
-    tree, symbols = WaveletTree(np.array(values)), np.array(values)
+def test_wavelet_trees_count_and_find_minima(values):
+    tree, symbols = HuffmanWaveletTree(np.array(values)), np.array(values)
     counts = tree.leaf_positions(symbols, np.arange(len(values))) - tree.leaf_positions(symbols, 0 * symbols)
     assert counts.tolist() == [values[:place].count(value) for place, value in enumerate(values)]
+    alphabet = np.arange(max(values) + 1)
+    starts, ends = tree.leaf_positions(alphabet, np.outer([0, len(values)], np.ones_like(alphabet)))
+    assert (ends - starts).tolist() == [values.count(symbol) for symbol in alphabet]
     bounds = np.array(np.triu_indices(len(values) + 1, 1))
-    assert tree.minimum(bounds).tolist() == [min(values[start:end]) for start, end in bounds.T]
+    assert WaveletTree(symbols).minimum(bounds).tolist() == [min(values[start:end]) for start, end in bounds.T]
+
+
+def test_the_huffman_tree_is_near_the_entropy_in_size():
+    symbols = np.unique(np.random.default_rng(0).zipf(1.5, 200_000), return_inverse=True)[1]
+    shares = np.bincount(symbols) / len(symbols)
+    entropy, with_directory = -(shares * np.log2(shares)).sum(), 1.5
+    assert 8 * HuffmanWaveletTree(symbols).nbytes / len(symbols) < with_directory * (entropy + 0.2)
+    assert entropy < np.log2(len(shares)) / 2
 
 
 @thorough
