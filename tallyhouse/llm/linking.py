@@ -6,10 +6,12 @@ that are not connected yet and passes on a spanning forest.
 1. Each cell is linked within itself and with a few envoys of its group, which visit every cell. This settles a group
    of one cell, and connects a mass of near copies in linear time.
 2. The members that are still outside their group's largest component meet all other members, so no link is lost.
+   If they are many, a *screen* first proves in linear time which of those meetings cannot give a link.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,20 @@ from tallyhouse.scratch import materialize
 # Takes the rows of some tiles, and gives a function that tells for two arrays of row numbers which pairs are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Takes distinct values of ``doc_id``, and gives those that may be linked with another of them, with whether each
+# ``leads``. Every link has at least one end that leads.
+Screen = Callable[[DataFrame], DataFrame]
+
 _ENVOY_SHARE_OF_CELL = 16
 _MIN_CELL_SIZE = 64
 
+# So many cells of outsiders meet the rest of their group sooner than a screen could rule them out.
+_MAX_UNSCREENED_CELLS = 4
+
 
-def link_groups(members: DataFrame, payloads: DataFrame, test: PairTest, max_cell_size: int) -> DataFrame:
+def link_groups(
+    members: DataFrame, payloads: DataFrame, test: PairTest, max_cell_size: int, screen: Screen | None = None
+) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that ``test`` links with another member of some group.
 
     ``members`` has a ``group``, ``doc_id`` and ``size`` per row and is read repeatedly. ``payloads`` has what the test
@@ -48,7 +59,12 @@ def link_groups(members: DataFrame, payloads: DataFrame, test: PairTest, max_cel
         return components
     placed = join_lookup(members, materialize(large), "group").join(components, "doc_id", "left")
     placed = materialize(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    placed = placed.withColumn("leads", F.lit(True))
     divided = materialize(_divided_groups(placed, cell_size))
+    if screen and not divided.where(F.col("outer_leaders") > _MAX_UNSCREENED_CELLS).isEmpty():
+        unsettled = join_lookup(placed.drop("leads"), divided.select("group"), "group")
+        placed = materialize(unsettled.join(screen(materialize(unsettled.select("doc_id").distinct())), "doc_id"))
+        divided = materialize(_divided_groups(placed, cell_size))
     if divided.isEmpty():
         return components
     more = _links(_outsider_tiles(join_lookup(placed, divided, "group")), payloads, test, max_cell_size)
@@ -80,24 +96,40 @@ def _own_cells(members: DataFrame) -> DataFrame:
 
 
 def _divided_groups(members: DataFrame, cell_size: int) -> DataFrame:
-    """The groups with several components: the ``largest``, and how many cells it and the others fill."""
-    components = members.groupBy("group", "component_id").agg(F.sum("size").alias("size"))
+    """The groups in which components may still join: the ``largest``, and how many cells each kind of member fills.
+
+    Members are inner or outer to that component, and followers unless they lead.
+    """
+    leading = F.col("size") * F.col("leads").cast("int")
+    components = members.groupBy("group", "component_id").agg(
+        F.sum(leading).alias("leaders"), F.sum(F.col("size") - leading).alias("followers")
+    )
+    by_size = F.struct(F.col("leaders") + F.col("followers"), "component_id", "leaders", "followers")
+    roles, largest = ("leaders", "followers"), F.max(by_size)
     groups = components.groupBy("group").agg(
-        F.max_by("component_id", F.struct("size", "component_id")).alias("largest"),
-        F.ceil(F.max("size") / cell_size).alias("inner_cells"),
-        F.ceil((F.sum("size") - F.max("size")) / cell_size).alias("outer_cells"),
+        largest["component_id"].alias("largest"),
+        *(F.ceil(largest[role] / cell_size).alias(f"inner_{role}") for role in roles),
+        *(F.ceil((F.sum(role) - largest[role]) / cell_size).alias(f"outer_{role}") for role in roles),
     )
-    return groups.where(F.col("outer_cells") > 0)
+    return groups.where("outer_leaders > 0 OR (outer_followers > 0 AND inner_leaders > 0)")
 
 
 def _outsider_tiles(members: DataFrame) -> DataFrame:
-    """A tile for every two cells of which at least one lies outside the largest component."""
-    inner, outer = F.col("inner_cells"), F.col("outer_cells")
-    is_inside = F.col("component_id") == F.col("largest")
-    cell = F.when(is_inside, outer + _cell(inner)).otherwise(_cell(outer))
-    partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    tile = F.xxhash64("group", F.least(cell, "partner"), F.greatest(cell, "partner"))
-    paired = members.withColumn("partner", F.explode(partners)).where(F.col("partner") != cell)
+    """A tile for every two cells of which at least one is outer and at least one leads."""
+    is_outer, leads = F.col("component_id") != F.col("largest"), F.col("leads")
+
+    def by_kind(*values: Column) -> Column:
+        return F.array(*values)[F.when(is_outer & ~leads, 0).when(is_outer, 1).when(leads, 2).otherwise(3)]
+
+    # With the cells numbered in this order, the partners of each kind are one range.
+    counts = [F.col(kind) for kind in ("outer_followers", "outer_leaders", "inner_leaders", "inner_followers")]
+    starts = list(accumulate(counts, initial=F.lit(0)))
+    cell = by_kind(*starts[:4]) + _cell(by_kind(*counts))
+    first_partner = F.when(leads, starts[0]).otherwise(starts[1])
+    partners = F.sequence(first_partner, by_kind(starts[3], starts[4], starts[2], starts[2]) - 1)
+    meeting = members.where(is_outer | leads | (F.col("outer_leaders") > 0)).withColumn("cell", cell)
+    paired = meeting.withColumn("partner", F.explode(partners)).where(F.col("partner") != F.col("cell"))
+    tile = F.xxhash64("group", F.least("cell", "partner"), F.greatest("cell", "partner"))
     return paired.select(tile.alias("tile"), "component_id", "doc_id", "size")
 
 

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN_RATIO, mix, offsets_of, ranges, row_sums, rows_of, run_offsets
-from tallyhouse.llm.batches import Columns, map_texts, matrix_of, matrix_rows
+from tallyhouse.llm.batches import MEGABYTE, Columns, map_texts, matrix_of, matrix_rows
 from tallyhouse.llm.documents import identified_texts
-from tallyhouse.llm.linking import link_groups
+from tallyhouse.llm.linking import Screen, link_groups
 from tallyhouse.llm.words import Words, numbered, sequence_hashes
 from tallyhouse.operators.parallelism import spread
 from tallyhouse.operators.skew import SALT, Salting, join_lookup
@@ -97,17 +97,20 @@ class SignatureIndex:
         return is_close
 
 
-def hamming_components(signed: DataFrame, index: SignatureIndex, cell_docs: int = CELL_DOCS) -> DataFrame:
+def hamming_components(
+    signed: DataFrame, index: SignatureIndex, cell_docs: int = CELL_DOCS, screen: Screen | None = None
+) -> DataFrame:
     """``doc_id`` and ``component_id`` in the graph of all pairs whose ``signature`` is within the index's distance.
 
     A document without such a partner is left out. Most keys occur once and are dropped after one narrow shuffle.
+    Pairs that a ``screen`` rules out need not be connected.
     """
     keys = index.keys(spread(signed))
     salting = Salting.plan(keys, F.col("key"))
     holders = F.count("*").over(Window.partitionBy("key", SALT))
     shared = salting.deal(keys).withColumn("shared", (holders > 1) | F.col("key").isin(salting.hot)).where("shared")
     members = materialize(shared.select(F.col("key").alias("group"), "doc_id", F.lit(1).alias("size")))
-    return link_groups(members, signed.select("doc_id", "signature"), index.closeness_test, cell_docs)
+    return link_groups(members, signed.select("doc_id", "signature"), index.closeness_test, cell_docs, screen)
 
 
 def find_near_duplicates(
@@ -129,6 +132,7 @@ def find_near_duplicates(
     gives one row, so a repeated row gives a repeated result; an id that several texts share may connect them.
     """
     index = SignatureIndex.for_similarity(similarity, miss_probability)
+    threshold = Fraction(similarity).limit_denominator(10**6)
     texts = identified_texts(docs, id_column, text_column)
     schema = "doc_id long, n_shingles long, digest string, signature array<long>"
     sketches = materialize(map_texts(spread(texts), partial(_sketch, index, shingle_words), schema))
@@ -136,15 +140,17 @@ def find_near_duplicates(
     # Of the documents with one set, only the first takes part in the join.
     same_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
     sets = materialize(same_set.agg(F.min("doc_id").alias("doc_id")))
-    close = hamming_components(sets, index, cell_docs).withColumnRenamed("component_id", "group")
+    screen = partial(_screen_by_own_shingles, shingle_words, threshold, sketches)
+    close = hamming_components(sets, index, cell_docs, partial(screen, texts))
 
     size = 1 + F.floor(F.octet_length("text") / _BYTES_PER_PLACE)
     candidates = materialize(texts.join(close.join(sets, "doc_id"), "doc_id").distinct().withColumn("size", size))
     components = link_groups(
-        candidates.select("group", "doc_id", "size"),
+        candidates.select(F.col("component_id").alias("group"), "doc_id", "size"),
         candidates.select("doc_id", "signature", "text"),
-        partial(_similarity_test, index, shingle_words, Fraction(similarity).limit_denominator(10**6)),
+        partial(_similarity_test, index, shingle_words, threshold),
         cell_docs,
+        partial(screen, candidates.select("doc_id", "text")),
     )
 
     of_sets = sets.join(components, "doc_id", "left")
@@ -182,6 +188,35 @@ def _sketch(index: SignatureIndex, shingle_words: int, batch: pa.RecordBatch) ->
     }
 
 
+def _screen_by_own_shingles(
+    shingle_words: int, threshold: Fraction, sketches: DataFrame, texts: DataFrame, ids: DataFrame
+) -> DataFrame:
+    """Rule out pages that share only a template, by the shingles that each of them has to itself among ``ids``.
+
+    For a similarity of t, both sets must share at least t of their shingles, and the smaller one 2t / (1 + t) of
+    them (Xiao et al., 2008). A document leads if it could be that one. An id with several rows always does.
+    """
+    chosen = spread(texts).join(ids, "doc_id", "left_semi")
+    holders = map_texts(chosen, partial(_sole_holders, shingle_words), "shingle long, doc_id long", 2 * MEGABYTE)
+    sole = holders.groupBy("shingle").agg(F.when(F.count("*") == 1, F.max("doc_id")).alias("doc_id")).dropna()
+    own = sole.groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = sketches.join(ids, "doc_id", "left_semi").groupBy("doc_id")
+    sizes = sizes.agg(F.max("n_shingles").alias("size"), F.count("*").alias("rows"))
+
+    size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
+    shared = size - F.coalesce(F.when(F.col("rows") == 1, F.col("own")), F.lit(0))
+    linkable = sizes.join(own, "doc_id", "left").where(shared * denominator >= size * numerator)
+    return linkable.select("doc_id", (shared * (denominator + numerator) >= 2 * size * numerator).alias("leads"))
+
+
+def _sole_holders(shingle_words: int, batch: pa.RecordBatch) -> Columns:
+    """The distinct shingles of a batch, each with the id of the row that has it, or null if several do."""
+    hashes, offsets = _shingle_sets(batch["text"], shingle_words)
+    shingles, places, holders = np.unique(hashes, return_index=True, return_counts=True)
+    rows = pa.array(rows_of(offsets)[places], mask=holders > 1)
+    return {"shingle": shingles.view(np.int64), "doc_id": batch["doc_id"].take(rows)}
+
+
 def _similarity_test(index: SignatureIndex, shingle_words: int, threshold: Fraction, rows: pa.Table) -> Callable:
     """Confirms the pairs with close signatures on their full sets, in integer arithmetic."""
     is_close = index.closeness_test(rows)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import sql
+from tallyhouse.llm import linking, sql
 from tallyhouse.llm.components import LINKS, connected_components
 from tallyhouse.llm.near_duplicates import CHUNK_VALUES, SignatureIndex, find_near_duplicates, hamming_components
 from tallyhouse.llm.queries import near_dedup
@@ -49,6 +49,43 @@ def test_no_link_is_lost_in_groups_that_fill_many_cells(spark, percent):
     assert_rows(find_near_duplicates(table(spark, rows), percent / 100, cell_docs=32), expected)
 
 
+def test_pages_that_share_only_a_template_are_not_paired_up(spark, monkeypatch):
+    chance = random.Random(2)
+    template = prose(chance, 200)
+    rows = [(doc_id, " ".join(template + prose(chance, chance.randint(20, 50)))) for doc_id in range(600)]
+    monkeypatch.setattr(linking, "_outsider_tiles", lambda _: pytest.fail("cells were paired"))
+    found = find_near_duplicates(table(spark, rows), 0.85, cell_docs=64)
+    assert_rows(found.select("doc_id", "component_id"), [(doc_id, doc_id) for doc_id, _ in rows])
+
+
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    chance = random.Random(3)
+    template = prose(chance, 104)
+    texts = [template + prose(chance, chance.randint(9, 60)) for _ in range(400)]
+    texts += [edited(chance, words, 1) for words in texts[:20]] + [template + prose(chance, 6)]
+    rows = list(zip(chance.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
+    rows += rows[15:25]
+    assert_rows(find_near_duplicates(table(spark, rows), 0.85, cell_docs=8), brute_force(rows, 85))
+
+
+def test_every_link_with_a_leading_end_survives_the_screen(spark):
+    chance = random.Random(5)
+    links = [(0, other) for other in range(1, 60)] + [(3 * chance.randrange(100), n) for n in range(60, 300, 2)]
+    is_linked = np.zeros((330, 330), bool)
+    is_linked[tuple(zip(*links))] = True
+
+    def pair_test(rows):
+        ids = rows["doc_id"].to_numpy()
+        return lambda left, right: is_linked[ids[left], ids[right]] | is_linked[ids[right], ids[left]]
+
+    def screen(ids):
+        return ids.where("doc_id < 300").selectExpr("doc_id", "doc_id % 3 = 0 AS leads")
+
+    members = spark.range(330).selectExpr("0 AS group", "id AS doc_id", "1 AS size")
+    found = linking.link_groups(members, members.select("doc_id"), pair_test, 8, screen)
+    assert_rows(found, plain_components(link for link in links if link[0] != link[1]).items())
+
+
 def test_odd_rows_very_long_texts_and_pairs_at_the_threshold(spark):
     chance = random.Random(1)
     long, texts = prose(chance, 150_000), [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\nTWO", "one two three", "É", "é"]
