@@ -25,6 +25,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of :func:`split_records`, or the empty text if there is none."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
 def is_tab_separated(header: Column) -> Column:
     """Whether a header record has a tab and no comma."""
     return header.contains("\t") & ~header.contains(",")

@@ -55,7 +55,7 @@ def running_totals(
     other in any order. Without groups, the rows are shuffled only once.
     """
     if by:
-        return totals_over_slices(checkpoint(ordered_slices(rows, [*by, *order])), order, amounts, by).drop(SLICE)
+        return _totals_over_slices(checkpoint(ordered_slices(rows, [*by, *order])), order, amounts, by).drop(SLICE)
     sliced = checkpoint(ordered_slices(rows, order).sortWithinPartitions(*order))
     sums = {name: total(amount) for name, amount in amounts.items()}
     carried, types = _carried_over(sliced, sums), sliced.agg(*sums.values()).schema
@@ -78,7 +78,7 @@ def _sum_so_far(amount: Column, sum_type: DataType) -> Column:
     return running(F.coalesce(amount, F.lit(0)).cast(sum_type))
 
 
-def totals_over_slices(sliced: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+def _totals_over_slices(sliced: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     """:func:`running_totals` for groups that are already cut into slices, which follow the column ``SLICE``."""
     sums = {name: total(amount) for name, amount in amounts.items()}
     # The join and the window both go by piece, so they share one shuffle.

@@ -5,13 +5,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import SLICE, totals_over_slices
-from tallyhouse.plans.landing.parsing import RECORDS_PER_PIECE, parse_lines, parse_texts
-from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.folders import FILE, FileTable, Folder
-
-# A file above this size is shared by many tasks, which costs shuffles that smaller files do without.
+from tallyhouse.functions.text import item_count, or_empty
+from tallyhouse.operators.groups import join_groups
+from tallyhouse.operators.ordering import running_totals
+from tallyhouse.plans.landing.parsing import parse_slices, parse_texts
+from tallyhouse.scratch import checkpoint, materialize
+from tallyhouse.sources.folders import FILE, SLICE_NO, FileTable, Folder
+
+# A file above this size is shared by many tasks, which costs passes that smaller files do without.
 LARGE_FILE_BYTES = 16 * 2**20
+LINES_PER_PIECE = 5_000
 
 _LINE_END = "\r?\n"
 
@@ -27,12 +30,12 @@ class Delivery:
 
     files: Folder | FileTable
     large_file_bytes: int = LARGE_FILE_BYTES
-    piece_size: int = RECORDS_PER_PIECE
+    piece_size: int = LINES_PER_PIECE
 
     @classmethod
-    def from_table(cls, files: DataFrame, piece_size: int = RECORDS_PER_PIECE) -> "Delivery":
+    def from_table(cls, files: DataFrame, piece_size: int = LINES_PER_PIECE) -> "Delivery":
         """The data files of a table with ``object_key``, ``last_modified`` and ``file_text``."""
-        return cls(FileTable.of(files, piece_size).where(is_data_file()), piece_size=piece_size)
+        return cls(FileTable.of(files).where(is_data_file()), piece_size=piece_size)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
@@ -56,7 +59,7 @@ class Delivery:
         """The files in the form that :mod:`tallyhouse.plans.landing.parsing` describes."""
         small, large = self._by_size()
         parsed = parse_texts(small, keep_empty_text)
-        return parsed if large is None else parsed.unionByName(parse_lines(large, keep_empty_text, self.piece_size))
+        return parsed if large is None else parsed.unionByName(parse_slices(large, keep_empty_text))
 
     def lines(self) -> DataFrame:
         """Each ``line`` that is not empty, without its LF or CRLF, with its ``object_key`` and 0-based ``line_no``.
@@ -64,15 +67,19 @@ class Delivery:
         A null line stands for a file, or a part of one, that cannot be read.
         """
         small, large = self._by_size()
-        split = F.coalesce(F.split("file_text", _LINE_END), F.array(F.lit(None)))
-        lines = small.select("object_key", F.posexplode_outer(split).alias("line_no", "line"))
+        texts = small.select("object_key", F.lit(0).alias("lines_before"), F.col("file_text").alias("text"))
         if large is not None:
-            counted = totals_over_slices(large, ["position"], {"count": F.lit(1)}, FILE)
-            lines = lines.union(counted.select("object_key", F.col("count") - 1, F.split("line", _LINE_END)[0]))
+            ends = (item_count(or_empty(F.col("text")), "\n") - 1).alias("ends")
+            counts = materialize(large.select(*FILE, SLICE_NO, ends))
+            placed = join_groups(large, running_totals(counts, [SLICE_NO], {"upto": F.col("ends")}, FILE), [*FILE, SLICE_NO])
+            texts = texts.union(placed.select("object_key", F.col("upto") - F.col("ends"), "text"))
+        split = F.coalesce(F.split("text", _LINE_END), F.array(F.lit(None)))
+        lines = texts.select("object_key", "lines_before", F.posexplode_outer(split).alias("place", "line"))
+        lines = lines.select("object_key", (F.col("lines_before") + F.col("place")).alias("line_no"), "line")
         return lines.where(~F.col("line").eqNullSafe(""))
 
     def _by_size(self) -> tuple[DataFrame, DataFrame | None]:
-        """The small files whole, and the lines of the large ones if there are any."""
+        """The small files whole, and the slices of the large ones if there are any."""
         is_large = F.col("size_bytes") > self.large_file_bytes
         small, large = self.files.where(~is_large).texts().select(*FILE, "file_text"), self.files.where(is_large)
-        return small, None if large.listing.isEmpty() else checkpoint(large.lines().repartition(*FILE, SLICE))
+        return small, None if large.listing.isEmpty() else checkpoint(large.slices(self.piece_size))

@@ -7,14 +7,14 @@ row with the ``problem`` that bars the whole file. Blank files leave no trace.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import is_tab_separated, split_fields, split_records, without_bom
-from tallyhouse.functions.text import is_blank, item_count
+from tallyhouse.functions.delimited import first_record, is_tab_separated, split_fields, split_records, without_bom
+from tallyhouse.functions.text import is_blank, item_count, or_empty
 from tallyhouse.operators.groups import join_groups, stack
-from tallyhouse.operators.ordering import SLICE, totals_over_slices
-from tallyhouse.scratch import checkpoint, materialize
-from tallyhouse.sources.folders import FILE
+from tallyhouse.operators.ordering import running_totals
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.folders import FILE, SLICE_NO
 
-RECORDS_PER_PIECE = 5_000
+_SLICE_KEY = [*FILE, SLICE_NO]
 
 _UNREADABLE = "cannot be read"
 _NOT_TEXT = "not UTF-8 text"
@@ -23,7 +23,8 @@ _BROKEN_QUOTING = "broken quoting"
 
 def parse_texts(files: DataFrame, keep_empty_text: bool = False) -> DataFrame:
     """Parse each ``file_text`` within its own row, so that nothing is shuffled."""
-    filled = files.where(F.col("file_text").isNull() | ~is_blank(without_bom(F.col("file_text"))))
+    text = F.col("file_text")
+    filled = files.withColumn("file_text", without_bom(text)).where(text.isNull() | ~is_blank(text))
     return _parse_pieces(filled.withColumn("first_record_no", F.lit(0).cast("bigint")), keep_empty_text)
 
 
@@ -43,8 +44,7 @@ def _parse_pieces(pieces: DataFrame, keep_empty_text: bool) -> DataFrame:
         .when(widest_row > F.array_size(columns), "surplus fields")
     )
     return (
-        pieces.withColumn("file_text", without_bom(text))
-        .withColumn("lines", split_records(F.try_validate_utf8(text)))
+        pieces.withColumn("lines", split_records(F.try_validate_utf8(text)))
         .withColumn("rows", F.when(is_tab_separated(F.get(lines, 0)), split_all("\t")).otherwise(split_all(",")))
         .withColumn("columns", F.get(rows, 0))
         .withColumn("problem", problem)
@@ -53,52 +53,81 @@ def _parse_pieces(pieces: DataFrame, keep_empty_text: bool) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, keep_empty_text: bool = False, piece_size: int = RECORDS_PER_PIECE) -> DataFrame:
-    """Parse files that are too large for one task, from their lines, each with its line end.
+def parse_slices(slices: DataFrame, keep_empty_text: bool = False) -> DataFrame:
+    """Parse files that are too large for one task, from slices with a ``text`` of whole lines.
 
-    Each file is cut between records into pieces that get a copy of its header and are parsed like small files.
+    Quotes and records are counted per slice, and only those counts are sorted. Each slice then receives its file's
+    header and the rest of its last record, and is parsed like a small file.
     """
-    numbered = checkpoint(_with_record_numbers(lines))
-    # An unclosed quote makes one record of all that follows, so such files must not reach the grouping below.
+    text = F.col("text")
+    slices = slices.withColumn("text", F.when(F.col(SLICE_NO) == 0, without_bom(text)).otherwise(text))
+    counts = materialize(_slice_counts(slices))
+    # An unclosed quote makes one record of all that follows, so such files must not be put together below.
     problem = (
-        F.when(F.bool_or(F.col("line").isNull()), _UNREADABLE)
-        .when(~F.bool_and(F.is_valid_utf8("line")), _NOT_TEXT)
-        .when(F.max("quotes") % 2 == 1, _BROKEN_QUOTING)
+        F.when(F.bool_or(F.col("is_text").isNull()), _UNREADABLE)
+        .when(~F.bool_and("is_text"), _NOT_TEXT)
+        .when(F.sum("quotes") % 2 == 1, _BROKEN_QUOTING)
     )
-    files = materialize(
-        numbered.groupBy(*FILE).agg(problem.alias("problem"), F.bool_and(is_blank(_line_text())).alias("blank"))
-    )
-    sound = join_groups(numbered, files.where(F.col("problem").isNull() & ~F.col("blank")), FILE, "left_semi")
-    pieces = materialize(_parse_pieces(_pieces(sound, piece_size), keep_empty_text))
+    files = materialize(counts.groupBy(*FILE).agg(problem.alias("problem"), F.bool_and("blank").alias("blank")))
+    sound = join_groups(counts, files.where(F.col("problem").isNull() & ~F.col("blank")), FILE, "left_semi")
+    pieces = materialize(_parse_pieces(_pieces(slices, materialize(_places(sound))), keep_empty_text))
 
     verdicts = stack(table.select(*FILE, "problem") for table in (files, pieces))
     barred = materialize(verdicts.dropna().groupBy(*FILE).agg(F.min("problem").alias("problem")))
     return stack([join_groups(pieces, barred, FILE, "left_anti"), barred])
 
 
-def _line_text() -> Column:
-    """A line without the byte order mark that its file may start with."""
-    is_first = (F.col(SLICE) == 0) & (F.col("position") == 0)
-    return F.when(is_first, without_bom(F.col("line"))).otherwise(F.col("line"))
+def _reopened(text: Column) -> Column:
+    """A text that starts inside quotes, with the quote that makes its beginning read as a record."""
+    return F.concat(F.lit('"'), text)
+
 
+def _slice_counts(slices: DataFrame) -> DataFrame:
+    """Whether a slice starts inside quotes is not known yet, so the records that start in it are counted both ways."""
+    text = F.col("text")
+    return slices.select(
+        *_SLICE_KEY,
+        F.is_valid_utf8(text).alias("is_text"),
+        is_blank(text).alias("blank"),
+        (item_count(text, '"') - 1).alias("quotes"),
+        F.array_size(split_records(text)).alias("starts_if_outside"),
+        (F.array_size(split_records(_reopened(text))) - 1).alias("starts_if_inside"),
+    )
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add the ``quotes`` up to the end of each line and the ``record_no`` that it belongs to; the header is -1."""
-    own_quotes = item_count(F.col("line"), '"') - 1
-    quoted = checkpoint(totals_over_slices(lines, ["position"], {"quotes": own_quotes}, FILE))
-    starts_record = ((F.col("quotes") - own_quotes) % 2 == 0) & ~_line_text().isin("", "\n", "\r\n")
-    started = totals_over_slices(quoted, ["position"], {"record_no": starts_record.cast("int")}, FILE)
-    return started.withColumn("record_no", F.col("record_no") - 2)
 
+def _places(counts: DataFrame) -> DataFrame:
+    """Whether each slice begins ``in_quotes``, how many records it ``starts``, and its file's ``last_record`` so far.
 
-def _pieces(lines: DataFrame, piece_size: int) -> DataFrame:
-    record_no = F.col("record_no")
-    first_record_no = F.when(record_no >= 0, record_no - record_no % piece_size).otherwise(-1)
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "position", "line")))["line"]
-    texts = lines.groupBy(*FILE, first_record_no.alias("first_record_no")).agg(F.array_join(in_order, "").alias("text"))
-    headers = texts.where(F.col("first_record_no") < 0).select(*FILE, F.col("text").alias("header"))
-    file_text = F.when(F.col("first_record_no") < 0, F.col("header")).otherwise(F.concat("header", "text"))
-    return join_groups(texts, headers, FILE).select(*FILE, "first_record_no", file_text.alias("file_text"))
+    The header is record 1.
+    """
+    quoted = running_totals(counts, [SLICE_NO], {"quotes_so_far": F.col("quotes")}, FILE)
+    in_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
+    starts = F.when(in_quotes, F.col("starts_if_inside")).otherwise(F.col("starts_if_outside"))
+    started = quoted.select(*_SLICE_KEY, in_quotes.alias("in_quotes"), starts.alias("starts"))
+    return running_totals(started, [SLICE_NO], {"last_record": F.col("starts")}, FILE)
+
+
+def _pieces(slices: DataFrame, places: DataFrame) -> DataFrame:
+    """A ``file_text`` of the header and the records that start in a slice, with their ``first_record_no``."""
+    text, starts, in_quotes = F.col("text"), F.col("starts"), F.col("in_quotes")
+    records_before = F.col("last_record") - starts
+    has_header = (starts > 0) & (records_before == 0)
+    overhang = F.when(in_quotes, F.substr(first_record(_reopened(text)), F.lit(2)))
+
+    # Only these bits of text travel: the beginning of each header, and what runs on from one slice into the next.
+    edges = join_groups(slices, places.where(in_quotes | has_header), _SLICE_KEY)
+    bit = F.coalesce(overhang, first_record(text))
+    bits = materialize(edges.select(*_SLICE_KEY, records_before.alias("last_record"), bit.alias("bit")))
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct(SLICE_NO, "bit")))["bit"], "")
+    headers = bits.where(F.col("last_record") <= 1).groupBy(*FILE).agg(in_order.alias("header"))
+    rests = bits.where(F.col("last_record") >= 1).groupBy(*FILE, "last_record").agg(in_order.alias("rest"))
+
+    owners = join_groups(join_groups(places.where(starts > 0), headers, FILE), rests, [*FILE, "last_record"], "left")
+    header = F.when(~has_header, F.concat("header", F.lit("\r\n")))
+    file_text = F.concat_ws("", header, F.substr(text, F.length(or_empty(overhang)) + 1), "rest")
+    return join_groups(slices, owners, _SLICE_KEY).select(
+        *FILE, F.greatest(records_before - 1, F.lit(0)).alias("first_record_no"), file_text.alias("file_text")
+    )
 
 
 def file_records(parsed: DataFrame) -> DataFrame:

@@ -78,3 +78,13 @@ def read_records(file: pa.NativeFile, start: int, size: int, in_quotes: bool | N
     cuts = np.append(ends, len(data))[: np.searchsorted(ends, size, "right") + 1]
     cuts = np.unique(np.append(cuts, 0) if start == 0 else cuts).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
+def joined(records: pa.Array, count: int) -> pa.Array:
+    """The result of :func:`read_records` with every ``count`` records as one value. No bytes are copied."""
+    if not len(records):
+        return records
+    _, offset_buffer, data = records.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32)
+    cuts = np.append(offsets[:-1:count], offsets[-1])
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])

@@ -1,4 +1,4 @@
-"""Text files, in a folder or in a table, that can be read whole or line by line."""
+"""Text files, in a folder or in a table, that can be read whole or in slices of lines."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -9,12 +9,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import SLICE
 from tallyhouse.operators.parallelism import spread
-from tallyhouse.sources.blocks import arrow_location, block_size, deal_reads, read_records, with_blocks
+from tallyhouse.sources.blocks import arrow_location, block_size, deal_reads, joined, read_records, with_blocks
 from tallyhouse.sources.filesystem import FileSystem
 
 FILE = ["object_key", "last_modified"]
+SLICE_NO = "slice_no"
 
 _FILE_COLUMNS = "object_key string, last_modified timestamp_ntz"
 FILES_SCHEMA = f"{_FILE_COLUMNS}, file_text string"
@@ -70,10 +70,10 @@ class Folder:
         read = deal_reads(self.listing, "size_bytes").mapInArrow(read_files, f"{LISTING_SCHEMA}, file_text binary")
         return read.withColumn("file_text", F.col("file_text").cast("string"))
 
-    def lines(self) -> DataFrame:
-        """Each ``line`` with its line feed, read by many tasks per file; null for a block that cannot be read.
+    def slices(self, max_lines: int) -> DataFrame:
+        """The files cut into a ``text`` of whole lines per row, read by many tasks; null where one cannot be read.
 
-        Lines are ordered by ``SLICE``, which is 0 at the start of a file, and then by ``position``.
+        The rows of a file are ordered by ``SLICE_NO``, which is 0 at its start.
         """
         uri = self.uri
 
@@ -83,15 +83,17 @@ class Folder:
                 for row, block in enumerate(blocks.to_pylist()):
                     try:
                         with files.open_input_file(f"{root}/{block['object_key']}") as file:
-                            lines = read_records(file, block["block_start"], block["block_bytes"])
+                            texts = joined(read_records(file, block["block_start"], block["block_bytes"]), max_lines)
                     except OSError:
-                        lines = pa.nulls(1, pa.binary())
-                    origin = blocks.select([*FILE, "block_start"]).take(np.full(len(lines), row))
-                    yield origin.append_column("position", pa.array(np.arange(len(lines)))).append_column("line", lines)
+                        texts = pa.nulls(1, pa.binary())
+                    # A block never owns more than twice as many lines as it has bytes.
+                    numbers = pa.array(2 * block["block_start"] + np.arange(len(texts)))
+                    origin = blocks.select(FILE).take(np.full(len(texts), row))
+                    yield origin.append_column(SLICE_NO, numbers).append_column("text", texts)
 
-        schema = f"{_FILE_COLUMNS}, block_start bigint, position bigint, line binary"
+        schema = f"{_FILE_COLUMNS}, {SLICE_NO} bigint, text binary"
         read = deal_reads(with_blocks(self.listing), "block_bytes").mapInArrow(read_blocks, schema)
-        return read.withColumnRenamed("block_start", SLICE).withColumn("line", F.col("line").cast("string"))
+        return read.withColumn("text", F.col("text").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -99,12 +101,11 @@ class FileTable:
     """Files that are rows of a table, with the methods of a :class:`Folder`. The ``listing`` has their text too."""
 
     listing: DataFrame
-    lines_per_slice: int
 
     @classmethod
-    def of(cls, files: DataFrame, lines_per_slice: int) -> "FileTable":
+    def of(cls, files: DataFrame) -> "FileTable":
         """The rows of a table of the form ``FILES_SCHEMA``."""
-        return cls(files.withColumn("size_bytes", F.octet_length("file_text")), lines_per_slice)
+        return cls(files.withColumn("size_bytes", F.octet_length("file_text")))
 
     def where(self, condition: Column) -> "FileTable":
         return replace(self, listing=self.listing.where(condition))
@@ -112,7 +113,8 @@ class FileTable:
     def texts(self) -> DataFrame:
         return spread(self.listing)
 
-    def lines(self) -> DataFrame:
-        split = F.regexp_extract_all("file_text", F.lit(r"[^\n]*+\n|[^\n]++"), 0)
-        lines = self.listing.select(*FILE, F.posexplode(split).alias("position", "line"))
-        return lines.withColumn(SLICE, F.floor(F.col("position") / self.lines_per_slice))
+    def slices(self, max_lines: int) -> DataFrame:
+        split = F.regexp_extract_all("file_text", F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{max_lines}}}+"), 0)
+        # A pattern would mend bytes that are not UTF-8, and so hide them from the parser.
+        texts = F.when(F.is_valid_utf8("file_text"), split).otherwise(F.array("file_text"))
+        return self.listing.select(*FILE, F.posexplode(texts).alias(SLICE_NO, "text")).repartition(*FILE, SLICE_NO)

@@ -115,6 +115,8 @@ def test_size_never_decides_a_value(spark, tmp_path):
     chance, pieces = random.Random(1), [*"aab,,\t\n\n\r \N{BYTE ORDER MARK}", "\r\n", '"', '"q\n"']
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(300)]
     texts += ["h\n1,x,\r", "x\n1\r", "\N{BYTE ORDER MARK}" * 2 + "x\n1\n", " \n \n \n \nx\n"]
+    tall = '"' + "line\r\n" * 7 + '""end"'
+    texts += [f"\n\n\n{tall},b\n1,{tall}\n{tall},{tall}\n\n2,3", "h\r\r\n1\n2\n3\n", f"h\n1\n{tall}\n{tall[:-1]}\n"]
     files = as_rows({f"{number}.csv": text for number, text in enumerate(texts)})
 
     def views(delivery: Delivery) -> list:
