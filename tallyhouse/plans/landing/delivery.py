@@ -71,8 +71,9 @@ class Delivery:
         if large is not None:
             ends = (item_count(or_empty(F.col("text")), "\n") - 1).alias("ends")
             counts = materialize(large.select(*FILE, SLICE_NO, ends))
-            placed = join_groups(large, running_totals(counts, [SLICE_NO], {"upto": F.col("ends")}, FILE), [*FILE, SLICE_NO])
-            texts = texts.union(placed.select("object_key", F.col("upto") - F.col("ends"), "text"))
+            totals = running_totals(counts, [SLICE_NO], {"ends_so_far": F.col("ends")}, FILE)
+            placed = join_groups(large, totals, [*FILE, SLICE_NO])
+            texts = texts.union(placed.select("object_key", F.col("ends_so_far") - F.col("ends"), "text"))
         split = F.coalesce(F.split("text", _LINE_END), F.array(F.lit(None)))
         lines = texts.select("object_key", "lines_before", F.posexplode_outer(split).alias("place", "line"))
         lines = lines.select("object_key", (F.col("lines_before") + F.col("place")).alias("line_no"), "line")

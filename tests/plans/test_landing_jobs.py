@@ -131,6 +131,16 @@ def test_size_never_decides_a_value(spark, tmp_path):
             assert_rows(view, expected)
 
 
+@pytest.mark.parametrize("deliver", ["table", "folder"], indirect=True)
+def test_a_file_beyond_the_default_size_keeps_its_record_numbers(deliver):
+    count, note = 80_000, "x" * 100 + "\n" + "y" * 110
+    delivery = deliver(as_rows({"large.csv": "id,note\n" + "".join(f'{n},"{note}"\n' for n in range(count))}))
+    assert delivery.files.listing.select("size_bytes").first()[0] > delivery.large_file_bytes
+    records = file_records(delivery.parse())
+    in_place = (records["fields"]["id"] == records["record_no"].cast("string")) & (records["fields"]["note"] == note)
+    assert_rows(records.groupBy(in_place).count(), [(True, count)])
+
+
 def test_no_name_hides_a_data_file_and_a_vanished_one_is_listed(spark, tmp_path):
     names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv"]
     texts = {name: f"id,n\n{name},1\n" for name in names} | {"gone.csv": "x", "gone_large.csv": "x" * 99}
