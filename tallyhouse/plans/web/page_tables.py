@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_clock_time
-from tallyhouse.operators.constraints import References, Unique, cascade_delete, enforce
+from tallyhouse.operators.constraints import MaxLength, References, Unique, audit, cascade_delete, enforce
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import join_lookup
@@ -85,6 +85,18 @@ class PageTables:
         sizes = self.read("page_categories").groupBy("category_id").agg(F.count("*").alias("page_count"))
         return self.read("categories").join(sizes, "category_id", "left").fillna(0, ["page_count"])
 
+    def audit_arrivals(self, pages: DataFrame) -> DataFrame:
+        """The rules that ``pages`` break as they arrive, before a load picks versions and sets rows aside."""
+        parsed = materialize(page_metadata(pages, self.layout).select("url", "headline", "categories"))
+        tables = {"pages": parsed, "mentions": parsed.select(F.explode("categories").alias("category_name"))}
+        rules = {
+            "arriving_url": Unique("pages", ["url"]),
+            "arriving_url_width": MaxLength("pages", "url", self.limits.url),
+            "arriving_headline_width": MaxLength("pages", "headline", self.limits.headline),
+            "arriving_category_width": MaxLength("mentions", "category_name", self.limits.category_name),
+        }
+        return audit(tables, rules)
+
     def load(self, pages: DataFrame, pick_version: Callable[[DataFrame], DataFrame] = latest_versions) -> DataFrame:
         """Add the pages whose url is not known yet, and return their metadata, that of quarantined ones included.
 

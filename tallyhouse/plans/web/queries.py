@@ -93,10 +93,10 @@ def page_metadata_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the keys and references of the page and category tables after a load."""
-    tables = PageTables(spark, scratch_folder(spark, "pages"))
-    tables.load(_pages(spark, data_dir))
-    return audit(tables.related_tables(), RULES)
+    """The keys and widths that the fetched pages violate, and the violations left in the tables after their load."""
+    pages, tables = _pages(spark, data_dir), PageTables(spark, scratch_folder(spark, "pages"))
+    tables.load(pages)
+    return tables.audit_arrivals(pages).union(audit(tables.related_tables(), RULES))
 
 
 def category_incremental_ids(spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT) -> DataFrame:

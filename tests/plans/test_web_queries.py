@@ -43,7 +43,17 @@ def test_page_tables_audit(result_of, fetches):
     }
     sizes = {name: size for name, size in category_sizes(fitting).items() if len(name) <= 255}
     rows = {"pages": len(fitting), "categories": len(sizes), "page_categories": sum(sizes.values())}
-    assert_rows(result_of(queries.page_tables_audit), [(name, rows[r.table], 0) for name, r in RULES.items()])
+    urls = [fetch["url"] for fetch in plain_web.successes(fetches)]
+    pages = [plain_web.parse(fetch["html_content"]) for fetch in plain_web.successes(fetches)]
+    names = [name for page in pages for name in page.categories]
+    arriving = [
+        ("arriving_url", len(urls), len(urls) - len(set(urls))),
+        ("arriving_url_width", len(urls), sum(len(url) > 768 for url in urls)),
+        ("arriving_headline_width", len(pages), sum(len(page.headline) > 512 for page in pages)),
+        ("arriving_category_width", len(names), sum(len(name) > 255 for name in names)),
+    ]
+    loaded = [(name, rows[rule.table], 0) for name, rule in RULES.items()]
+    assert_rows(result_of(queries.page_tables_audit), arriving + loaded)
 
 
 def test_link_graph_edges(result_of, fetches):
