@@ -6,7 +6,8 @@ that are not connected yet and passes on a spanning forest.
 1. Each cell is linked within itself and with a few envoys of its group, which visit every cell. This settles a group
    of one cell, and connects a mass of near copies in linear time.
 2. The members that are still outside their group's largest component meet all other members, so no link is lost.
-   If they are many, a *screen* first proves in linear time which of those meetings cannot give a link.
+   If they are many, a *screen* first sorts them into families, which are linked as groups of their own, and proves
+   in linear time which meetings between families cannot give a link.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import rows_of, run_offsets
 from tallyhouse.llm.batches import Columns, map_partitions, slices
 from tallyhouse.llm.components import LINKS, connected_components
+from tallyhouse.operators.groups import stack
 from tallyhouse.operators.parallelism import shuffle_width
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.scratch import materialize
@@ -28,8 +30,8 @@ from tallyhouse.scratch import materialize
 # Takes the rows of some tiles, and gives a function that tells for two arrays of row numbers which pairs are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-# Takes distinct values of ``doc_id``, and gives those that may be linked with another of them, with whether each
-# ``leads``. Every link has at least one end that leads.
+# Takes distinct values of ``doc_id``, and gives those that may be linked with another of them, each with a ``family``.
+# Every link between families has at least one end that ``leads``, and none for which that is null.
 Screen = Callable[[DataFrame], DataFrame]
 
 _ENVOY_SHARE_OF_CELL = 16
@@ -61,24 +63,32 @@ def link_groups(
     placed = materialize(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
     placed = placed.withColumn("leads", F.lit(True))
     divided = materialize(_divided_groups(placed, cell_size))
+    more = []
     if screen and not divided.where(F.col("outer_leaders") > _MAX_UNSCREENED_CELLS).isEmpty():
         unsettled = join_lookup(placed.drop("leads"), divided.select("group"), "group")
-        placed = materialize(unsettled.join(screen(materialize(unsettled.select("doc_id").distinct())), "doc_id"))
+        screened = materialize(unsettled.join(screen(materialize(unsettled.select("doc_id").distinct())), "doc_id"))
+        families = screened.select(F.xxhash64("group", "family").alias("group"), "doc_id", "size")
+        more.append(_as_links(link_groups(families, payloads, test, max_cell_size)))
+        placed = screened.dropna(subset="leads")
         divided = materialize(_divided_groups(placed, cell_size))
-    if divided.isEmpty():
-        return components
-    more = _links(_outsider_tiles(join_lookup(placed, divided, "group")), payloads, test, max_cell_size)
-    return connected_components(more.union(components.where(F.col("doc_id") != F.col("component_id"))))
+    if not divided.isEmpty():
+        more.append(_links(_outsider_tiles(join_lookup(placed, divided, "group")), payloads, test, max_cell_size))
+    return connected_components(stack([_as_links(components), *more])) if more else components
+
+
+def _as_links(components: DataFrame) -> DataFrame:
+    return components.where(F.col("doc_id") != F.col("component_id")).withColumnRenamed("component_id", "other_id")
 
 
 def _distinct_groups(members: DataFrame, cell_size: int) -> DataFrame:
-    """One ``group`` of those that have the same members, with its number of ``cells``."""
+    """One ``group`` of those that have the same two or more members, with its number of ``cells``."""
     groups = members.groupBy("group").agg(
         F.min("doc_id").alias("first_id"),
         F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
         F.sum("size").alias("size"),
+        F.count("*").alias("members"),
     )
-    distinct = groups.groupBy("first_id", "membership", "size").agg(F.min("group").alias("group"))
+    distinct = groups.where("members > 1").groupBy("first_id", "membership", "size").agg(F.min("group").alias("group"))
     return distinct.select("group", F.ceil(F.col("size") / cell_size).alias("cells"))
 
 

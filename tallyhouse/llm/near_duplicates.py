@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import GOLDEN_RATIO, mix, offsets_of, ranges, row_sums, rows_of, run_offsets
 from tallyhouse.llm.batches import MEGABYTE, Columns, map_texts, matrix_of, matrix_rows
 from tallyhouse.llm.documents import identified_texts
+from tallyhouse.llm.families import find_families
 from tallyhouse.llm.linking import Screen, link_groups
 from tallyhouse.llm.words import Words, numbered, sequence_hashes
 from tallyhouse.operators.parallelism import spread
@@ -38,6 +39,9 @@ CELL_DOCS = 2048
 # A document takes one place in a cell, and another for each so many bytes of its text.
 _BYTES_PER_PLACE = 1024
 
+# A shingle is rare if so many times its holders fit into a cell.
+_FAMILIES_PER_CELL = 8
+
 
 @dataclass(frozen=True)
 class SignatureIndex:
@@ -140,7 +144,7 @@ def find_near_duplicates(
     # Of the documents with one set, only the first takes part in the join.
     same_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
     sets = materialize(same_set.agg(F.min("doc_id").alias("doc_id")))
-    screen = partial(_screen_by_own_shingles, shingle_words, threshold, sketches)
+    screen = partial(_screen_by_families, shingle_words, threshold, max(cell_docs // _FAMILIES_PER_CELL, 1), sketches)
     close = hamming_components(sets, index, cell_docs, partial(screen, texts))
 
     size = 1 + F.floor(F.octet_length("text") / _BYTES_PER_PLACE)
@@ -188,33 +192,37 @@ def _sketch(index: SignatureIndex, shingle_words: int, batch: pa.RecordBatch) ->
     }
 
 
-def _screen_by_own_shingles(
-    shingle_words: int, threshold: Fraction, sketches: DataFrame, texts: DataFrame, ids: DataFrame
+def _screen_by_families(
+    shingle_words: int, threshold: Fraction, max_holders: int, sketches: DataFrame, texts: DataFrame, ids: DataFrame
 ) -> DataFrame:
-    """Rule out pages that share only a template, by the shingles that each of them has to itself among ``ids``.
+    """Rule out pages that share only a template, by the shingles that each one's family has to itself among ``ids``.
 
     For a similarity of t, both sets must share at least t of their shingles, and the smaller one 2t / (1 + t) of
-    them (Xiao et al., 2008). A document leads if it could be that one. An id with several rows always does.
+    them (Xiao et al., 2008). A document leads if it could be that one. An id with several sets always does.
     """
     chosen = spread(texts).join(ids, "doc_id", "left_semi")
-    holders = map_texts(chosen, partial(_sole_holders, shingle_words), "shingle long, doc_id long", 2 * MEGABYTE)
-    sole = holders.groupBy("shingle").agg(F.when(F.count("*") == 1, F.max("doc_id")).alias("doc_id")).dropna()
-    own = sole.groupBy("doc_id").agg(F.count("*").alias("own"))
+    list_holders = partial(_holders, shingle_words, max_holders)
+    families = find_families(map_texts(chosen, list_holders, "shingle long, doc_id long", 2 * MEGABYTE), max_holders)
     sizes = sketches.join(ids, "doc_id", "left_semi").groupBy("doc_id")
-    sizes = sizes.agg(F.max("n_shingles").alias("size"), F.count("*").alias("rows"))
+    sizes = sizes.agg(F.max("n_shingles").alias("size"), (F.min("digest") == F.max("digest")).alias("has_one_set"))
 
     size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
-    shared = size - F.coalesce(F.when(F.col("rows") == 1, F.col("own")), F.lit(0))
-    linkable = sizes.join(own, "doc_id", "left").where(shared * denominator >= size * numerator)
-    return linkable.select("doc_id", (shared * (denominator + numerator) >= 2 * size * numerator).alias("leads"))
+    shared = size - F.coalesce(F.when(F.col("has_one_set"), F.col("own")), F.lit(0))
+    leads = F.when(shared * denominator >= size * numerator, shared * (denominator + numerator) >= 2 * size * numerator)
+    family = F.coalesce("family", "doc_id")
+    return sizes.join(families, "doc_id", "left").select("doc_id", family.alias("family"), leads.alias("leads"))
 
 
-def _sole_holders(shingle_words: int, batch: pa.RecordBatch) -> Columns:
-    """The distinct shingles of a batch, each with the id of the row that has it, or null if several do."""
+def _holders(shingle_words: int, max_holders: int, batch: pa.RecordBatch) -> Columns:
+    """The shingles of a batch with the id of each row that has them, or once with null if too many do."""
     hashes, offsets = _shingle_sets(batch["text"], shingle_words)
-    shingles, places, holders = np.unique(hashes, return_index=True, return_counts=True)
-    rows = pa.array(rows_of(offsets)[places], mask=holders > 1)
-    return {"shingle": shingles.view(np.int64), "doc_id": batch["doc_id"].take(rows)}
+    order = np.argsort(hashes)
+    runs = run_offsets(hashes[order])
+    is_common = np.diff(runs) > max_holders
+    listed = np.where(is_common, 1, np.diff(runs))
+    places = order[ranges(runs[:-1], listed)]
+    rows = pa.array(rows_of(offsets)[places], mask=np.repeat(is_common, listed))
+    return {"shingle": hashes[places].view(np.int64), "doc_id": batch["doc_id"].take(rows)}
 
 
 def _similarity_test(index: SignatureIndex, shingle_words: int, threshold: Fraction, rows: pa.Table) -> Callable:

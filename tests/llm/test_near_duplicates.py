@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.llm import linking, sql
 from tallyhouse.llm.components import LINKS, connected_components
+from tallyhouse.llm.families import find_families
 from tallyhouse.llm.near_duplicates import CHUNK_VALUES, SignatureIndex, find_near_duplicates, hamming_components
 from tallyhouse.llm.queries import near_dedup
 from tests.llm.corpus import ODD_TEXTS, edited, lowered, prose, table, words_of
@@ -68,6 +69,33 @@ def test_near_copies_are_found_among_pages_of_one_template(spark):
     assert_rows(find_near_duplicates(table(spark, rows), 0.85, cell_docs=8), brute_force(rows, 85))
 
 
+def test_families_of_copies_on_one_template_are_not_paired_up(spark, monkeypatch):
+    chance = random.Random(6)
+    template = prose(chance, 200)
+    pages = [template + prose(chance, chance.randint(25, 50)) for _ in range(200)]
+    rows = [(doc_id, " ".join(pages[doc_id % 200] + prose(chance, 2))) for doc_id in range(600)]
+    monkeypatch.setattr(linking, "_outsider_tiles", lambda _: pytest.fail("cells were paired"))
+    found = find_near_duplicates(table(spark, rows * 2), 0.85, cell_docs=64)
+    assert_rows(found.select("doc_id", "component_id"), [(doc_id, doc_id % 200) for doc_id, _ in rows * 2])
+
+
+def test_links_within_and_between_families_are_found(spark):
+    chance = random.Random(7)
+    template, drift = prose(chance, 104), prose(chance, 200)
+    pages = [template + prose(chance, chance.randint(5, 40)) for _ in range(70)]
+    texts = [edited(chance, page, chance.randint(0, 2)) for page in pages for _ in range(chance.randint(1, 7))]
+    texts += [template + drift[start : start + 30] for start in range(0, 170, 9)]
+    rows = list(zip(chance.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
+    assert_rows(find_near_duplicates(table(spark, rows), 0.85, cell_docs=32), brute_force(rows, 85))
+
+
+def test_a_family_owns_the_rare_shingles_that_no_outsider_has(spark):
+    holders_of = [[1, 2], [1, 2], [1, 2], [2], [2, 3], [3, 4], [3, 4, 4], [1, 2, 3, 4], [5, None], [6]]
+    rows = [(shingle, doc_id) for shingle, ids in enumerate(holders_of) for doc_id in ids]
+    families = find_families(spark.createDataFrame(rows, "shingle long, doc_id long"), max_holders=3)
+    assert_rows(families, [(1, 1, 3), (2, 1, 4), (3, 3, 2), (4, 3, 2), (6, 6, 1)])
+
+
 def test_every_link_with_a_leading_end_survives_the_screen(spark):
     chance = random.Random(5)
     links = [(0, other) for other in range(1, 60)] + [(3 * chance.randrange(100), n) for n in range(60, 300, 2)]
@@ -79,7 +107,7 @@ def test_every_link_with_a_leading_end_survives_the_screen(spark):
         return lambda left, right: is_linked[ids[left], ids[right]] | is_linked[ids[right], ids[left]]
 
     def screen(ids):
-        return ids.where("doc_id < 300").selectExpr("doc_id", "doc_id % 3 = 0 AS leads")
+        return ids.where("doc_id < 300").selectExpr("doc_id", "doc_id AS family", "doc_id % 3 = 0 AS leads")
 
     members = spark.range(330).selectExpr("0 AS group", "id AS doc_id", "1 AS size")
     found = linking.link_groups(members, members.select("doc_id"), pair_test, 8, screen)
