@@ -21,7 +21,6 @@ from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.quality import select_by_quality
 from tallyhouse.llm.queries import PIECE_MODEL
 from tallyhouse.llm.sentence_pieces import encode_pieces
-from tallyhouse.operators.groups import first_per_key
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
@@ -30,11 +29,16 @@ def _kept_rows(docs: DataFrame, decisions: DataFrame, one_row_each: bool = False
     """Apply ``kept``. The exceptions are written out first, so that Spark can broadcast them if they are few."""
     per_id = decisions.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(per_id.where("NOT kept OR rows > 1"))
-    dropped = exceptions.where("NOT kept")
-    kept = docs.dropna(subset="doc_id").join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    if one_row_each and not exceptions.where("kept").isEmpty():
-        return first_per_key(kept, ["doc_id"], ["text"])
-    return kept
+    identified = docs.dropna(subset="doc_id")
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return identified.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+    repeated = exceptions.where("kept")
+    if not one_row_each or repeated.isEmpty():
+        return joined(exceptions.where("NOT kept"), "left_anti")
+    first_rows = joined(repeated, "left_semi").groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")))
+    return joined(exceptions, "left_anti").union(first_rows.toDF("doc_id", "row").select("row.*"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

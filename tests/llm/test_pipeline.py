@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.scratch import materialize
@@ -53,6 +54,15 @@ def test_odd_rows_pass_a_filter_unchanged_or_not_at_all(spark, sample_dir, name)
     assert sum(row.doc_id == -99 for row in kept) == (1 if "dedup" in name else 2)
 
 
+def test_of_rows_that_share_an_id_the_first_by_text_stays_with_columns_of_any_name(spark, sample_dir):
+    rows = [("b", 1), ("a", 1), ("c", 2), ("d", 3), ("D", 4), (None, 5), ("e", 5)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long")
+    docs = docs.withColumns({"page.title": F.upper("text"), "tags": F.create_map(F.lit("id"), "doc_id")})
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, sample_dir)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.drop("tags"), [("a", 1, "A"), ("c", 2, "C"), ("D", 4, "D"), (None, 5, None)])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, sample_dir, name, stage):
     assert_rows(stage(spark, table(spark, [], DOCUMENTS), sample_dir), [])
