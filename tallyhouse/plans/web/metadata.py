@@ -14,6 +14,7 @@ from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 from tallyhouse.sources.folders import Folder
 
 _VERSION_ORDER = ["last_modified", "fetch_id"]
+VERSION_KEY = ["url", *_VERSION_ORDER]
 
 
 def fetched_pages(fetches: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def page_metadata(pages: DataFrame, layout: Layout = WIKI_LAYOUT) -> DataFrame:
 def latest_versions(metadata: DataFrame, *columns: str) -> DataFrame:
     """The latest version of each url, with only the given columns if any are named.
 
-    Versions are picked after parsing, so that metadata is shuffled and not HTML.
+    This shuffles its rows, so it is meant for metadata or version keys and not for HTML.
     """
     narrow = metadata.select("url", *_VERSION_ORDER, *columns) if columns else metadata
     return last_per_key(narrow, ["url"], _VERSION_ORDER)

@@ -12,7 +12,7 @@ from tallyhouse.operators.constraints import MaxLength, References, Unique, audi
 from tallyhouse.operators.groups import join_groups
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.plans.web.metadata import latest_versions, page_metadata, saved_pages
+from tallyhouse.plans.web.metadata import VERSION_KEY, latest_versions, page_metadata, saved_pages
 from tallyhouse.plans.web.site import WIKI_LAYOUT, Layout
 from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
@@ -100,11 +100,13 @@ class PageTables:
     def load(self, pages: DataFrame, pick_version: Callable[[DataFrame], DataFrame] = latest_versions) -> DataFrame:
         """Add the pages whose url is not known yet, and return their metadata, that of quarantined ones included.
 
-        Known pages are not even parsed and existing rows never change, so a load can be repeated at will. A page
-        that is unreadable or too wide for the tables is quarantined; a category name that is too wide is
-        quarantined alone, and its page is loaded without it.
+        Known pages and superseded versions are not even parsed, and existing rows never change, so a load can be
+        repeated at will. A page that is unreadable or too wide for the tables is quarantined; a category name that
+        is too wide is quarantined alone, and its page is loaded without it.
         """
-        return self._add(join_lookup(pages, self.read("pages").select("url"), "url", "left_anti"), pick_version)
+        # Chosen without reading the HTML, which is then shuffled only if the new pages are too many to broadcast.
+        wanted = pick_version(pages.select(*VERSION_KEY)).join(self.read("pages"), "url", "left_anti")
+        return self._add(join_groups(pages, wanted, VERSION_KEY, "left_semi"), pick_version)
 
     def load_files(self, files: Folder) -> DataFrame:
         """:meth:`load` the ``.html`` files of a folder, with their names as urls. Known ones are not even opened."""

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import enforce
+from tallyhouse.plans.web import page_tables
 from tallyhouse.plans.web.archive import Archive
 from tallyhouse.plans.web.crawl import Crawl, LivePages, RecordedPages
 from tallyhouse.plans.web.fetches import FETCHES, Fetcher, routes
-from tallyhouse.plans.web.metadata import fetched_pages
+from tallyhouse.plans.web.metadata import fetched_pages, first_versions, latest_versions, page_metadata
 from tallyhouse.plans.web.page_tables import RULES, PageTables, load_html_folder
 from tallyhouse.plans.web.site import Site
 from tallyhouse.plans.web.validation import open_quarantine, validate_fetches
@@ -149,6 +150,28 @@ def test_known_rows_never_change(spark, tmp_path):
     enforce(tables.related_tables(), RULES)
 
 
+@pytest.mark.parametrize(
+    ("pick_version", "broadcast_bytes", "winner"), [(latest_versions, "10m", 4), (first_versions, "-1", 2)]
+)
+def test_known_pages_and_superseded_versions_are_not_parsed(
+    spark, tmp_path, monkeypatch, pick_version, broadcast_bytes, winner
+):
+    tables, parsed = PageTables(spark, str(tmp_path)), set()
+    load(spark, tables, A=("x",))
+
+    def noting_parse(pages, layout):
+        parsed.update(row.fetch_id for row in pages.collect())
+        return page_metadata(pages, layout)
+
+    monkeypatch.setattr(page_tables, "page_metadata", noting_parse)
+    pages = fetched_pages(fetch_table(spark, *((name, 200, article(name)) for name in "ABBBC")))
+    pages = pages.withColumn("last_modified", F.when(F.col("fetch_id") != 5, F.col("last_modified")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        loaded = tables.load(pages.union(pages), pick_version)
+    assert parsed == {winner, 5}
+    assert_rows(loaded.select("fetch_id", "headline"), [(winner, "B"), (5, "C")])
+
+
 def test_deletions_cascade_and_ids_are_not_used_again(spark, tmp_path):
     tables = PageTables(spark, str(tmp_path))
     load(spark, tables, A=("x", "y"), B=("x", "z"))
