@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.parallelism import shuffle_width
@@ -12,6 +12,7 @@ HOT_SHARE_OF_PARTITION = 0.5
 SAMPLE_SHARE = 0.02
 
 SALT = "_salt"
+FIRST_OF_PAIR = "first_of_pair"
 
 
 @dataclass(frozen=True)
@@ -54,15 +55,52 @@ def is_broadcastable(table: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    paired_with: str | None = None,
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, key, how)`` for an inner or any left join, without a hot task.
 
     If ``lookup`` is small enough for Spark to broadcast it, nothing is shuffled; otherwise the hot keys are salted.
     They are looked for in ``rows``, or in ``keys_from`` if that has the same keys and is cheaper to read.
+
+    With ``paired_with``, a column of ``rows``, there is always a shuffle, which also serves to count the distinct
+    pairs of that column and the key, null being a value. ``FIRST_OF_PAIR`` is then true in one row of each pair and
+    false in the others. It is null in all rows of the few pairs that are too frequent for one task.
     """
+    keys_from = rows if keys_from is None else keys_from
+    if paired_with:
+        return _join_marking_pairs(rows, lookup, key, how, keys_from, paired_with)
     if not is_broadcastable(lookup):
-        salting = Salting.plan(rows if keys_from is None else keys_from, F.col(key))
+        salting = Salting.plan(keys_from, F.col(key))
         if salting.hot:
             return salting.deal(rows).join(salting.repeat(lookup), [key, SALT], how).drop(SALT)
     return rows.join(lookup, key, how)
+
+
+def _join_marking_pairs(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame, partner: str
+) -> DataFrame:
+    salting = Salting.plan(keys_from, F.col(key))
+    if not salting.hot:
+        joined = rows.join(lookup, key, how)
+        return joined.withColumn(FIRST_OF_PAIR, _is_first(joined, key, partner))
+
+    # The rows of a hot key are dealt out pair by pair; only a pair that is hot itself is split.
+    pair = F.xxhash64(key, partner)
+    is_dealt = F.col(key).isin(salting.hot) | F.col(key).isNull()
+    is_split = is_dealt & pair.isin(Salting.plan(keys_from, pair).hot)
+    salt = F.when(is_split, F.spark_partition_id()).when(is_dealt, pair).otherwise(0)
+    dealt = rows.withColumn(SALT, F.pmod(salt, F.lit(salting.salts)).cast("int"))
+    joined = dealt.join(salting.repeat(lookup), [key, SALT], how)
+    mark = F.when(is_split, None).otherwise(_is_first(joined, key, SALT, partner))
+    return joined.withColumn(FIRST_OF_PAIR, mark).drop(SALT)
+
+
+def _is_first(rows: DataFrame, *group: str) -> Column:
+    # All other columns decide, so that a retried task picks the same row.
+    order = [name for name in rows.columns if name not in group] or group
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1

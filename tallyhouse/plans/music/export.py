@@ -16,6 +16,7 @@ from tallyhouse.plans.music.cleaning import (
     clean_listeners,
     clean_songs,
     with_account_age,
+    with_listen_measures,
     with_song_features,
 )
 from tallyhouse.plans.music.quality import audio_statistics, quality_report
@@ -56,14 +57,16 @@ class ExportResult:
 
 
 def analytics_tables(music: Music, as_of: datetime) -> dict[str, DataFrame]:
-    """The six outputs by name. The plays are joined to songs and listeners once for the three that need both."""
-    weighted = materialize(statistics.weighted_plays(music).drop("listen_time", "listen_ms", "duration_ms"))
+    """The six outputs by name. The plays are joined to songs and listeners once for all four statistics."""
+    # The listen measures take more room than the two lengths that they are derived from.
+    joined = statistics.weighted_plays(music).drop("age_group", "listen_percentage", "complete_listen")
+    weighted = with_listen_measures(materialize(joined))
     return {
         "songs_processed": with_song_features(music.songs),
         "users_processed": with_account_age(music.listeners, as_of),
         "track_analytics": statistics.track_stats(weighted, music.songs),
         "genre_analytics": statistics.genre_stats(weighted),
-        "user_analytics": statistics.listener_stats(statistics.plays_with_songs(music), music.listeners),
+        "user_analytics": statistics.listener_stats(weighted, music.listeners, weighted_by_user=True),
         "country_analytics": statistics.country_stats(weighted),
     }
 

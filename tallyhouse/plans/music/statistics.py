@@ -2,29 +2,38 @@
 
 A play counts once for every listing of its track and of its user. The joins here do not repeat the play for
 that: equal listings are merged first, and the play carries their number as its ``weight``.
+
+The join to the songs also marks one row of each pair of track and user. Listeners per track and tracks per listener
+are sums of these marks, so the pairs are not shuffled again. After that join, filter by track or user only.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.aggregates import most_frequent, total_where, weighted_mean
+from tallyhouse.functions.aggregates import most_frequent, total, total_where, weighted_mean
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import FIRST_OF_PAIR, join_lookup
 from tallyhouse.plans.music.cleaning import AGE_GROUPS, Music, with_listen_measures
 
 
-def plays_with_songs(music: Music) -> DataFrame:
-    """Plays with genre, the listen measures and any popularity, weighted by the listings of their track only."""
+def plays_with_songs(music: Music, keys_from: DataFrame | None = None) -> DataFrame:
+    """Plays with genre, the listen measures and any popularity, weighted by the listings of their track only.
+
+    No statistic needs the time of a play, so it is left out. ``keys_from`` is passed to :func:`join_lookup`.
+    """
     popularity = [F.avg("popularity").alias("popularity")] if "popularity" in music.songs.columns else []
     versions = music.songs.groupBy("track_id", "track_genre", "duration_ms")
     listings = versions.agg(F.count("*").alias("weight"), *popularity)
-    return with_listen_measures(join_lookup(music.plays, listings, "track_id", "left").fillna(1, ["weight"]))
+    plays = join_lookup(music.plays.drop("listen_time"), listings, "track_id", "left", keys_from, paired_with="user_id")
+    return with_listen_measures(plays.fillna(1, ["weight"]))
 
 
 def weighted_plays(music: Music) -> DataFrame:
     """:func:`plays_with_songs` with country and age group, weighted by the listings of their user as well."""
     accounts = music.listeners.groupBy("user_id", "user_country", "age_group").agg(F.count("*").alias("accounts"))
-    plays = join_lookup(plays_with_songs(music), accounts, "user_id", "left", keys_from=music.plays)
+    # The songs come last, which leaves the plays of a track together, to be summed before any further shuffle.
+    with_accounts = join_lookup(music.plays.drop("listen_time"), accounts, "user_id", "left")
+    plays = plays_with_songs(music._replace(plays=with_accounts), keys_from=music.plays)
     return plays.withColumn("weight", F.col("weight") * F.coalesce("accounts", F.lit(1))).drop("accounts")
 
 
@@ -49,13 +58,13 @@ def listen_sums() -> list[Column]:
 
 
 def _track_figures() -> list[Column]:
-    """Over rows of :func:`listen_sums`: the listen figures, the plays, and the engagement score that they give."""
-    heard, completed = F.try_divide(F.sum("heard"), F.sum("measured")), F.sum("completed") / F.sum("plays")
+    """From a track's :func:`listen_sums`: the listen figures, the plays, and the engagement score that they give."""
+    heard, completed = F.try_divide("heard", "measured"), F.col("completed") / F.col("plays")
     return [
-        F.sum("streams").alias("stream_count"),
+        F.col("streams").alias("stream_count"),
         heard.alias("avg_listen_percentage"),
         completed.alias("complete_listen_rate"),
-        (heard * completed * F.log1p(F.sum("streams"))).alias("engagement_score"),
+        (heard * completed * F.log1p("streams")).alias("engagement_score"),
     ]
 
 
@@ -64,18 +73,14 @@ def track_stats(weighted: DataFrame, songs: DataFrame) -> DataFrame:
 
     All plays of a track that have no user count as one listener.
     """
-    cells = (
-        weighted.where(F.col("track_id").isNotNull())
-        .withColumn("track", F.col("track_id"))
-        .groupingSets([["track", "user_id"], ["track", "user_country"]], "track", "user_id", "user_country")
-        .agg((F.grouping("user_id") == 0).alias("per_user"), *listen_sums())
-        .withColumn("streams", F.when(F.col("per_user"), F.col("streams")))
-    )
-    played = cells.groupBy(F.col("track").alias("track_id")).agg(
-        F.count_if("per_user").alias("unique_listeners"),
-        F.count("user_country").alias("countries_reached"),
-        *_track_figures(),
-    )
+    # Both sets stay small: one holds countries, the other the users of the few pairs that have no mark.
+    unmarked = F.collect_set(F.when(F.col(FIRST_OF_PAIR).isNull(), F.struct("user_id")))
+    tracks = weighted.where(F.col("track_id").isNotNull()).groupBy("track_id")
+    played = tracks.agg(
+        (F.count_if(FIRST_OF_PAIR) + F.size(unmarked)).alias("unique_listeners"),
+        F.size(F.collect_set("user_country")).cast("bigint").alias("countries_reached"),
+        *listen_sums(),
+    ).select("*", *_track_figures())
     names = songs.groupBy("track_id").agg(
         F.min("track_name").alias("track_name"), F.min("artists").alias("artists"), F.min("track_genre").alias("genre")
     )
@@ -93,7 +98,7 @@ def top_tracks(weighted: DataFrame, songs: DataFrame, count: int = 10) -> DataFr
     """
     order = [F.desc("engagement_score"), "track_id"]
     sums = weighted.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(*listen_sums())
-    winners = [row.track_id for row in sums.groupBy("track_id").agg(*_track_figures()).orderBy(*order).take(count)]
+    winners = [row.track_id for row in sums.select("track_id", *_track_figures()).orderBy(*order).take(count)]
     is_winner = F.col("track_id").isin(winners)
     return top_rows(track_stats(weighted.where(is_winner), songs.where(is_winner)), order, count, "place")
 
@@ -113,20 +118,26 @@ def genre_stats(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _habits(plays: DataFrame, key: str, counted: str) -> DataFrame:
+def _habits(plays: DataFrame, key: str, counted: str, mark: str | None = None) -> DataFrame:
     """Per non-null ``key``: streams, listen figures, genres, top genre and the distinct values of ``counted``.
 
-    Two grouping sets get the counts per genre and the distinct values out of one pass.
+    In one pass, every play is summed in the cell of its genre. A value is counted where ``mark`` is true; without
+    a mark it gets a cell of its own, which carries no sums.
     """
-    cells = (
+    is_first = F.col(mark) if mark else F.lit(None).cast("boolean")
+    per_genre = F.col("per_genre")
+    rows = (
         plays.where(F.col(key).isNotNull())
-        .withColumn("counted", F.col(counted))
-        .groupingSets([[key, "track_genre"], [key, "counted"]], key, "track_genre", "counted")
-        .agg((F.grouping("counted") == 1).alias("per_genre"), *listen_sums())
+        .withColumn("per_genre", F.explode(F.when(is_first.isNull(), F.lit([True, False])).otherwise(F.lit([True]))))
+        .withColumns({name: F.when(per_genre, F.col(name)) for name in ("track_genre", "weight")})
+        .withColumn("counted", F.when(~per_genre, F.col(counted)))
+    )
+    cells = rows.groupBy(key, "track_genre", "counted").agg(
+        F.count_if(is_first & F.col(counted).isNotNull()).alias("marked"), *listen_sums()
     )
     return cells.groupBy(key).agg(
-        total_where(F.col("per_genre"), F.col("streams")).alias("streams"),
-        F.count("counted").alias("distinct_count"),
+        total("streams").alias("streams"),
+        (total("marked") + F.count("counted")).alias("distinct_count"),
         F.count("track_genre").alias("unique_genres"),
         F.try_divide(F.sum("heard"), F.sum("measured")).alias("avg_listen_percentage"),
         (F.sum("completed") / F.sum("plays")).alias("complete_listen_rate"),
@@ -134,8 +145,11 @@ def _habits(plays: DataFrame, key: str, counted: str) -> DataFrame:
     )
 
 
-def listener_stats(with_songs: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Plays, variety, completion and the favourite genre of every user who played anything."""
+def listener_stats(with_songs: DataFrame, listeners: DataFrame, weighted_by_user: bool = False) -> DataFrame:
+    """Plays, variety, completion and the favourite genre of every user who played anything.
+
+    The plays come from :func:`plays_with_songs` or, if ``weighted_by_user``, from :func:`weighted_plays`.
+    """
     profiles = listeners.groupBy("user_id").agg(
         F.min("user_name").alias("user_name"),
         F.min("user_age").alias("age"),
@@ -143,8 +157,8 @@ def listener_stats(with_songs: DataFrame, listeners: DataFrame) -> DataFrame:
         F.count("*").alias("accounts"),
     )
     # The listings of a user scale all of that user's plays alike, so they can be joined after summing.
-    habits = _habits(with_songs, "user_id", "track_id").join(profiles, "user_id", "left")
-    stream_count = F.col("streams") * F.coalesce("accounts", F.lit(1))
+    habits = _habits(with_songs, "user_id", "track_id", FIRST_OF_PAIR).join(profiles, "user_id", "left")
+    stream_count = F.col("streams") * (1 if weighted_by_user else F.coalesce("accounts", F.lit(1)))
     return habits.select(
         "user_id",
         "user_name",

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import Salting, is_broadcastable, join_lookup
+from tallyhouse.operators.skew import FIRST_OF_PAIR, Salting, is_broadcastable, join_lookup
 from tests.support.compare import assert_rows, settings
 
 # Neither a broadcast nor adaptive execution can come to the rescue.
@@ -40,3 +40,17 @@ def test_salting_changes_no_row_and_leaves_no_hot_task(spark, rows, lookup, how)
         assert_rows(joined, rows.join(lookup, "k", how).collect())
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert max(sizes) < sum(sizes) / 6
+
+
+def test_each_pair_is_marked_once_and_a_hot_pair_is_split(spark, lookup):
+    rows = spark.range(0, 24_000, 1, 32).selectExpr(
+        "if(id % 3 = 2, nullif(id % 500, 9), 7) AS k", "if(id % 3 = 0, 1, nullif(id % 700, 9)) AS partner"
+    )
+    with settings(spark, PLAIN_SHUFFLES):
+        joined, plain = join_lookup(rows, lookup, "k", "left", paired_with="partner"), rows.join(lookup, "k", "left")
+        assert_rows(joined.drop(FIRST_OF_PAIR), plain.collect())
+        pairs = plain.groupBy("k", "partner").count().collect()
+        marks = joined.groupBy("k", "partner").agg(F.count_if(FIRST_OF_PAIR), F.count(FIRST_OF_PAIR))
+        assert_rows(marks, [(*pair, 0, 0) if pair == [7, 1] else (*pair, 1, count) for *pair, count in pairs])
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < sum(sizes) / 6

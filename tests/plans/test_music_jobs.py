@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.landing.store import ItemStore
 from tallyhouse.plans.music import kpi, queries, schemas, sql, statistics
 from tallyhouse.plans.music.cleaning import Music, clean_listeners, clean_songs, enrich_plays
-from tallyhouse.plans.music.export import export_analytics
+from tallyhouse.plans.music.export import analytics_tables, export_analytics
 from tallyhouse.plans.music.insights import insights
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.tables import read_table
@@ -47,6 +47,16 @@ def test_plays_without_a_user_count_as_one_listener(spark, music):
     assert_rows(stats.drop("engagement_score"), [("t", "Tune", "Ana", "jazz", 8, 2, 90.0, 1.0, 1)])
 
 
+def test_a_track_on_repeat_counts_once(spark, music):
+    repeats = {(1, "t"): 1_000, (None, "t"): 1_000, (1, None): 1_000, (2, "t"): 2, (1, "unlisted"): 1}
+    plays = [(*pair, None, 90_000) for pair, count in repeats.items() for _ in range(count)]
+    tables = analytics_tables(music._replace(plays=spark.createDataFrame(plays, schemas.PLAYS)), queries.AS_OF)
+    tracks = tables["track_analytics"].select("track_id", "stream_count", "unique_listeners", "countries_reached")
+    assert_rows(tracks, [("t", 6_004, 3, 1), ("unlisted", 2, 1, 1)])
+    users = tables["user_analytics"].select("user_id", "stream_count", "unique_tracks", "unique_genres")
+    assert_rows(users, [(1, 4_002, 2, 2), (2, 4, 1, 2)])
+
+
 def test_findings_are_worded_and_ties_go_to_the_smallest(music):
     assert {row.category: row.insight for row in insights(music).collect()} == {
         "Top Performing Tracks": (

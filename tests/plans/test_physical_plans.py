@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from tallyhouse.operators.runs import consecutive_runs
 from tallyhouse.operators.search import postings
 from tallyhouse.plans.education import queries as education
 from tallyhouse.plans.education import scores
-from tallyhouse.plans.music import cleaning, estimates, statistics
+from tallyhouse.plans.music import cleaning, estimates, export, statistics
 from tallyhouse.plans.music import queries as music
 from tallyhouse.plans.search import queries as search
 from tallyhouse.plans.trips.cancellations import daily_cancellation_rate
@@ -31,6 +33,15 @@ def final_plan(result: DataFrame) -> str:
     return execution.executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """Run ``result`` and add up the rows of its shuffles, which the plan gives to three digits."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan.getvalue())))
+
+
 def assert_salted_alike(spark, build: Callable[[], DataFrame], hot_joins: int = 1) -> None:
     """Without broadcasts, the job salts that many joins and gives the same rows as with them."""
     expected = build().collect()
@@ -95,6 +106,23 @@ def test_a_hit_and_a_heavy_user_are_split(spark, sample_dir, job, hot_joins):
     assert_salted_alike(spark, lambda: job(tables), hot_joins)
 
 
+def test_the_exported_statistics_do_not_shuffle_the_plays_again(spark):
+    plays = spark.range(20_000).selectExpr("id % 200 AS user_id", "string(id div 200) AS track_id", "id AS listen_ms")
+    songs = spark.createDataFrame(
+        [(str(track), "Ana", "Tune", "rock", 50, 30_000) for track in range(100)],
+        "track_id string, artists string, track_name string, track_genre string, popularity int, duration_ms int",
+    )
+    listeners = spark.range(200).selectExpr(
+        "id AS user_id", "'Kim' AS user_name", "30 AS user_age", "'XA' AS user_country", "'' AS created_at"
+    )
+    with settings(spark, NOTHING_IS_SMALL):
+        tables = export.analytics_tables(cleaning.Music(plays, songs, cleaning.clean_listeners(listeners)), music.AS_OF)
+        for name in ("track_analytics", "genre_analytics", "user_analytics", "country_analytics"):
+            assert 0 < shuffled_rows(tables[name]) < 4_000, name
+        assert_rows(tables["track_analytics"].select("stream_count", "unique_listeners"), [(200, 200)] * 100)
+        assert_rows(tables["user_analytics"].select("stream_count", "unique_tracks"), [(100, 100)] * 200)
+
+
 def test_a_busy_student_and_a_large_module_are_split(spark, sample_dir):
     submitted, registered = read_tables(spark, sample_dir, "student_assessment", "student_registration")
     skewed = with_hot_keys(submitted, "id_student")
