@@ -1,8 +1,9 @@
 """Joins of a large table, in which one key may hold a good part of all rows, to a lookup table of any size."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.parallelism import shuffle_width
@@ -14,6 +15,9 @@ SAMPLE_SHARE = 0.02
 SALT = "_salt"
 FIRST_OF_PAIR = "first_of_pair"
 
+# The hot values by column, and by pair of a join key and its partner.
+HotKeys = Mapping[str | tuple[str, str], list]
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -24,12 +28,15 @@ class Salting:
     salts: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: Column) -> "Salting":
-        """Find the hot values, null included, in a sample. It decides only where rows go, never which come out."""
-        counts = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
-        width = shuffle_width(rows)
-        threshold = F.greatest(HOT_SHARE_OF_PARTITION / width * counts.agg(F.sum("count")).scalar(), F.lit(1))
-        return cls(key, [row.key for row in counts.where(F.col("count") > threshold).collect()], width)
+    def plan(cls, rows: DataFrame, key: Column, hot: list | None = None) -> "Salting":
+        """Find the ``hot`` values, null included, in a sample, unless they are known already.
+
+        They decide only where rows go, never which come out.
+        """
+        if hot is None:
+            counts = rows.select(key.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
+            hot = [row.key for row in _hot_counts(counts)]
+        return cls(key, hot, shuffle_width(rows))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot or null key one of the salts, and all others 0."""
@@ -43,6 +50,27 @@ class Salting:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def find_hot_keys(rows: DataFrame, *keys: str | tuple[str, str]) -> HotKeys:
+    """The hot values of several columns, or pairs of columns, from one pass over ``rows`` instead of one for each."""
+    names = [f"key_{number}" for number in range(len(keys))]
+    values = rows.select(*(key if isinstance(key, str) else _pair_hash(*key) for key in keys)).toDF(*names)
+    sample = values.sample(SAMPLE_SHARE, seed=0).withColumn("counted", F.explode(F.lit(names)))
+    one_at_a_time = [F.when(F.col("counted") == name, F.col(name)).alias(name) for name in names]
+    found = _hot_counts(sample.groupBy("counted", *one_at_a_time).count(), len(keys))
+    return {key: [row[name] for row in found if row.counted == name] for key, name in zip(keys, names)}
+
+
+def _hot_counts(counts: DataFrame, key_count: int = 1) -> list[Row]:
+    """The rows of ``counts`` whose value is hot, where each sampled row was counted under ``key_count`` keys."""
+    sampled = counts.agg(F.sum("count")).scalar() / key_count
+    threshold = F.greatest(HOT_SHARE_OF_PARTITION / shuffle_width(counts) * sampled, F.lit(1))
+    return counts.where(F.col("count") > threshold).collect()
+
+
+def _pair_hash(key: str, partner: str) -> Column:
+    return F.xxhash64(key, partner)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of the size of ``table``, which for a plain scan is the size of its files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -61,38 +89,41 @@ def join_lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
     paired_with: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, key, how)`` for an inner or any left join, without a hot task.
 
     If ``lookup`` is small enough for Spark to broadcast it, nothing is shuffled; otherwise the hot keys are salted.
     They are looked for in ``rows``, or in ``keys_from`` if that has the same keys and is cheaper to read.
+    Several joins of one table can share that search by passing the result of :func:`find_hot_keys` as ``hot``.
 
     With ``paired_with``, a column of ``rows``, there is always a shuffle, which also serves to count the distinct
     pairs of that column and the key, null being a value. ``FIRST_OF_PAIR`` is then true in one row of each pair and
     false in the others. It is null in all rows of the few pairs that are too frequent for one task.
     """
     keys_from = rows if keys_from is None else keys_from
+    hot = hot or {}
     if paired_with:
-        return _join_marking_pairs(rows, lookup, key, how, keys_from, paired_with)
+        return _join_marking_pairs(rows, lookup, key, how, keys_from, paired_with, hot)
     if not is_broadcastable(lookup):
-        salting = Salting.plan(keys_from, F.col(key))
+        salting = Salting.plan(keys_from, F.col(key), hot.get(key))
         if salting.hot:
             return salting.deal(rows).join(salting.repeat(lookup), [key, SALT], how).drop(SALT)
     return rows.join(lookup, key, how)
 
 
 def _join_marking_pairs(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame, partner: str
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame, partner: str, hot: HotKeys
 ) -> DataFrame:
-    salting = Salting.plan(keys_from, F.col(key))
+    salting = Salting.plan(keys_from, F.col(key), hot.get(key))
     if not salting.hot:
         joined = rows.join(lookup, key, how)
         return joined.withColumn(FIRST_OF_PAIR, _is_first(joined, key, partner))
 
     # The rows of a hot key are dealt out pair by pair; only a pair that is hot itself is split.
-    pair = F.xxhash64(key, partner)
+    pair = _pair_hash(key, partner)
     is_dealt = F.col(key).isin(salting.hot) | F.col(key).isNull()
-    is_split = is_dealt & pair.isin(Salting.plan(keys_from, pair).hot)
+    is_split = is_dealt & pair.isin(Salting.plan(keys_from, pair, hot.get((key, partner))).hot)
     salt = F.when(is_split, F.spark_partition_id()).when(is_dealt, pair).otherwise(0)
     dealt = rows.withColumn(SALT, F.pmod(salt, F.lit(salting.salts)).cast("int"))
     joined = dealt.join(salting.repeat(lookup), [key, SALT], how)

@@ -12,28 +12,29 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import most_frequent, total, total_where, weighted_mean
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.operators.skew import FIRST_OF_PAIR, join_lookup
+from tallyhouse.operators.skew import FIRST_OF_PAIR, HotKeys, find_hot_keys, join_lookup
 from tallyhouse.plans.music.cleaning import AGE_GROUPS, Music, with_listen_measures
 
 
-def plays_with_songs(music: Music, keys_from: DataFrame | None = None) -> DataFrame:
+def plays_with_songs(music: Music, hot: HotKeys | None = None) -> DataFrame:
     """Plays with genre, the listen measures and any popularity, weighted by the listings of their track only.
 
-    No statistic needs the time of a play, so it is left out. ``keys_from`` is passed to :func:`join_lookup`.
+    No statistic needs the time of a play, so it is left out. ``hot`` is passed to :func:`join_lookup`.
     """
     popularity = [F.avg("popularity").alias("popularity")] if "popularity" in music.songs.columns else []
     versions = music.songs.groupBy("track_id", "track_genre", "duration_ms")
     listings = versions.agg(F.count("*").alias("weight"), *popularity)
-    plays = join_lookup(music.plays.drop("listen_time"), listings, "track_id", "left", keys_from, paired_with="user_id")
+    plays = join_lookup(music.plays.drop("listen_time"), listings, "track_id", "left", paired_with="user_id", hot=hot)
     return with_listen_measures(plays.fillna(1, ["weight"]))
 
 
 def weighted_plays(music: Music) -> DataFrame:
     """:func:`plays_with_songs` with country and age group, weighted by the listings of their user as well."""
     accounts = music.listeners.groupBy("user_id", "user_country", "age_group").agg(F.count("*").alias("accounts"))
+    hot = find_hot_keys(music.plays, "user_id", "track_id", ("track_id", "user_id"))
     # The songs come last, which leaves the plays of a track together, to be summed before any further shuffle.
-    with_accounts = join_lookup(music.plays.drop("listen_time"), accounts, "user_id", "left")
-    plays = plays_with_songs(music._replace(plays=with_accounts), keys_from=music.plays)
+    with_accounts = join_lookup(music.plays.drop("listen_time"), accounts, "user_id", "left", hot=hot)
+    plays = plays_with_songs(music._replace(plays=with_accounts), hot)
     return plays.withColumn("weight", F.col("weight") * F.coalesce("accounts", F.lit(1))).drop("accounts")
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import FIRST_OF_PAIR, Salting, is_broadcastable, join_lookup
+from tallyhouse.operators.skew import FIRST_OF_PAIR, Salting, find_hot_keys, is_broadcastable, join_lookup
 from tests.support.compare import assert_rows, settings
 
 # Neither a broadcast nor adaptive execution can come to the rescue.
@@ -28,6 +28,15 @@ def test_hot_keys_are_found(spark, rows):
     assert Salting.plan(spark.range(10_000), F.col("id")).hot == Salting.plan(spark.range(0), F.col("id")).hot == []
 
 
+def test_one_pass_finds_the_hot_values_of_every_key(rows):
+    rows = rows.selectExpr("k", "if(k = 7, 'often', string(k)) AS partner", "monotonically_increasing_id() AS id")
+    found = find_hot_keys(rows, "k", "partner", "id", ("k", "partner"))
+    pairs = set(Salting.plan(rows, F.xxhash64("k", "partner")).hot)
+    assert len(pairs) == 2
+    assert list(map(set, found.values())) == [{7, None}, {"often", None}, set(), pairs]
+    assert find_hot_keys(rows.limit(0), "k", "partner") == {"k": [], "partner": []}
+
+
 def test_the_size_check_follows_the_session_threshold(spark):
     assert is_broadcastable(spark.range(1_000))
     assert not is_broadcastable(spark.range(10**9))

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +59,18 @@ def with_hot_keys(table: DataFrame, *keys: str) -> DataFrame:
     return materialize(table.withColumns(moved).repartition(4))
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``table``, and a counter of the rows that are read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
 @pytest.mark.parametrize(
     ("query", "pushed", "columns"),
     [
@@ -106,6 +119,14 @@ def test_a_hit_and_a_heavy_user_are_split(spark, sample_dir, job, hot_joins):
     assert_salted_alike(spark, lambda: job(tables), hot_joins)
 
 
+def test_one_pass_over_the_plays_plans_both_joins(spark, sample_dir):
+    plays, songs, listeners = read_tables(spark, sample_dir, "song_streams", "songs", "listeners")
+    counted, rows_read = counting_reads(with_hot_keys(plays, "track_id", "user_id"))
+    with settings(spark, NOTHING_IS_SMALL):
+        statistics.weighted_plays(cleaning.Music(counted, songs, cleaning.clean_listeners(listeners)))
+    assert rows_read.value == plays.count()
+
+
 def test_the_exported_statistics_do_not_shuffle_the_plays_again(spark):
     plays = spark.range(20_000).selectExpr("id % 200 AS user_id", "string(id div 200) AS track_id", "id AS listen_ms")
     songs = spark.createDataFrame(
