language_identification: count and weigh n-grams without sorting them

Symptom: Language identification took 176 CPU seconds a GB, 146 of them in Python.
Evidence: In a profile of the Python task, hashing the n-grams, tagging each with its row, masking, sorting and run-counting took about 60% of the time, more than weighing the n-grams.
Fix: Texts are hashed in cache-sized stretches with row offsets. Training adds the buckets straight into its matrix, and prediction fetches the weights of all languages in one lookup. Beyond five languages prediction still sorts, since that is the cheaper way there.
Effect: at 0.6 GB of input CPU 599 -> 230 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4886 -> 1072 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 294 -> 133 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -44,8 +44,8 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type) -> np.ndarray:
-    """The sum of each row, which is 0 for an empty one."""
-    sums = np.zeros(len(offsets) - 1, dtype)
+    """The sum of each row, which is 0 for an empty one. The values may be numbers or vectors."""
+    sums = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype)
     filled = offsets[1:] > offsets[:-1]
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
     return sums

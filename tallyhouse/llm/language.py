@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,14 @@ UNDETERMINED = "und"
 # Bounds the broadcast matrix at 64 MB, which is 256 languages at the default number of buckets.
 MAX_MODEL_ENTRIES = 2**24
 
-_LETTERS_AT_ONCE = 2**18
+# Small enough for the arrays of a step to stay in the processor's cache.
+_BATCH_BYTES = 2**18
+_LETTERS_AT_ONCE = 2**15
+
+# Sorting n-grams costs about as much as weighing them for this many languages, so it pays only beyond that.
+_MAX_LANGUAGES_UNSORTED = 5
+_LETTERS_PER_SORT = 2**18
+
 _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -36,44 +44,82 @@ class LanguageModel:
     bucket_bits: int
 
 
+class _Stretch(NamedTuple):
+    """Consecutive letters, the ``rows`` of a batch that they belong to, and the ``offsets`` of those rows in them.
+
+    For each length of n-gram, ``buckets`` has an array with the bucket of the n-gram that starts at each letter.
+    """
+
+    rows: slice
+    offsets: np.ndarray
+    buckets: list[np.ndarray]
+
+
 class _GramCounter:
-    """Counts the n-grams of lower-cased texts in which each run of non-letters has become one space."""
+    """Hashes the n-grams of lower-cased texts in which each run of non-letters has become one space.
+
+    An n-gram that would run past the end of its text goes to a spare bucket, which follows all others.
+    """
 
-    def __init__(self, longest_gram: int, bucket_bits: int):
+    def __init__(self, longest_gram: int, bucket_bits: int, letters_at_once: int = _LETTERS_AT_ONCE):
         self._longest_gram = longest_gram
         self._bucket_bits = bucket_bits
-        self._is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-
-    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Sparse matrices of texts by buckets, as sorted rows, columns and counts, that add up to the whole."""
-        letters, rows = self._letters(texts)
-        for first in range(0, len(letters), _LETTERS_AT_ONCE):
-            reach = slice(first, first + _LETTERS_AT_ONCE + self._longest_gram - 1)
-            cells = np.sort(np.concatenate(list(self._cells(letters[reach], rows[reach]))))
-            runs = run_offsets(cells)
-            cells = cells[runs[:-1]].astype(np.int64)
-            yield cells >> self._bucket_bits, cells & (2**self._bucket_bits - 1), np.diff(runs)
+        self._letters_at_once = letters_at_once
+        self._letter_or_space = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+        self._letter_or_space[~np.strings.isalpha(self._letter_or_space.view("U1"))] = _SPACE
+
+    def __call__(self, texts: pa.Array) -> Iterator[_Stretch]:
+        letters, offsets = self._letters(texts)
+        for start in range(0, len(letters), self._letters_at_once):
+            count = min(self._letters_at_once, len(letters) - start)
+            first, last = offsets.searchsorted([start, start + count - 1], "right") - 1
+            bounds = offsets[first : last + 2] - start
+            buckets = list(self._cells(letters[start:], count, bounds[1:]))
+            yield _Stretch(slice(first, last + 1), bounds.clip(0, count), buckets)
 
     def _letters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The code points of all texts, and the row of each. A text without a letter has none."""
+        """The code points of all texts, and the offsets of the texts in them. A text without a letter has none."""
         lowered = pc.utf8_lower(texts)
         points = np.frombuffer(str(bytes_of(lowered)[0], "utf-8").encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(lowered).to_numpy()
-        is_letter = self._is_letter[points]
+        offsets = offsets_of(pc.utf8_length(lowered).to_numpy())
+        points = self._letter_or_space.take(points)
+        is_letter = points != _SPACE
         follows_letter = np.concatenate([[False], is_letter])
-        follows_letter[offsets_of(lengths)] = False
+        follows_letter[offsets] = False
         stays = is_letter | follows_letter[:-1]
-        rows = np.arange(len(texts), dtype=np.min_scalar_type(len(texts) << self._bucket_bits))
-        return np.where(is_letter, points, _SPACE)[stays], np.repeat(rows, lengths)[stays]
+        return points[stays], offsets - np.flatnonzero(~stays).searchsorted(offsets)
 
-    def _cells(self, letters: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each length, the row and bucket of each n-gram in one number."""
-        hashes = np.zeros(len(letters), np.uint32)
+    def _cells(self, letters: np.ndarray, count: int, text_ends: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the bucket of the n-gram that starts at each of the first ``count`` letters."""
+        hashes = np.zeros(count, np.uint32)
         for last in range(self._longest_gram):
-            count = min(max(len(letters) - last, 0), _LETTERS_AT_ONCE)
-            hashes = (hashes[:count] + letters[last : last + count]) * _HASH_FACTOR
-            cells = rows[:count] << self._bucket_bits | hashes >> (32 - self._bucket_bits)
-            yield cells[rows[:count] == rows[last : last + count]]
+            last_letters = letters[last : last + count]
+            hashes[: len(last_letters)] += last_letters
+            hashes *= _HASH_FACTOR
+            buckets = hashes >> (32 - self._bucket_bits)
+            too_late = np.subtract.outer(text_ends, np.arange(1, last + 1))
+            buckets[too_late[(too_late >= 0) & (too_late < count)]] = 2**self._bucket_bits
+            yield buckets
+
+
+def _weigh_each_gram(stretch: _Stretch, weights: np.ndarray) -> np.ndarray:
+    """The evidence of each row for each language. One lookup fetches an n-gram's weights for all languages."""
+    by_letter = weights.take(stretch.buckets[0], axis=0).astype(np.float64)
+    for buckets in stretch.buckets[1:]:
+        by_letter += weights.take(buckets, axis=0)
+    return row_sums(by_letter, stretch.offsets, np.float64)
+
+
+def _weigh_distinct_grams(stretch: _Stretch, weights: np.ndarray) -> np.ndarray:
+    """The same evidence, from sorting the n-grams so that each row looks up each of its buckets only once."""
+    bits, row_count = len(weights).bit_length(), len(stretch.offsets) - 1
+    first_cells = np.arange(row_count + 1, dtype=np.min_scalar_type(row_count << bits)) << bits
+    cells = (np.repeat(first_cells[:-1], np.diff(stretch.offsets)) | stretch.buckets).ravel()
+    cells.sort()
+    runs = run_offsets(cells)
+    cells, counts = cells[runs[:-1]], np.diff(runs).astype(np.float64)
+    buckets, offsets = (cells & (2**bits - 1)).astype(np.int64), cells.searchsorted(first_cells)
+    return np.column_stack([row_sums(of_language[buckets] * counts, offsets, np.float64) for of_language in weights.T])
 
 
 def fit_language_model(
@@ -95,17 +141,20 @@ def fit_language_model(
     sizes = dict(labelled.groupBy("language").count().orderBy("language").take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages; choose fewer bucket_bits")
-    languages, shape = list(sizes), (len(sizes), 2**bucket_bits)
+    languages, shape = list(sizes), (len(sizes), 2**bucket_bits + 1)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         grams, totals = _GramCounter(longest_gram, bucket_bits), np.zeros(shape, np.int64)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _BATCH_BYTES):
             language = pc.index_in(batch["language"], pa.array(languages)).to_numpy().astype(np.int64)
-            for rows, buckets, counts in grams(batch["text"]):
-                np.add.at(totals.ravel(), language[rows] << bucket_bits | buckets, counts)
+            for stretch in grams(batch["text"]):
+                first_cells = np.repeat(language[stretch.rows] * shape[1], np.diff(stretch.offsets))
+                for buckets in stretch.buckets:
+                    np.add.at(totals.ravel(), first_cells + buckets, 1)
         yield entries_of(totals)
 
-    smoothed = sum_entries(map_partitions(spread(labelled), count_grams, ENTRIES), shape) + smoothing
+    # The last column counts the spare bucket.
+    smoothed = sum_entries(map_partitions(spread(labelled), count_grams, ENTRIES), shape)[:, :-1] + smoothing
     log_likelihoods = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
     documents = np.array(list(sizes.values()), np.float64)
     return LanguageModel(languages, np.log(documents / documents.sum()), log_likelihoods, longest_gram, bucket_bits)
@@ -119,22 +168,26 @@ def identify_languages(
     Every row gives one row, also if it is repeated or its id is null. A text that is null or has no letter gets
     ``und`` with score 0, as do all texts if the model knows no language. A tie goes to the first language by name.
     """
-    log_likelihoods = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
+    # A row for each bucket, and one of zeros for the spare bucket.
+    by_bucket = np.pad(model.log_likelihoods, [(0, 0), (0, 1)]).T
+    if len(model.languages) <= _MAX_LANGUAGES_UNSORTED:
+        weigh, letters_at_once, by_bucket = _weigh_each_gram, _LETTERS_AT_ONCE, np.ascontiguousarray(by_bucket)
+    else:
+        weigh, letters_at_once = _weigh_distinct_grams, _LETTERS_PER_SORT
+    weights = docs.sparkSession.sparkContext.broadcast(by_bucket)
     names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors
     longest_gram, bucket_bits = model.longest_gram, model.bucket_bits
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        grams = _GramCounter(longest_gram, bucket_bits)
-        for batch in text_batches(batches):
-            evidence, has_letter = np.tile(log_priors, (len(batch), 1)), np.zeros(len(batch), bool)
-            for rows, buckets, counts in grams(batch["text"]):
-                offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-                has_letter |= np.diff(offsets) > 0
-                for language, weights in enumerate(log_likelihoods.value):
-                    evidence[:, language] += row_sums(weights[buckets] * counts, offsets, np.float64)
+        grams = _GramCounter(longest_gram, bucket_bits, letters_at_once)
+        for batch in text_batches(batches, _BATCH_BYTES):
+            evidence, has_letter = np.zeros((len(batch), len(log_priors))), np.zeros(len(batch), bool)
+            for stretch in grams(batch["text"]):
+                has_letter[stretch.rows] |= np.diff(stretch.offsets) > 0
+                evidence[stretch.rows] += weigh(stretch, weights.value)
             best, score = np.full(len(batch), -1), np.zeros(len(batch))
             if len(log_priors):
-                evidence = evidence[has_letter]
+                evidence = evidence[has_letter] + log_priors
                 best[has_letter] = evidence.argmax(axis=1)
                 score[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
             yield {"doc_id": batch["doc_id"], "lang_pred": names[best], "score": score}

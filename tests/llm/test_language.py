@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.language import fit_language_model, identify_languages
@@ -33,6 +34,16 @@ def plain_posterior(text: str) -> tuple[str, float]:
     return best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4)
 
 
+def bucket_counts(text: str | None) -> np.ndarray:
+    counts = np.zeros(2**16)
+    for gram, count in Counter(grams(text)).items():
+        hashed = 0
+        for letter in gram:
+            hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+        counts[hashed >> 16] += count
+    return counts
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_language_model(table(spark, TRAINING, LABELLED))
@@ -44,6 +55,37 @@ def test_posteriors_are_those_of_plain_naive_bayes(spark, model):
     assert [(row.lang_pred, row.score) for row in found] == [plain_posterior(text) for text in texts]
 
 
+def test_few_languages_are_learnt_and_told_apart_without_counting_sorted_grams(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("The n-grams were sorted into runs")
+
+    monkeypatch.setattr("tallyhouse.llm.language.run_offsets", refuse)
+    model = fit_language_model(table(spark, TRAINING, LABELLED))
+    found = identify_languages(table(spark, [(1, "b é")]), model).first()
+    assert (found.lang_pred, found.score) == plain_posterior("b é")
+
+
+@pytest.mark.parametrize("language_count", [2, 12])
+def test_grams_cross_the_steps_of_a_batch_but_never_the_end_of_a_text(spark, language_count):
+    # Made up for the test: texts without letters, texts shorter than an n-gram, and one that takes many steps.
+    odd = [None, "", "a", "?!", "Bé", " c ", "ab漢", "a, b."]
+    texts = [*odd, "".join(random.Random(2).choices("abé .", k=400_000)), *odd, *odd]
+    rows = [(place % 8 or None, text, f"{place % language_count:02}") for place, text in enumerate(texts)]
+    docs = table(spark, rows, LABELLED)
+    model = fit_language_model(docs)
+
+    counts = np.array([bucket_counts(text) for text in texts])
+    smoothed = np.array([counts[first::language_count].sum(axis=0) for first in range(language_count)]) + 0.1
+    assert np.array_equal(model.log_likelihoods, np.log(smoothed / smoothed.sum(axis=1)[:, None]).astype(np.float32))
+
+    expected = []
+    for (doc_id, *_), own in zip(rows, counts):
+        evidence = model.log_likelihoods @ own + model.log_priors
+        best = model.languages[evidence.argmax()], float(1 / np.exp(evidence - evidence.max()).sum())
+        expected.append((doc_id, *(best if own.any() else ("und", 0.0))))
+    assert_rows(identify_languages(docs, model), expected)
+
+
 def test_every_row_is_answered_and_no_letter_is_undetermined(spark, model):
     rows = [(1, None), (2, ""), (3, "12 ... 😀 ½ Ⅷ"), (None, "abba"), (4, "é"), (4, "é"), (5, "漢")]
     found = identify_languages(table(spark, rows), model).selectExpr("doc_id", "lang_pred = 'und'", "score = 0")
