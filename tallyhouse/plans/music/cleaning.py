@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import elapsed_days, to_time
 from tallyhouse.functions.numbers import Bands, clip, percent
 from tallyhouse.functions.text import item_count
 from tallyhouse.operators.cleaning import fill_text, impute_median
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import is_broadcastable, join_lookup
 
 # Lengths and ages outside these ranges are taken for errors and moved to the nearest bound.
 DURATION_RANGE_MS = (30_000, 600_000)
@@ -87,9 +87,20 @@ def with_listen_measures(plays: DataFrame) -> DataFrame:
 
 def enrich_plays(music: Music) -> DataFrame:
     """One row per play, listing of its track and listing of its user. A play without a match keeps nulls."""
-    songs = with_song_features(music.songs).select(
-        "track_id", "artists", "track_name", "track_genre", "popularity", "duration_ms", "popularity_category"
+    of_play = [name for name in music.plays.columns if name not in ("user_id", "track_id")]
+    of_song = ["artists", "track_name", "track_genre", "popularity", "duration_ms"]
+    of_listener = ["user_name", "user_age", "user_country"]
+    lookups = {
+        "track_id": music.songs.select("track_id", *of_song),
+        "user_id": music.listeners.select("user_id", *of_listener),
+    }
+    # What the first join adds to a play is shuffled with it in the second. So the narrower listeners go first,
+    # unless their join needs no shuffle, and the labels are derived last.
+    keys = ["track_id", "user_id"] if is_broadcastable(lookups["user_id"]) else ["user_id", "track_id"]
+    plays = music.plays
+    for key in keys:
+        plays = join_lookup(plays, lookups[key], key, "left", keys_from=music.plays)
+    labelled = with_song_features(plays).withColumn("age_group", AGE_GROUPS.label(F.col("user_age")))
+    return with_listen_measures(
+        labelled.select("user_id", "track_id", *of_play, *of_song, "popularity_category", *of_listener, "age_group")
     )
-    listeners = music.listeners.select("user_id", "user_name", "user_age", "user_country", "age_group")
-    with_songs = join_lookup(music.plays, songs, "track_id", "left")
-    return with_listen_measures(join_lookup(with_songs, listeners, "user_id", "left", keys_from=music.plays))

@@ -11,9 +11,10 @@ from tallyhouse.plans.music import kpi, queries, schemas, sql, statistics
 from tallyhouse.plans.music.cleaning import Music, clean_listeners, clean_songs, enrich_plays
 from tallyhouse.plans.music.export import analytics_tables, export_analytics
 from tallyhouse.plans.music.insights import insights
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.tables import read_table
-from tests.support.compare import assert_matches_sql, assert_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql, settings
 from tests.support.datasets import table_rows
 
 SONG_COLUMNS = "track_id string, artists string, track_name string, track_genre string, popularity int, duration_ms int"
@@ -36,6 +37,17 @@ def test_listings_multiply_and_no_play_is_lost(music):
     assert_rows(measures, [(85.0, False, 4), (100.0, True, 4), (None, False, 2)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_side_without_a_match_has_no_labels(spark, music, broadcast_limit):
+    plays = [(user, track, None, None) for user in (1, None) for track in ("t", None)]
+    tables = Music(spark.createDataFrame(plays, schemas.PLAYS), music.songs, materialize(music.listeners))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        labels = enrich_plays(tables).groupBy("user_id", "track_id", "popularity_category", "age_group").count()
+        matched = [(1, "t", "Medium", "Under 18", 4), (1, None, None, "Under 18", 2), (None, "t", "Medium", None, 2)]
+        assert_rows(labels, [*matched, (None, None, None, None, 1)])
+        assert_rows(enrich_plays(tables._replace(plays=tables.plays.limit(0))), [])
+
+
 def test_country_figures_by_hand(music):
     # Two plays, each paired with two listings of the song and two of the listener; one of the two is complete.
     assert_rows(statistics.country_stats(statistics.weighted_plays(music)), [("XA", 1, 8, 8.0, 92.5, "jazz")])

@@ -43,6 +43,14 @@ def shuffled_rows(result: DataFrame) -> float:
     return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan.getvalue())))
 
 
+def shuffled_with(result: DataFrame, column: str) -> set[str]:
+    """The columns that pass through any shuffle together with ``column``."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    return {name for shuffle in shuffles if f"{column}#" in shuffle for name in re.findall(r"(\w+)#", shuffle)}
+
+
 def assert_salted_alike(spark, build: Callable[[], DataFrame], hot_joins: int = 1) -> None:
     """Without broadcasts, the job salts that many joins and gives the same rows as with them."""
     expected = build().collect()
@@ -119,6 +127,20 @@ def test_a_hit_and_a_heavy_user_are_split(spark, sample_dir, job, hot_joins):
     assert_salted_alike(spark, lambda: job(tables), hot_joins)
 
 
+@pytest.mark.parametrize(
+    ("listeners_are_small", "carried"), [(False, {"user_name", "user_age", "user_country"}), (True, set())]
+)
+def test_no_song_text_or_label_is_shuffled_with_the_plays(spark, sample_dir, listeners_are_small, carried):
+    plays, listeners = read_tables(spark, sample_dir, "song_streams", "listeners")
+    songs = spark.range(100_000).selectExpr(
+        *(f"string(id) AS {name}" for name in ("track_id", "artists", "track_name", "track_genre")),
+        *(f"double(id) AS {name}" for name in ("popularity", "duration_ms")),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"} if listeners_are_small else NOTHING_IS_SMALL):
+        enriched = cleaning.enrich_plays(cleaning.Music(plays, songs, cleaning.clean_listeners(listeners)))
+        assert shuffled_with(enriched, "listen_ms") - {"_salt"} == {*plays.columns, *carried}
+
+
 def test_one_pass_over_the_plays_plans_both_joins(spark, sample_dir):
     plays, songs, listeners = read_tables(spark, sample_dir, "song_streams", "songs", "listeners")
     counted, rows_read = counting_reads(with_hot_keys(plays, "track_id", "user_id"))
