@@ -25,13 +25,22 @@ def numbers_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbers.unpivot([], list(columns), "column_name", "value")
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+def tally_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The tally by ``column_name`` of all values but null and NaN, by default of every numeric column.
+
+    Functions that take it as ``tallied`` then need not read ``df`` themselves. It has to cover their columns.
+    """
+    columns = columns_of_type(df, NumericType) if columns is None else columns
+    return tally(numbers_by_column(df, columns), nan_to_null(F.col("value")), ["column_name"])
+
+
+def medians(df: DataFrame, columns: Sequence[str], tallied: DataFrame | None = None) -> dict[str, float]:
     """The exact median of each of the columns that has any value."""
-    values = tally(numbers_by_column(df, columns), nan_to_null(F.col("value")), ["column_name"])
+    values = tally_columns(df, columns) if tallied is None else tallied.where(F.col("column_name").isin(*columns))
     return dict(quantiles(values, {"median": 0.5}, ["column_name"]).collect())
 
 
-def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def impute_median(df: DataFrame, columns: Sequence[str] | None = None, tallied: DataFrame | None = None) -> DataFrame:
     """Replace null and NaN by the exact median of the column, by default in every numeric one.
 
     The columns become doubles, since a median may be fractional. A column without any value stays null.
@@ -39,7 +48,7 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = columns_of_type(df, NumericType) if columns is None else columns
     if not columns:
         return df
-    fills = medians(df, columns)
+    fills = medians(df, columns, tallied)
     return df.withColumns(
         {name: F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(fills.get(name))) for name in columns}
     )

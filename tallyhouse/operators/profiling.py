@@ -8,8 +8,8 @@ from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.aggregates import total, total_where
 from tallyhouse.functions.numbers import finite
-from tallyhouse.operators.cleaning import columns_of_type, numbers_by_column, without_nan
-from tallyhouse.operators.quantiles import describe, tally
+from tallyhouse.operators.cleaning import columns_of_type, tally_columns, without_nan
+from tallyhouse.operators.quantiles import describe
 
 
 def data_quality(df: DataFrame) -> DataFrame:
@@ -66,9 +66,12 @@ def column_profile(df: DataFrame) -> DataFrame:
     return profile.select(*summary.columns[:4], "distinct_count", *summary.columns[4:])
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def describe_columns(
+    df: DataFrame, columns: Sequence[str] | None = None, tallied: DataFrame | None = None
+) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the finite values of each numeric column."""
     columns = columns_of_type(df, NumericType) if columns is None else list(columns)
-    values = tally(numbers_by_column(df, columns), finite(F.col("value")), ["column_name"])
+    tallied = tally_columns(df, columns) if tallied is None else tallied
+    values = tallied.where(F.col("column_name").isin(columns) & finite(F.col("value")).isNotNull())
     every_column = df.sparkSession.range(1).select(F.explode(F.lit(columns)).alias("column_name"))
     return every_column.join(describe(values, ["column_name"]), "column_name", "left").fillna(0, ["value_count"])

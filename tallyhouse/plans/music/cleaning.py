@@ -31,12 +31,13 @@ class Music(NamedTuple):
     listeners: DataFrame
 
 
-def clean_songs(songs: DataFrame) -> DataFrame:
+def clean_songs(songs: DataFrame, tallied: DataFrame | None = None) -> DataFrame:
     """Fill missing numbers with the column's median and missing text with ``unknown``, then clip the length.
 
-    Every numeric column costs a median, so select the ones you need first.
+    Every numeric column costs a median, so select the ones you need first. ``tallied`` is passed to
+    :func:`impute_median`.
     """
-    filled = fill_text(impute_median(songs))
+    filled = fill_text(impute_median(songs, tallied=tallied))
     return filled.withColumn("duration_ms", clip(F.col("duration_ms"), *DURATION_RANGE_MS))
 
 

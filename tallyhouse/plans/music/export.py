@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
+from tallyhouse.operators.cleaning import tally_columns
 from tallyhouse.operators.groups import stack
 from tallyhouse.plans.music import schemas, statistics
 from tallyhouse.plans.music.cleaning import (
@@ -88,12 +89,14 @@ def export_analytics(
     inputs = [(song_paths, schemas.SONGS), (play_paths, schemas.PLAYS), (listener_paths, schemas.LISTENERS)]
     songs, plays, listeners = run_together(spark, [partial(load, *source) for source in inputs])
 
+    # The audio statistics and the medians for cleaning come from the same counts of values.
+    tallied = tally_columns(songs)
     quality, audio_features, cleaned_songs = run_together(
         spark,
         [
             quality_report({"songs": songs, "song_streams": plays, "listeners": listeners}).collect,
-            lambda: audio_statistics(songs).collect(),
-            lambda: clean_songs(songs),
+            lambda: audio_statistics(songs, tallied).collect(),
+            lambda: clean_songs(songs, tallied),
         ],
     )
     for row in (*quality, *audio_features):

@@ -24,9 +24,9 @@ def quality_report(tables: Tables) -> DataFrame:
     return stack(data_quality(table).select(F.lit(name).alias("dataset"), "*") for name, table in tables.items())
 
 
-def audio_statistics(songs: DataFrame) -> DataFrame:
+def audio_statistics(songs: DataFrame, tallied: DataFrame | None = None) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each audio ``feature``."""
-    return describe_columns(songs, AUDIO_FEATURES).select(
+    return describe_columns(songs, AUDIO_FEATURES, tallied).select(
         F.col("column_name").alias("feature"),
         *("value_count", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"),
     )

@@ -1,7 +1,9 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, datetime
+from math import inf, nan
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tallyhouse.plans.music import kpi, queries, schemas, sql, statistics
 from tallyhouse.plans.music.cleaning import Music, clean_listeners, clean_songs, enrich_plays
 from tallyhouse.plans.music.export import analytics_tables, export_analytics
 from tallyhouse.plans.music.insights import insights
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import checkpoint, materialize
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, settings
@@ -165,3 +167,18 @@ def test_the_exported_files_hold_the_six_tables(spark, sample_dir, tmp_path):
     for output, statement in zip(result.outputs.values(), [*stated, sql.COUNTRY_STATS], strict=True):
         assert_matches_sql(output, sample_dir, statement)
     assert (len(result.quality), len(result.audio_features)) == (24, 9)
+
+
+def test_one_tally_of_the_songs_serves_the_profile_and_the_medians(spark, tmp_path):
+    # Made up for the test: an infinite tempo counts towards the median but not in the profile, and NaN in neither.
+    songs = [("t", None, None, None, 50, 60_000, *[None] * 8, tempo) for tempo in (1.0, 3.0, inf, nan, None)]
+    inputs = {"songs": (songs, schemas.SONGS), "plays": ([], schemas.PLAYS), "listeners": ([], schemas.LISTENERS)}
+    for name, (rows, schema) in inputs.items():
+        write_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/{name}")
+    with patch("tallyhouse.operators.quantiles.checkpoint", wraps=checkpoint) as stored_tallies:
+        result = export_analytics(spark, *(f"{tmp_path}/{name}" for name in [*inputs, "out"]), queries.AS_OF)
+
+    profile = {row.feature: (row.value_count, row.p50) for row in result.audio_features}
+    assert profile == dict.fromkeys(schemas.AUDIO_FEATURES, (0, None)) | {"tempo": (2, 2.0)}
+    assert_rows(result.outputs["songs_processed"].select("tempo"), [(1.0,), (3.0,), (3.0,), (3.0,), (inf,)])
+    assert stored_tallies.call_count == 1
